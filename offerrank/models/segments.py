@@ -64,7 +64,7 @@ def cluster(mixes: DataFrame, k: int, seed: int) -> DataFrame:
 
 
 def _measure(assigned: DataFrame) -> DataFrame:
-    assigned = assigned.select("mix", "users", "segment")
+    assigned = materialize(assigned.select("mix", "users", "segment"))
     mean = Summarizer.mean(array_to_vector("mix"), F.col("users").cast("double"))
     means = assigned.groupBy("segment").agg(vector_to_array(mean).alias("mean"))
     squares = F.zip_with("mix", "mean", lambda share, centre: (share - centre) * (share - centre))

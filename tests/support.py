@@ -1,6 +1,8 @@
-"""Comparing results with plain SQL."""
+"""Comparing results, reading what jobs wrote, and changing settings for one test."""
 
 import math
+from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -50,3 +52,48 @@ def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table,
             are_floats = isinstance(one, float) and isinstance(other, float)
             same = math.isclose(one, other, rel_tol=tolerance, abs_tol=tolerance) if are_floats else one == other
             assert same, (name, actual.slice(place, 1).to_pylist(), wanted.slice(place, 1).to_pylist())
+
+
+def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
+    """The rows as tuples. Arrow hands times over as they are, whatever the machine's time zone."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
+def records(rows: DataFrame) -> list[dict]:
+    return rows.toArrow().to_pylist()
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan that was actually run."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def csv_lines(folder: Path | str) -> tuple[set[str], list[str]]:
+    """The distinct headers and, in the order of the parts, the other lines of a CSV folder."""
+    parts = [path.read_text(encoding="utf-8").splitlines() for path in sorted(Path(folder).glob("part-*"))]
+    return {part[0] for part in parts}, [line for part in parts for line in part[1:]]
+
+
+def pairwise_auc(scored: list[tuple[float, int]]) -> float:
+    """The ROC area by its definition, over all pairs of a positive and a negative."""
+    positives, negatives = ([score for score, label in scored if label == wanted] for wanted in (1, 0))
+    wins = sum((one > other) + (one == other) / 2 for one in positives for other in negatives)
+    return wins / (len(positives) * len(negatives))
+
+
+@contextmanager
+def settings(spark, values: dict[str, str]):
+    """Run a block under other session settings."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
