@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from offerrank.operators.joins import stack
 from offerrank.operators.running import summed, totals_before
+from offerrank.operators.skew import HotKeys
 from offerrank.plans.counters import model_counters, running_counts, visit_order
 from offerrank.sources.batch_tables import UpsertTable
 from offerrank.sources.schemas import PAIR, VISIT_CORE, columns_of
@@ -45,7 +46,7 @@ class CounterTable:
             stored.unionByName(arrived),
             PAIR,
             visit_order() * 2 + is_new.cast("int"),
-            sized_by=stack([self.table.changes.read(), arrived]),
+            HotKeys.find(stack([self.table.changes.read(), arrived]), PAIR),
             new_views=summed(F.when(is_new, 1)),
             new_purchases=summed(F.when(is_new, flag)),
             old_views=summed(F.when(~is_new, 1)),

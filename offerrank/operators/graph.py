@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from offerrank.operators.skew import hot_key_rows, spread
 from offerrank.sources.storage import cached, materialize
 
+# While hashes stay the same, the winner of a dense region keeps winning and swallows it at once.
+_PASSES_PER_DRAW = 5
 _STEPS_PER_CHECKPOINT = 5
 
 
@@ -18,7 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     while not merges or not edges.isEmpty():
-        draws = [F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("id")) for end in ("one", "other")]
+        seed = F.lit(len(merges) // _PASSES_PER_DRAW)
+        draws = [F.struct(F.xxhash64(seed, end), F.col(end).alias("id")) for end in ("one", "other")]
         offered = edges.select(F.explode(F.array("one", "other")).alias("node"), F.least(*draws).alias("draw"))
         merged = materialize(offered.groupBy("node").agg(F.min("draw")["id"].alias("root")))
         merges.append(merged)

@@ -1,17 +1,20 @@
 """Joins and counts between closed time intervals and events, without comparing all pairs."""
 
 from collections.abc import Sequence
-from typing import Literal, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerrank.functions.times import DAY, day_number, floor_div, micros
-from offerrank.operators.joins import stack
+from offerrank.functions.values import or_empty
+from offerrank.operators.joins import fits_broadcast, stack
 from offerrank.operators.running import lowest, summed, totals_before
+from offerrank.operators.skew import HotKeys
 from offerrank.sources.storage import materialize
 
-Side = Literal["spans", "probes"]
+# Up to this many, a day's cuts are searched as a short array.
+_FEW_CUTS_A_DAY = 48
 
 
 def join_during(events: DataFrame, time: str, spans: DataFrame, start: str, end: str, keys: Sequence[str]) -> DataFrame:
@@ -37,7 +40,9 @@ def join_during(events: DataFrame, time: str, spans: DataFrame, start: str, end:
     )
 
 
-def count_during(events: DataFrame, time: str, spans: DataFrame, start: str, end: str, keys: Sequence[str]) -> DataFrame:
+def count_during(
+    events: DataFrame, time: str, spans: DataFrame, start: str, end: str, keys: Sequence[str], hot: HotKeys
+) -> DataFrame:
     """The distinct spans that hold events of their keys, with `n_events` and `first_event`.
 
     This is `join_during` grouped by span, but the pairs are never formed: the count is the events
@@ -53,7 +58,7 @@ def count_during(events: DataFrame, time: str, spans: DataFrame, start: str, end
             events.select(*keys, micros(time).alias("_at"), F.col(time).alias("_time"), F.lit(1).alias("_event")),
         ]
     )
-    later = totals_before(timeline, keys, -F.col("_at"), _later=summed("_event"), _next=lowest("_time"))
+    later = totals_before(timeline, keys, -F.col("_at"), hot, _later=summed("_event"), _next=lowest("_time"))
     return (
         later.where(F.col("_sign").isNotNull())
         .groupBy(*spans.columns)
@@ -73,7 +78,7 @@ class CoverIndex(NamedTuple):
     probes: DataFrame
 
 
-def cover_index(spans: DataFrame, probes: DataFrame, keys: Sequence[str], fewer_starts: Side) -> CoverIndex:
+def cover_index(spans: DataFrame, probes: DataFrame, keys: Sequence[str], cuts: DataFrame) -> CoverIndex:
     """Index which spans cover which probes: `span.start <= probe.start` and `span.end >= probe.end`.
 
     Both frames hold `keys` (null matches null), and `start` and `end` in microseconds. The
@@ -82,9 +87,11 @@ def cover_index(spans: DataFrame, probes: DataFrame, keys: Sequence[str], fewer_
     Starts are replaced by small ranks. As in a Fenwick tree, "rank below r" is the union of one
     block per set bit of r, and inside a block only the ends remain to be compared, by a running
     count. The work is (spans + probes) x log(ranks), however many pairs there are.
-    `fewer_starts` names the side with fewer distinct starts; it affects only the speed.
+
+    The one column of `cuts` says where ranks change. It must hold every probe's start, or else
+    the microsecond before every span's start; pass whichever has fewer distinct values.
     """
-    ranked, levels = _rank_starts(spans, probes, fewer_starts)
+    ranked, levels = _rank_starts(spans, probes, cuts)
     level = F.col("_level")
     prefix = F.call_function("shiftright", F.col("_rank"), level)
     placed = (
@@ -100,23 +107,30 @@ def cover_index(spans: DataFrame, probes: DataFrame, keys: Sequence[str], fewer_
     )
 
 
-def _rank_starts(spans: DataFrame, probes: DataFrame, fewer_starts: Side) -> tuple[DataFrame, int]:
+def _rank_starts(spans: DataFrame, probes: DataFrame, cuts: DataFrame) -> tuple[DataFrame, int]:
     """Both sides in one table, and the number of bits in their `_rank`.
 
-    A span ranks below a probe exactly when it starts no later. The rank only has to rise at the
-    starts of one side, the cuts, and is counted day by day so that no global order is needed.
+    A span ranks below a probe exactly when it starts no later. The rank rises after each cut,
+    and is counted day by day so that no global order is needed.
     """
-    cut_rows = spans.select((F.col("start") - 1).alias("start")) if fewer_starts == "spans" else probes
-    cuts = cut_rows.select("start", F.lit(1).alias("_cut")).distinct()
-    day = floor_div(F.col("start"), DAY)
-    extent = cuts.groupBy(day.alias("day")).count().agg(F.min("day"), F.max("day"), F.max("count")).first()
-    first_day, last_day, most_cuts = (value or 0 for value in extent)
-    days, ranks_per_day = last_day - first_day + 3, most_cuts + 1
+    is_probe, start = F.col("_is_probe"), F.col("start")
+    cuts = cuts.toDF("start").distinct().withColumn("_day", floor_div(start, DAY))
+    extent = cuts.groupBy("_day").count().agg(F.min("_day"), F.max("_day"), F.max("count"), F.sum("count")).first()
+    first_day, last_day, most_cuts, all_cuts = (value or 0 for value in extent)
+
+    sides = spans.withColumn("_is_probe", F.lit(False)), probes.withColumn("_is_probe", F.lit(True))
+    rows = stack(sides).withColumn("_day", floor_div(start, DAY))
+    if most_cuts <= _FEW_CUTS_A_DAY and fits_broadcast(rows.sparkSession, all_cuts):
+        daily = F.broadcast(cuts.groupBy("_day").agg(F.collect_list("start").alias("_cuts")))
+        passed = rows.join(daily, "_day", "left").withColumn(
+            "_passed", F.size(F.filter(or_empty("_cuts"), lambda time: time < start))
+        )
+    else:
+        timeline = stack([rows, cuts])
+        passed = totals_before(timeline, ["_day"], start, _passed=summed(is_probe.isNull().cast("int")))
 
-    sides = [spans.withColumn("_is_probe", F.lit(False)), probes.withColumn("_is_probe", F.lit(True))]
-    timeline = stack([*sides, cuts]).withColumn("_day", day)
-    passed = totals_before(timeline, ["_day"], F.col("start"), _cuts=summed("_cut"))
+    days, ranks_per_day = last_day - first_day + 3, most_cuts + 1
     day_index = F.least(F.greatest(F.col("_day") - first_day + 1, F.lit(0)), F.lit(days - 1))
-    rank = day_index * ranks_per_day + F.col("_cuts") + F.col("_is_probe").cast("int")
-    ranked = passed.where(F.col("_cut").isNull()).withColumn("_rank", rank).drop("_day", "_cut", "_cuts")
+    rank = day_index * ranks_per_day + F.col("_passed") + is_probe.cast("int")
+    ranked = passed.where(is_probe.isNotNull()).withColumn("_rank", rank).drop("_day", "_cuts", "_passed")
     return materialize(ranked), (days * ranks_per_day).bit_length()

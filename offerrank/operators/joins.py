@@ -1,27 +1,28 @@
-"""Joins that Spark would otherwise run as nested loops, and size-checked broadcasts."""
+"""Salted, tiled and grid joins, and size-checked broadcasts."""
 
 import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerrank.functions.geo import Point, squared_degrees
-from offerrank.operators.skew import spread
+from offerrank.operators.skew import HotKeys, parallelism, spread
 
 BROADCAST_SETTING = "spark.offerrank.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 100_000
 _TILE_SIDE = 2_000
 
 
-def _fits_broadcast(rows: DataFrame, row_count: int) -> bool:
-    return row_count <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
+    """Whether a table of this many rows may be sent to every executor."""
+    return row_count <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
 def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
     """Hint a broadcast if `at_most`, a counted bound on the rows, allows it; else the join shuffles."""
-    return F.broadcast(rows) if _fits_broadcast(rows, at_most) else rows
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, at_most) else rows
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -36,6 +37,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_salted(rows: DataFrame, other: DataFrame, key: str, hot: HotKeys, how: str = "inner") -> DataFrame:
+    """An inner or left join that deals the rows of a hot key to several tasks, each with a copy of its matches.
+
+    Adaptive execution splits only partitions that are large going in. This also helps a join that
+    multiplies or widens them.
+    """
+    if not hot.any([key]):
+        return rows.join(other, key, how)
+    pieces = hot.pieces([key], 4 * parallelism(rows.sparkSession))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), pieces))
+    copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def pair_with_each(left: DataFrame, left_id: str, right: DataFrame, right_id: str, right_rows: int) -> DataFrame:
     """Every left row with every right row, for results that are defined as that product.
 
@@ -51,7 +66,7 @@ def pair_with_each(left: DataFrame, left_id: str, right: DataFrame, right_id: st
             others.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(strips - 1)))),
         )
 
-    if _fits_broadcast(right, right_rows):
+    if fits_broadcast(right.sparkSession, right_rows):
         right, left = cut(right, right_id, spread(left, left_id), right_rows, "_column")
         return left.join(F.broadcast(right), "_column").drop("_column")
     left, right = cut(left, left_id, right, left.count(), "_row")

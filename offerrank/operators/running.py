@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from offerrank.functions.values import or_zero
 from offerrank.operators.joins import join_null_safe
-from offerrank.operators.skew import by_key_size
+from offerrank.operators.skew import HotKeys
+from offerrank.sources.storage import materialize
 
 # A hot key's positions are sliced twice, 65,536 to a slice. With positions in microseconds,
 # that leaves one row per 72 minutes for the only window that sees the whole key.
@@ -44,21 +45,23 @@ def lowest(value: Column | str) -> Total:
 
 
 def totals_before(
-    rows: DataFrame, keys: Sequence[str], position: Column, sized_by: DataFrame | None = None, **totals: Total
+    rows: DataFrame, keys: Sequence[str], position: Column, hot: HotKeys | None = None, **totals: Total
 ) -> DataFrame:
     """Add `totals` over the rows that have the same keys and a strictly smaller integer `position`.
 
-    Null is a key like any other. Ordinary keys take one window and hot keys are sliced;
-    `by_key_size` tells them apart and explains `sized_by`.
+    Null is a key like any other. Ordinary keys take one window, and hot ones are sliced. They are
+    looked for in `rows` unless `hot` is given.
     """
-    result = by_key_size(
-        _with_inputs(rows, position, totals),
+    hot = hot or HotKeys.find(rows, keys)
+    inputs = _with_inputs(rows, position, totals)
+    # Slicing reads its input three times.
+    routed = hot.route(
+        materialize(inputs) if hot.any(keys) else inputs,
         keys,
         ordinary=lambda part: _windowed(part, keys, totals),
         hot=lambda part: _sliced(part, keys, totals),
-        sized_by=sized_by,
     )
-    return _finished(result, totals)
+    return _finished(routed, totals)
 
 
 def sliced_totals_before(rows: DataFrame, keys: Sequence[str], position: Column, **totals: Total) -> DataFrame:

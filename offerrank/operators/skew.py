@@ -1,43 +1,78 @@
 """Finding the keys that are too big for one task, and spreading work evenly."""
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_SETTING = "spark.offerrank.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
-# Any key outside the largest 10,000 holds under a ten-thousandth of the rows.
-MAX_HOT_KEYS = 10_000
+# Any key outside the largest 10,000 holds a negligible share of the rows.
+_MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
 def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows from which one key is split over several tasks."""
+    """The fewest rows for which one key is split over several tasks."""
     return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def by_key_size(
-    rows: DataFrame, keys: Sequence[str], ordinary: Transform, hot: Transform, sized_by: DataFrame | None = None
-) -> DataFrame:
-    """Apply `hot` to the rows of very large keys and the cheaper `ordinary` to all others.
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks a stage should have to keep the cluster busy."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-    Both must compute the same thing. The sample that finds the large keys then only decides how
-    fast the answer comes, never what it is. Where `rows` is costly to compute, pass as `sized_by`
-    a cheaper table with about the same number of rows per key.
+
+@dataclass(frozen=True)
+class HotKeys:
+    """For each set of key columns, the hashes of its very large keys and their shares of the rows.
+
+    Operators treat these keys differently but compute the same thing for them. The sample that
+    finds them therefore decides only how fast an answer comes, never what it is, and may be taken
+    from any cheap table with about the same rows per key.
     """
-    threshold = hot_key_rows(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    digest = F.xxhash64(*keys)
-    sample = (rows if sized_by is None else sized_by).select(*keys).sample(fraction, seed=0)
-    sizes = sample.groupBy(digest.alias("digest")).count()
-    largest = sizes.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    if not largest:
-        return ordinary(rows)
-    is_hot = digest.isin([row.digest for row in largest])
-    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+
+    shares: dict[tuple[str, ...], dict[int, float]]
+
+    @classmethod
+    def find(cls, rows: DataFrame, *key_sets: Sequence[str]) -> "HotKeys":
+        """One sampling pass for all key sets. Unless configured, a hot key also fills half a partition."""
+        spark = rows.sparkSession
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows(spark))
+        min_share = 0 if spark.conf.get(HOT_KEY_SETTING, None) else 0.5 / parallelism(spark)
+        # A constant key goes first, to count the whole sample.
+        digests = F.array(F.lit(0), *(F.xxhash64(*keys) for keys in key_sets))
+        sample = rows.select(*{key for keys in key_sets for key in keys}).sample(fraction, seed=0)
+        sizes = sample.select(F.posexplode(digests).alias("key_set", "digest")).groupBy("key_set", "digest").count()
+        large = sizes.where(F.col("count") >= hot_key_rows(spark) * fraction).orderBy(F.desc("count"), "key_set")
+        found = large.take(_MAX_HOT_KEYS)
+
+        shares = {tuple(keys): {} for keys in key_sets}
+        for key_set, digest, count in found[1:]:
+            if (share := count / found[0]["count"]) >= min_share:
+                shares[tuple(key_sets[key_set - 1])][digest] = share
+        return cls(shares)
+
+    def any(self, keys: Sequence[str]) -> bool:
+        return bool(self.shares[tuple(keys)])
+
+    def route(self, rows: DataFrame, keys: Sequence[str], ordinary: Transform, hot: Transform) -> DataFrame:
+        """Apply `hot` to the rows of the hot keys and the cheaper `ordinary` to all others."""
+        if not self.any(keys):
+            return ordinary(rows)
+        is_hot = F.xxhash64(*keys).isin(list(self.shares[tuple(keys)]))
+        return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+
+    def pieces(self, keys: Sequence[str], total: int) -> Column:
+        """A row's key's share of `total` pieces, rounded up to a power of two; 1 for an ordinary key."""
+        tiers = defaultdict(list)
+        for digest, share in self.shares[tuple(keys)].items():
+            tiers[2 ** math.ceil(math.log2(max(2, share * total)))].append(digest)
+        return F.coalesce(*(F.when(F.xxhash64(*keys).isin(tier), size) for size, tier in tiers.items()), F.lit(1))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -45,9 +80,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes partitions by their input and would otherwise merge them.
     """
-    spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(parallelism(rows.sparkSession), *keys)
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

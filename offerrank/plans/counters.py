@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from offerrank.functions.times import micros
 from offerrank.functions.values import minus_floored
 from offerrank.operators.running import sliced_totals_before, summed
-from offerrank.operators.skew import by_key_size, repeat_rows
+from offerrank.operators.skew import HotKeys, repeat_rows
 from offerrank.sources.schemas import PAIR, VISIT_CORE
 from offerrank.sources.tables import open_tables
 
@@ -16,6 +16,11 @@ def signed_in(visits: DataFrame) -> DataFrame:
     return visits.where(F.col("user_id").isNotNull()).select(*VISIT_CORE)
 
 
+def hot_users_and_offers(log: DataFrame) -> HotKeys:
+    """The users, offers and pairs of both that dominate a log, such as crawlers and standing vouchers."""
+    return HotKeys.find(log.where(F.col("user_id").isNotNull()), ["user_id"], ["offer_id"], PAIR)
+
+
 def visit_order() -> Column:
     """An integer that orders visits by time and, within an instant, views before purchases."""
     return micros("i_date") * 2 + F.col("purchase_flg")
@@ -31,15 +36,16 @@ def model_counters(views: str, purchases: str) -> dict[str, Column]:
     return {"purchase_cumsum": minus_floored(purchases, 1), "visit_cumcount": minus_floored(views, 2)}
 
 
-def running_counts(visits: DataFrame) -> DataFrame:
+def running_counts(visits: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The signed-in visits with their pair's `views_so_far` and `purchases_so_far`, this visit included."""
-    return by_key_size(signed_in(visits), PAIR, ordinary=_count_in_window, hot=_count_in_slices)
+    visits = signed_in(visits)
+    return (hot or HotKeys.find(visits, PAIR)).route(visits, PAIR, ordinary=_count_in_window, hot=_count_in_slices)
 
 
-def counted_visits(visits: DataFrame) -> DataFrame:
+def counted_visits(visits: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The signed-in visits with the `model_counters`."""
     counts = ("views_so_far", "purchases_so_far")
-    return running_counts(visits).withColumns(model_counters(*counts)).drop(*counts)
+    return running_counts(visits, hot).withColumns(model_counters(*counts)).drop(*counts)
 
 
 def _count_in_window(visits: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from offerrank.functions.times import DAY, SECOND, elapsed, instant, micros
 from offerrank.operators.joins import stack
 from offerrank.operators.ranking import top_k
 from offerrank.operators.running import highest, summed, totals_before
+from offerrank.operators.skew import HotKeys
 from offerrank.operators.training import DEFAULT_SPLIT
 from offerrank.plans.counters import signed_in
 from offerrank.plans.positives import bought_pairs
@@ -30,14 +31,15 @@ def prior_visit_features(spark: SparkSession, data_dir: str) -> DataFrame:
             _stamped(visits, "user_id", F.lit(-1).alias("recent"), delay=7 * DAY),
         ]
     )
+    hot = HotKeys.find(visits, ["user_id"], PAIR)
     per_user = totals_before(
-        timeline, ["user_id"], F.col("at"), user_views_7d=summed("recent"), user_purchases=summed("purchase_flg")
+        timeline, ["user_id"], F.col("at"), hot, user_views_7d=summed("recent"), user_purchases=summed("purchase_flg")
     )
     per_pair = totals_before(
         per_user.where(F.col("recent") == 1),
         PAIR,
         F.col("at"),
-        sized_by=visits,
+        hot,
         pair_views=summed(F.lit(1)),
         pair_purchases=summed("purchase_flg"),
         last_view=highest("i_date"),
@@ -67,7 +69,7 @@ def offer_demand_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         timeline,
         ["offer_id"],
         F.col("at"),
-        sized_by=stack([tables.visits, tables.purchases]),
+        HotKeys.find(stack([tables.visits, tables.purchases]), ["offer_id"]),
         sales_before=summed(F.col("sold_at").isNotNull().cast("int")),
         sales_24h=summed("recent"),
         last_sale=highest("sold_at"),

@@ -5,9 +5,10 @@ less everything the user ever bought. Purchases and offers both grow with the si
 pools out would take quadratic time. They are counted and sampled through an index instead.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from offerrank.concurrency import together
 from offerrank.functions.times import micros
 from offerrank.functions.values import or_zero
 from offerrank.operators.intervals import cover_index
@@ -22,8 +23,9 @@ from offerrank.sources.tables import Tables, open_tables
 NEGATIVES_PER_PURCHASE = 9
 
 _PURCHASE = ("purchase_id", "user_id", "i_date")
-_SPARE_TRIES = 5
-_RETRY_GROWTH = 16
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
+_SPARE_TRIES = 7
+_RETRY_GROWTH = 4
 # Later than any timestamp, in microseconds.
 _NEVER = 1 << 60
 
@@ -32,6 +34,11 @@ def _displays(offers: DataFrame, *keep: str) -> DataFrame:
     return offers.select(*keep, micros("dispfrom").alias("start"), micros("dispend").alias("end"))
 
 
+def _before_displays(tables: Tables) -> DataFrame:
+    """The cuts for `cover_index`. Displays open at a few fixed times of day, so there are not many."""
+    return tables.offers_train.select(micros("dispfrom") - 1)
+
+
 def _member_occasions(tables: Tables, how: str) -> DataFrame:
     """Purchases with the interval that a display must cover to be shown then and to overlap membership.
 
@@ -53,44 +60,67 @@ def sample_negatives(tables: Tables, n: int = NEGATIVES_PER_PURCHASE, seed: int
     left short try again with more numbers, at last with all of them, so no pool is cut off.
     """
     occasions = _member_occasions(tables, "inner").drop("is_member")
-    index = cover_index(_displays(tables.offers_train, "offer_id"), occasions, [], fewer_starts="spans")
-    shelves = number_rows(index.spans.drop("start"), [F.desc("end"), "offer_id"], "place", ["block"]).drop("end")
-    purchase = Window.partitionBy("purchase_id")
-    waiting = materialize(
-        spread(index.probes.where(F.col("covering") > 0), "purchase_id").select(
-            *_PURCHASE,
-            "block",
-            "covering",
-            (F.sum("covering").over(purchase.orderBy("block")) - F.col("covering")).alias("skipped"),
-            F.sum("covering").over(purchase).alias("open_offers"),
-        )
+    index = cover_index(_displays(tables.offers_train, "offer_id"), occasions, [], _before_displays(tables))
+    shelves, waiting = together(
+        tables.spark,
+        lambda: number_rows(index.spans.drop("start"), [F.desc("end"), "offer_id"], "place", ["block"]).drop("end"),
+        lambda: materialize(_chain_blocks(index.probes)),
     )
     bought = bought_pairs(tables.purchases)
 
     finished, tries = [], n + _SPARE_TRIES
     while not finished or not waiting.isEmpty():
         picked = _pick_places(waiting, tries, seed).join(shelves, ["block", "place"]).join(bought, PAIR, "left_anti")
-        lottery = F.struct(F.xxhash64(F.lit(seed), "purchase_id", "offer_id"), "offer_id")
-        drawn = picked.groupBy(*_PURCHASE, "open_offers").agg(
-            F.slice(F.sort_array(F.collect_set(lottery)), 1, n)["offer_id"].alias("offer_ids")
-        )
-        finished.append(materialize(drawn.where((F.size("offer_ids") == n) | (F.col("open_offers") <= tries))))
-        waiting = waiting.where(F.col("open_offers") > tries).join(finished[-1], "purchase_id", "left_anti")
+        finished.append(materialize(_complete_draws(picked, n, seed)))
+        waiting = waiting.where(~_tries_all(tries)).join(finished[-1].where("draw = 1"), "purchase_id", "left_anti")
         tries *= _RETRY_GROWTH
+    return stack(finished).withColumn("target", F.lit(0))
+
 
-    draws = stack(finished).select(*_PURCHASE, F.posexplode("offer_ids").alias("draw", "offer_id"))
-    return draws.select(
-        "purchase_id", (F.col("draw") + 1).alias("draw"), "user_id", "i_date", "offer_id", F.lit(0).alias("target")
+def _chain_blocks(blocks: DataFrame) -> DataFrame:
+    """Lay a purchase's blocks end to end: each starts after `skipped` of its `open_offers`."""
+    in_order = Window.partitionBy("purchase_id").orderBy("block")
+    return spread(blocks.where(F.col("covering") > 0), "purchase_id").select(
+        *_PURCHASE,
+        "block",
+        "covering",
+        (F.sum("covering").over(in_order) - F.col("covering")).alias("skipped"),
+        F.sum("covering").over(in_order.rowsBetween(*_ALL_ROWS)).alias("open_offers"),
     )
 
 
+def _tries_all(tries: int) -> Column:
+    """Among few offers, random numbers would mostly repeat."""
+    return F.col("open_offers") <= 3 * tries
+
+
 def _pick_places(blocks: DataFrame, tries: int, seed: int) -> DataFrame:
-    """Pick `tries` numbers among a purchase's open offers and find the block and `place` of each."""
-    attempts = blocks.withColumn("attempt", F.explode(F.sequence(F.lit(1), F.least("open_offers", F.lit(tries)))))
-    at_random = F.pmod(F.xxhash64(F.lit(seed), "purchase_id", "attempt"), F.col("open_offers")) + 1
-    number = F.when(F.col("open_offers") <= tries, F.col("attempt")).otherwise(at_random)
-    placed = attempts.withColumn("place", number - F.col("skipped"))
-    return placed.where(F.col("place").between(1, F.col("covering")))
+    """Pick distinct numbers among a purchase's open offers, and find the block and `place` of each."""
+
+    def at_random(attempt: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), "purchase_id", attempt), F.col("open_offers")) + 1
+
+    numbers = F.when(_tries_all(tries), F.sequence(F.lit(1), "open_offers")).otherwise(
+        F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(tries)), at_random))
+    )
+    return (
+        blocks.withColumn("number", F.explode(numbers))
+        .withColumn("place", F.col("number") - F.col("skipped"))
+        .where(F.col("place").between(1, F.col("covering")))
+        .select(*_PURCHASE, "block", "place", _tries_all(tries).alias("tried_all"))
+    )
+
+
+def _complete_draws(picked: DataFrame, n: int, seed: int) -> DataFrame:
+    """The first `n` picks in a random order, for the purchases that have enough or can get no more."""
+    lottery = Window.partitionBy("purchase_id").orderBy(F.xxhash64(F.lit(seed), "purchase_id", "offer_id"), "offer_id")
+    return (
+        picked.withColumns(
+            {"draw": F.row_number().over(lottery), "found": F.count("*").over(lottery.rowsBetween(*_ALL_ROWS))}
+        )
+        .where((F.col("draw") <= n) & ((F.col("found") >= n) | F.col("tried_all")))
+        .select("purchase_id", "draw", "user_id", "i_date", "offer_id")
+    )
 
 
 def negative_examples(spark: SparkSession, data_dir: str, n: int = NEGATIVES_PER_PURCHASE, seed: int = 0) -> DataFrame:
@@ -125,7 +155,7 @@ def negative_pool_sizes(spark: SparkSession, data_dir: str, n: int = NEGATIVES_P
     on_display, while_member = counts(F.col("owner").isNull())
     ever_bought, bought_while_member = counts(F.col("owner").isNotNull())
     return (
-        cover_index(spans, probes, ["owner"], fewer_starts="spans")
+        cover_index(spans, probes, ["owner"], _before_displays(tables))
         .probes.groupBy(*_PURCHASE, "is_member")
         .agg(
             on_display.alias("on_display"),
@@ -152,7 +182,7 @@ def offer_member_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     is_local = F.col("region").isNotNull()
     return (
-        cover_index(memberships, displays, ["region"], fewer_starts="probes")
+        cover_index(memberships, displays, ["region"], tables.stacked("offers").select(micros("dispend")))
         .probes.groupBy("test", "offer_id")
         .agg(
             F.sum(F.when(~is_local, F.col("covering"))).alias("members"),

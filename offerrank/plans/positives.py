@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerrank.operators.intervals import count_during, join_during
+from offerrank.operators.skew import HotKeys
 from offerrank.sources.schemas import PAIR
 from offerrank.sources.tables import open_tables
 
@@ -24,9 +25,9 @@ def bought_displays(purchases: DataFrame, offers: DataFrame) -> DataFrame:
     return bought_pairs(purchases).join(offers.select("offer_id", "dispfrom", "dispend"), "offer_id")
 
 
-def positive_pairs(occasions: DataFrame, bought: DataFrame) -> DataFrame:
+def positive_pairs(occasions: DataFrame, bought: DataFrame, hot: HotKeys) -> DataFrame:
     """The `bought_displays` during which their user made any of the purchases in `occasions`."""
-    counted = count_during(occasions, "i_date", bought, "dispfrom", "dispend", ["user_id"])
+    counted = count_during(occasions, "i_date", bought, "dispfrom", "dispend", ["user_id"], hot)
     return counted.select(*PAIR, F.col("n_events").alias("n_purchases"), F.col("first_event").alias("first_purchase"))
 
 

@@ -9,18 +9,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerrank.concurrency import together
+from offerrank.concurrency import in_parallel, together
 from offerrank.functions.geo import point, squared_degrees
 from offerrank.functions.values import or_empty, same_value
 from offerrank.operators.encoding import as_flat_columns
-from offerrank.operators.joins import join_within_radius
-from offerrank.operators.skew import spread
-from offerrank.plans.counters import counted_visits
+from offerrank.operators.joins import join_salted, join_within_radius, stack
+from offerrank.operators.skew import HotKeys, spread
+from offerrank.plans.counters import counted_visits, hot_users_and_offers
 from offerrank.plans.offer_features import OfferVectors
 from offerrank.plans.offers import LISTED_ATTRIBUTES, listed_attributes, locate_listings, with_area_counts
 from offerrank.plans.users import user_homes, with_suffix
 from offerrank.sources.schemas import PAIR
-from offerrank.sources.storage import materialize, output_root, store
+from offerrank.sources.storage import materialize, materialize_all, output_root, quoted, store
 from offerrank.sources.tables import Tables, open_tables
 
 # The pruning radius in squared degrees, about 1.8 degrees.
@@ -61,15 +61,16 @@ def home_places(locations: DataFrame) -> DataFrame:
     return with_suffix(locations.select("pref_name", "latitude", "longitude"), "_user")
 
 
-def retain_visits(visits: DataFrame, users: DataFrame, listings: DataFrame, limit: float = RADIUS_LIMIT) -> DataFrame:
+def retain_visits(
+    visits: DataFrame, users: DataFrame, listings: DataFrame, hot: HotKeys, limit: float = RADIUS_LIMIT
+) -> DataFrame:
     """One row per visit and located listing of its offer, with their `distance`.
 
     Purchases always stay. A mere view says little about an area far from home, so it stays only
     within the radius.
     """
     return (
-        visits.join(users, "user_id", "left")
-        .join(listings, "offer_id")
+        join_salted(join_salted(visits, users, "user_id", hot, "left"), listings, "offer_id", hot)
         .withColumn("distance", squared_degrees(point("_user"), point()))
         .where((F.col("purchase_flg") == 1) | (F.col("distance") < limit))
     )
@@ -88,26 +89,36 @@ def _model_columns(rows: DataFrame) -> DataFrame:
 
 def training_rows(tables: Tables, limit: float = RADIUS_LIMIT) -> DataFrame:
     """The retained visits to past offers. Counters date from before the pruning."""
+    tables.open("visits", "offers_train", "offer_areas_train", "users", "locations")
+    users, hot = together(tables.spark, lambda: visitors(tables), lambda: hot_users_and_offers(tables.visits))
     listings = _listings(tables.offers_train, tables.offer_areas_train, tables.locations)
-    return _model_columns(retain_visits(counted_visits(tables.visits), visitors(tables), listings, limit))
+    return _model_columns(retain_visits(counted_visits(tables.visits, hot), users, listings, hot, limit))
 
 
 def candidate_rows(tables: Tables, limit: float = RADIUS_LIMIT) -> DataFrame:
     """The retained visits to coming offers (`warm`), and zero-counter rows for all other nearby listings."""
-    users = visitors(tables)
-    listings = materialize(_listings(tables.offers_test, tables.offer_areas_test, tables.locations))
+    tables.open("visits", "offers_test", "offer_areas_test", "users", "locations")
     # Counters run per offer, so the rest of the log can be dropped before it is shuffled.
     previews = tables.visits.join(tables.offer_areas_test, "offer_id", "left_semi")
-    warm = materialize(_model_columns(retain_visits(counted_visits(previews), users, listings, limit)))
+    users, hot, listings = together(
+        tables.spark,
+        lambda: visitors(tables),
+        lambda: hot_users_and_offers(previews),
+        lambda: materialize(_listings(tables.offers_test, tables.offer_areas_test, tables.locations)),
+    )
+    in_radius = join_within_radius(home_places(tables.locations), point("_user"), listings, point(), limit)
+    warm, nearby = materialize_all(
+        _model_columns(retain_visits(counted_visits(previews, hot), users, listings, hot, limit)),
+        in_radius.drop("latitude_user", "longitude_user"),
+    )
 
     # A user's warm offers, at most all coming ones, are attached before the fan-out to nearby
     # listings, so that the far larger result needs no shuffle for an anti join.
     seen = warm.groupBy("user_id").agg(F.collect_set("offer_id").alias("seen"))
-    nearby = join_within_radius(home_places(tables.locations), point("_user"), listings, point(), limit)
     cold = (
         spread(users, "user_id")
         .join(seen, "user_id", "left")
-        .join(materialize(nearby.drop("latitude_user", "longitude_user")), "pref_name_user")
+        .join(nearby, "pref_name_user")
         .where(~F.array_contains(or_empty("seen"), F.col("offer_id")))
         .withColumns({"purchase_flg": F.lit(0).cast("tinyint"), **dict.fromkeys(COUNTERS, F.lit(0).cast("bigint"))})
     )
@@ -129,11 +140,26 @@ def visit_candidates(spark: SparkSession, data_dir: str, output_dir: str | None
 def visit_wide_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export both visit tables for outside learners, with a column per area count and category level.
 
-    Training rows go to `test=0` and candidates to `test=1`, with identical columns.
+    The two tables have identical columns. Returns what a consumer can check its copy against: per
+    exported table and added column, the table's rows and the column's `total`, as read back.
     """
-    tables = open_tables(spark, data_dir)
-    offers = OfferVectors.build(tables)
-    rows = training_rows(tables).withColumn("warm", F.lit(True)).unionByName(candidate_rows(tables))
-    # Vectors travel through the join in sparse form and are flattened on the way out.
-    flat = as_flat_columns(rows.join(offers.rows.drop("vector_size"), "offer_id"), offers.layout)
-    return store(flat, f"{output_root(spark, output_dir)}/visit_wide_tables", partition_by=["test"])
+    tables, folder = open_tables(spark, data_dir), f"{output_root(spark, output_dir)}/visit_wide_tables"
+    offers, hot, *parts = together(
+        spark,
+        lambda: OfferVectors.build(tables).store(folder),
+        lambda: hot_users_and_offers(tables.visits),
+        lambda: ("training_set", training_rows(tables)),
+        lambda: ("candidates", candidate_rows(tables).drop("warm")),
+    )
+
+    def export(part: tuple[str, DataFrame]) -> DataFrame:
+        name, rows = part
+        # Vectors travel through the join in sparse form and are flattened on the way out.
+        described = join_salted(rows, offers.rows.drop("test", "vector_size"), "offer_id", hot)
+        added = store(as_flat_columns(described, offers.layout), f"{folder}/{name}").drop(*rows.columns)
+        sums = ", ".join(f"coalesce(sum({quoted(column)}), 0)" for column in added.columns)
+        totals = added.selectExpr("count(*) AS n_rows", f"CAST(array({sums}) AS ARRAY<BIGINT>) AS total")
+        by_column = F.arrays_zip(F.lit(added.columns).cast("array<string>").alias("column_name"), "total")
+        return totals.select(F.lit(name).alias("table_name"), "n_rows", F.inline(by_column))
+
+    return stack(in_parallel(spark, export, parts))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from offerrank.functions.times import SECOND, elapsed, micros
 from offerrank.operators.joins import stack
 from offerrank.operators.running import highest, lowest, summed, totals_before
+from offerrank.operators.skew import HotKeys
 from offerrank.plans.content import place_distances
 from offerrank.sources.schemas import PAIR
 from offerrank.sources.storage import materialize
@@ -88,7 +89,7 @@ def purchase_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
         timeline,
         PAIR,
         F.col("at"),
-        sized_by=stack([tables.visits, tables.purchases]),
+        HotKeys.find(stack([tables.visits, tables.purchases]), PAIR),
         views=summed(F.col("i_date").isNotNull().cast("int")),
         first_arrival=lowest("arrival"),
         last_view=highest("i_date"),

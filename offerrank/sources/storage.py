@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from offerrank.concurrency import in_parallel
+
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
 
@@ -53,6 +55,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, fresh_dir(rows.sparkSession, "scratch"))
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """`materialize` independent tables side by side."""
+    return in_parallel(frames[0].sparkSession, materialize, frames)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for a block that reads them many times. Lost parts are recomputed."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +26,11 @@ class Tables:
     def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame]):
         self.spark = spark
         self._load = cache(load)
+        self._locks = {name: Lock() for name in SCHEMAS}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._load(name)
+        with self._locks[name]:
+            return self._load(name)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -36,7 +39,7 @@ class Tables:
 
     def open(self, *names: str) -> "Tables":
         """Open and check these tables now, side by side."""
-        in_parallel(self.spark, self._load, names)
+        in_parallel(self.spark, self.__getitem__, names)
         return self
 
     def replace(self, **frames: DataFrame) -> "Tables":

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from offerrank.functions.values import or_empty
 from offerrank.lists.profile import profile_ranking
 from offerrank.operators.ranking import offer_lists
+from offerrank.operators.skew import HotKeys
 from offerrank.plans.positives import bought_displays, first_lines, positive_pairs
 from offerrank.sources.schemas import OFFER_CATEGORIES, PAIR, columns_of
 from offerrank.sources.storage import materialize
@@ -33,7 +34,8 @@ class PositivePairs(RevisingJob):
     def revise(self, arrived: DataFrame, logged: DataFrame) -> Revision:
         affected_lines = materialize(_sharing(logged, "user_id", _sharing(logged, "purchase_id", arrived)))
         occasions = first_lines(_sharing(logged, "purchase_id", affected_lines))
-        pairs = positive_pairs(occasions, bought_displays(affected_lines, self.tables.offers_train))
+        bought = bought_displays(affected_lines, self.tables.offers_train)
+        pairs = positive_pairs(occasions, bought, HotKeys.find(affected_lines, ["user_id"]))
         return Revision(pairs, replacing=self.table.read(lambda rows: _sharing(rows, "user_id", affected_lines)))
 
 

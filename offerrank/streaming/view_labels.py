@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from offerrank.functions.times import day_number, micros
 from offerrank.operators.joins import stack
 from offerrank.operators.running import lowest, totals_before
+from offerrank.operators.skew import HotKeys
 from offerrank.plans.counters import signed_in
 from offerrank.sources.schemas import PAIR, columns_of
 from offerrank.sources.storage import materialize
@@ -38,10 +39,16 @@ class ViewLabels(RevisingJob):
             (F.max(time) + window).alias("until"),
         )
         nearby = events_between(logged, materialize(periods), PAIR)
-        events = nearby.where(is_purchase | (time + window <= F.col("until"))).select(*self.keys, is_purchase).distinct()
+        # A view is labelled only where its whole window was loaded.
+        complete = nearby.where(is_purchase | (time + window <= F.col("until")))
         # Read backwards in time, a purchase comes before the views of its own instant.
-        latest_first = -(micros("i_date") + is_purchase.cast("int"))
-        views = totals_before(events, PAIR, latest_first, sized_by=logged, next_purchase=lowest(F.when(is_purchase, time)))
+        views = totals_before(
+            complete.select(*self.keys, is_purchase).distinct(),
+            PAIR,
+            -(micros("i_date") + is_purchase.cast("int")),
+            HotKeys.find(complete, PAIR),
+            next_purchase=lowest(F.when(is_purchase, time)),
+        )
         labelled = views.where(~is_purchase).withColumn(
             "bought_at", F.when(F.col("next_purchase") <= time + window, F.col("next_purchase"))
         )

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from offerrank.functions.times import month_label
-from offerrank.plans.counters import signed_in
+from offerrank.plans.counters import hot_users_and_offers, signed_in
 from offerrank.plans.offers import locate_listings
 from offerrank.plans.visit import retain_visits, visitors
 from offerrank.sources.batch_tables import AppendTable
 from offerrank.sources.schemas import SCHEMAS, VISIT_CORE, columns_of, ddl
-from offerrank.sources.storage import materialize
+from offerrank.sources.storage import materialize_all
 from offerrank.streaming.job import StreamJob
 
 
@@ -53,12 +53,12 @@ class RetainedVisits(StreamJob):
         return AppendTable(self.spark, f"{self.output_dir}/retained_visits", self.schema, partition_by=["test"])
 
     def writer(self) -> DataStreamWriter:
-        users = materialize(visitors(self.tables))
-        listings = materialize(locate_listings(self.tables.stacked("offer_areas"), self.tables.locations))
+        areas = self.tables.stacked("offer_areas")
+        users, listings = materialize_all(visitors(self.tables), locate_listings(areas, self.tables.locations))
 
-        # Joining per batch lets adaptive execution split a hot offer or user.
+        # Joining per batch, not on the stream, lets each batch's hot offers and users be split.
         def append(visits: DataFrame, batch_id: int) -> None:
-            self.table.append(str(batch_id), retain_visits(visits, users, listings))
+            self.table.append(str(batch_id), retain_visits(visits, users, listings, hot_users_and_offers(visits)))
 
         return signed_in(self.arrivals("visits")).writeStream.foreachBatch(append)
 

@@ -11,12 +11,12 @@ from offerrank.functions.geo import point
 from offerrank.functions.times import DAY
 from offerrank.operators.cleaning import fill_with_mode, translate
 from offerrank.operators.intervals import cover_index
-from offerrank.operators.joins import BROADCAST_SETTING, join_within_radius, pair_with_each, stack
+from offerrank.operators.joins import BROADCAST_SETTING, join_salted, join_within_radius, pair_with_each, stack
 from offerrank.operators.metrics import average_precision, roc_area
 from offerrank.operators.numbering import number_rows, running_sums
 from offerrank.operators.ranking import scored_lists
 from offerrank.operators.running import highest, lowest, summed, totals_before
-from offerrank.operators.skew import HOT_KEY_SETTING, by_key_size, repeat_rows
+from offerrank.operators.skew import HOT_KEY_SETTING, HotKeys, repeat_rows
 from offerrank.operators.training import balanced_weight, class_counts
 from offerrank.sources.storage import small_table
 from tests.support import pairwise_auc, plan_of, settings, tuples
@@ -43,10 +43,18 @@ def test_totals_before_sees_strictly_earlier_rows_of_the_key(spark, hot_from):
 
 def test_a_sample_finds_the_key_that_holds_a_third_of_the_rows(spark):
     rows = spark.range(600_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000).alias("key"))
-    routed = by_key_size(rows, ["key"], ordinary=lambda part: part.limit(0), hot=lambda part: part)
+    routed = HotKeys.find(rows, ["key"]).route(rows, ["key"], ordinary=lambda part: part.limit(0), hot=lambda part: part)
     assert tuples(routed.groupBy("key").count()) == [(-1, 200_000)]
 
 
+def test_a_salted_join_equals_the_plain_one_and_spreads_the_hot_key(spark, at_scale):
+    rows = spark.range(900).withColumn("key", F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id")))
+    other = small_table(spark, [(7, "a"), (7, "b"), (4, "c"), (None, "d")], "key bigint, name string")
+    joined = join_salted(rows, other, "key", HotKeys.find(rows, ["key"]), "left")
+    assert Counter(tuples(joined)) == Counter(tuples(rows.join(other, "key", "left")))
+    assert len({task for key, task in tuples(joined.select("key", F.spark_partition_id())) if key == 7}) > 2
+
+
 def test_repeat_rows_shares_a_large_count_between_tasks(spark, at_scale):
     repeated = repeat_rows(small_table(spark, [("a", 1), ("b", 12), ("c", 301)], "key string, n bigint"), "n")
     rows = tuples(repeated.select("key", "copy_no", F.spark_partition_id()))
@@ -67,8 +75,9 @@ def test_numbers_and_sums_run_on_across_partitions(spark, at_scale):
         assert {v: total for owner, v, total in sums if owner == key} == dict(zip(values, accumulate(values)))
 
 
-@pytest.mark.parametrize("fewer_starts", ["spans", "probes"])
-def test_cover_index_finds_each_covering_span_once(spark, fewer_starts):
+@pytest.mark.parametrize("broadcast_rows", ["100000", "0"])
+@pytest.mark.parametrize("cut_side", ["spans", "probes"])
+def test_cover_index_finds_each_covering_span_once(spark, cut_side, broadcast_rows):
     rng = random.Random(4)
 
     def intervals(count, days):
@@ -76,12 +85,14 @@ def test_cover_index_finds_each_covering_span_once(spark, fewer_starts):
         return [(number, rng.choice(["x", None]), rng.choice(times), rng.choice(times)) for number in range(count)]
 
     spans, probes = intervals(80, (-2, 0, 1, 40)), intervals(80, (-9, 0, 1, 2, 40, 90))
-    index = cover_index(
-        small_table(spark, spans, "span int, key string, start bigint, end bigint"),
-        small_table(spark, probes, "probe int, key string, start bigint, end bigint"),
-        ["key"],
-        fewer_starts,
-    )
+    cuts = [span[2] - 1 for span in spans] if cut_side == "spans" else [probe[2] for probe in probes]
+    with settings(spark, {BROADCAST_SETTING: broadcast_rows}):
+        index = cover_index(
+            small_table(spark, spans, "span int, key string, start bigint, end bigint"),
+            small_table(spark, probes, "probe int, key string, start bigint, end bigint"),
+            ["key"],
+            small_table(spark, zip(cuts), "cut bigint"),
+        )
     shelved, found = sorted(tuples(index.spans), key=lambda span: -span[3]), Counter()
     for probe, key, _, _, block, covering in tuples(index.probes):
         shelf = [span[0] for span in shelved if (span[1], span[4]) == (key, block)]

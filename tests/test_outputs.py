@@ -56,17 +56,20 @@ def test_area_counts_and_vectors_count_listings(spark, tmp_path):
     assert "price_rate" not in named
 
 
-def test_wide_tables_hold_the_visit_rows_with_their_offers_vectors(spark, awkward_dir):
-    wide = visit_wide_tables(spark, awkward_dir)
-    for test, name in enumerate(["visit_training_set", "visit_candidates"]):
-        narrow = expected(awkward_dir, name)
-        assert_same_rows(wide.where(wide.test == test).select(*narrow.column_names), narrow)
-
-    levels = wide.drop("test", *narrow.column_names).columns
+def test_wide_tables_hold_the_visit_rows_with_their_offers_vectors(spark, awkward_dir, tmp_path):
+    totals = tuples(visit_wide_tables(spark, awkward_dir, str(tmp_path)))
     vectors = {row["offer_id"]: row for row in expected(awkward_dir, "offer_feature_vectors").to_pylist()}
-    for offer_id, *counts in tuples(wide.select("offer_id", *levels).distinct()):
-        by_slot = dict(zip(vectors[offer_id]["slots"], vectors[offer_id]["slot_values"]))
-        assert counts == [by_slot.get(slot, 0) for slot in range(14, vectors[offer_id]["vector_size"])]
+    plain = expected(awkward_dir, "visit_training_set").column_names
+    for name in ("training_set", "candidates"):
+        wide = pq.read_table(tmp_path / "visit_wide_tables" / name)
+        assert_same_rows(wide.select(plain), expected(awkward_dir, f"visit_{name}").select(plain))
+
+        levels = wide.column_names[len(plain) :]
+        for offer_id, *counts in set(tuples(wide.select(["offer_id", *levels]))):
+            by_slot = dict(zip(vectors[offer_id]["slots"], vectors[offer_id]["slot_values"]))
+            assert counts == [by_slot.get(slot, 0) for slot in range(14, vectors[offer_id]["vector_size"])]
+        sums = [(name, wide.num_rows, level, sum(wide[level].to_pylist())) for level in levels]
+        assert [row for row in totals if row[0] == name] == sums
 
 
 def test_shuffle_is_a_seeded_permutation_written_in_order(spark, sample_dir, tmp_path, request):
