@@ -4,7 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Sequence
-from dataclasses import fields, replace
+from dataclasses import is_dataclass, replace
 
 from pyspark.sql import SparkSession
 
@@ -12,12 +12,14 @@ from offerrank.incremental.catalog import OfferCatalog
 from offerrank.incremental.counters import CounterTable
 from offerrank.incremental.purchase_history import PurchaseHistory
 from offerrank.jobs import BATCH_JOBS, STREAM_JOBS
+from offerrank.lists.backtests import judge_lists
 from offerrank.models.recommenders import RECOMMENDERS
 from offerrank.models.runs import STAGES, RecommendationRun
 from offerrank.session import build_session
+from offerrank.sources.delivery import read_delivery
 from offerrank.sources.exports import column_profile, load_exports, load_visit_log, open_exports
 from offerrank.sources.schemas import SourceError
-from offerrank.sources.storage import store
+from offerrank.sources.storage import scratch_scope, store
 from offerrank.sources.tables import open_tables
 
 _MODEL_OPTIONS = {"trees": int, "max_depth": int, "learning_rate": float, "round_limit": int, "patience": int}
@@ -35,29 +37,47 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, job in BATCH_JOBS.items():
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
         return 0
+    spark = SparkSession.getActiveSession() or build_session(options.master)
     try:
-        options.action(SparkSession.getActiveSession() or build_session(options.master), options)
+        with scratch_scope(spark):
+            options.action(spark, options)
     except (SourceError, UsageError) as error:
         print(f"offerrank: {error}", file=sys.stderr)
         return 2
     return 0
 
 
+def _overrides(options: argparse.Namespace, owner: str, *settings: object) -> list[dict]:
+    """For each of some model settings, the given options that apply to it."""
+    given = {name: getattr(options, name) for name in _MODEL_OPTIONS if getattr(options, name) is not None}
+    if unknown := [name for name in given if not any(hasattr(group, name) for group in settings)]:
+        raise UsageError(f"{owner} has no setting {', '.join(unknown)}")
+    return [{name: value for name, value in given.items() if hasattr(group, name)} for group in settings]
+
+
 def _recommend(spark: SparkSession, options: argparse.Namespace) -> None:
-    recommender = RECOMMENDERS[options.model]()
-    overrides = {name: getattr(options, name) for name in _MODEL_OPTIONS if getattr(options, name) is not None}
-    if unknown := overrides.keys() - {field.name for field in fields(recommender.settings)}:
-        raise UsageError(f"the {options.model} model has no setting {', '.join(sorted(unknown))}")
-    recommender = replace(recommender, settings=replace(recommender.settings, **overrides))
+    default = RECOMMENDERS[options.model]()
+    (changes,) = _overrides(options, f"the {options.model} model", default.settings)
+    recommender = replace(default, settings=replace(default.settings, **changes))
     tables = open_exports(spark, options.source) if options.source else open_tables(spark, options.data)
     RecommendationRun(tables, recommender, options.output, options.single_file).resume(options.stop_after).show()
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = BATCH_JOBS[options.job]
-    has_outputs = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, options.data, output_dir=options.output) if has_outputs else job(spark, options.data)
-    store(result, f"{options.output}/results/{options.job}").show()
+    parameters = inspect.signature(job).parameters
+    defaults = {name: parameter.default for name, parameter in parameters.items() if is_dataclass(parameter.default)}
+    changes = _overrides(options, options.job, *defaults.values())
+    arguments = {name: replace(default, **change) for (name, default), change in zip(defaults.items(), changes)}
+    if "output_dir" in parameters:
+        arguments["output_dir"] = options.output
+    store(job(spark, options.data, **arguments), f"{options.output}/results/{options.job}").show()
+
+
+def _evaluate(spark: SparkSession, options: argparse.Namespace) -> None:
+    tables = open_tables(spark, options.data)
+    truth = tables.purchases.join(tables.offers_test, "offer_id", "left_semi")
+    store(judge_lists(read_delivery(spark, options.lists), truth), f"{options.output}/evaluation").show()
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -113,12 +133,17 @@ def _parser() -> argparse.ArgumentParser:
     recommend.add_argument("--model", choices=RECOMMENDERS, required=True)
     recommend.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
     recommend.add_argument("--single-file", action="store_true", help="deliver the lists as one CSV part")
-    for name, kind in _MODEL_OPTIONS.items():
-        recommend.add_argument(f"--{name.replace('_', '-')}", type=kind)
 
     run = command("run", _run, "run one batch job and store its result")
     run.add_argument("job", choices=BATCH_JOBS, metavar="job")
     run.add_argument("--data", required=True, help="folder of Parquet tables")
+    for name, kind in _MODEL_OPTIONS.items():
+        for trainer in (recommend, run):
+            trainer.add_argument(f"--{name.replace('_', '-')}", type=kind)
+
+    evaluate = command("evaluate", _evaluate, "judge delivered lists by the purchases of the test offers since")
+    evaluate.add_argument("--lists", required=True, help="the delivered CSV file or folder")
+    evaluate.add_argument("--data", required=True, help="folder of Parquet tables")
 
     load = command("load", _load, "turn the CSV exports into Parquet tables")
     load.add_argument("--source", required=True, help="folder of CSV exports")

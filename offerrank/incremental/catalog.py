@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerrank.operators.joins import having_keys_of, stack
 from offerrank.operators.ranking import top_k
 from offerrank.sources.batch_tables import UpsertTable
 from offerrank.sources.offer_files import ORIGIN, REJECTED, parse_offer_files
 from offerrank.sources.schemas import OFFERS
+from offerrank.sources.storage import scratch_scope
 
 _INITIAL = "initial"
 
@@ -31,14 +33,13 @@ class OfferCatalog:
         """Replace whole rows by the newest valid record of each offer, and quarantine the invalid lines."""
         if self.offers.holds(label):
             return
-        records = parse_offer_files(files)
-        self.quarantine.upsert(label, records.rejected)
-
-        delivered = records.accepted.select("offer_id").distinct()
-        stored = self.offers.read(lambda rows: rows.join(delivered, "offer_id", "left_semi"))
-        rivals = stored.withColumn("is_new", F.lit(False)).unionByName(records.accepted.withColumn("is_new", F.lit(True)))
-        newest = top_k(rivals, ["offer_id"], [*map(F.desc_nulls_last, ORIGIN), "is_new"], k=1)
-        self.offers.upsert(label, newest.where("is_new"))
+        with scratch_scope(files.sparkSession):
+            accepted, rejected = parse_offer_files(files)
+            self.quarantine.upsert(label, rejected)
+            stored = self.offers.read(having_keys_of(accepted, ["offer_id"]))
+            rivals = stack([stored.withColumn("is_new", F.lit(False)), accepted.withColumn("is_new", F.lit(True))])
+            newest = top_k(rivals, ["offer_id"], [*map(F.desc_nulls_last, ORIGIN), "is_new"], k=1)
+            self.offers.upsert(label, newest.where("is_new"))
 
     def read(self) -> DataFrame:
         """The catalogue, with each row's `file_id` and its `change` against the starting catalogue."""

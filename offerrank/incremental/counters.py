@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerrank.operators.joins import stack
+from offerrank.operators.joins import having_keys_of, stack
 from offerrank.operators.running import summed, totals_before
 from offerrank.operators.skew import HotKeys
 from offerrank.plans.counters import model_counters, running_counts, visit_order
 from offerrank.sources.batch_tables import UpsertTable
 from offerrank.sources.schemas import PAIR, VISIT_CORE, columns_of
-from offerrank.sources.storage import materialize
+from offerrank.sources.storage import materialize, scratch_scope
 
 _SCHEMA = {
     **columns_of("visits", VISIT_CORE),
@@ -35,12 +35,12 @@ class CounterTable:
         arrived = running_counts(visits).withColumns(
             {"batch": F.lit(batch), "place_in_batch": F.col("views_so_far"), "revised": F.lit(False)}
         )
-        self.table.upsert(label, arrived if batch == 1 else self._interleave(materialize(arrived), batch))
+        with scratch_scope(visits.sparkSession):
+            self.table.upsert(label, arrived if batch == 1 else self._interleave(materialize(arrived), batch))
 
     def _interleave(self, arrived: DataFrame, batch: int) -> DataFrame:
         """Each side is counted within itself, and gains what precedes it on the other side."""
-        pairs = arrived.select(*PAIR).distinct()
-        stored = self.table.read(lambda rows: rows.join(pairs, PAIR, "left_semi"))
+        stored = self.table.read(having_keys_of(arrived, PAIR))
         is_new, flag = F.col("batch") == batch, F.col("purchase_flg")
         merged = totals_before(
             stored.unionByName(arrived),

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerrank.operators.joins import having_keys_of
 from offerrank.sources.batch_tables import UpsertTable
 from offerrank.sources.schemas import PAIR
+from offerrank.sources.storage import scratch_scope
 
 _SCHEMA = {
     "user_id": "string",
@@ -24,12 +26,14 @@ class PurchaseHistory:
 
     def merge(self, label: str, lines: DataFrame) -> None:
         """Add purchase lines, unless a batch with this label was added before."""
+        if self.table.holds(label):
+            return
         batch = F.lit(len(self.table.changes.batches()) + 1)
         arrived = lines.select(*PAIR, F.lit(1), "i_date", batch, batch).toDF(*_SCHEMA)
-        stored = self.table.read(lambda rows: rows.join(lines.select(*PAIR).distinct(), PAIR, "left_semi"))
-        combined = stored.unionByName(arrived).groupBy(*PAIR)
-        merged = combined.agg(F.sum("n_lines"), F.max("last_purchase"), F.min("first_batch"), F.max("last_batch"))
-        self.table.upsert(label, merged.toDF(*_SCHEMA))
+        with scratch_scope(lines.sparkSession):
+            combined = self.table.read(having_keys_of(lines, PAIR)).unionByName(arrived).groupBy(*PAIR)
+            merged = combined.agg(F.sum("n_lines"), F.max("last_purchase"), F.min("first_batch"), F.max("last_batch"))
+            self.table.upsert(label, merged.toDF(*_SCHEMA))
 
     def read(self) -> DataFrame:
         """One row per user: sorted `offer_ids` with repeats, and the `change` that the latest batch made."""

@@ -13,6 +13,7 @@ from offerrank.plans import (
     positives,
     users,
     visit,
+    wide_tables,
 )
 from offerrank.reports import activity, purchase_graph, quality, sketches, training_data
 from offerrank.sources import offer_files
@@ -37,7 +38,8 @@ BATCH_JOBS = {
         counters.visit_counters,
         visit.visit_training_set,
         visit.visit_candidates,
-        visit.visit_wide_tables,
+        wide_tables.content_wide_tables,
+        wide_tables.visit_wide_tables,
         labels.visit_pair_labels,
         labels.balanced_class_weights,
         labels.shuffled_training_rows,

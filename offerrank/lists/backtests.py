@@ -1,4 +1,4 @@
-"""Ranking quality of two simple recommenders, as the bar that a model has to clear."""
+"""Ranking quality: of delivered lists, and of two simple recommenders that set the bar for a model."""
 
 from datetime import datetime
 
@@ -17,6 +17,17 @@ from offerrank.sources.storage import materialize
 from offerrank.sources.tables import open_tables
 
 
+def judge_lists(lists: DataFrame, purchases: DataFrame) -> DataFrame:
+    """One row: the users with a list, the buyers among them, their hits, and the mean average precision of all."""
+    judged = average_precision(lists, bought_pairs(purchases), ["user_id"])
+    return lists.select("user_id").join(judged, "user_id", "left").agg(
+        F.count("*").alias("n_users"),
+        F.count("n_truth").alias("n_buyers"),
+        or_zero(F.sum("hits")).alias("hits"),
+        F.avg(or_zero("average_precision")).alias("map_at_10"),
+    )
+
+
 def holdout_map_at_10(spark: SparkSession, data_dir: str, split: TimeSplit = DEFAULT_SPLIT) -> DataFrame:
     """Average precision, per roster user and overall, of "deepest local discounts" on the held-out offers."""
     tables = open_tables(spark, data_dir)

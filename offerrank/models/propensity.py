@@ -1,22 +1,91 @@
-"""A linear yardstick for the tree models. Its optimum is unique, so every run gives the same answer."""
+"""A linear yardstick for the tree models. Its optimum is unique, so every run gives the same answer.
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+It is fitted by Newton's method, each step one aggregation over the examples. That reaches the
+optimum to machine precision in about seven passes, where MLlib's L-BFGS needs some two hundred.
+"""
+
+from itertools import product
+from typing import NamedTuple
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerrank.functions.values import flag_equal, same_value
-from offerrank.models.trees import arrange, score
-from offerrank.operators.encoding import Layout, feature_pipeline
+from offerrank.concurrency import together
+from offerrank.functions.values import flag_equal, or_zero, same_value
+from offerrank.operators.encoding import Layout
+from offerrank.operators.joins import broadcast_if_small
 from offerrank.operators.training import class_counts
 from offerrank.plans.labels import viewed_pairs
 from offerrank.sources.schemas import PAIR
 from offerrank.sources.storage import materialize, output_root, small_table, store
 from offerrank.sources.tables import Tables, open_tables
 
-# The weight of the summed squared coefficients, beside the mean log loss.
+# The weight of the summed squared coefficients, beside the mean log loss. The intercept is free.
 PENALTY = 0.0005
-NUMBERS = ("reduction", "log_price", "scaled_age", "is_female", "same_pref")
+NUMBERS = ("intercept", "reduction", "log_price", "scaled_age", "is_female", "same_pref")
+
+_MAX_STEPS = 50
+_TOLERANCE = 1e-7
+
+
+class Logit(NamedTuple):
+    """The weights of the `NUMBERS`, and that of each genre's indicator."""
+
+    numbers: np.ndarray
+    genres: dict[str, float]
+
+    def predict(self, examples: DataFrame) -> DataFrame:
+        """Append `probability`."""
+        by_genre = small_table(examples.sparkSession, self.genres.items(), "genre_name string, genre_weight double")
+        margin = or_zero("genre_weight") + sum(F.col(name) * float(w) for name, w in zip(NUMBERS, self.numbers))
+        joined = examples.join(broadcast_if_small(by_genre, len(self.genres)), "genre_name", "left")
+        return joined.withColumn("probability", 1 / (1 + F.exp(-margin)))
+
+    def named_weights(self) -> dict[str, float]:
+        of_genres = {f"genre_name_{genre}": weight for genre, weight in self.genres.items()}
+        return dict(zip(NUMBERS, self.numbers.tolist())) | of_genres
+
+
+def fit_logit(examples: DataFrame, start: Logit) -> Logit:
+    """The weights that minimise the penalised log loss of `target`, which must have both classes."""
+    model = start
+    for _ in range(_MAX_STEPS):
+        step = _newton_step(examples, model)
+        model = Logit(model.numbers - step.numbers, {name: w - step.genres[name] for name, w in model.genres.items()})
+        if max(map(abs, step.named_weights().values())) < _TOLERANCE:
+            return model
+    raise ArithmeticError(f"the logistic model did not converge in {_MAX_STEPS} steps")
+
+
+def _newton_step(examples: DataFrame, model: Logit) -> Logit:
+    """Sum gradient and curvature per genre on the cluster, and solve the small system that they form."""
+    chance = F.col("probability")
+    error, variance = chance - F.col("target"), chance * (1 - chance)
+    sums = (
+        model.predict(examples)
+        .groupBy("genre_name")
+        .agg(
+            F.count("*").alias("n"),
+            F.array(*(F.sum(error * F.col(name)) for name in NUMBERS)).alias("slope"),
+            F.array(*(F.sum(variance * F.expr(f"{a} * {b}")) for a, b in product(NUMBERS, repeat=2))).alias("bend"),
+        )
+        .collect()
+    )
+    size, ridge = len(NUMBERS), 2 * PENALTY * sum(row.n for row in sums)
+    penalised = ridge * (np.arange(size) > 0)
+    slope = np.sum([row.slope for row in sums], axis=0) + penalised * model.numbers
+    bend = np.sum([row.bend for row in sums], axis=0).reshape(size, size) + np.diag(penalised)
+
+    # Within its genre an indicator equals the intercept, and no two indicators meet, so they can
+    # be eliminated one by one however many there are.
+    named = [row for row in sums if row.genre_name is not None]
+    link = np.array([row.bend[:size] for row in named]).reshape(-1, size)
+    own_slope = np.array([row.slope[0] + ridge * model.genres[row.genre_name] for row in named])
+    own_bend = link[:, 0] + ridge
+    numbers = np.linalg.solve(bend - (link.T / own_bend) @ link, slope - link.T @ (own_slope / own_bend))
+    genres = (own_slope - link @ numbers) / own_bend
+    return Logit(numbers, {row.genre_name: float(weight) for row, weight in zip(named, genres)})
 
 
 def _examples(tables: Tables) -> DataFrame:
@@ -29,11 +98,12 @@ def _examples(tables: Tables) -> DataFrame:
             *PAIR,
             "target",
             "genre_name",
-            (F.col("price_rate") / 100).alias("reduction"),
+            F.lit(1).alias("intercept"),
+            or_zero(F.col("price_rate") / 100).alias("reduction"),
             (F.log1p(F.greatest("discount_price", F.lit(0))) / 10).alias("log_price"),
-            (F.col("age") / 100).alias("scaled_age"),
+            or_zero(F.col("age") / 100).alias("scaled_age"),
             flag_equal("sex_id", "f").alias("is_female"),
-            same_value("pref_name", "shop").alias("same_pref"),
+            same_value("pref_name", "shop").cast("int").alias("same_pref"),
         )
     )
 
@@ -41,18 +111,16 @@ def _examples(tables: Tables) -> DataFrame:
 def purchase_propensity_logit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit a ridge logistic model of whether a viewed offer is bought; store its weights, return its probabilities."""
     examples = materialize(_examples(open_tables(spark, data_dir)))
-    layout, counts = Layout.learn(examples, ["genre_name"], NUMBERS), class_counts(examples, "target")
-    if all(counts):
-        encoding = feature_pipeline(layout, missing=0)
-        # MLlib halves its penalty. The tolerance lets it run until the loss no longer moves.
-        learner = LogisticRegression(labelCol="target", regParam=2 * PENALTY, standardization=False, tol=1e-13, maxIter=1000)
-        model = learner.fit(encoding.transform(arrange(examples, sum(counts), PAIR)))
-        weights = [model.intercept, *model.coefficients.toArray().tolist()]
-        scored = score(PipelineModel([*encoding.stages, model]), examples)
+    layout, (negatives, positives) = together(
+        spark, lambda: Layout.learn(examples, ["genre_name"]), lambda: class_counts(examples, "target")
+    )
+    model = Logit(np.zeros(len(NUMBERS)), {genre: 0.0 for _, genre in layout.slots})
+    if negatives and positives:
+        model = fit_logit(examples, model)
     else:
-        weights = [float("inf" if counts[1] else "-inf"), *[0.0] * len(layout)]
-        scored = examples.withColumn("score", F.col("target").cast("double"))
+        # With one class, the free intercept runs off to certainty.
+        model.numbers[0] = np.inf if positives else -np.inf
 
-    named = small_table(spark, zip(["intercept", *layout.names], weights), "feature string, weight double")
-    store(named, f"{output_root(spark, output_dir)}/propensity_weights")
-    return scored.select(*PAIR, "target", F.col("score").alias("probability"))
+    weights = small_table(spark, model.named_weights().items(), "feature string, weight double")
+    store(weights, f"{output_root(spark, output_dir)}/propensity_weights")
+    return model.predict(examples).select(*PAIR, "target", "probability")

@@ -11,7 +11,7 @@ from offerrank.functions.values import or_zero
 from offerrank.models.trees import arrange
 from offerrank.operators.encoding import Layout
 from offerrank.plans.positives import bought_pairs
-from offerrank.sources.storage import cached, materialize, output_root, store
+from offerrank.sources.storage import checkpoint, materialize, output_root, store
 from offerrank.sources.tables import Tables, open_tables
 
 SEGMENTS = 8
@@ -23,13 +23,14 @@ def genre_mixes(tables: Tables) -> tuple[DataFrame, list[str]]:
     """Per buyer, `n_offers` and the array `mix` of their shares by genre; and the genres in that order."""
     offers = tables.offers_train.select("offer_id", "genre_name").dropna()
     genres = [genre for _, genre in Layout.learn(offers, ["genre_name"]).slots]
+    by_genre = F.map_from_entries(F.collect_list(F.struct("genre_name", "count")))
     counts = (
         bought_pairs(tables.purchases)
         .join(offers, "offer_id")
         .groupBy("user_id", "genre_name")
         .count()
         .groupBy("user_id")
-        .agg(F.sum("count").alias("n_offers"), F.map_from_entries(F.collect_list(F.struct("genre_name", "count"))).alias("by_genre"))
+        .agg(F.sum("count").alias("n_offers"), by_genre.alias("by_genre"))
     )
     names = F.lit(genres).cast("array<string>")
     mix = F.transform(names, lambda genre: or_zero(F.try_element_at("by_genre", genre)) / F.col("n_offers"))
@@ -44,12 +45,12 @@ def cluster(mixes: DataFrame, k: int, seed: int) -> DataFrame:
     n_mixes = mixes.count()
     assigned = mixes.withColumn("segment", F.lit(0))
     if n_mixes > k:
-        with cached(arrange(mixes, n_mixes, ["mix"]).withColumn("features", array_to_vector("mix"))) as points:
-            models = in_parallel(
-                mixes.sparkSession,
-                lambda start: KMeans(k=k, weightCol="users", maxIter=100, seed=seed + start).fit(points),
-                range(_STARTS),
-            )
+        points = checkpoint(arrange(mixes, n_mixes, ["mix"]).withColumn("features", array_to_vector("mix")))
+        models = in_parallel(
+            mixes.sparkSession,
+            lambda start: KMeans(k=k, weightCol="users", maxIter=100, seed=seed + start).fit(points),
+            range(_STARTS),
+        )
         best = min(models, key=lambda model: model.summary.trainingCost)
         assigned = best.transform(points).withColumnRenamed("prediction", "segment")
 

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from offerrank.concurrency import in_parallel
 from offerrank.operators.training import balanced_weight
-from offerrank.sources.storage import cached, shared_dir, small_table
+from offerrank.sources.storage import checkpoint, small_table
 
 _MIN_PARTITION_ROWS = 5_000
 _MAX_PARTITION_ROWS = 500_000
@@ -52,15 +52,20 @@ class BoostingSettings:
     min_leaf_rows: int = 100
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if min(self.round_limit, self.patience) < 1:
+            raise ValueError("round_limit and patience must be at least 1")
+
     def shortened(self) -> "BoostingSettings":
         """The same trees on a budget of seconds, where the full one takes hours."""
         return replace(self, round_limit=10, patience=3)
 
 
 class Boosted(NamedTuple):
-    """The model as of the best round, and the mean log losses of all rounds that were run."""
+    """The pipeline as of the best round, and the mean log losses of all rounds that were run."""
 
-    model: GBTClassificationModel
+    pipeline: PipelineModel
+    settings: BoostingSettings
     train_losses: list[float]
     valid_losses: list[float | None]
     best_round: int
@@ -75,6 +80,11 @@ class Boosted(NamedTuple):
         rows = [(number, train, valid, number == self.best_round) for number, (train, valid) in losses]
         return small_table(spark, rows, "round_no int, train_loss double, valid_loss double, is_best boolean")
 
+    def notes(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """The tables to save beside the model."""
+        schema = "learning_rate double, max_depth int, round_limit int, patience int, min_leaf_rows int, seed int"
+        return {"loss_curve": self.curve(spark), "settings": small_table(spark, [astuple(self.settings)], schema)}
+
 
 def score(model: PipelineModel, rows: DataFrame, name: str = "score") -> DataFrame:
     """Append the model's probability of a purchase."""
@@ -116,9 +126,8 @@ def fit_forest(
             weightCol="weight",
             seed=settings.seed + shard,
         )
-        labelled = encoded.select("features", F.col("label").alias("label", metadata=_TWO_CLASSES), weight.alias("weight"))
-        with cached(labelled):
-            return forest.fit(labelled)
+        label = F.col("label").alias("label", metadata=_TWO_CLASSES)
+        return forest.fit(checkpoint(encoded.select("features", label, weight.alias("weight"))))
 
     return _one_forest(in_parallel(rows.sparkSession, fit_shard, range(shards)))
 
@@ -134,14 +143,13 @@ def stopping_point(valid_losses: Sequence[float], patience: int) -> tuple[int, i
     return best, len(valid_losses)
 
 
-def fit_boosted(train: DataFrame, valid: DataFrame, settings: BoostingSettings) -> Boosted:
+def fit_boosted(train: DataFrame, valid: DataFrame, encoding: PipelineModel, settings: BoostingSettings) -> Boosted:
     """Boost with early stopping on rows that stand for `weight` equal examples each.
 
     MLlib's own validation gives up at the first round without a large gain, and it cannot resume a
     model. So the budget grows fourfold until the patience rule fires inside it; the discarded fits
-    together cost a third of the last. Without validation rows every round is kept.
+    together cost no more than about the last. Without validation rows every round is kept.
     """
-    shared_dir(train.sparkSession)
     booster = GBTClassifier(
         stepSize=settings.learning_rate,
         maxDepth=settings.max_depth,
@@ -149,21 +157,26 @@ def fit_boosted(train: DataFrame, valid: DataFrame, settings: BoostingSettings)
         weightCol="weight",
         seed=settings.seed,
     )
-    train, valid = (rows.select("features", "label", "weight") for rows in (train, valid))
-    with cached(train), cached(valid):
-        if train.isEmpty():
-            raise ValueError("there are no rows to train on")
-        if valid.isEmpty():
-            model = booster.setMaxIter(settings.round_limit).fit(train)
-            return Boosted(model, _log_losses(model, train), [None] * settings.round_limit, settings.round_limit)
-        budget = settings.patience
-        while True:
-            budget = min(4 * budget, settings.round_limit)
-            model = booster.setMaxIter(budget).fit(train)
-            valid_losses = _log_losses(model, valid)
-            best, last = stopping_point(valid_losses, settings.patience)
-            if last - best >= settings.patience or budget == settings.round_limit:
-                return Boosted(_first_trees(model, best), _log_losses(model, train)[:last], valid_losses[:last], best)
+    encoded = (encoding.transform(rows).select("features", "label", "weight") for rows in (train, valid))
+    train, valid = in_parallel(train.sparkSession, checkpoint, encoded)
+    if train.isEmpty():
+        raise ValueError("there are no rows to train on")
+
+    def outcome(model: GBTClassificationModel, valid_losses: list[float | None], best: int) -> Boosted:
+        pipeline = PipelineModel([*encoding.stages, _first_trees(model, best)])
+        return Boosted(pipeline, settings, _log_losses(model, train)[: len(valid_losses)], valid_losses, best)
+
+    if valid.isEmpty():
+        model = booster.setMaxIter(settings.round_limit).fit(train)
+        return outcome(model, [None] * settings.round_limit, settings.round_limit)
+    budget = settings.patience
+    while True:
+        budget = min(4 * budget, settings.round_limit)
+        model = booster.setMaxIter(budget).fit(train)
+        losses = _log_losses(model, valid)
+        best, last = stopping_point(losses, settings.patience)
+        if last - best >= settings.patience or budget == settings.round_limit:
+            return outcome(model, losses[:last], best)
 
 
 def _log_losses(model: GBTClassificationModel, rows: DataFrame) -> list[float]:

@@ -7,10 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from offerrank.functions.values import flag_equal
 from offerrank.operators.cleaning import melt
 from offerrank.sources.storage import quoted, small_table
 
@@ -51,6 +54,16 @@ class Layout:
         """`<column>` for a number, `<column>_<level>` for a level."""
         return [column if level is None else f"{column}_{level}" for column, level in self.slots]
 
+    def column_names(self) -> dict[int, str]:
+        """By slot, names for the levels that are free of punctuation and distinct even when case is ignored."""
+        plain = {
+            slot: re.sub(r"[\W_]+", "_", f"{column}_{level}")
+            for slot, (column, level) in enumerate(self.slots)
+            if level is not None
+        }
+        uses = Counter(name.casefold() for name in plain.values())
+        return {slot: name if uses[name.casefold()] == 1 else f"{name}__{slot}" for slot, name in plain.items()}
+
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per slot: `slot`, `name`, `column_name` and `value`."""
         rows = [(slot, name, *owner) for slot, (name, owner) in enumerate(zip(self.names, self.slots))]
@@ -107,33 +120,20 @@ def one_hot(rows: DataFrame, layout: Layout, categories: Sequence[str]) -> DataF
 
 
 def as_ml_vector(rows: DataFrame, size: int, name: str) -> DataFrame:
-    """Replace the arrays `slots` and `slot_values` by one MLlib vector, sparse where that is smaller."""
-    values = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda slot: F.try_element_at("_by_slot", slot))
-    dense = array_to_vector(F.transform(values, lambda value: F.coalesce(value, F.lit(0.0))))
-    sized = _by_slot(rows).select("*", dense.alias("_dense", metadata={"ml_attr": {"num_attrs": size}}))
-    return VectorAssembler(inputCols=["_dense"], outputCol=name).transform(sized).drop("_dense", "_by_slot")
+    """Replace the arrays `slots` and `slot_values` by one sparse MLlib vector."""
+    # Spark has no function that builds a sparse vector, but it parses one from its stored form.
+    stored = F.expr(f"named_struct('type', 0, 'size', {size}, 'indices', slots, 'values', slot_values)")
+    parsed = F.from_json(F.to_json(F.array(stored)), ArrayType(VectorUDT()))
+    return rows.withColumn(name, parsed[0]).drop("slots", "slot_values")
 
 
 def as_flat_columns(rows: DataFrame, layout: Layout) -> DataFrame:
     """Replace the arrays `slots` and `slot_values` by one zero-filled count column per level."""
-    by_slot = _by_slot(rows)
-    counts = [
-        f"CAST(coalesce(try_element_at(_by_slot, {slot}), 0) AS BIGINT) AS {quoted(name)}"
-        for slot, name in _portable_names(layout).items()
-    ]
-    return by_slot.selectExpr(*by_slot.drop("_by_slot").columns, *counts)
-
-
-def _by_slot(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_by_slot", F.map_from_arrays("slots", "slot_values")).drop("slots", "slot_values")
-
-
-def _portable_names(layout: Layout) -> dict[int, str]:
-    """Column names for the levels, free of punctuation and distinct even when case is ignored."""
-    plain = {
-        slot: re.sub(r"[\W_]+", "_", name)
-        for slot, name in enumerate(layout.names)
-        if layout.slots[slot][1] is not None
-    }
-    uses = Counter(name.casefold() for name in plain.values())
-    return {slot: name if uses[name.casefold()] == 1 else f"{name}__{slot}" for slot, name in plain.items()}
+    dense = as_ml_vector(rows, len(layout), "_vector").withColumn("_vector", vector_to_array("_vector"))
+    counts = [f"CAST(_vector[{slot}] AS BIGINT) AS {quoted(name)}" for slot, name in layout.column_names().items()]
+    return dense.selectExpr(*dense.drop("_vector").columns, *counts)
+
+
+def indicator_columns(layout: Layout) -> list[Column]:
+    """A 0/1 column per level, computed from the level's category column."""
+    return [flag_equal(*layout.slots[slot]).alias(name) for slot, name in layout.column_names().items()]

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerrank.functions.geo import Point, squared_degrees
-from offerrank.operators.skew import HotKeys, parallelism, spread
+from offerrank.operators.skew import HotKeys, Transform, parallelism, spread
+from offerrank.sources.storage import materialize
 
 BROADCAST_SETTING = "spark.offerrank.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 100_000
@@ -37,6 +38,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def having_keys_of(others: DataFrame, keys: Sequence[str]) -> Transform:
+    """A filter that keeps the rows whose `keys` occur in `others`.
+
+    The distinct keys are stored first. Spark then knows their size and filters a large table
+    without shuffling it when they are few, and can split a hot key when they are many.
+    """
+    wanted = materialize(others.select(*keys).distinct())
+    return lambda rows: rows.join(wanted, list(keys), "left_semi")
+
+
 def join_salted(rows: DataFrame, other: DataFrame, key: str, hot: HotKeys, how: str = "inner") -> DataFrame:
     """An inner or left join that deals the rows of a hot key to several tasks, each with a copy of its matches.
 

@@ -77,9 +77,8 @@ def _class_overlaps(class_members: DataFrame, strip_size: int) -> DataFrame:
     strips = class_members.groupBy("basket").agg(F.ceil(F.count("*") / strip_size).alias("strips"))
     members = class_members.join(materialize(strips), "basket")
     one = members.select("basket", "class", F.pmod(F.xxhash64("class"), "strips").alias("strip"))
-    every = members.select(
-        "basket", F.col("class").alias("other_class"), F.explode(F.sequence(F.lit(0), F.col("strips") - 1)).alias("strip")
-    )
+    each_strip = F.explode(F.sequence(F.lit(0), F.col("strips") - 1))
+    every = members.select("basket", F.col("class").alias("other_class"), each_strip.alias("strip"))
     tile = ["basket", "strip"]
     met = spread(one, *tile).join(every, tile)
     return met.groupBy("class", "other_class").agg(F.count("*").alias("in_large"))

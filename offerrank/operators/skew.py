@@ -23,8 +23,11 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks a stage should have to keep the cluster busy."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks a stage should have: a single machine's cores, or what a cluster is configured for."""
+    cores = spark.sparkContext.defaultParallelism
+    if spark.sparkContext.master.startswith("local"):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 @dataclass(frozen=True)

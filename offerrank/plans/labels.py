@@ -31,7 +31,9 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.withColumn("weight", balanced_weight("purchase_flg", class_counts(visits, "purchase_flg")))
 
 
-def shuffled_training_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
+def shuffled_training_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
+) -> DataFrame:
     """Store the labelled pairs in a repeatable random order, for learners that read rows in sequence."""
     shuffled = shuffle(viewed_pairs(open_tables(spark, data_dir).visits), PAIR, seed)
     return store(shuffled.orderBy("row_pos"), f"{output_root(spark, output_dir)}/shuffled_training_rows")

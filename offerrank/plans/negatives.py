@@ -138,9 +138,9 @@ def negative_pool_sizes(spark: SparkSession, data_dir: str, n: int = NEGATIVES_P
     bought = _displays(bought_displays(tables.purchases, tables.offers_train), "user_id")
     spans = stack([bought.withColumnRenamed("user_id", "owner"), _displays(tables.offers_train)])
 
-    moment = micros("i_date")
+    moment = F.struct(micros("i_date").alias("start"), micros("i_date").alias("end"))
+    intervals = F.array_distinct(F.array(moment, F.struct("start", "end")))
     is_stretched = F.col("start") < F.col("end")
-    intervals = F.array_distinct(F.array(F.struct("start", "end"), F.struct(moment.alias("start"), moment.alias("end"))))
     probes = (
         _member_occasions(tables, "left")
         .select(*_PURCHASE, "is_member", F.inline(intervals))

@@ -6,21 +6,20 @@ A user and offer are *warm* when a visit of theirs is retained, and *cold* other
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerrank.concurrency import in_parallel, together
+from offerrank.concurrency import together
 from offerrank.functions.geo import point, squared_degrees
 from offerrank.functions.values import or_empty, same_value
-from offerrank.operators.encoding import as_flat_columns
-from offerrank.operators.joins import join_salted, join_within_radius, stack
+from offerrank.operators.joins import join_salted, join_within_radius
 from offerrank.operators.skew import HotKeys, spread
 from offerrank.plans.counters import counted_visits, hot_users_and_offers
 from offerrank.plans.offer_features import OfferVectors
 from offerrank.plans.offers import LISTED_ATTRIBUTES, listed_attributes, locate_listings, with_area_counts
-from offerrank.plans.users import user_homes, with_suffix
+from offerrank.plans.users import locate, user_homes, with_suffix
 from offerrank.sources.schemas import PAIR
-from offerrank.sources.storage import materialize, materialize_all, output_root, quoted, store
+from offerrank.sources.storage import materialize, materialize_all, output_root, store
 from offerrank.sources.tables import Tables, open_tables
 
 # The pruning radius in squared degrees, about 1.8 degrees.
@@ -28,6 +27,16 @@ RADIUS_LIMIT = 3.33
 COUNTERS = ("purchase_cumsum", "visit_cumcount")
 
 
+class Pruning(NamedTuple):
+    """The radius, and whether listings' coordinates are rounded to half precision before measuring it."""
+
+    limit: float = RADIUS_LIMIT
+    half_precision: bool = True
+
+
+DEFAULT_PRUNING = Pruning()
+
+
 class VisitTable(NamedTuple):
     """Visit or candidate rows, with the area counts and category indicators kept once per offer."""
 
@@ -76,8 +85,10 @@ def retain_visits(
     )
 
 
-def _listings(offers: DataFrame, areas: DataFrame, locations: DataFrame) -> DataFrame:
-    return locate_listings(with_area_counts(areas), locations).join(listed_attributes(offers), "offer_id", "left")
+def _listings(tables: Tables, period: str, pruning: Pruning) -> DataFrame:
+    place = locate_listings if pruning.half_precision else locate
+    listings = place(with_area_counts(tables[f"offer_areas_{period}"]), tables.locations)
+    return listings.join(listed_attributes(tables[f"offers_{period}"]), "offer_id", "left")
 
 
 def _model_columns(rows: DataFrame) -> DataFrame:
@@ -87,42 +98,56 @@ def _model_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def training_rows(tables: Tables, limit: float = RADIUS_LIMIT) -> DataFrame:
+def training_rows(tables: Tables, pruning: Pruning = DEFAULT_PRUNING) -> DataFrame:
     """The retained visits to past offers. Counters date from before the pruning."""
     tables.open("visits", "offers_train", "offer_areas_train", "users", "locations")
-    users, hot = together(tables.spark, lambda: visitors(tables), lambda: hot_users_and_offers(tables.visits))
-    listings = _listings(tables.offers_train, tables.offer_areas_train, tables.locations)
-    return _model_columns(retain_visits(counted_visits(tables.visits, hot), users, listings, hot, limit))
-
-
-def candidate_rows(tables: Tables, limit: float = RADIUS_LIMIT) -> DataFrame:
-    """The retained visits to coming offers (`warm`), and zero-counter rows for all other nearby listings."""
-    tables.open("visits", "offers_test", "offer_areas_test", "users", "locations")
-    # Counters run per offer, so the rest of the log can be dropped before it is shuffled.
-    previews = tables.visits.join(tables.offer_areas_test, "offer_id", "left_semi")
     users, hot, listings = together(
         tables.spark,
         lambda: visitors(tables),
-        lambda: hot_users_and_offers(previews),
-        lambda: materialize(_listings(tables.offers_test, tables.offer_areas_test, tables.locations)),
-    )
-    in_radius = join_within_radius(home_places(tables.locations), point("_user"), listings, point(), limit)
-    warm, nearby = materialize_all(
-        _model_columns(retain_visits(counted_visits(previews, hot), users, listings, hot, limit)),
-        in_radius.drop("latitude_user", "longitude_user"),
+        lambda: hot_users_and_offers(tables.visits),
+        lambda: materialize(_listings(tables, "train", pruning)),
     )
+    return _model_columns(retain_visits(counted_visits(tables.visits, hot), users, listings, hot, pruning.limit))
+
 
-    # A user's warm offers, at most all coming ones, are attached before the fan-out to nearby
+class Candidates(NamedTuple):
+    """What the candidate rows are made of: the `visitors`, their warm rows, and the listings near each home."""
+
+    users: DataFrame
+    warm: DataFrame
+    nearby: DataFrame
+
+    @classmethod
+    def find(cls, tables: Tables, pruning: Pruning = DEFAULT_PRUNING) -> "Candidates":
+        tables.open("visits", "offers_test", "offer_areas_test", "users", "locations")
+        # Counters run per offer, so the rest of the log can be dropped before it is shuffled.
+        previews = tables.visits.join(tables.offer_areas_test, "offer_id", "left_semi")
+        users, hot, listings = together(
+            tables.spark,
+            lambda: visitors(tables),
+            lambda: hot_users_and_offers(previews),
+            lambda: materialize(_listings(tables, "test", pruning)),
+        )
+        nearby = join_within_radius(home_places(tables.locations), point("_user"), listings, point(), pruning.limit)
+        warm = _model_columns(retain_visits(counted_visits(previews, hot), users, listings, hot, pruning.limit))
+        return cls(users, *materialize_all(warm, nearby.drop("latitude_user", "longitude_user")))
+
+    def cold(self, users: DataFrame, unless: Column | None = None) -> DataFrame:
+        """A row with zero counters for each of `users` and each listing near their home."""
+        pairs = users.join(self.nearby, "pref_name_user")
+        zeros = {"purchase_flg": F.lit(0).cast("tinyint"), **dict.fromkeys(COUNTERS, F.lit(0).cast("bigint"))}
+        return _model_columns((pairs if unless is None else pairs.where(~unless)).withColumns(zeros))
+
+
+def candidate_rows(tables: Tables, pruning: Pruning = DEFAULT_PRUNING) -> DataFrame:
+    """The retained visits to coming offers (`warm`), and zero-counter rows for all other nearby listings."""
+    parts = Candidates.find(tables, pruning)
+    # A user's warm offers, at most the coming week's, are attached before the fan-out to nearby
     # listings, so that the far larger result needs no shuffle for an anti join.
-    seen = warm.groupBy("user_id").agg(F.collect_set("offer_id").alias("seen"))
-    cold = (
-        spread(users, "user_id")
-        .join(seen, "user_id", "left")
-        .join(nearby, "pref_name_user")
-        .where(~F.array_contains(or_empty("seen"), F.col("offer_id")))
-        .withColumns({"purchase_flg": F.lit(0).cast("tinyint"), **dict.fromkeys(COUNTERS, F.lit(0).cast("bigint"))})
-    )
-    return warm.withColumn("warm", F.lit(True)).unionByName(_model_columns(cold).withColumn("warm", F.lit(False)))
+    seen = parts.warm.groupBy("user_id").agg(F.collect_set("offer_id").alias("seen"))
+    users = spread(parts.users, "user_id").join(seen, "user_id", "left")
+    cold = parts.cold(users, unless=F.array_contains(or_empty("seen"), F.col("offer_id")))
+    return parts.warm.withColumn("warm", F.lit(True)).unionByName(cold.withColumn("warm", F.lit(False)))
 
 
 def visit_training_set(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -135,31 +160,3 @@ def visit_candidates(spark: SparkSession, data_dir: str, output_dir: str | None
     """Store the table that the visit model scores: previewed coming offers and unseen nearby ones."""
     folder = f"{output_root(spark, output_dir)}/visit_candidates"
     return VisitTable.build(open_tables(spark, data_dir), candidate_rows, folder).rows
-
-
-def visit_wide_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export both visit tables for outside learners, with a column per area count and category level.
-
-    The two tables have identical columns. Returns what a consumer can check its copy against: per
-    exported table and added column, the table's rows and the column's `total`, as read back.
-    """
-    tables, folder = open_tables(spark, data_dir), f"{output_root(spark, output_dir)}/visit_wide_tables"
-    offers, hot, *parts = together(
-        spark,
-        lambda: OfferVectors.build(tables).store(folder),
-        lambda: hot_users_and_offers(tables.visits),
-        lambda: ("training_set", training_rows(tables)),
-        lambda: ("candidates", candidate_rows(tables).drop("warm")),
-    )
-
-    def export(part: tuple[str, DataFrame]) -> DataFrame:
-        name, rows = part
-        # Vectors travel through the join in sparse form and are flattened on the way out.
-        described = join_salted(rows, offers.rows.drop("test", "vector_size"), "offer_id", hot)
-        added = store(as_flat_columns(described, offers.layout), f"{folder}/{name}").drop(*rows.columns)
-        sums = ", ".join(f"coalesce(sum({quoted(column)}), 0)" for column in added.columns)
-        totals = added.selectExpr("count(*) AS n_rows", f"CAST(array({sums}) AS ARRAY<BIGINT>) AS total")
-        by_column = F.arrays_zip(F.lit(added.columns).cast("array<string>").alias("column_name"), "total")
-        return totals.select(F.lit(name).alias("table_name"), "n_rows", F.inline(by_column))
-
-    return stack(in_parallel(spark, export, parts))

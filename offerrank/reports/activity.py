@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerrank.functions.times import SECOND, elapsed, micros
-from offerrank.operators.joins import stack
+from offerrank.operators.joins import having_keys_of, stack
 from offerrank.operators.running import highest, lowest, summed, totals_before
 from offerrank.operators.skew import HotKeys
 from offerrank.plans.content import place_distances
 from offerrank.sources.schemas import PAIR
-from offerrank.sources.storage import materialize
 from offerrank.sources.tables import open_tables
 
 BAND_KM = 50
@@ -75,8 +74,8 @@ def offer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each purchase to the views that led up to it: how many, since when, and from which referrer."""
     tables = open_tables(spark, data_dir)
-    sales = materialize(tables.purchases.groupBy("purchase_id", *PAIR).agg(F.min("i_date").alias("bought_at")))
-    views = tables.visits.join(sales.select(*PAIR).distinct(), PAIR, "left_semi")
+    sales = tables.purchases.groupBy("purchase_id", *PAIR).agg(F.min("i_date").alias("bought_at"))
+    views = tables.visits.transform(having_keys_of(tables.purchases, PAIR))
     arrival = F.struct("i_date", F.col("referrer").isNull().alias("is_direct"), "referrer")
     # A sale stands just after its instant, so that the view which made it counts.
     timeline = stack(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerrank.operators.graph import bipartite_walk, connected_components
+from offerrank.operators.joins import stack
 from offerrank.plans.positives import bought_pairs
 from offerrank.sources.storage import materialize
 from offerrank.sources.tables import open_tables
@@ -26,8 +27,10 @@ def purchase_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     links = pairs.join(anchors, "offer_id").select(F.col("user_id").alias("one"), F.col("node").alias("other"))
     users = materialize(connected_components(links))
 
-    nodes = users.select(F.lit("user").alias("node_type"), F.col("node").alias("node_id"), "root").unionByName(
-        anchors.join(users, "node").select(F.lit("offer").alias("node_type"), F.col("offer_id").alias("node_id"), "root")
+    offers = anchors.join(users, "node").select("offer_id", "root")
+    nodes = stack(
+        rows.select(F.lit(node_type), "*").toDF("node_type", "node_id", "root")
+        for node_type, rows in (("user", users), ("offer", offers))
     )
     is_user = F.col("node_type") == "user"
     islands = nodes.groupBy("root").agg(

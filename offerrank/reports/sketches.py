@@ -47,7 +47,7 @@ def approx_audience_sizes(spark: SparkSession, data_dir: str, output_dir: str |
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the percentiles of the numeric model inputs per class, to choose bins and spot outliers."""
     tables = open_tables(spark, data_dir)
-    examples = tables.visits.join(tables.users.select("user_id", "age"), "user_id").join(tables.offers_train, "offer_id")
+    examples = tables.visits.join(tables.users, "user_id").join(tables.offers_train, "offer_id")
     shares = [percentile / 100 for percentile in range(1, 100)]
     summaries = examples.groupBy("purchase_flg").agg(
         *(
@@ -78,7 +78,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.01)
         suspects = keys.freqItems(["key"], min_share / 2).first()[0]
         suspect = F.when(F.col("key").isin(suspects), F.col("key"))
         counts = keys.groupBy(suspect.alias("key_value")).agg(F.count("*").alias("n_rows"))
-        summary = counts.agg(F.collect_list(F.struct(*counts.columns)).alias("keys"), F.sum("n_rows").alias("total_rows"))
+        summary = counts.agg(F.collect_list(F.struct("*")).alias("keys"), F.sum("n_rows").alias("total_rows"))
         return summary.select(F.lit(kind).alias("kind"), F.inline("keys"), "total_rows")
 
     counted = stack(count_suspects(kind, column) for kind, column in KEY_KINDS.items())

@@ -55,10 +55,8 @@ def _read_dictionaries(spark: SparkSession, source_dir: str) -> DataFrame:
     if not names:
         folder, names = source_dir, DICTIONARY_OF.values()
     terms = columns_of("translations", ["jpn", "en"])
-    return stack(
-        read_csv(spark, f"{folder}/{name}.csv", terms, DICTIONARY_SEPARATOR).select(F.lit(name).alias("dictionary"), "*")
-        for name in names
-    )
+    dictionaries = {name: read_csv(spark, f"{folder}/{name}.csv", terms, DICTIONARY_SEPARATOR) for name in names}
+    return stack(rows.select(F.lit(name).alias("dictionary"), "*") for name, rows in dictionaries.items())
 
 
 def open_exports(spark: SparkSession, source_dir: str) -> Tables:

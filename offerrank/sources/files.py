@@ -61,3 +61,8 @@ class Files:
             stream.close()
         if not system.rename(draft, location):
             raise OSError(f"could not create {path}")
+
+    def remove(self, folder: str) -> None:
+        """Remove a scratch folder that the caller itself has just made."""
+        system, location = self._locate(folder)
+        system.delete(location, True)

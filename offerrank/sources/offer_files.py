@@ -35,19 +35,15 @@ def parse_offer_files(files: DataFrame) -> OfferRecords:
     A rejected line has the first `status` that applies: `bad_shape` (broken quoting or a wrong
     number of fields), `bad_value` (a number or time that is none) or `missing_required`.
     """
-    lines = files.withColumn("lines", F.split(F.regexp_replace("body", rf"\A{BYTE_ORDER_MARK}", ""), r"\r?\n"))
+    lines = F.split(F.regexp_replace("body", rf"\A{BYTE_ORDER_MARK}", ""), r"\r?\n")
+    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in OFFERS))
     records = (
-        lines.withColumn("header", F.transform(_fields(F.col("lines")[0]), _column_name))
-        .select(
-            "delivered_at",
-            "file_id",
-            "lines",
-            F.array_size("header").alias("width"),
-            F.transform(F.lit(list(OFFERS)), lambda name: F.array_position("header", name).cast("int") - 1).alias("places"),
-        )
-        .select("*", F.posexplode("lines").alias("line_index", "raw_line"))
-        .where((F.col("line_index") > 0) & (F.col("raw_line") != ""))
-        .select("delivered_at", "file_id", (F.col("line_index") + 1).alias("line_no"), "width", "places", "raw_line")
+        files.withColumn("lines", lines)
+        .withColumn("header", F.transform(_fields(F.col("lines")[0]), _column_name))
+        .withColumns({"width": F.array_size("header"), "places": places})
+        .select("delivered_at", "file_id", "width", "places", F.posexplode("lines").alias("line_no", "raw_line"))
+        .withColumn("line_no", F.col("line_no") + 1)
+        .where((F.col("line_no") > 1) & (F.col("raw_line") != ""))
     )
     text = {name: F.get("fields", F.col("places")[place]) for place, name in enumerate(OFFERS)}
     typed = (

@@ -11,8 +11,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from offerrank.concurrency import in_parallel
+from offerrank.sources.files import Files
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
+_SCOPE_PROPERTY = "offerrank.scratchScope"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -52,7 +54,25 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives lost executors and gives the planner the table's true size.
     """
-    return store(rows, fresh_dir(rows.sparkSession, "scratch"))
+    spark = rows.sparkSession
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    return store(rows, f"{scope}/{uuid.uuid4().hex}" if scope else fresh_dir(spark, "scratch"))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather what a block materializes in a new folder, and remove that folder at the end.
+
+    For work that stores its results itself; a DataFrame built inside cannot be used afterwards.
+    """
+    context, folder = spark.sparkContext, fresh_dir(spark, "scratch")
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    context.setLocalProperty(_SCOPE_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        Files(spark).remove(folder)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -60,6 +80,12 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return in_parallel(frames[0].sparkSession, materialize, frames)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but keeping partitions and row order, for the input of an iterative learner."""
+    shared_dir(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for a block that reads them many times. Lost parts are recomputed."""

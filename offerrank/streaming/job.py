@@ -5,14 +5,16 @@ State that therefore never expires lives in RocksDB or in stored tables, not on
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from offerrank.operators.skew import parallelism
 from offerrank.sources.batch_tables import UpsertTable
 from offerrank.sources.schemas import SCHEMAS, ddl
+from offerrank.sources.storage import scratch_scope
 from offerrank.sources.tables import Tables
 
 STATE_STORE_DEFAULTS = {
@@ -60,23 +62,34 @@ class StreamJob(ABC):
         return reader.parquet(f"{self.landing_dir}/{table}")
 
 
+def for_each_batch(stream: DataFrame, write: Callable[[DataFrame, str], None]) -> DataStreamWriter:
+    """Call `write` with each micro-batch and its label, leaving no intermediate tables behind."""
+
+    def apply(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            write(rows, str(batch_id))
+
+    return stream.writeStream.foreachBatch(apply)
+
+
 def upsert_updates(aggregate: DataFrame, table: UpsertTable) -> DataStreamWriter:
     """Write the changed groups of a streaming aggregate to a keyed table."""
 
-    def write(changed: DataFrame, batch_id: int) -> None:
-        if not table.upsert(str(batch_id), changed):
+    def write(changed: DataFrame, label: str) -> None:
+        if not table.upsert(label, changed):
             # The batch was stored just before a crash. Spark still has to compute it to advance its state.
             changed.write.format("noop").mode("append").save()
 
-    return aggregate.writeStream.outputMode("update").foreachBatch(write)
+    return for_each_batch(aggregate, write).outputMode("update")
 
 
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts; the ones that the user chose stay."""
-    unset = [name for name in STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = {**STATE_STORE_DEFAULTS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_STORE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from offerrank.functions.values import or_empty
 from offerrank.lists.profile import profile_ranking
+from offerrank.operators.joins import having_keys_of
 from offerrank.operators.ranking import offer_lists
 from offerrank.operators.skew import HotKeys
 from offerrank.plans.positives import bought_displays, first_lines, positive_pairs
@@ -13,11 +14,6 @@ from offerrank.sources.storage import materialize
 from offerrank.streaming.revising import RevisingJob, Revision
 
 
-def _sharing(rows: DataFrame, column: str, others: DataFrame) -> DataFrame:
-    """The rows whose value of `column` occurs in `others`."""
-    return rows.join(others.select(column).distinct(), column, "left_semi")
-
-
 class PositivePairs(RevisingJob):
     """Keep the positive training pairs current.
 
@@ -32,11 +28,13 @@ class PositivePairs(RevisingJob):
         return self.arrivals("purchases").select(*self.event_schema)
 
     def revise(self, arrived: DataFrame, logged: DataFrame) -> Revision:
-        affected_lines = materialize(_sharing(logged, "user_id", _sharing(logged, "purchase_id", arrived)))
-        occasions = first_lines(_sharing(logged, "purchase_id", affected_lines))
-        bought = bought_displays(affected_lines, self.tables.offers_train)
-        pairs = positive_pairs(occasions, bought, HotKeys.find(affected_lines, ["user_id"]))
-        return Revision(pairs, replacing=self.table.read(lambda rows: _sharing(rows, "user_id", affected_lines)))
+        touched_lines = logged.transform(having_keys_of(arrived, ["purchase_id"]))
+        of_affected_users = having_keys_of(touched_lines, ["user_id"])
+        their_lines = of_affected_users(logged)
+        occasions = first_lines(logged.transform(having_keys_of(their_lines, ["purchase_id"])))
+        bought = bought_displays(their_lines, self.tables.offers_train)
+        pairs = positive_pairs(occasions, bought, HotKeys.find(their_lines, ["user_id"]))
+        return Revision(pairs, replacing=self.table.read(of_affected_users))
 
 
 class ListRefresh(RevisingJob):
@@ -57,7 +55,7 @@ class ListRefresh(RevisingJob):
     def revise(self, arrived: DataFrame, logged: DataFrame) -> Revision:
         offers = self.tables.offers_train.select("offer_id", *OFFER_CATEGORIES, F.lit(True).alias("is_known"))
         bought = materialize(
-            _sharing(logged, "user_id", arrived)
+            logged.transform(having_keys_of(arrived, ["user_id"]))
             .groupBy(*PAIR)
             .agg(F.max("i_date").alias("i_date"))
             .join(offers, "offer_id", "left")

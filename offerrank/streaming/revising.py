@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from offerrank.functions.times import day_number
 from offerrank.sources.batch_tables import AppendTable, UpsertTable
 from offerrank.sources.schemas import Schema
-from offerrank.streaming.job import StreamJob
+from offerrank.streaming.job import StreamJob, for_each_batch
 
 
 class Revision(NamedTuple):
@@ -47,13 +47,12 @@ class RevisingJob(StreamJob):
         return UpsertTable(self.spark, f"{self.output_dir}/results", self.schema, self.keys)
 
     def writer(self) -> DataStreamWriter:
-        def apply(events: DataFrame, batch_id: int) -> None:
-            label = str(batch_id)
+        def apply(events: DataFrame, label: str) -> None:
             self.log.append(label, events)
             if not self.table.holds(label):
                 self.table.upsert(label, *self.revise(self.log.read(label), self.log.read()))
 
-        return self.events().writeStream.foreachBatch(apply)
+        return for_each_batch(self.events(), apply)
 
     def read(self) -> DataFrame:
         return self.table.read()

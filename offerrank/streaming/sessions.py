@@ -64,12 +64,17 @@ class VisitSessions(RevisingJob):
 
     def revise(self, arrived: DataFrame, logged: DataFrame) -> Revision:
         gap = F.lit(SESSION_GAP)
-        news = arrived.groupBy("user_id").agg(F.min("i_date").alias("since"), F.max("i_date").alias("until"))
+        news = _extent(arrived, "i_date", "i_date")
         touched = materialize(
             self.table.read(lambda rows: rows.join(news, "user_id", "left_semi"))
             .join(news, "user_id")
             .where((F.col("session_end") > F.col("since") - gap) & (F.col("session_start") < F.col("until") + gap))
             .select("user_id", "session_start", "session_end")
         )
-        periods = news.union(touched).groupBy("user_id").agg(F.min("since").alias("since"), F.max("until").alias("until"))
-        return Revision(sessionize(events_between(logged, materialize(periods), ["user_id"])), replacing=touched)
+        periods = _extent(news.union(touched), "since", "until")
+        return Revision(sessionize(events_between(logged, periods, ["user_id"])), replacing=touched)
+
+
+def _extent(rows: DataFrame, start: str, end: str) -> DataFrame:
+    """Per user, the period `since` the earliest start `until` the latest end."""
+    return materialize(rows.groupBy("user_id").agg(F.min(start).alias("since"), F.max(end).alias("until")))

@@ -5,36 +5,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from offerrank.functions.times import month_label
+from offerrank.operators.joins import join_null_safe
 from offerrank.plans.counters import hot_users_and_offers, signed_in
 from offerrank.plans.offers import locate_listings
 from offerrank.plans.visit import retain_visits, visitors
 from offerrank.sources.batch_tables import AppendTable
-from offerrank.sources.schemas import SCHEMAS, VISIT_CORE, columns_of, ddl
-from offerrank.sources.storage import materialize_all
-from offerrank.streaming.job import StreamJob
+from offerrank.sources.schemas import SCHEMAS, VISIT_CORE, columns_of
+from offerrank.sources.storage import materialize, materialize_all
+from offerrank.streaming.job import StreamJob, for_each_batch
 
 
 class VisitIngest(StreamJob):
-    """Land each view once, however late it comes and however often it is delivered."""
+    """Land each view once, however late it comes and however often it is delivered.
 
-    view = {name: kind for name, kind in SCHEMAS["visits"].items() if name != "received_at"}
+    The stored log itself is the memory. A batch reads from it only the months that it touches, and
+    compares in full only the views whose hash it shares.
+    """
+
+    view = [name for name in SCHEMAS["visits"] if name != "received_at"]
+    schema = {**columns_of("visits", view), "digest": "bigint", "visit_month": "string"}
+
+    @property
+    def table(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.output_dir}/visit_log", self.schema, partition_by=["visit_month"])
 
     def writer(self) -> DataStreamWriter:
-        # The state keeps a SHA-256 per view instead of the view, whose referrer can be very long.
-        as_text = F.to_json(F.array(*(F.col(name).cast("string") for name in self.view)))
-        return (
-            self.arrivals("visits")
-            .select(*self.view, F.unhex(F.sha2(as_text, 256)).alias("fingerprint"))
-            .dropDuplicates(["fingerprint"])
-            .select(*self.view, month_label("i_date").alias("visit_month"))
-            .writeStream.format("parquet")
-            .partitionBy("visit_month")
-            .option("path", f"{self.output_dir}/visit_log")
-        )
+        added = {"digest": F.xxhash64(*self.view), "visit_month": month_label("i_date")}
+        return for_each_batch(self.arrivals("visits").select(*self.view).withColumns(added), self._append)
+
+    def _append(self, views: DataFrame, label: str) -> None:
+        months = [month for (month,) in views.select("visit_month").distinct().collect()]
+        stored = self.table.read().where(F.col("visit_month").isin(months))
+        suspects = materialize(stored.join(views.select("digest").distinct(), "digest", "left_semi"))
+        unseen = join_null_safe(views.distinct(), suspects, self.view, "left_anti")
+        self.table.append(label, unseen.hint("rebalance", "visit_month"))
 
     def read(self) -> DataFrame:
-        schema = ddl({**self.view, "visit_month": "string"})
-        return self.spark.read.schema(schema).parquet(f"{self.output_dir}/visit_log")
+        return self.table.read().select(*self.view, "visit_month")
 
 
 class RetainedVisits(StreamJob):
@@ -57,10 +64,10 @@ class RetainedVisits(StreamJob):
         users, listings = materialize_all(visitors(self.tables), locate_listings(areas, self.tables.locations))
 
         # Joining per batch, not on the stream, lets each batch's hot offers and users be split.
-        def append(visits: DataFrame, batch_id: int) -> None:
-            self.table.append(str(batch_id), retain_visits(visits, users, listings, hot_users_and_offers(visits)))
+        def append(visits: DataFrame, label: str) -> None:
+            self.table.append(label, retain_visits(visits, users, listings, hot_users_and_offers(visits)))
 
-        return signed_in(self.arrivals("visits")).writeStream.foreachBatch(append)
+        return for_each_batch(signed_in(self.arrivals("visits")), append)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*self.schema)

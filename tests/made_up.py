@@ -84,6 +84,11 @@ def listing(offer_id: str, pref_name: str | None, small_area_name: str | None =
     return {"offer_id": offer_id, "pref_name": pref_name, "small_area_name": small_area_name}
 
 
+def roster(user_ids: list[str]) -> list[dict]:
+    """The users in reverse order, with gaps."""
+    return [{"user_id": user_id, "line_no": 500 - 3 * place} for place, user_id in enumerate(user_ids)]
+
+
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """Tables full of what goes wrong: nulls, repeats, ties, unknown ids, backward intervals and hot keys.
 
@@ -114,7 +119,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             start,
             end,
             capsule_text=pick(["茶", "湯", "\U00020bb7", "ｱ", None]),
-            genre_name=pick(["食", "美", "é", "é", None] + ["新"] * offer_id.startswith("t")),
+            genre_name=pick(["食", "美", "e\u0301", "é", None] + ["新"] * offer_id.startswith("t")),
             price_rate=pick([0, 50, 50, 90, None]),
             catalog_price=pick([400, 9_999_999, 2**40, None]),
             discount_price=pick([0, 100, 100, 250, 700, -5, None]),
@@ -180,7 +185,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     ]
     return {
         "users": users,
-        "roster": [{"user_id": name, "line_no": 99 - 3 * n} for n, name in enumerate(sorted({*buyers[3:], "u25", "nobody"}))],
+        "roster": roster(sorted({*buyers[3:], "u25", "nobody"})),
         "offers_train": past,
         "offers_test": coming,
         "offer_areas_train": listings(["forever"] * 2 + [row["offer_id"] for row in past] + ["ghost"] * 2),
@@ -189,7 +194,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "visits": visits,
         "locations": LOCATIONS,
         "translations": [dict(zip(SCHEMAS["translations"], term)) for term in terms],
-        "offer_files": [{"file_id": number, "delivered_at": moment(), "body": body} for number, body in enumerate(_FILES)],
+        "offer_files": [{"file_id": n, "delivered_at": moment(), "body": body} for n, body in enumerate(_FILES)],
     }
 
 
@@ -197,7 +202,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
 _FILES = [
     "",
     "COUPON_ID_hash,DISPFROM,DISPEND",
-    '﻿"coupon_id_HASH",DISPFROM,dispend,NOTE,ken_name,pref_name,PRICE_RATE,USABLE_DATE_MON\r\n'
+    '\ufeff"coupon_id_HASH",DISPFROM,dispend,NOTE,ken_name,pref_name,PRICE_RATE,USABLE_DATE_MON\r\n'
     'o01,2012-01-08,2012-01-09 12:00:00,"a, ""b""", 北県 ,ignored,+050,-1\r\n'
     "\r\n"
     'new,2012-02-29,2012-03-11 02:30:00,,"NA",,"",NA\r\n'
@@ -242,7 +247,7 @@ def planted_tables(seed: int = 11) -> dict[str, list[dict]]:
                 visits.append(view(*event, int(bought)))
     return {
         "users": users,
-        "roster": [{"user_id": name, "line_no": 500 - n} for n, name in enumerate(["nobody", *(u["user_id"] for u in users)])],
+        "roster": roster(["nobody", *(row["user_id"] for row in users)]),
         "offers_train": past,
         "offers_test": coming,
         "offer_areas_train": [listing(row["offer_id"], row["pref_name"], "centre") for row in past],

@@ -1,12 +1,13 @@
 """The commands other than `recommend`, which is tested with the recommenders."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from offerrank.cli import main
 from offerrank.incremental.purchase_history import PurchaseHistory
 from offerrank.jobs import BATCH_JOBS
-from tests.made_up import as_arrow, export_as_csv
-from tests.support import assert_same_rows, expected
+from tests.made_up import as_arrow, export_as_csv, line, offer, write_tables
+from tests.support import assert_same_rows, expected, tuples
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -30,10 +31,19 @@ def test_a_batch_is_merged_once(spark, awkward, awkward_dir, tmp_path):
 def test_landed_visits_are_streamed(spark, awkward, awkward_dir, tmp_path):
     (tmp_path / "visits").mkdir()
     pq.write_table(as_arrow("visits", awkward["visits"][:1] * 3), tmp_path / "visits" / "first.parquet")
-    assert main(["stream", "visit_ingest", "--landing", str(tmp_path), "--data", awkward_dir, "--output", str(tmp_path)]) == 0
+    folders = ["--landing", str(tmp_path), "--data", awkward_dir, "--output", str(tmp_path)]
+    assert main(["stream", "visit_ingest", *folders]) == 0
     assert spark.read.parquet(f"{tmp_path}/visit_ingest/visit_log").count() == 1
 
 
+def test_a_delivery_is_judged_by_the_purchases_of_test_offers(spark, tmp_path):
+    bought = [("ann", "1"), ("ann", "3"), ("ann", "3"), ("bob", "past"), ("unlisted", "1")]
+    data_dir = write_tables(tmp_path, offers_test=list(map(offer, "123")), purchases=[line("p", *b) for b in bought])
+    (tmp_path / "lists.csv").write_text("USER_ID_hash,PURCHASED_COUPONS\nann,1 2 3\nbob,1\ncat,\n")
+    assert main(["evaluate", "--lists", f"{tmp_path}/lists.csv", "--data", data_dir, "--output", data_dir]) == 0
+    assert tuples(pq.read_table(tmp_path / "evaluation")) == [(3, 1, 2, pytest.approx(5 / 6 / 3))]
+
+
 def test_a_setting_of_another_model_is_refused(spark, empty_dir, tmp_path, capsys):
     assert main(["recommend", "--data", empty_dir, "--output", str(tmp_path), "--model", "visit", "--trees", "3"]) == 2
     assert "the visit model has no setting trees" in capsys.readouterr().err

@@ -42,7 +42,8 @@ def test_a_stopped_write_leaves_the_table_as_it_was_and_can_be_repeated(spark, t
     update = small_table(spark, [("a", 2)], ddl(KEYED))
     with pytest.raises(Exception, match="stopped"):
         table.upsert("second", update.withColumn("n", F.raise_error(F.lit("stopped")).cast("int")))
-    small_table(spark, [("junk", 9, False)], f"{ddl(KEYED)}, deleted boolean").write.parquet(f"{tmp_path}/batch_no=1", "append")
+    leftovers = small_table(spark, [("junk", 9, False)], f"{ddl(KEYED)}, deleted boolean")
+    leftovers.write.parquet(f"{tmp_path}/batch_no=1", "append")
     assert tuples(table.read()) == [("a", 1)]
     table.upsert("second", update)
     assert tuples(table.read()) == [("a", 2)]
@@ -51,8 +52,8 @@ def test_a_stopped_write_leaves_the_table_as_it_was_and_can_be_repeated(spark, t
 @pytest.mark.parametrize("groups", [[[1, 2, 3]], [[3], [1, 2], [3]], [[2], [1], [3]]])
 def test_the_newest_record_wins_in_any_order_of_merges(spark, tmp_path, groups):
     def delivery(file_id, time, *records):
-        lines = [f"{record},{NOON},{NOON + 2 * DAY}" for record in records]
-        return {"file_id": file_id, "delivered_at": time, "body": "\n".join(["offer_id,price_rate,dispfrom,dispend", *lines])}
+        lines = ["offer_id,price_rate,dispfrom,dispend", *(f"{record},{NOON},{NOON + 2 * DAY}" for record in records)]
+        return {"file_id": file_id, "delivered_at": time, "body": "\n".join(lines)}
 
     files = {
         1: delivery(1, NOON + DAY, "changed,10", "new,1", "new,2"),

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -15,9 +16,8 @@ from offerrank.models.forest_studies import forest_feature_importance, forest_va
 from offerrank.models.propensity import purchase_propensity_logit
 from offerrank.models.recommenders import load_pipeline
 from offerrank.models.segments import user_taste_segments
-from tests.made_up import line, offer, user, view, write_tables
-from tests.support import duck, expected, pairwise_auc, records, tuples
-from tests.test_recommenders import SMALL_BOOSTING, SMALL_FOREST
+from tests.made_up import NOON, line, offer, user, view, write_tables
+from tests.support import SMALL_BOOSTING, SMALL_FOREST, duck, expected, pairwise_auc, records, tuples
 
 
 def test_the_forest_ranks_the_held_out_week(spark, planted_dir):
@@ -47,9 +47,8 @@ def test_a_reloaded_forest_scores_every_awkward_candidate_alike(spark, awkward,
 def test_the_loss_curve_covers_the_time_split(spark, awkward_dir, tmp_path):
     curve = records(boosting_loss_curve(spark, awkward_dir, str(tmp_path), SMALL_BOOSTING))
     sizes = {split: neg + pos for split, neg, pos, *_ in tuples(expected(awkward_dir, "time_split_class_balance"))}
-    assert [(row["round_no"], row["n_train"], row["n_valid"], row["round_limit"], row["patience"]) for row in curve] == [
-        (number, sizes["train"], sizes["valid"], 3, 2) for number in (1, 2, 3)
-    ]
+    facts = itemgetter("round_no", "n_train", "n_valid", "round_limit", "patience")
+    assert list(map(facts, curve)) == [(number, sizes["train"], sizes["valid"], 3, 2) for number in (1, 2, 3)]
     (best,) = (row for row in curve if row["is_best"])
     assert best is min(curve, key=lambda row: row["valid_loss"])
     assert curve[-1]["train_loss"] < curve[0]["train_loss"]
@@ -62,7 +61,8 @@ def test_the_search_saves_the_setting_with_the_lowest_loss(spark, planted_dir, t
     assert len(trials) == 4 and chosen is min(trials, key=lambda trial: trial["valid_loss"])
     assert chosen["valid_auc"] > 0.9 and chosen["valid_loss"] < math.log(2)
     (saved,) = pq.read_table(tmp_path / "chosen_visit_model" / "settings").to_pylist()
-    assert (saved["learning_rate"], saved["max_depth"]) == (float(chosen["learning_rate"]), chosen["max_depth"]) == (0.005, 3)
+    assert (saved["learning_rate"], saved["max_depth"]) == (0.005, 3)
+    assert (float(chosen["learning_rate"]), chosen["max_depth"]) == (0.005, 3)
 
 
 def test_the_ablation_exposes_the_leaking_counter(spark, planted, tmp_path):
@@ -93,9 +93,11 @@ def test_the_comparison_scores_each_models_lists_on_the_held_out_week(spark, pla
         for user_id, wanted in truth.items():
             places = [place for place, name in enumerate(judged[user_id]["offer_ids"], start=1) if name in wanted]
             precision = sum(hits / place for hits, place in enumerate(places, start=1)) / min(len(wanted), 10)
-            assert (judged[user_id]["n_truth"], judged[user_id]["average_precision"]) == (len(wanted), pytest.approx(precision))
+            assert judged[user_id]["n_truth"] == len(wanted)
+            assert judged[user_id]["average_precision"] == pytest.approx(precision)
         (mean,) = {row["map_at_10"] for row in judged.values()}
-        assert 0.6 < mean == pytest.approx(sum(row["average_precision"] for row in judged.values()) / len(planted["roster"]))
+        total = sum(row["average_precision"] for row in judged.values())
+        assert 0.6 < mean == pytest.approx(total / len(planted["roster"]))
 
 
 @pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
@@ -124,7 +126,7 @@ def test_the_logit_reaches_the_optimum_that_newtons_method_finds(spark, request,
 
 
 def test_the_logit_of_a_single_class_predicts_it(spark, tmp_path):
-    data_dir = write_tables(tmp_path, users=[user("u")], offers_train=[offer("o")], visits=[view("u", "o", purchase_flg=1)])
+    data_dir = write_tables(tmp_path, users=[user("u")], offers_train=[offer("o")], visits=[view("u", "o", NOON, 1)])
     assert tuples(purchase_propensity_logit(spark, data_dir)) == [("u", "o", 1, 1.0)]
 
 
@@ -134,7 +136,8 @@ def test_latent_factors_rank_by_the_saved_factors_and_find_the_bought_kinds(spar
         lists[user_id].append((offer_id, affinity))
     tastes = dict(tuples(pq.read_table(tmp_path / "latent_factors" / "users")))
     kinds = {row[:2]: row[2] for row in tuples(pq.read_table(tmp_path / "latent_factors" / "kinds"))}
-    kind_of = {row["offer_id"]: (row["capsule_text"], row["pref_name"]) for row in planted["offers_train"] + planted["offers_test"]}
+    offers = planted["offers_train"] + planted["offers_test"]
+    kind_of = {row["offer_id"]: (row["capsule_text"], row["pref_name"]) for row in offers}
     bought = {(row["user_id"], kind_of[row["offer_id"]]) for row in planted["purchases"]}
 
     assert lists.keys() == {user_id for user_id, _ in bought}

@@ -43,7 +43,8 @@ def test_totals_before_sees_strictly_earlier_rows_of_the_key(spark, hot_from):
 
 def test_a_sample_finds_the_key_that_holds_a_third_of_the_rows(spark):
     rows = spark.range(600_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000).alias("key"))
-    routed = HotKeys.find(rows, ["key"]).route(rows, ["key"], ordinary=lambda part: part.limit(0), hot=lambda part: part)
+    hot_keys = HotKeys.find(rows, ["key"])
+    routed = hot_keys.route(rows, ["key"], ordinary=lambda part: part.limit(0), hot=lambda part: part)
     assert tuples(routed.groupBy("key").count()) == [(-1, 200_000)]
 
 
@@ -157,7 +158,8 @@ def test_average_precision_divides_by_the_attainable_hits(spark):
         small_table(spark, bought, "user_id string, offer_id int"),
         ["user_id"],
     )
-    assert sorted(tuples(judged.drop("offer_ids"))) == [("a", 2, 2, pytest.approx(5 / 6)), ("c", 30, 10, 1), ("d", 1, 0, 0)]
+    wanted = [("a", 2, 2, pytest.approx(5 / 6)), ("c", 30, 10, 1), ("d", 1, 0, 0)]
+    assert sorted(tuples(judged.drop("offer_ids"))) == wanted
 
 
 def test_roc_area_counts_ties_half_and_needs_both_classes(spark, at_scale):

@@ -11,11 +11,13 @@ from offerrank.operators.encoding import Layout
 from offerrank.plans.labels import shuffled_training_rows
 from offerrank.plans.offer_features import offer_area_counts, offer_feature_vectors
 from offerrank.plans.users import located_users
-from offerrank.plans.visit import visit_wide_tables
+from offerrank.plans.visit import Pruning, training_rows
+from offerrank.plans.wide_tables import content_wide_tables, visit_wide_tables
 from offerrank.reports.quality import source_integrity_report
 from offerrank.reports.training_data import time_split_class_balance
 from offerrank.sources.csv_files import read_csv
-from tests.made_up import listing, offer, write_tables
+from offerrank.sources.tables import open_tables
+from tests.made_up import LOCATIONS, line, listing, offer, user, view, write_tables
 from tests.support import assert_same_rows, csv_lines, duck, expected, records, tuples
 
 
@@ -72,6 +74,37 @@ def test_wide_tables_hold_the_visit_rows_with_their_offers_vectors(spark, awkwar
         assert [row for row in totals if row[0] == name] == sums
 
 
+def test_wide_content_candidates_take_the_columns_of_the_training_rows(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        users=[user("u", sex_id="f")],
+        offers_train=[offer("a", genre_name="old"), offer("b", genre_name="both")],
+        offers_test=[offer("c", genre_name="both"), offer("d", genre_name="new")],
+        purchases=[line("p", "u", "a")],
+    )
+    content_wide_tables(spark, data_dir, data_dir)
+    folder = tmp_path / "content_wide_tables"
+    training, candidates = pq.read_table(folder / "training_set"), pq.read_table(folder / "candidates")
+    assert candidates.column_names == training.drop_columns("target").column_names
+    shown = [name for name in candidates.column_names if name.startswith(("offer_id", "genre_name", "sex_id"))]
+    assert shown == ["offer_id", "genre_name_both", "genre_name_old", "sex_id_f"]
+    assert sorted(tuples(training.select([*shown, "target"]))) == [("a", 0, 1, 1, 1), ("b", 1, 0, 1, 0)]
+    assert sorted(tuples(candidates.select(shown))) == [("c", 1, 0, 1), ("d", 0, 0, 1)]
+
+
+def test_half_precision_can_be_switched_off(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        users=[user("u", pref_name="北県")],
+        offer_areas_train=[listing("o", "北県")],
+        visits=[view("u", "o")],
+        locations=LOCATIONS,
+    )
+    tables = open_tables(spark, data_dir)
+    assert training_rows(tables).first().distance == pytest.approx(0.002021**2 + 0.058296**2)
+    assert training_rows(tables, Pruning(half_precision=False)).first().distance == 0
+
+
 def test_shuffle_is_a_seeded_permutation_written_in_order(spark, sample_dir, tmp_path, request):
     first = shuffled_training_rows(spark, sample_dir).toPandas().sort_values("row_pos", ignore_index=True)
     request.getfixturevalue("at_scale")
@@ -84,7 +117,8 @@ def test_shuffle_is_a_seeded_permutation_written_in_order(spark, sample_dir, tmp
     pairs = "SELECT user_id, offer_id, max(purchase_flg) FROM visits WHERE user_id IS NOT NULL GROUP BY ALL"
     assert sorted(zip(first.user_id, first.offer_id, first.target)) == sorted(duck(sample_dir).sql(pairs).fetchall())
 
-    both = first.merge(shuffled_training_rows(spark, sample_dir, seed=1).toPandas(), on=["user_id", "offer_id", "target"])
+    reseeded = shuffled_training_rows(spark, sample_dir, seed=1).toPandas()
+    both = first.merge(reseeded, on=["user_id", "offer_id", "target"])
     for column in ("user_id", "offer_id", "target", "row_pos_y"):
         assert abs(np.corrcoef(both.row_pos_x, both[column].rank())[0, 1]) < 0.05
 

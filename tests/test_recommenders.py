@@ -2,37 +2,40 @@
 
 import re
 from collections import Counter, defaultdict
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
 
 from offerrank.cli import main
+from offerrank.models import content as content_model
+from offerrank.models import visit as visit_model
 from offerrank.models.recommenders import load_pipeline
 from offerrank.models.runs import boosted_recommendations, forest_recommendations, visit_recommendations
-from offerrank.models.trees import BoostingSettings, ForestSettings, score
+from offerrank.models.trees import score
 from offerrank.plans.content import candidate_rows
+from offerrank.plans.visit import VisitTable
 from offerrank.sources.tables import open_tables
 from offerrank.streaming.scoring import VisitScoring
 from tests.made_up import as_arrow, export_as_csv, view
-from tests.support import csv_lines, records, tuples
-
-SMALL_FOREST = ForestSettings(trees=16)
-SMALL_BOOSTING = BoostingSettings(learning_rate=0.1, max_depth=4, round_limit=3, patience=2, min_leaf_rows=10)
+from tests.support import SMALL_BOOSTING, SMALL_FOREST, csv_lines, records, tuples
 
 
 @pytest.fixture(scope="module")
 def forest_run(spark, planted_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("forest")
-    return records(forest_recommendations(spark, planted_dir, str(folder), SMALL_FOREST)), folder / "forest_recommendations"
+    lists = forest_recommendations(spark, planted_dir, str(folder), SMALL_FOREST)
+    return records(lists), folder / "forest_recommendations"
 
 
 def check_lists(lists, folder, planted):
     users = {row["user_id"]: row for row in planted["users"]}
     offers = {row["offer_id"]: row for row in planted["offers_test"]}
     by_profile = defaultdict(set)
-    assert {row["user_id"]: row["line_no"] for row in lists} == {row["user_id"]: row["line_no"] for row in planted["roster"]}
+    seat = itemgetter("user_id", "line_no")
+    assert sorted(map(seat, lists)) == sorted(map(seat, planted["roster"]))
     for row in lists:
-        ranked = [(-chance, offer_id) for chance, offer_id in zip(row["scores"], row["purchased_coupons"].split(), strict=True)]
+        ranked = list(zip((-chance for chance in row["scores"]), row["purchased_coupons"].split(), strict=True))
         assert ranked == sorted(set(ranked)) and len(ranked) == row["n_offers"] <= 10
         assert all(0 <= chance <= 1 for chance in row["scores"])
         person = users.get(row["user_id"])
@@ -76,6 +79,31 @@ def test_visit_model(spark, planted, planted_dir, tmp_path):
     assert load_pipeline(f"{folder}/model").stages[-1].getNumTrees <= 3
 
 
+def ten_best(scored) -> dict[str, list[str]]:
+    """Brute force: every row is scored, a pair takes its best row, and each user's offers are sorted."""
+    best = defaultdict(dict)
+    for chance, user_id, offer_id in sorted(tuples(scored.select("score", "user_id", "offer_id"))):
+        best[user_id][offer_id] = (-chance, offer_id)
+    return {user_id: sorted(offers, key=offers.get)[:10] for user_id, offers in best.items()}
+
+
+def test_content_stand_ins_change_no_list(spark, planted_dir, forest_run):
+    tables, model = open_tables(spark, planted_dir), load_pipeline(f"{forest_run[1]}/model")
+    wanted = ten_best(score(model, spark.read.parquet(f"{forest_run[1]}/candidates")))
+    assert {row["user_id"]: row["purchased_coupons"].split() for row in forest_run[0] if row["n_offers"]} == wanted
+    assert dict(tuples(content_model.rank_for_users(model, tables, tables.users).drop("scores"))) == wanted
+
+
+def test_visit_shortcuts_change_no_list_of_warm_or_unknown_users(spark, awkward_dir, tmp_path):
+    lists = records(visit_recommendations(spark, awkward_dir, str(tmp_path), SMALL_BOOSTING))
+    tables, folder = open_tables(spark, awkward_dir), tmp_path / "visit_recommendations"
+    model, candidates = load_pipeline(f"{folder}/model"), VisitTable.load(spark, f"{folder}/candidates")
+    everyone = ten_best(score(model, visit_model.with_offer_vector(*candidates)))
+    assert all(row["purchased_coupons"].split() == everyone.get(row["user_id"], []) for row in lists)
+    direct = visit_model.rank_for_users(model, tables, candidates.offers, candidates.rows)
+    assert dict(tuples(direct.drop("scores"))) == everyone
+
+
 def test_a_stopped_run_resumes_to_the_lists_of_an_uninterrupted_one(spark, planted, forest_run, tmp_path, capsys):
     output = tmp_path / "run"
     command = ["recommend", "--source", export_as_csv(tmp_path / "csv", planted), "--output", str(output)]
@@ -122,7 +150,8 @@ def test_streamed_scores_equal_the_saved_models_batch_scores(spark, planted, pla
         job.drain()
 
     everything = candidate_rows(tables.replace(offers_test=tables.offers_train.union(tables.offers_test)))
-    batch = {row[:2]: row[2] for row in tuples(score(load_pipeline(model_dir), everything).select("user_id", "offer_id", "score"))}
+    scored = score(load_pipeline(model_dir), everything).select("user_id", "offer_id", "score")
+    batch = {row[:2]: row[2] for row in tuples(scored)}
     assert Counter(tuples(job.read())) == Counter(
         (row["user_id"], row["offer_id"], row["i_date"], row["purchase_flg"], batch[row["user_id"], row["offer_id"]])
         for row in known

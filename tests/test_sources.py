@@ -8,9 +8,10 @@ import pytest
 
 from offerrank.sources.csv_files import read_csv, write_csv
 from offerrank.sources.exports import EXPORTED_TABLES, column_profile, load_exports, load_visit_log, open_exports
+from offerrank.sources.files import Files
 from offerrank.sources.offer_files import offer_file_ingest
 from offerrank.sources.schemas import SCHEMAS, VISIT_CORE, SourceError, ddl
-from offerrank.sources.storage import materialize, shared_dir, small_table, store
+from offerrank.sources.storage import materialize, materialize_all, scratch_scope, shared_dir, small_table, store
 from offerrank.sources.tables import conform, open_tables
 from tests.made_up import NOON, as_arrow, export_as_csv, write_tables
 from tests.support import assert_same_rows, records, tuples
@@ -20,8 +21,9 @@ NAME_AND_AGE = {"user_id": "string", "age": "smallint"}
 
 @pytest.mark.parametrize("separator", [",", ";"])
 def test_every_value_survives_a_csv_round_trip(spark, tmp_path, separator):
-    texts = [" padded ", "　", "\t", "NA", "null", "a,b;c", '"', '""', 'say "hi"', "\\", 'a\\"b\\', "#first", "text"]
-    texts += ["two\nlines", "dos\r\nlines", "\r", "end\r", "\n", "﻿mark", "\U00020bb7é", "a\0b", "x" * 70_000, None]
+    texts = [" padded ", "\u3000", "\t", "NA", "null", "a,b;c", '"', '""', 'say "hi"', "\\", 'a\\"b\\']
+    texts += ["two\nlines", "dos\r\nlines", "\r", "end\r", "\n", "\ufeffmark", "\U00020bb7e\u0301", "a\0b"]
+    texts += ["#first", "text", "x" * 70_000, None]
     times = [datetime(2012, 3, 11, 2, 30, 0, 1), datetime(1, 1, 1), datetime(9999, 12, 31, 23, 59, 59, 999_999), None]
     rows = [(text, times[n % 4], 0.1 + n * 1e-15, -(2**63) + n, text) for n, text in enumerate(texts)] + [(None,) * 5]
     schema = {"text": "string", "time": "timestamp_ntz", "real": "double", "whole": "bigint", "tail": "string"}
@@ -31,9 +33,10 @@ def test_every_value_survives_a_csv_round_trip(spark, tmp_path, separator):
 
 
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes("﻿USER_ID_hash,NOTE,AGE\r\nann,\"x,\r\ny\",31\r\nNA,,NA\r\n".encode())
+    (tmp_path / "a.csv").write_bytes("\ufeffUSER_ID_hash,NOTE,AGE\r\nann,\"x,\r\ny\",31\r\nNA,,NA\r\n".encode())
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'"age",user_id\n40,bob\n41,""'))
-    assert set(tuples(read_csv(spark, str(tmp_path), NAME_AND_AGE))) == {("ann", 31), ("NA", None), ("bob", 40), (None, 41)}
+    people = read_csv(spark, str(tmp_path), NAME_AND_AGE)
+    assert set(tuples(people)) == {("ann", 31), ("NA", None), ("bob", 40), (None, 41)}
 
 
 def test_a_missing_file_or_column_is_named(spark, tmp_path):
@@ -135,6 +138,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = [path for table in materialize_all(spark.range(1), spark.range(2)) for path in table.inputFiles()]
+        assert all(map(Files(spark).exists, inside))
+    assert not any(map(Files(spark).exists, inside))
+    assert outside.count() == materialize(outside).count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -69,7 +69,8 @@ def test_ingest_keeps_each_view_once(replay, awkward):
 
 def test_pair_counters(replay, awkward):
     assert replay(PairCounters, "visits") == Counter(
-        (*pair, len(rows), flags(rows), min(times(rows)), max(times(rows)), max(flags(rows) - 1, 0), max(len(rows) - 2, 0))
+        (*pair, len(rows), flags(rows), min(times(rows)), max(times(rows)))
+        + (max(flags(rows) - 1, 0), max(len(rows) - 2, 0))
         for pair, rows in grouped(awkward["visits"], "user_id", "offer_id").items()
     )
 

@@ -1,12 +1,10 @@
 """Forest and boosting mechanics on rows with a known signal."""
 
 import math
-import random
 from dataclasses import replace
 
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.sql import functions as F
 
 from offerrank.models.content import CONTENT_BOOSTING, DEFAULT_FOREST
 from offerrank.models.trees import BoostingSettings, ForestSettings, fit_boosted, fit_forest, score, stopping_point
@@ -44,39 +42,39 @@ def test_unseen_levels_and_nulls_keep_the_training_layout(spark):
 
 
 def test_boosting_outgrows_its_first_budget_stops_early_and_keeps_the_best_model(spark, encoding):
-    rng = random.Random(14)
-
     def examples(rate):
-        rows = [(x, rng.random(), label, rate if label == x else 1 - rate) for x in (0, 1) for label in (0, 1)]
-        return small_table(spark, rows, "x int, noise double, label int, weight double").withColumn("noise", F.lit(0))
+        rows = [(x, 0, label, rate if label == x else 1 - rate) for x in (0, 1) for label in (0, 1)]
+        return small_table(spark, rows, "x int, noise int, label int, weight double")
 
     # Training pushes the probability towards 0.99, past the 0.93 that suits the validation rows.
     train, valid = examples(0.99), examples(0.93)
     settings = BoostingSettings(learning_rate=0.08, max_depth=1, round_limit=100, patience=2, min_leaf_rows=1)
-    boosted = fit_boosted(encoding.transform(train), encoding.transform(valid), settings)
+    boosted = fit_boosted(train, valid, encoding, settings)
 
-    assert 8 < boosted.best_round == boosted.model.getNumTrees == len(boosted.valid_losses) - 2
+    assert 8 < boosted.best_round == boosted.pipeline.stages[-1].getNumTrees == len(boosted.valid_losses) - 2
     assert boosted.train_losses == sorted(boosted.train_losses, reverse=True)
-    scored = tuples(score(PipelineModel([*encoding.stages, boosted.model]), valid).select("label", "weight", "score"))
+    scored = tuples(score(boosted.pipeline, valid).select("label", "weight", "score"))
     loss = sum(-weight * math.log(chance if label else 1 - chance) for label, weight, chance in scored) / 2
     assert boosted.valid_loss == min(boosted.valid_losses) == pytest.approx(loss)
 
 
 def test_boosting_without_validation_rows_keeps_every_tree_and_needs_training_rows(spark, encoding):
-    rows = encoding.transform(small_table(spark, [(0, 0, 0, 1), (1, 0, 1, 1)], "x int, noise int, label int, weight int"))
+    rows = small_table(spark, [(0, 0, 0, 1), (1, 0, 1, 1)], "x int, noise int, label int, weight int")
     settings = BoostingSettings(learning_rate=0.1, round_limit=2)
-    assert [row[2:] for row in tuples(fit_boosted(rows, rows.limit(0), settings).curve(spark))] == [(None, False), (None, True)]
+    curve = fit_boosted(rows, rows.limit(0), encoding, settings).curve(spark)
+    assert tuples(curve.select("valid_loss", "is_best")) == [(None, False), (None, True)]
     with pytest.raises(ValueError, match="no rows"):
-        fit_boosted(rows.limit(0), rows, settings)
+        fit_boosted(rows.limit(0), rows, encoding, settings)
 
 
 def test_a_sharded_forest_has_all_its_trees_balances_classes_and_ignores_partitioning(spark, encoding):
-    rows = spark.range(16_000).selectExpr("id", "id % 2 AS x", "0 AS noise", "CAST(id % 100 IN (0, 1, 3, 5) AS INT) AS label")
+    rows = spark.range(16_000).selectExpr("id", "id % 2 AS x", "0 AS noise", "int(id % 100 IN (0, 1, 3, 5)) AS label")
     settings, scores = ForestSettings(trees=7, max_depth=2), []
     for arrangement in (rows, rows.repartition(7)):
         forest = fit_forest(arrangement, ["id"], encoding, class_counts(rows, "label"), settings)
         assert forest.getNumTrees == len(forest.trees) == 7
-        scores.append(dict(tuples(score(PipelineModel([*encoding.stages, forest]), rows.limit(2)).select("x", "score"))))
+        scored = score(PipelineModel([*encoding.stages, forest]), rows.limit(2))
+        scores.append(dict(tuples(scored.select("x", "score"))))
     assert scores[0] == scores[1] == pytest.approx({0: 0.33, 1: 0.6}, abs=0.04)
 
 
