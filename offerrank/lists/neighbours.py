@@ -54,9 +54,9 @@ def similar_past_offers(spark: SparkSession, data_dir: str) -> DataFrame:
         "price_gap", F.abs(F.col("discount_price") - F.col("past_price"))
     )
     ranked = top_k(compared, ["offer_id"], [F.desc("matches"), F.asc_nulls_last("price_gap"), "past_offer_id"])
-    buyers = bought_pairs(tables.purchases).groupBy(F.col("offer_id").alias("past_offer_id")).count()
+    buyers = bought_pairs(tables.purchases).groupBy("offer_id").count().toDF("past_offer_id", "buyers")
     return ranked.join(buyers, "past_offer_id", "left").select(
-        "offer_id", "rank", "past_offer_id", "matches", "price_gap", or_zero("count").alias("buyers")
+        "offer_id", "rank", "past_offer_id", "matches", "price_gap", or_zero("buyers").alias("buyers")
     )
 
 

@@ -1,14 +1,14 @@
 """Salted, tiled and grid joins, and size-checked broadcasts."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerrank.functions.geo import Point, squared_degrees
-from offerrank.operators.skew import HotKeys, Transform, parallelism, spread
+from offerrank.operators.skew import HotKeys, parallelism, spread
 from offerrank.sources.storage import materialize
 
 BROADCAST_SETTING = "spark.offerrank.broadcastRows"
@@ -38,7 +38,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def having_keys_of(others: DataFrame, keys: Sequence[str]) -> Transform:
+def having_keys_of(others: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A filter that keeps the rows whose `keys` occur in `others`.
 
     The distinct keys are stored first. Spark then knows their size and filters a large table

@@ -1,47 +1,48 @@
 """Totals over everything that came earlier: the building block of as-of features.
 
 An as-of join is a union of events and probes followed by `totals_before`, and a sliding count is
-the same with an expiry event of weight -1. The cost is one sort, however many rows precede a row.
+the same with an expiry event of weight -1. The cost is one shuffle and sort of the rows.
+
+A hot key is cut into slices of positions that different tasks take. Each slice is given a *carry*
+row, placed before all its others, which holds the totals of the earlier slices. A slice that is
+still too large is cut again, down to single positions, whose rows need no sorting at all.
 """
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from offerrank.functions.values import or_zero
-from offerrank.operators.joins import join_null_safe
-from offerrank.operators.skew import HotKeys
+from offerrank.operators.joins import join_null_safe, stack
+from offerrank.operators.skew import MAX_HOT_KEYS, HotKeys, repeat_rows
 from offerrank.sources.storage import materialize
 
-# A hot key's positions are sliced twice, 65,536 to a slice. With positions in microseconds,
-# that leaves one row per 72 minutes for the only window that sees the whole key.
-_SLICE_BITS = 16
-_SLICE_LEVELS = 2
+# With positions in microseconds: 72 minutes, 66 milliseconds, one instant.
+_SLICE_BITS = (32, 16, 0)
 
 
 class Total(NamedTuple):
-    """A value, the aggregate to take of it, and how two partial results combine."""
+    """A value and an aggregate that can also be taken of its own partial results."""
 
-    value: Column | str
+    value: Column
     aggregate: Callable[[str], Column]
-    combine: Callable[[str, str], Column]
 
 
 def summed(value: Column | str) -> Total:
     """The sum of the earlier values; 0 if there are none."""
-    return Total(value, F.sum, lambda one, other: or_zero(one) + or_zero(other))
+    return Total(_column(value), F.sum)
 
 
 def highest(value: Column | str) -> Total:
     """The largest earlier value; null if there is none."""
-    return Total(value, F.max, F.greatest)
+    return Total(_column(value), F.max)
 
 
 def lowest(value: Column | str) -> Total:
     """The smallest earlier value; null if there is none."""
-    return Total(value, F.min, F.least)
+    return Total(_column(value), F.min)
 
 
 def totals_before(
@@ -49,57 +50,83 @@ def totals_before(
 ) -> DataFrame:
     """Add `totals` over the rows that have the same keys and a strictly smaller integer `position`.
 
-    Null is a key like any other. Ordinary keys take one window, and hot ones are sliced. They are
-    looked for in `rows` unless `hot` is given.
+    Null is a key like any other. Hot keys are looked for in `rows` unless `hot` is given.
+    """
+    groups = _group(rows, keys, position, hot, totals)
+    result = _over(groups.rows, _earlier(groups.keys), totals).where(~F.col("_is_carry"))
+    if groups.crowds is not None:
+        result = stack([result, groups.crowds])
+    finished = (or_zero(name).alias(name) if total.aggregate is F.sum else name for name, total in totals.items())
+    return result.select(*rows.columns, *finished)
+
+
+def sums_so_far(
+    rows: DataFrame, keys: Sequence[str], position: Column, hot: HotKeys | None = None, **values: Column
+) -> DataFrame:
+    """Add running sums up to and including the row. Rows of a key that tie in `position` must be copies."""
+    totals = {name: summed(value) for name, value in values.items()}
+    groups = _group(rows, keys, position, hot, totals)
+    so_far = _earlier(groups.keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    result = _over(groups.rows, so_far, totals).where(~F.col("_is_carry"))
+    if groups.crowds is not None:
+        copies = repeat_rows(groups.crowds.groupBy(*rows.columns, *values).count(), "count")
+        shares = {name: or_zero(name) + F.col("copy_no") * value for name, value in values.items()}
+        result = stack([result, copies.withColumns(shares)])
+    return result.select(*rows.columns, *values)
+
+
+class _Groups(NamedTuple):
+    """Rows and carries, the `keys` that divide them into groups small enough to sort, and the `crowds`.
+
+    Those are the rows at a position that alone is too large, with the totals before it attached.
     """
-    hot = hot or HotKeys.find(rows, keys)
-    inputs = _with_inputs(rows, position, totals)
-    # Slicing reads its input three times.
-    routed = hot.route(
-        materialize(inputs) if hot.any(keys) else inputs,
-        keys,
-        ordinary=lambda part: _windowed(part, keys, totals),
-        hot=lambda part: _sliced(part, keys, totals),
-    )
-    return _finished(routed, totals)
 
+    rows: DataFrame
+    keys: list[str]
+    crowds: DataFrame | None = None
 
-def sliced_totals_before(rows: DataFrame, keys: Sequence[str], position: Column, **totals: Total) -> DataFrame:
-    """`totals_before` for rows whose keys are already known to be hot."""
-    return _finished(_sliced(_with_inputs(rows, position, totals), keys, totals), totals)
 
+def _group(
+    rows: DataFrame, keys: Sequence[str], position: Column, hot: HotKeys | None, totals: dict[str, Total]
+) -> _Groups:
+    hot, keys = hot or HotKeys.find(rows, keys), list(keys)
+    values = {name: total.value for name, total in totals.items()}
+    rows = rows.withColumns({"_position": position.cast("bigint"), "_is_carry": F.lit(False), **values})
+    if not hot.any(keys):
+        return _Groups(rows, keys)
 
-def _with_inputs(rows: DataFrame, position: Column, totals: dict[str, Total]) -> DataFrame:
-    values = {name: F.col(value) if isinstance(value, str) else value for name, (value, *_) in totals.items()}
-    return rows.withColumns({"_position": position, **values})
+    too_large = hot.holds(keys)
+    for bits in _SLICE_BITS:
+        name = f"_slice_{bits}"
+        rows = rows.withColumn(name, F.when(too_large, F.shiftright("_position", bits)))
+        slices = materialize(
+            rows.where(too_large)
+            .groupBy(*keys, name)
+            .agg(F.count("*").alias("_size"), *(total.aggregate(n).alias(n) for n, total in totals.items()))
+            .withColumns({"_position": F.shiftleft(name, bits) - 1, "_is_carry": F.lit(True)})
+        )
+        carries = _over(slices.drop("_size"), _earlier(keys), totals)
+        rows, keys = stack([rows, carries]), [*keys, name]
 
+        largest = slices.where(F.col("_size") >= hot.min_rows).orderBy(F.desc("_size")).limit(MAX_HOT_KEYS)
+        digests = [digest for (digest,) in largest.select(F.xxhash64(*keys)).collect()]
+        if not digests:
+            return _Groups(rows, keys)
+        too_large = F.col(name).isNotNull() & F.xxhash64(*keys).isin(digests)
 
-def _finished(rows: DataFrame, totals: dict[str, Total]) -> DataFrame:
-    sums = {name: or_zero(name) for name, total in totals.items() if total.aggregate is F.sum}
-    return rows.drop("_position").withColumns(sums)
+    # At most `MAX_HOT_KEYS` carries are broadcast.
+    before = F.broadcast(carries.where(too_large).select(*keys, *totals))
+    crowds = join_null_safe(rows.where(too_large & ~F.col("_is_carry")).drop(*totals), before, keys)
+    return _Groups(rows.where(~too_large), keys, crowds)
 
 
-def _windowed(rows: DataFrame, keys: Sequence[str], totals: dict[str, Total]) -> DataFrame:
-    earlier = Window.partitionBy(*keys).orderBy("_position").rangeBetween(Window.unboundedPreceding, -1)
-    return rows.withColumns({name: total.aggregate(name).over(earlier) for name, total in totals.items()})
+def _earlier(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("_position").rangeBetween(Window.unboundedPreceding, -1)
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], totals: dict[str, Total]) -> DataFrame:
-    before = _per_position(rows, keys, totals, _SLICE_LEVELS)
-    return join_null_safe(rows.drop(*totals), before, [*keys, "_position"])
+def _over(rows: DataFrame, frame: WindowSpec, totals: dict[str, Total]) -> DataFrame:
+    return rows.withColumns({name: total.aggregate(name).over(frame) for name, total in totals.items()})
 
 
-def _per_position(rows: DataFrame, keys: Sequence[str], totals: dict[str, Total], levels: int) -> DataFrame:
-    """One row per key and position: the totals within its slice plus those of earlier slices."""
-    positions = rows.groupBy(*keys, "_position").agg(
-        *(total.aggregate(name).alias(name) for name, total in totals.items())
-    )
-    if levels == 0:
-        return _windowed(positions, keys, totals)
-    slice_no = F.shiftright("_position", _SLICE_BITS)
-    within = _windowed(positions.withColumn("_slice", slice_no), [*keys, "_slice"], totals)
-    carried = _per_position(positions.withColumn("_position", slice_no), keys, totals, levels - 1)
-    carried = carried.withColumnsRenamed({"_position": "_slice", **{name: f"_carried_{name}" for name in totals}})
-    return join_null_safe(within, carried, [*keys, "_slice"]).select(
-        *keys, "_position", *(total.combine(name, f"_carried_{name}").alias(name) for name, total in totals.items())
-    )
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

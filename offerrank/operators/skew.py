@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 HOT_KEY_SETTING = "spark.offerrank.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 # Any key outside the largest 10,000 holds a negligible share of the rows.
-_MAX_HOT_KEYS = 10_000
+MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The fewest rows for which one key is split over several tasks."""
@@ -32,7 +30,7 @@ def parallelism(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """For each set of key columns, the hashes of its very large keys and their shares of the rows.
+    """For each set of key columns, the hashes of the keys with `min_rows` or more, and their shares of all rows.
 
     Operators treat these keys differently but compute the same thing for them. The sample that
     finds them therefore decides only how fast an answer comes, never what it is, and may be taken
@@ -40,6 +38,7 @@ class HotKeys:
     """
 
     shares: dict[tuple[str, ...], dict[int, float]]
+    min_rows: float
 
     @classmethod
     def find(cls, rows: DataFrame, *key_sets: Sequence[str]) -> "HotKeys":
@@ -52,23 +51,21 @@ class HotKeys:
         sample = rows.select(*{key for keys in key_sets for key in keys}).sample(fraction, seed=0)
         sizes = sample.select(F.posexplode(digests).alias("key_set", "digest")).groupBy("key_set", "digest").count()
         large = sizes.where(F.col("count") >= hot_key_rows(spark) * fraction).orderBy(F.desc("count"), "key_set")
-        found = large.take(_MAX_HOT_KEYS)
+        found = large.take(MAX_HOT_KEYS)
 
+        sampled = found[0]["count"] if found else 0
         shares = {tuple(keys): {} for keys in key_sets}
         for key_set, digest, count in found[1:]:
-            if (share := count / found[0]["count"]) >= min_share:
-                shares[tuple(key_sets[key_set - 1])][digest] = share
-        return cls(shares)
+            if count >= min_share * sampled:
+                shares[tuple(key_sets[key_set - 1])][digest] = count / sampled
+        return cls(shares, max(hot_key_rows(spark), min_share * sampled / fraction))
 
     def any(self, keys: Sequence[str]) -> bool:
         return bool(self.shares[tuple(keys)])
 
-    def route(self, rows: DataFrame, keys: Sequence[str], ordinary: Transform, hot: Transform) -> DataFrame:
-        """Apply `hot` to the rows of the hot keys and the cheaper `ordinary` to all others."""
-        if not self.any(keys):
-            return ordinary(rows)
-        is_hot = F.xxhash64(*keys).isin(list(self.shares[tuple(keys)]))
-        return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+    def holds(self, keys: Sequence[str]) -> Column:
+        """Whether a row's key is hot."""
+        return F.xxhash64(*keys).isin(list(self.shares[tuple(keys)]))
 
     def pieces(self, keys: Sequence[str], total: int) -> Column:
         """A row's key's share of `total` pieces, rounded up to a power of two; 1 for an ordinary key."""

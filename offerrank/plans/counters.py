@@ -1,12 +1,12 @@
 """The running counters of each user and offer in the visit log."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerrank.functions.times import micros
 from offerrank.functions.values import minus_floored
-from offerrank.operators.running import sliced_totals_before, summed
-from offerrank.operators.skew import HotKeys, repeat_rows
+from offerrank.operators.running import sums_so_far
+from offerrank.operators.skew import HotKeys
 from offerrank.sources.schemas import PAIR, VISIT_CORE
 from offerrank.sources.tables import open_tables
 
@@ -38,8 +38,8 @@ def model_counters(views: str, purchases: str) -> dict[str, Column]:
 
 def running_counts(visits: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The signed-in visits with their pair's `views_so_far` and `purchases_so_far`, this visit included."""
-    visits = signed_in(visits)
-    return (hot or HotKeys.find(visits, PAIR)).route(visits, PAIR, ordinary=_count_in_window, hot=_count_in_slices)
+    counts = {"views_so_far": F.lit(1), "purchases_so_far": F.col("purchase_flg")}
+    return sums_so_far(signed_in(visits), PAIR, visit_order(), hot, **counts)
 
 
 def counted_visits(visits: DataFrame, hot: HotKeys | None = None) -> DataFrame:
@@ -48,27 +48,6 @@ def counted_visits(visits: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     return running_counts(visits, hot).withColumns(model_counters(*counts)).drop(*counts)
 
 
-def _count_in_window(visits: DataFrame) -> DataFrame:
-    so_far = Window.partitionBy(*PAIR).orderBy("i_date", "purchase_flg").rowsBetween(Window.unboundedPreceding, 0)
-    return visits.withColumns(
-        {"views_so_far": F.count("*").over(so_far), "purchases_so_far": F.sum("purchase_flg").over(so_far)}
-    )
-
-
-def _count_in_slices(visits: DataFrame) -> DataFrame:
-    """Equal visits are interchangeable, so they are counted as one and numbered when expanded again."""
-    flag = F.col("purchase_flg")
-    distinct = visits.groupBy(*VISIT_CORE).agg(F.count("*").alias("copies"))
-    before = sliced_totals_before(
-        distinct, PAIR, visit_order(), views=summed("copies"), purchases=summed(F.col("copies") * flag)
-    )
-    return repeat_rows(before, "copies").select(
-        *VISIT_CORE,
-        (F.col("views") + F.col("copy_no")).alias("views_so_far"),
-        (F.col("purchases") + F.col("copy_no") * flag).alias("purchases_so_far"),
-    )
-
-
 def visit_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each signed-in visit the running purchase and visit counters that the visit model expects."""
     return counted_visits(open_tables(spark, data_dir).visits)

@@ -25,26 +25,21 @@ def _stamped(rows: DataFrame, *columns: Column | str, delay: int = 0) -> DataFra
 def prior_visit_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each signed-in visit counters of strictly earlier visits, to the same offer and to any."""
     visits = signed_in(open_tables(spark, data_dir).visits)
-    timeline = stack(
-        [
-            _stamped(visits, "*", F.lit(1).alias("recent")),
-            _stamped(visits, "user_id", F.lit(-1).alias("recent"), delay=7 * DAY),
-        ]
-    )
     hot = HotKeys.find(visits, ["user_id"], PAIR)
-    per_user = totals_before(
-        timeline, ["user_id"], F.col("at"), hot, user_views_7d=summed("recent"), user_purchases=summed("purchase_flg")
-    )
     per_pair = totals_before(
-        per_user.where(F.col("recent") == 1),
+        _stamped(visits, "*", F.lit(1).alias("recent")),
         PAIR,
         F.col("at"),
         hot,
-        pair_views=summed(F.lit(1)),
+        pair_views=summed("recent"),
         pair_purchases=summed("purchase_flg"),
         last_view=highest("i_date"),
     )
-    return per_pair.select(
+    timeline = stack([per_pair, _stamped(visits, "user_id", F.lit(-1).alias("recent"), delay=7 * DAY)])
+    per_user = totals_before(
+        timeline, ["user_id"], F.col("at"), hot, user_views_7d=summed("recent"), user_purchases=summed("purchase_flg")
+    )
+    return per_user.where(F.col("recent") == 1).select(
         *VISIT_CORE,
         "pair_views",
         "pair_purchases",

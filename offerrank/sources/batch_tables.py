@@ -9,10 +9,9 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerrank.operators.ranking import top_k
 from offerrank.sources.files import Files
 from offerrank.sources.schemas import Schema, ddl
 
@@ -95,4 +94,6 @@ class UpsertTable:
         return self._latest(only(self.changes.read())).select(*self.schema)
 
     def _latest(self, changes: DataFrame) -> DataFrame:
-        return top_k(changes, self.keys, [F.desc("batch_no"), "deleted"], k=1).where(~F.col("deleted"))
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch_no"), "deleted")
+        is_latest = F.lag("batch_no").over(newest_first).isNull()
+        return changes.withColumn("is_latest", is_latest).where(F.col("is_latest") & ~F.col("deleted"))

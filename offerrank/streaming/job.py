@@ -7,6 +7,7 @@ State that therefore never expires lives in RocksDB or in stored tables, not on
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -23,6 +24,7 @@ STATE_STORE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 class StreamJob(ABC):
@@ -48,7 +50,7 @@ class StreamJob(ABC):
     def start(self, **trigger) -> StreamingQuery:
         """Start the query with the arguments of `DataStreamWriter.trigger`."""
         writer = self.writer().option("checkpointLocation", f"{self.output_dir}/checkpoint").trigger(**trigger)
-        with _state_store_defaults(self.spark):
+        with _STARTING, _state_store_defaults(self.spark):
             return writer.start()
 
     def drain(self) -> None:

@@ -58,11 +58,11 @@ class RevisingJob(StreamJob):
         return self.table.read()
 
 
-def events_between(logged: DataFrame, periods: DataFrame, keys: list[str]) -> DataFrame:
-    """The logged events of each key of `periods` from its `since` to its `until`.
+def reaching_into(logged: DataFrame, periods: DataFrame) -> DataFrame:
+    """The log from the `day` on which the earliest period begins. Parquet statistics skip the older batches."""
+    return logged.where(F.col("day") >= F.lit(periods.select(F.min(day_number("since"))).first()[0]))
 
-    The extra test on the log's `day` column lets Parquet skip everything older than the earliest period.
-    """
-    first_day = periods.select(F.min(day_number("since"))).first()[0]
-    recent = logged.where(F.col("day") >= F.lit(first_day))
-    return recent.join(periods, keys).where(F.col("i_date").between(F.col("since"), F.col("until")))
+
+def within(events: DataFrame, periods: DataFrame, keys: list[str]) -> DataFrame:
+    """The events of each key of `periods` from its `since` to its `until`."""
+    return events.join(periods, keys).where(F.col("i_date").between(F.col("since"), F.col("until")))

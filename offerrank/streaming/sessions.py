@@ -9,7 +9,7 @@ from offerrank.functions.times import day_number, floor_div, micros
 from offerrank.plans.counters import signed_in
 from offerrank.sources.schemas import VISIT_CORE, columns_of
 from offerrank.sources.storage import materialize
-from offerrank.streaming.revising import RevisingJob, Revision, events_between
+from offerrank.streaming.revising import RevisingJob, Revision, reaching_into, within
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -72,7 +72,8 @@ class VisitSessions(RevisingJob):
             .select("user_id", "session_start", "session_end")
         )
         periods = _extent(news.union(touched), "since", "until")
-        return Revision(sessionize(events_between(logged, periods, ["user_id"])), replacing=touched)
+        visits = within(reaching_into(logged, periods), periods, ["user_id"])
+        return Revision(sessionize(visits), replacing=touched)
 
 
 def _extent(rows: DataFrame, start: str, end: str) -> DataFrame:

@@ -12,7 +12,7 @@ from offerrank.operators.skew import HotKeys
 from offerrank.plans.counters import signed_in
 from offerrank.sources.schemas import PAIR, columns_of
 from offerrank.sources.storage import materialize
-from offerrank.streaming.revising import RevisingJob, Revision, events_between
+from offerrank.streaming.revising import RevisingJob, Revision, reaching_into, within
 
 ATTRIBUTION_WINDOW = timedelta(hours=24)
 
@@ -34,19 +34,17 @@ class ViewLabels(RevisingJob):
     def revise(self, arrived: DataFrame, logged: DataFrame) -> Revision:
         window, time, is_purchase = F.lit(ATTRIBUTION_WINDOW), F.col("i_date"), F.col("is_purchase")
         # A new purchase reaches back to views, and a new view forward to purchases.
-        periods = arrived.groupBy(*PAIR).agg(
-            F.min(F.when(is_purchase, time - window).otherwise(time)).alias("since"),
-            (F.max(time) + window).alias("until"),
-        )
-        nearby = events_between(logged, materialize(periods), PAIR)
-        # A view is labelled only where its whole window was loaded.
-        complete = nearby.where(is_purchase | (time + window <= F.col("until")))
+        since, until = F.min(F.when(is_purchase, time - window).otherwise(time)), F.max(time) + window
+        periods = materialize(arrived.groupBy(*PAIR).agg(since.alias("since"), until.alias("until")))
+        recent = reaching_into(logged, periods)
+        # A view is labelled only where its whole window is loaded.
+        complete = within(recent, periods, PAIR).where(is_purchase | (time + window <= F.col("until")))
         # Read backwards in time, a purchase comes before the views of its own instant.
         views = totals_before(
             complete.select(*self.keys, is_purchase).distinct(),
             PAIR,
             -(micros("i_date") + is_purchase.cast("int")),
-            HotKeys.find(complete, PAIR),
+            HotKeys.find(recent, PAIR),
             next_purchase=lowest(F.when(is_purchase, time)),
         )
         labelled = views.where(~is_purchase).withColumn(

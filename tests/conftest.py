@@ -4,11 +4,9 @@ import os
 
 import pytest
 
-from offerrank.operators.joins import BROADCAST_SETTING
-from offerrank.operators.skew import HOT_KEY_SETTING
 from offerrank.session import build_session
 from tests.made_up import awkward_tables, planted_tables, write_tables
-from tests.support import settings
+from tests.support import AT_SCALE, settings
 
 
 @pytest.fixture(scope="session")
@@ -34,14 +32,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def at_scale(spark):
-    """Take the paths of a large cluster: hot keys are sliced, nothing is broadcast, no partitions merge."""
-    large = {
-        HOT_KEY_SETTING: "12",
-        BROADCAST_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
+    with settings(spark, AT_SCALE):
         yield
 
 

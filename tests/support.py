@@ -1,6 +1,8 @@
 """Comparing results, reading what jobs wrote, and changing settings for one test."""
 
 import math
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -10,9 +12,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from offerrank.models.trees import BoostingSettings, ForestSettings
+from offerrank.operators.joins import BROADCAST_SETTING
+from offerrank.operators.skew import HOT_KEY_SETTING
 from offerrank.plain_sql import plain_sql
 from offerrank.sources.schemas import SCHEMAS
 
+# The paths of a large cluster: hot keys are sliced, nothing is broadcast, no partitions merge.
+AT_SCALE = {
+    HOT_KEY_SETTING: "12",
+    BROADCAST_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 SMALL_FOREST = ForestSettings(trees=16)
 SMALL_BOOSTING = BoostingSettings(learning_rate=0.1, max_depth=4, round_limit=3, patience=2, min_leaf_rows=10)
 
@@ -87,6 +98,12 @@ def pairwise_auc(scored: list[tuple[float, int]]) -> float:
     return wins / (len(positives) * len(negatives))
 
 
+def run_all[K](steps: dict[K, Callable[[], object]]) -> dict[K, Future]:
+    """Run steps side by side, as small jobs mostly wait. Each test then takes its own result or error."""
+    with ThreadPoolExecutor(6) as pool:
+        return {key: pool.submit(step) for key, step in steps.items()}
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     """Run a block under other session settings."""

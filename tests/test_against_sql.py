@@ -1,24 +1,31 @@
 """Every job with an exact result equals its plain SQL: on sample data, on awkward data and on none."""
 
+from functools import partial
+
 import pytest
 
 from offerrank.jobs import BATCH_JOBS
 from offerrank.plain_sql import PACKAGE_DIR
-from tests.support import assert_same_rows, expected
+from tests.support import AT_SCALE, assert_same_rows, expected, run_all, settings
 
 EXACT_JOBS = sorted(BATCH_JOBS.keys() & {path.stem for path in PACKAGE_DIR.glob("*/sql/*.sql")})
+CASES = {"sample": ("sample_dir", {}), "awkward at scale": ("awkward_dir", AT_SCALE), "empty": ("empty_dir", {})}
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_sample_tables(spark, sample_dir, name):
-    assert_same_rows(BATCH_JOBS[name](spark, sample_dir), expected(sample_dir, name))
+@pytest.fixture(scope="module", params=CASES)
+def case(request, spark):
+    """A folder of tables and the outcome of every job on it."""
+    fixture, overrides = CASES[request.param]
+    data_dir = request.getfixturevalue(fixture)
 
+    def run(name):
+        return BATCH_JOBS[name](spark, data_dir).toArrow()
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_awkward_tables_on_the_large_scale_paths(spark, awkward_dir, at_scale, name):
-    assert_same_rows(BATCH_JOBS[name](spark, awkward_dir), expected(awkward_dir, name))
+    with settings(spark, overrides):
+        return data_dir, run_all({name: partial(run, name) for name in EXACT_JOBS})
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    assert_same_rows(BATCH_JOBS[name](spark, empty_dir), expected(empty_dir, name))
+def test_job_equals_its_sql(case, name):
+    data_dir, outcomes = case
+    assert_same_rows(outcomes[name].result(), expected(data_dir, name))

@@ -15,14 +15,14 @@ from offerrank.operators.joins import BROADCAST_SETTING, join_salted, join_withi
 from offerrank.operators.metrics import average_precision, roc_area
 from offerrank.operators.numbering import number_rows, running_sums
 from offerrank.operators.ranking import scored_lists
-from offerrank.operators.running import highest, lowest, summed, totals_before
+from offerrank.operators.running import highest, lowest, summed, sums_so_far, totals_before
 from offerrank.operators.skew import HOT_KEY_SETTING, HotKeys, repeat_rows
 from offerrank.operators.training import balanced_weight, class_counts
 from offerrank.sources.storage import small_table
 from tests.support import pairwise_auc, plan_of, settings, tuples
 
 
-@pytest.mark.parametrize("hot_from", ["100000", "60", "1"])
+@pytest.mark.parametrize("hot_from", ["100000", "60", "18", "5", "1"])
 def test_totals_before_sees_strictly_earlier_rows_of_the_key(spark, hot_from):
     rng = random.Random(2)
     positions = [sign * (1 << bits) + step for sign in (-1, 1) for bits in (0, 16, 32, 45) for step in (-1, 0, 1)]
@@ -43,9 +43,18 @@ def test_totals_before_sees_strictly_earlier_rows_of_the_key(spark, hot_from):
 
 def test_a_sample_finds_the_key_that_holds_a_third_of_the_rows(spark):
     rows = spark.range(600_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000).alias("key"))
-    hot_keys = HotKeys.find(rows, ["key"])
-    routed = hot_keys.route(rows, ["key"], ordinary=lambda part: part.limit(0), hot=lambda part: part)
-    assert tuples(routed.groupBy("key").count()) == [(-1, 200_000)]
+    is_hot = HotKeys.find(rows, ["key"]).holds(["key"])
+    assert tuples(rows.where(is_hot).groupBy("key").count()) == [(-1, 200_000)]
+
+
+@pytest.mark.parametrize("position", ["id * 100000000", "id * 100", "7"], ids=["a year", "a burst", "copies"])
+def test_running_sums_of_a_single_key_are_shared_between_tasks(spark, position):
+    rows = spark.range(300_000, numPartitions=4).selectExpr("'only' AS key", f"{position} AS at")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", HOT_KEY_SETTING: "10000"}):
+        counted = sums_so_far(rows, ["key"], F.col("at"), n=F.lit(1)).select("n", F.spark_partition_id())
+        numbers, tasks = zip(*tuples(counted))
+    assert sorted(numbers) == list(range(1, 300_001))
+    assert max(Counter(tasks).values()) < 150_000
 
 
 def test_a_salted_join_equals_the_plain_one_and_spreads_the_hot_key(spark, at_scale):

@@ -3,10 +3,12 @@
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
+from offerrank.jobs import STREAM_JOBS
 from offerrank.sources.tables import open_tables
 from offerrank.streaming.aggregates import OfferDemand, PairCounters
 from offerrank.streaming.purchases import ListRefresh, PositivePairs
@@ -14,7 +16,7 @@ from offerrank.streaming.sessions import VisitSessions
 from offerrank.streaming.view_labels import ViewLabels
 from offerrank.streaming.visit_log import RetainedVisits, VisitIngest
 from tests.made_up import DAY, HOUR, NOON, as_arrow, line, offer, view, write_tables
-from tests.support import expected, tuples
+from tests.support import expected, run_all, tuples
 
 
 def land(folder, name, **logs):
@@ -29,21 +31,23 @@ def drain(kind, spark, data_dir, folder) -> list[tuple]:
     return tuples(job.read())
 
 
-@pytest.fixture
-def replay(spark, awkward, awkward_dir, tmp_path):
-    """Run two batches, lose Spark's commit of the second as in a crash, and restart with a third."""
+@pytest.fixture(scope="module")
+def replay(spark, awkward, awkward_dir, tmp_path_factory):
+    """Each job runs two batches, loses Spark's commit of the second as in a crash, and restarts with a third."""
+    logs = {table: random.Random(13).sample(awkward[table], len(awkward[table])) for table in ("visits", "purchases")}
 
-    def run(kind, *tables):
-        shuffled = {table: random.Random(13).sample(awkward[table], len(awkward[table])) for table in tables}
+    def run(kind, folder):
         for part in range(2):
-            land(tmp_path, part, **{table: rows[part::3] for table, rows in shuffled.items()})
-        drain(kind, spark, awkward_dir, tmp_path)
+            land(folder, part, **{table: rows[part::3] for table, rows in logs.items()})
+        drain(kind, spark, awkward_dir, folder)
         for name in ("1", ".1.crc"):
-            (tmp_path / "job" / "checkpoint" / "commits" / name).unlink()
-        land(tmp_path, 2, **{table: rows[2::3] for table, rows in shuffled.items()})
-        return Counter(drain(kind, spark, awkward_dir, tmp_path))
+            (folder / "job" / "checkpoint" / "commits" / name).unlink()
+        land(folder, 2, **{table: rows[2::3] for table, rows in logs.items()})
+        return Counter(drain(kind, spark, awkward_dir, folder))
 
-    return run
+    kinds = [kind for name, kind in STREAM_JOBS.items() if name != "visit_scoring"]
+    outcomes = run_all({kind: partial(run, kind, tmp_path_factory.mktemp("stream")) for kind in kinds})
+    return lambda kind: outcomes[kind].result()
 
 
 def grouped(rows, *keys):
@@ -64,11 +68,11 @@ def flags(rows):
 
 def test_ingest_keeps_each_view_once(replay, awkward):
     views = {row[:-1] for row in tuples(as_arrow("visits", awkward["visits"]))}
-    assert replay(VisitIngest, "visits") == Counter((*row, f"{row[2]:%Y-%m}") for row in views)
+    assert replay(VisitIngest) == Counter((*row, f"{row[2]:%Y-%m}") for row in views)
 
 
 def test_pair_counters(replay, awkward):
-    assert replay(PairCounters, "visits") == Counter(
+    assert replay(PairCounters) == Counter(
         (*pair, len(rows), flags(rows), min(times(rows)), max(times(rows)))
         + (max(flags(rows) - 1, 0), max(len(rows) - 2, 0))
         for pair, rows in grouped(awkward["visits"], "user_id", "offer_id").items()
@@ -81,7 +85,7 @@ def test_offer_demand(replay, awkward):
         return [row | {"start": latest - 6 * back * HOUR} for back in range(4)]
 
     counted = grouped((copy for row in awkward["visits"] for copy in windows(row)), "offer_id", "start")
-    assert replay(OfferDemand, "visits") == Counter(
+    assert replay(OfferDemand) == Counter(
         (offer_id, start, start + DAY, len(rows), flags(rows), flags(rows) / len(rows))
         for (offer_id, start), rows in counted.items()
     )
@@ -94,7 +98,7 @@ def test_retained_visits_are_the_training_rows_and_the_warm_candidates(replay, a
         for row in expected(awkward_dir, name).to_pylist()
         if row.get("warm", True)
     )
-    stored = replay(RetainedVisits, "visits").elements()
+    stored = replay(RetainedVisits).elements()
     assert Counter((*pair, flag, test, distance) for *pair, _, flag, test, _, _, distance in stored) == wanted
 
 
@@ -105,7 +109,7 @@ def test_sessions(replay, awkward):
             if not previous or visit["i_date"] - previous["i_date"] >= timedelta(minutes=30):
                 sessions.append([])
             sessions[-1].append(visit)
-    assert replay(VisitSessions, "visits") == Counter(
+    assert replay(VisitSessions) == Counter(
         (rows[0]["user_id"], min(times(rows)), max(times(rows)), len(rows), len(grouped(rows, "offer_id")), flags(rows))
         for rows in sessions
     )
@@ -126,13 +130,13 @@ def test_view_labels(replay, awkward):
     for user_id, offer_id, seen in grouped(awkward["visits"], "user_id", "offer_id", "i_date"):
         matches = [time for time in times(bought[user_id, offer_id]) if seen <= time <= seen + DAY]
         wanted[user_id, offer_id, seen, int(bool(matches)), min(matches, default=None)] += 1
-    assert replay(ViewLabels, "visits", "purchases") == wanted
+    assert replay(ViewLabels) == wanted
 
 
 def test_positive_pairs(replay, awkward_dir):
     examples = grouped(expected(awkward_dir, "positive_examples").to_pylist(), "user_id", "offer_id")
     wanted = Counter((*pair, len(rows), min(times(rows))) for pair, rows in examples.items())
-    assert replay(PositivePairs, "purchases") == wanted
+    assert replay(PositivePairs) == wanted
 
 
 def test_an_earlier_line_of_another_user_withdraws_a_pair(spark, tmp_path):
@@ -146,7 +150,7 @@ def test_an_earlier_line_of_another_user_withdraws_a_pair(spark, tmp_path):
 def test_list_refresh(replay, awkward, awkward_dir):
     lists = grouped(expected(awkward_dir, "content_profile_top10").sort_by("rank").to_pylist(), "user_id")
     known = {row["offer_id"] for row in awkward["offers_train"]}
-    assert replay(ListRefresh, "purchases") == Counter(
+    assert replay(ListRefresh) == Counter(
         (*buyer, len(known & {row["offer_id"] for row in rows}), " ".join(row["offer_id"] for row in lists[buyer]))
         + (max(times(rows)),)
         for buyer, rows in grouped(awkward["purchases"], "user_id").items()
