@@ -14,10 +14,10 @@ from offerrank.incremental.purchase_history import PurchaseHistory
 from offerrank.jobs import BATCH_JOBS, STREAM_JOBS
 from offerrank.lists.backtests import judge_lists
 from offerrank.models.recommenders import RECOMMENDERS
-from offerrank.models.runs import STAGES, RecommendationRun
+from offerrank.models.runs import STAGES, RecommendationRun, recommend_from_exports
 from offerrank.session import build_session
 from offerrank.sources.delivery import read_delivery
-from offerrank.sources.exports import column_profile, load_exports, load_visit_log, open_exports
+from offerrank.sources.exports import column_profile, load_exports, load_visit_log
 from offerrank.sources.schemas import SourceError
 from offerrank.sources.storage import scratch_scope, store
 from offerrank.sources.tables import open_tables
@@ -59,8 +59,14 @@ def _recommend(spark: SparkSession, options: argparse.Namespace) -> None:
     default = RECOMMENDERS[options.model]()
     (changes,) = _overrides(options, f"the {options.model} model", default.settings)
     recommender = replace(default, settings=replace(default.settings, **changes))
-    tables = open_exports(spark, options.source) if options.source else open_tables(spark, options.data)
-    RecommendationRun(tables, recommender, options.output, options.single_file).resume(options.stop_after).show()
+    if options.source:
+        record = recommend_from_exports(
+            spark, options.source, options.output, recommender, options.stop_after, options.single_file
+        )
+    else:
+        run = RecommendationRun(open_tables(spark, options.data), recommender, options.output, options.single_file)
+        record = run.resume(options.stop_after)
+    record.show()
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -6,7 +6,7 @@ A user and offer are *warm* when a visit of theirs is retained, and *cold* other
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerrank.concurrency import together
@@ -25,6 +25,8 @@ from offerrank.sources.tables import Tables, open_tables
 # The pruning radius in squared degrees, about 1.8 degrees.
 RADIUS_LIMIT = 3.33
 COUNTERS = ("purchase_cumsum", "visit_cumcount")
+# All that a cold row takes from its user.
+PROFILE = ("is_female", "age", "pref_name_user")
 
 
 class Pruning(NamedTuple):
@@ -91,10 +93,10 @@ def _listings(tables: Tables, period: str, pruning: Pruning) -> DataFrame:
     return listings.join(listed_attributes(tables[f"offers_{period}"]), "offer_id", "left")
 
 
-def _model_columns(rows: DataFrame) -> DataFrame:
+def _model_columns(rows: DataFrame, *extras: str) -> DataFrame:
     return rows.select(
         *PAIR, "purchase_flg", *COUNTERS, *LISTED_ATTRIBUTES, "pref_count", "small_area_count",
-        "is_female", "age", "distance", same_value("pref_name", "pref_name_user").alias("same_pref"),
+        "is_female", "age", "distance", same_value("pref_name", "pref_name_user").alias("same_pref"), *extras,
     )
 
 
@@ -132,11 +134,20 @@ class Candidates(NamedTuple):
         warm = _model_columns(retain_visits(counted_visits(previews, hot), users, listings, hot, pruning.limit))
         return cls(users, *materialize_all(warm, nearby.drop("latitude_user", "longitude_user")))
 
-    def cold(self, users: DataFrame, unless: Column | None = None) -> DataFrame:
-        """A row with zero counters for each of `users` and each listing near their home."""
-        pairs = users.join(self.nearby, "pref_name_user")
-        zeros = {"purchase_flg": F.lit(0).cast("tinyint"), **dict.fromkeys(COUNTERS, F.lit(0).cast("bigint"))}
-        return _model_columns((pairs if unless is None else pairs.where(~unless)).withColumns(zeros))
+    def near(self, users: DataFrame) -> DataFrame:
+        """Each of `users` with each listing near their home."""
+        return users.join(self.nearby, "pref_name_user")
+
+    def displaced(self) -> DataFrame:
+        """The part of `near` that gives no cold row, because its user and offer are warm."""
+        seen = self.warm.select(*PAIR).distinct().join(self.users, "user_id")
+        return seen.join(self.nearby, ["pref_name_user", "offer_id"])
+
+
+def as_cold_rows(near: DataFrame, *extras: str) -> DataFrame:
+    """The model's columns, with zero counters, for rows of `Candidates.near`."""
+    zeros = {"purchase_flg": F.lit(0).cast("tinyint"), **dict.fromkeys(COUNTERS, F.lit(0).cast("bigint"))}
+    return _model_columns(near.withColumns(zeros), *extras)
 
 
 def candidate_rows(tables: Tables, pruning: Pruning = DEFAULT_PRUNING) -> DataFrame:
@@ -145,8 +156,8 @@ def candidate_rows(tables: Tables, pruning: Pruning = DEFAULT_PRUNING) -> DataFr
     # A user's warm offers, at most the coming week's, are attached before the fan-out to nearby
     # listings, so that the far larger result needs no shuffle for an anti join.
     seen = parts.warm.groupBy("user_id").agg(F.collect_set("offer_id").alias("seen"))
-    users = spread(parts.users, "user_id").join(seen, "user_id", "left")
-    cold = parts.cold(users, unless=F.array_contains(or_empty("seen"), F.col("offer_id")))
+    near = parts.near(spread(parts.users, "user_id").join(seen, "user_id", "left"))
+    cold = as_cold_rows(near.where(~F.array_contains(or_empty("seen"), F.col("offer_id"))))
     return parts.warm.withColumn("warm", F.lit(True)).unionByName(cold.withColumn("warm", F.lit(False)))
 
 

@@ -5,17 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from offerrank.concurrency import together
 from offerrank.functions.geo import point, squared_degrees
 from offerrank.functions.values import or_zero, same_value
 from offerrank.lists.nearby import offers_in_reach
 from offerrank.operators.joins import stack
 from offerrank.operators.metrics import label_counts, score_metrics
+from offerrank.operators.skew import spread
 from offerrank.operators.training import DEFAULT_SPLIT, TimeSplit
 from offerrank.plans import visit
 from offerrank.plans.positives import bought_pairs
 from offerrank.plans.users import locate, user_homes
 from offerrank.sources.schemas import PAIR
-from offerrank.sources.storage import materialize, output_root, store
+from offerrank.sources.storage import materialize, materialize_all, output_root, store
 from offerrank.sources.tables import Tables, open_tables
 
 DRIFT_FEATURES = (
@@ -46,50 +48,73 @@ def time_split_class_balance(
 
 
 def candidate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows, pairs, users and offers of the visit candidates, and the roster users without any."""
+    """Count the rows, pairs, users and offers of the visit candidates, and the roster users without any.
+
+    Cold rows are never formed: they are what lies near each home, less what warm pairs displace.
+    """
     tables = open_tables(spark, data_dir)
-    scopes = F.array(F.when(F.col("warm"), "warm").otherwise("cold"), F.lit("all"))
-    pairs = materialize(visit.candidate_rows(tables).groupBy(*PAIR, "warm").count())
-    scoped = pairs.withColumn("scope", F.explode(scopes))
-    by_user = (
-        scoped.groupBy("scope", "user_id")
-        .agg(F.sum("count").alias("rows"), F.count("*").alias("pairs"))
-        .join(tables.roster, "user_id", "left")
-        .groupBy("scope")
-        .agg(
-            F.sum("rows").alias("n_rows"),
-            F.sum("pairs").alias("n_pairs"),
-            F.count("*").alias("n_users"),
-            F.count("line_no").alias("on_roster"),
-        )
+    parts = visit.Candidates.find(tables)
+    homes = parts.users.select("user_id", "pref_name_user")
+
+    def tally(rows: DataFrame, keys: list[str], warm: bool = False, sign: int = 1) -> DataFrame:
+        counted = rows.groupBy(*keys).agg((F.count("*") * sign).alias("n_rows"), F.lit(sign).alias("n_pairs"))
+        return counted.withColumn("scope", F.explode(F.lit(["warm" if warm else "cold", "all"])))
+
+    def total(rows: DataFrame, *keys: str) -> DataFrame:
+        sums = rows.groupBy("scope", *keys).agg(F.sum("n_rows").alias("n_rows"), F.sum("n_pairs").alias("n_pairs"))
+        return sums.where(F.col("n_pairs") > 0)
+
+    near_home, by_pair = materialize_all(
+        tally(parts.nearby, ["pref_name_user", "offer_id"]),
+        stack([tally(parts.warm, PAIR, warm=True), tally(parts.displaced(), PAIR, sign=-1)]),
     )
-    by_offer = scoped.groupBy("scope").agg(F.count_distinct("offer_id").alias("n_offers"))
+    users = total(stack([by_pair, homes.join(total(near_home, "pref_name_user"), "pref_name_user")]), "user_id")
+    by_user = users.join(tables.roster, "user_id", "left").groupBy("scope").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_pairs").alias("n_pairs"),
+        F.count("*").alias("n_users"),
+        F.count("line_no").alias("on_roster"),
+    )
+    residents = homes.groupBy("pref_name_user").agg(F.count("*").alias("n_pairs"))
+    offers = total(stack([by_pair, near_home.drop("n_pairs").join(residents, "pref_name_user")]), "offer_id")
     return (
         _one_row_each(spark, "scope", ["warm", "cold", "all"])
         .join(by_user, "scope", "left")
-        .join(by_offer, "scope", "left")
+        .join(offers.groupBy("scope").agg(F.count("*").alias("n_offers")), "scope", "left")
         .fillna(0)
         .withColumn("roster_missing", tables.roster.select(F.count("*")).scalar() - F.col("on_roster"))
         .drop("on_roster")
     )
 
 
+def _weighted_candidates(tables: Tables) -> DataFrame:
+    """The visit candidates with one cold row per user profile; `copies` sums to the number of real rows."""
+    parts = visit.Candidates.find(tables)
+    profiles = parts.users.groupBy(*visit.PROFILE).agg(F.min("user_id").alias("user_id"), F.count("*").alias("copies"))
+    cold = stack([parts.near(spread(profiles, *visit.PROFILE)), parts.displaced().withColumn("copies", F.lit(-1))])
+    return stack([parts.warm.withColumn("copies", F.lit(1)), visit.as_cold_rows(cold, "copies")])
+
+
 def train_serving_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, feature by feature, how far the visit model's candidates differ from its training rows."""
     tables = open_tables(spark, data_dir)
-    as_text = [F.col(name).cast("string") for name in DRIFT_FEATURES]
-    both = stack(
-        rows.select(F.lit(serving).alias("serving"), *as_text)
-        for serving, rows in ((False, visit.training_rows(tables)), (True, visit.candidate_rows(tables)))
+
+    def count_levels(rows: DataFrame, side: str) -> DataFrame:
+        as_text = rows.select("copies", *(F.col(name).cast("string") for name in DRIFT_FEATURES))
+        cells = as_text.unpivot("copies", list(DRIFT_FEATURES), "feature", "level")
+        return materialize(cells.groupBy("feature", "level").agg(F.sum("copies").alias(side)))
+
+    sides = together(
+        spark,
+        lambda: count_levels(visit.training_rows(tables).withColumn("copies", F.lit(1)), "trained"),
+        lambda: count_levels(_weighted_candidates(tables), "served"),
     )
-    levels = materialize(
-        both.unpivot("serving", list(DRIFT_FEATURES), "feature", "level")
-        .groupBy("feature", "level")
-        .agg(F.count_if(~F.col("serving")).alias("trained"), F.count_if("serving").alias("served"))
+    levels = stack(sides).groupBy("feature", "level").agg(
+        *(or_zero(F.sum(side)).alias(side) for side in ("trained", "served"))
     )
 
     def share(side: str) -> Column:
-        total = levels.where(F.col("feature") == DRIFT_FEATURES[0]).select(F.sum(side)).scalar()
+        total = stack(sides).where(F.col("feature") == DRIFT_FEATURES[0]).select(F.sum(side)).scalar()
         return F.try_divide(side, total)
 
     shares = levels.withColumns({"train_share": share("trained"), "serve_share": share("served")})

@@ -1,5 +1,9 @@
 """Small file operations on whatever file system the cluster uses."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -62,7 +66,13 @@ class Files:
         if not system.rename(draft, location):
             raise OSError(f"could not create {path}")
 
-    def remove(self, folder: str) -> None:
-        """Remove a scratch folder that the caller itself has just made."""
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new, uniquely named folder under `parent`, and remove that folder after the block."""
+        folder = f"{parent}/temporary-{uuid.uuid4().hex}"
         system, location = self._locate(folder)
-        system.delete(location, True)
+        system.mkdirs(location)
+        try:
+            yield folder
+        finally:
+            system.delete(location, True)

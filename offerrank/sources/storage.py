@@ -31,10 +31,14 @@ def shared_dir(spark: SparkSession) -> str:
     return configured or context.getCheckpointDir()
 
 
+def _application_dir(spark: SparkSession) -> str:
+    """All paths of one application lie together, for easy expiry."""
+    return f"{shared_dir(spark).rstrip('/')}/offerrank-{spark.sparkContext.applicationId}"
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, grouped by application for easy expiry."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_dir(spark).rstrip('/')}/offerrank-{application}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder."""
+    return f"{_application_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def output_root(spark: SparkSession, output_dir: str | None) -> str:
@@ -65,14 +69,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     For work that stores its results itself; a DataFrame built inside cannot be used afterwards.
     """
-    context, folder = spark.sparkContext, fresh_dir(spark, "scratch")
+    context = spark.sparkContext
     outer = context.getLocalProperty(_SCOPE_PROPERTY)
-    context.setLocalProperty(_SCOPE_PROPERTY, folder)
-    try:
-        yield
-    finally:
-        context.setLocalProperty(_SCOPE_PROPERTY, outer)
-        Files(spark).remove(folder)
+    with Files(spark).temporary_folder(_application_dir(spark)) as folder:
+        context.setLocalProperty(_SCOPE_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
