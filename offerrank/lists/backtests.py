@@ -30,7 +30,7 @@ def judge_lists(lists: DataFrame, purchases: DataFrame) -> DataFrame:
 
 def holdout_map_at_10(spark: SparkSession, data_dir: str, split: TimeSplit = DEFAULT_SPLIT) -> DataFrame:
     """Average precision, per roster user and overall, of "deepest local discounts" on the held-out offers."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir).require("roster", "users", "offers_train", "purchases")
     held_out = tables.offers_train.where(split.is_valid())
     rate = F.col("price_rate")
     deepest_first = [rate.isNull(), -rate, F.col("offer_id")]
@@ -44,7 +44,7 @@ def holdout_map_at_10(spark: SparkSession, data_dir: str, split: TimeSplit = DEF
         .select("user_id", filled.alias("offer_ids"))
     )
 
-    truth = bought_pairs(tables.purchases.join(held_out, "offer_id", "left_semi"))
+    truth = bought_pairs(tables.purchases).join(held_out, "offer_id", "left_semi")
     judged = materialize(average_precision(lists, truth, ["user_id"]).drop("offer_ids"))
     total = judged.select(or_zero(F.sum("average_precision"))).scalar()
     mean = F.try_divide(total, tables.roster.select(F.count("*")).scalar())
@@ -59,7 +59,7 @@ def weekly_map_backtest(
     An offer scores one point per earlier bought offer of its genre and prefecture. Lists are
     built only for the users who bought from a week's offers, since all others score 0 anyway.
     """
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir).require("roster", "offers_train", "purchases")
     cell, user_week = ["genre_name", "pref_name"], ["user_id", "week"]
 
     def week_of(time: str) -> Column:

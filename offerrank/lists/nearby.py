@@ -42,7 +42,7 @@ def nearest_offer_lists(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
 ) -> DataFrame:
     """Deliver to every roster user the ten coming offers advertised nearest to home: the model-free fallback."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir).require("roster", "users", "offer_areas_test", "locations")
     lists = materialize(roster_lists(tables.roster, nearest_offers(tables)))
     write_delivery(lists, f"{output_root(spark, output_dir)}/nearest_offer_lists", single_file)
     return lists
@@ -52,7 +52,7 @@ def daily_eligible_lists(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_day: date = TEST_WEEK_START, days: int = 7
 ) -> DataFrame:
     """Store, for each noon of a week and each current member, the deepest discounts on show in their prefecture."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir).require("users", "offers_test", "offer_areas_test")
     first = instant(datetime.combine(first_day, LIST_TIME))
     noons = F.explode(F.array(*(first + F.make_dt_interval(F.lit(day)) for day in range(days))))
     noon, edition = F.col("noon"), ["noon", "pref_name"]

@@ -9,7 +9,7 @@ from offerrank.operators.overlap import similar_sets, top_companions
 from offerrank.operators.ranking import LIST_LENGTH, top_k
 from offerrank.plans.positives import bought_pairs
 from offerrank.sources.schemas import OFFER_CATEGORIES
-from offerrank.sources.storage import materialize
+from offerrank.sources.storage import materialize, materialize_all
 from offerrank.sources.tables import Tables, open_tables
 
 # Offers live for days, but their kind, a fine category in a prefecture, comes back.
@@ -29,7 +29,7 @@ def similar_past_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     Attributes are compared once per distinct combination. Past offers are then fetched only for
     the best levels of agreement that together hold ten of them.
     """
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir).require("offers_test", "offers_train", "purchases")
     past = tables.offers_train.select(
         F.col("offer_id").alias("past_offer_id"),
         F.col("discount_price").alias("past_price"),
@@ -62,8 +62,8 @@ def similar_past_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def co_purchased_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each offer, the ten offers most often bought by the same users; exact, heavy buyers included."""
-    memberships = materialize(bought_pairs(open_tables(spark, data_dir).purchases).toDF("basket", "item"))
-    buyers = materialize(memberships.groupBy("item").count())
+    bought = bought_pairs(open_tables(spark, data_dir).purchases).toDF("basket", "item")
+    memberships, buyers = materialize_all(bought, bought.groupBy("item").count())
     return (
         top_companions(memberships)
         .join(buyers.toDF("item", "buyers"), "item")

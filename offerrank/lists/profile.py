@@ -40,6 +40,7 @@ def content_profile_top10(spark: SparkSession, data_dir: str) -> DataFrame:
 def blended_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each roster user's nearness list and profile list by Borda count: ten points for a first place."""
     tables = open_tables(spark, data_dir)
+    tables.require("roster", "users", "offer_areas_test", "locations", "purchases", "offers_train", "offers_test")
     near = nearest_offers(tables).select("user_id", F.posexplode("offer_ids").alias("place", "offer_id"))
     votes = stack(
         [
@@ -65,7 +66,7 @@ def cold_start_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     Offers are compared by genre and large area. Sales over all segments break ties and fill
     the lists of segments with little evidence.
     """
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir).require("users", "purchases", "offers_train", "offers_test")
     kind = ["genre_name", "large_area_name"]
     # Inside a struct, nulls compare as equal.
     segment = F.struct("sex_id", F.floor(F.col("age") / 10).alias("decade"), "pref_name")
@@ -97,7 +98,7 @@ def cold_start_top10(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the slots of the profile lists spread over the coming offers, listed or not."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir).require("purchases", "offers_train", "offers_test")
     listed = _profile_top10(tables).groupBy("offer_id").agg(
         F.count("*").alias("n_lists"),
         F.count_if(F.col("rank") == 1).alias("n_first"),

@@ -42,7 +42,7 @@ def latent_factor_top10(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, factors: int = FACTORS, seed: int = 0
 ) -> DataFrame:
     """Rank for each buyer the coming offers whose kind has been bought, by learned taste for that kind."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir).require("purchases", "offers_train", "offers_test")
     folder = f"{output_root(spark, output_dir)}/latent_factors"
     users, kinds = learn_factors(materialize(bought_kinds(tables)), folder, factors, seed)
     offers = tables.offers_test.join(kinds, KIND).select("offer_id", "kind_factors")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerrank.operators.skew import hot_key_rows, spread
-from offerrank.sources.storage import cached, materialize
+from offerrank.sources.storage import cached, materialize, materialize_all
 
 # While hashes stay the same, the winner of a dense region keeps winning and swallows it at once.
 _PASSES_PER_DRAW = 5
@@ -47,9 +47,9 @@ def bipartite_walk(edges: DataFrame, side: str, other_side: str, steps: int, dam
     `edges` holds distinct pairs of the two named columns. One side's scores depend only on the
     other side's a step earlier, so each step computes a single side.
     """
-    edges = materialize(edges)
-    degrees = {name: materialize(edges.groupBy(name).count()) for name in (side, other_side)}
-    uniform = 1 / max(1, sum(nodes.count() for nodes in degrees.values()))
+    edges, *counts = materialize_all(edges, edges.groupBy(side).count(), edges.groupBy(other_side).count())
+    degrees = dict(zip((side, other_side), counts))
+    uniform = 1 / max(1, counts[0].union(counts[1]).count())
     lane_size = hot_key_rows(edges.sparkSession)
 
     def lanes(degree: str) -> Column:

@@ -32,7 +32,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join in which null is a key like any other."""
+    """Equi-join in which null is a key like any other.
+
+    No later step can reuse its partitioning. Adaptive execution is therefore free to split a hot
+    key, which it will not do for a plain join that feeds a grouping by the same key.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
@@ -45,7 +49,7 @@ def having_keys_of(others: DataFrame, keys: Sequence[str]) -> Callable[[DataFram
     without shuffling it when they are few, and can split a hot key when they are many.
     """
     wanted = materialize(others.select(*keys).distinct())
-    return lambda rows: rows.join(wanted, list(keys), "left_semi")
+    return lambda rows: join_null_safe(rows, wanted, keys, "left_semi")
 
 
 def join_salted(rows: DataFrame, other: DataFrame, key: str, hot: HotKeys, how: str = "inner") -> DataFrame:

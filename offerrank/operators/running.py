@@ -99,16 +99,16 @@ def _group(
     for bits in _SLICE_BITS:
         name = f"_slice_{bits}"
         rows = rows.withColumn(name, F.when(too_large, F.shiftright("_position", bits)))
-        slices = materialize(
+        slices = (
             rows.where(too_large)
             .groupBy(*keys, name)
             .agg(F.count("*").alias("_size"), *(total.aggregate(n).alias(n) for n, total in totals.items()))
             .withColumns({"_position": F.shiftleft(name, bits) - 1, "_is_carry": F.lit(True)})
         )
-        carries = _over(slices.drop("_size"), _earlier(keys), totals)
-        rows, keys = stack([rows, carries]), [*keys, name]
+        carries = materialize(_over(slices, _earlier(keys), totals))
+        rows, keys = stack([rows, carries.drop("_size")]), [*keys, name]
 
-        largest = slices.where(F.col("_size") >= hot.min_rows).orderBy(F.desc("_size")).limit(MAX_HOT_KEYS)
+        largest = carries.where(F.col("_size") >= hot.min_rows).orderBy(F.desc("_size")).limit(MAX_HOT_KEYS)
         digests = [digest for (digest,) in largest.select(F.xxhash64(*keys)).collect()]
         if not digests:
             return _Groups(rows, keys)

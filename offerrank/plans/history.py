@@ -74,7 +74,7 @@ def offer_demand_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_activity_features(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_SPLIT.end) -> DataFrame:
     """Summarise every user's views, purchases, spend and favourite genre before the training cut-off."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir).require("users", "visits", "purchases", "offers_train")
     in_time = F.col("i_date") < instant(cutoff)
     visits, lines = signed_in(tables.visits).where(in_time), tables.purchases.where(in_time)
 

@@ -133,7 +133,7 @@ def negative_pool_sizes(spark: SparkSession, data_dir: str, n: int = NEGATIVES_P
 
     `is_short` marks the purchases that cannot get their full `n` negatives.
     """
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir).require("purchases", "offers_train", "users")
     # A null owner stands for the whole catalogue, any other for what that user bought.
     bought = _displays(bought_displays(tables.purchases, tables.offers_train), "user_id")
     spans = stack([bought.withColumnRenamed("user_id", "owner"), _displays(tables.offers_train)])
@@ -170,7 +170,7 @@ def negative_pool_sizes(spark: SparkSession, data_dir: str, n: int = NEGATIVES_P
 
 def offer_member_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each offer, count the users whose membership overlaps its display, overall and near the shop."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir).require("offers_train", "offers_test", "users")
     # A null region stands for the whole country.
     region = F.explode(F.array_distinct(F.array("pref_name", F.lit(None)))).alias("region")
     memberships = tables.users.select(

@@ -61,7 +61,7 @@ def with_area_counts(areas: DataFrame) -> DataFrame:
 
 def clean_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translate, fill and locate all past and coming offers."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir).require("offers_train", "offers_test", "translations", "locations")
     return cleaned(tables.stacked("offers"), tables)
 
 
@@ -71,6 +71,7 @@ def offer_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     A listing of an unknown offer stays, without attributes; an offer without listings is absent.
     """
     tables = open_tables(spark, data_dir)
+    tables.require("offers_train", "offers_test", "offer_areas_train", "offer_areas_test", "locations")
     key = ("test", "offer_id")
     listings = locate_listings(tables.stacked("offer_areas"), tables.locations)
     return listings.join(listed_attributes(tables.stacked("offers"), key), list(key), "left")

@@ -102,7 +102,7 @@ def _model_columns(rows: DataFrame, *extras: str) -> DataFrame:
 
 def training_rows(tables: Tables, pruning: Pruning = DEFAULT_PRUNING) -> DataFrame:
     """The retained visits to past offers. Counters date from before the pruning."""
-    tables.open("visits", "offers_train", "offer_areas_train", "users", "locations")
+    tables.require("visits", "offers_train", "offer_areas_train", "users", "locations")
     users, hot, listings = together(
         tables.spark,
         lambda: visitors(tables),
@@ -121,7 +121,7 @@ class Candidates(NamedTuple):
 
     @classmethod
     def find(cls, tables: Tables, pruning: Pruning = DEFAULT_PRUNING) -> "Candidates":
-        tables.open("visits", "offers_test", "offer_areas_test", "users", "locations")
+        tables.require("visits", "offers_test", "offer_areas_test", "users", "locations")
         # Counters run per offer, so the rest of the log can be dropped before it is shuffled.
         previews = tables.visits.join(tables.offer_areas_test, "offer_id", "left_semi")
         users, hot, listings = together(

@@ -16,7 +16,7 @@ BAND_KM = 50
 
 def conversion_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views and purchase rate per genre and 50 km band between home and shop; band -1 is "unknown"."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir).require("visits", "users", "offers_train", "locations")
     homes = tables.users.select("user_id", F.col("pref_name").alias("pref_name_user"))
     shops = tables.offers_train.select("offer_id", "genre_name", F.col("pref_name").alias("pref_name_coupon"))
     band = F.coalesce(F.floor(F.col("dist") / BAND_KM) * BAND_KM, F.lit(-1)).cast("int")
@@ -40,7 +40,7 @@ def conversion_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every past offer: its listings, views, viewers, buyers, conversion and revenue."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir).require("offers_train", "offer_areas_train", "visits", "purchases")
     events = stack(
         [
             tables.offer_areas_train.select("offer_id", F.lit(1).alias("listings")),

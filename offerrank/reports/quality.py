@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from offerrank.operators.cleaning import categorical_columns, melt
 from offerrank.operators.joins import stack
 from offerrank.operators.numbering import number_rows
-from offerrank.sources.schemas import DICTIONARY_OF, PAIR
+from offerrank.sources.schemas import DICTIONARY_OF, PAIR, SCHEMAS
 from offerrank.sources.storage import materialize, output_root, store
 from offerrank.sources.tables import Tables, open_tables
 
+CHECKED_TABLES = tuple(name for name in SCHEMAS if name not in ("translations", "offer_files"))
 TRANSLATED_TABLES = ("offers_train", "offers_test", "users", "locations", "purchases")
 PROFILED_TABLES = ("users", "offers_train", "offers_test", "purchases")
 
@@ -74,7 +75,7 @@ def source_integrity_report(spark: SparkSession, data_dir: str, output_dir: str
     The rows themselves go to a side table, as JSON next to the rule they break.
     """
     violations, checked = [], []
-    for source, joined, rules in _integrity_rules(open_tables(spark, data_dir)):
+    for source, joined, rules in _integrity_rules(open_tables(spark, data_dir).require(*CHECKED_TABLES)):
         broken = F.array(*(F.when(condition, rule) for rule, condition in rules.items()))
         record = F.to_json(F.struct(*source.columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
         offending = joined.withColumn("rule", F.explode(broken)).where(F.col("rule").isNotNull())
@@ -93,7 +94,7 @@ def _count_cells(cells: dict[str, DataFrame]) -> DataFrame:
 
 def untranslated_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the names that their dictionary lacks and the rows they affect: the translators' to-do list."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir).require(*TRANSLATED_TABLES)
     cells = {
         name: melt(tables[name], [column for column in tables[name].columns if column in DICTIONARY_OF])
         for name in TRANSLATED_TABLES
@@ -112,7 +113,7 @@ def untranslated_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and rank the values of every categorical column of users, offers and purchases."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir).require(*PROFILED_TABLES)
     column = ["table_name", "column_name"]
     counts = _count_cells({name: melt(tables[name], categorical_columns(tables[name])) for name in PROFILED_TABLES})
     ranked = number_rows(counts, [F.desc("n_rows"), "value"], "rank", column)

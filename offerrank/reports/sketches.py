@@ -46,7 +46,7 @@ def approx_audience_sizes(spark: SparkSession, data_dir: str, output_dir: str |
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the percentiles of the numeric model inputs per class, to choose bins and spot outliers."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir).require("visits", "users", "offers_train")
     examples = tables.visits.join(tables.users, "user_id").join(tables.offers_train, "offer_id")
     shares = [percentile / 100 for percentile in range(1, 100)]
     summaries = examples.groupBy("purchase_flg").agg(

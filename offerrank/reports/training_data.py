@@ -148,6 +148,7 @@ def radius_tradeoff(spark: SparkSession, data_dir: str, limits: Sequence[float]
     Users of one prefecture share their distances, so they are counted, not paired with offers.
     """
     tables = open_tables(spark, data_dir)
+    tables.require("users", "locations", "offer_areas_train", "offer_areas_test", "purchases")
     homes = user_homes(tables)
     each_limit = F.explode(F.lit(list(limits)))
     in_reach = F.col("distance") < F.col("limit")
@@ -187,7 +188,7 @@ def radius_tradeoff(spark: SparkSession, data_dir: str, limits: Sequence[float]
 
 def baseline_score_metrics(spark: SparkSession, data_dir: str, split: TimeSplit = DEFAULT_SPLIT) -> DataFrame:
     """Exact log loss, Brier score and ROC area of a smoothed purchase rate per genre and locality."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir).require("visits", "users", "offers_train")
     offers = tables.offers_train.where(split.is_train() | split.is_valid()).select(
         "offer_id", "genre_name", F.col("pref_name").alias("shop"), split.label().alias("split")
     )

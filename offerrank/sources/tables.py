@@ -37,7 +37,7 @@ class Tables:
             raise AttributeError(name)
         return self[name]
 
-    def open(self, *names: str) -> "Tables":
+    def require(self, *names: str) -> "Tables":
         """Open and check these tables now, side by side."""
         in_parallel(self.spark, self.__getitem__, names)
         return self

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from offerrank.functions.times import day_number
+from offerrank.operators.joins import join_null_safe
 from offerrank.sources.batch_tables import AppendTable, UpsertTable
 from offerrank.sources.schemas import Schema
 from offerrank.streaming.job import StreamJob, for_each_batch
@@ -65,4 +66,4 @@ def reaching_into(logged: DataFrame, periods: DataFrame) -> DataFrame:
 
 def within(events: DataFrame, periods: DataFrame, keys: list[str]) -> DataFrame:
     """The events of each key of `periods` from its `since` to its `until`."""
-    return events.join(periods, keys).where(F.col("i_date").between(F.col("since"), F.col("until")))
+    return join_null_safe(events, periods, keys).where(F.col("i_date").between(F.col("since"), F.col("until")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerrank.functions.times import day_number, floor_div, micros
+from offerrank.operators.joins import join_null_safe
 from offerrank.plans.counters import signed_in
 from offerrank.sources.schemas import VISIT_CORE, columns_of
 from offerrank.sources.storage import materialize
@@ -65,9 +66,9 @@ class VisitSessions(RevisingJob):
     def revise(self, arrived: DataFrame, logged: DataFrame) -> Revision:
         gap = F.lit(SESSION_GAP)
         news = _extent(arrived, "i_date", "i_date")
+        stored = self.table.read(lambda rows: join_null_safe(rows, news, ["user_id"], "left_semi"))
         touched = materialize(
-            self.table.read(lambda rows: rows.join(news, "user_id", "left_semi"))
-            .join(news, "user_id")
+            stored.join(news, "user_id")
             .where((F.col("session_end") > F.col("since") - gap) & (F.col("session_start") < F.col("until") + gap))
             .select("user_id", "session_start", "session_end")
         )
