@@ -12,9 +12,9 @@ EQUATOR_RADIUS_KM = 6378.137
 FLATTENING = 1 / 298.257223563
 POLE_RADIUS_KM = EQUATOR_RADIUS_KM * (1 - FLATTENING)
 
-# Latitudes count to 0.1 mm; with that, 80 halvings pin down even a path that hugs the equator.
+# Latitudes count to 0.1 mm, which bounds how closely a path can hug the equator.
 _LATITUDE_DECIMALS = 9
-_HALVINGS = 80
+_HALVINGS = 48
 
 
 class Point(NamedTuple):
@@ -51,9 +51,12 @@ def geodesic_km(one: Point, other: Point) -> Column:
     first, second = _reduced_latitude(one.latitude), _reduced_latitude(other.latitude)
     gap = F.abs(one.longitude - other.longitude)
     # Start south of the equator, at the point farther from it, and travel east.
+    depth = F.greatest(F.abs(first), F.abs(second))
+    goal = -F.signum(first * second) * F.least(F.abs(first), F.abs(second))
     ends = F.struct(
-        F.greatest(F.abs(first), F.abs(second)).alias("depth"),
-        (-F.signum(first * second) * F.least(F.abs(first), F.abs(second))).alias("goal"),
+        F.sin(depth).alias("sin_depth"),
+        F.cos(depth).alias("cos_depth"),
+        F.sin(goal).alias("sin_goal"),
         F.radians(F.least(gap, 360 - gap)).alias("span"),
     )
     return F.when((first == second) & (gap == 0), 0.0).when(
@@ -76,8 +79,10 @@ def _shortest_path(ends: Column) -> Column:
         overshoot = _let(_arc(ends, course), _longitude_reached) - ends["span"]
         return course - F.signum(overshoot) * math.pi / F.pow(F.lit(2.0), step + 1)
 
-    course = F.aggregate(F.sequence(F.lit(1), F.lit(_HALVINGS)), F.lit(0.0), steer)
-    along_equator = (ends["depth"] == 0) & (ends["span"] <= (1 - FLATTENING) * math.pi)
+    # The nearer the equator, the more a small change of course moves the end of the path.
+    halvings = _HALVINGS - F.coalesce(F.log2(ends["sin_depth"]).cast("int"), F.lit(0))
+    course = F.aggregate(F.sequence(F.lit(1), halvings), F.lit(0.0), steer)
+    along_equator = (ends["sin_depth"] == 0) & (ends["span"] <= (1 - FLATTENING) * math.pi)
     return F.when(along_equator, EQUATOR_RADIUS_KM * ends["span"]).otherwise(
         _let(course, lambda found: _let(_arc(ends, found), _arc_length))
     )
@@ -85,17 +90,15 @@ def _shortest_path(ends: Column) -> Column:
 
 def _arc(ends: Column, course: Column) -> Column:
     """On the auxiliary sphere, the path that leaves `course` radians south of east, up to the goal."""
-    depth, goal = ends["depth"], ends["goal"]
-    heading = F.cos(course) * F.cos(depth)
-    north_at_start = -F.sin(course) * F.cos(depth)
-    north_at_goal = F.sqrt(north_at_start * north_at_start + F.sin(depth - goal) * F.sin(depth + goal))
+    depth, goal = ends["sin_depth"], ends["sin_goal"]
+    heading = F.cos(course) * ends["cos_depth"]
+    north_at_start = -F.sin(course) * ends["cos_depth"]
+    north_at_goal = F.sqrt(north_at_start * north_at_start + (depth - goal) * (depth + goal))
     return F.struct(
         heading.alias("heading"),
-        F.atan2(F.sin(depth), north_at_start).alias("to_equator"),
-        F.atan2(F.sin(goal), north_at_goal).alias("from_equator"),
-        (
-            F.atan2(heading * F.sin(depth), north_at_start) + F.atan2(heading * F.sin(goal), north_at_goal)
-        ).alias("turn"),
+        F.atan2(depth, north_at_start).alias("to_equator"),
+        F.atan2(goal, north_at_goal).alias("from_equator"),
+        (F.atan2(heading * depth, north_at_start) + F.atan2(heading * goal, north_at_goal)).alias("turn"),
     )
 
 

@@ -15,7 +15,7 @@ from offerrank.plans import (
     visit,
     wide_tables,
 )
-from offerrank.reports import activity, purchase_graph, quality, sketches, training_data
+from offerrank.reports import activity, assumptions, purchase_graph, quality, sketches, training_data
 from offerrank.sources import offer_files
 from offerrank.streaming import aggregates, purchases, scoring, sessions, view_labels, visit_log
 
@@ -74,6 +74,9 @@ BATCH_JOBS = {
         quality.untranslated_terms,
         quality.category_value_counts,
         quality.label_source_reconciliation,
+        assumptions.inferred_homes,
+        assumptions.doubtful_negatives,
+        assumptions.coordinate_rounding_effect,
         training_data.time_split_class_balance,
         training_data.candidate_coverage,
         training_data.train_serving_drift,

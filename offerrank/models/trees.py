@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -115,7 +116,7 @@ def fit_forest(
     # Multiples of 2^-20 add up exactly in any order, so ties between splits fall alike in every run.
     weight = F.ceil(balanced_weight("label", counts) * 2**20) / 2**20
 
-    def fit_shard(shard: int) -> RandomForestClassificationModel:
+    def fit_shard(shard: int) -> JavaObject:
         part = rows.where(F.pmod(F.xxhash64(F.lit(settings.seed), *keys), F.lit(shards)) == shard)
         encoded = encoding.transform(arrange(part, sum(counts) // shards, keys, shards))
         forest = RandomForestClassifier(
@@ -127,7 +128,8 @@ def fit_forest(
             seed=settings.seed + shard,
         )
         label = F.col("label").alias("label", metadata=_TWO_CLASSES)
-        return forest.fit(checkpoint(encoded.select("features", label, weight.alias("weight"))))
+        # The shard stays in the JVM: wrapping its trees in Python objects takes seconds.
+        return forest._fit_java(checkpoint(encoded.select("features", label, weight.alias("weight"))))
 
     return _one_forest(in_parallel(rows.sparkSession, fit_shard, range(shards)))
 
@@ -193,12 +195,12 @@ def _first_trees(model: GBTClassificationModel, count: int) -> GBTClassification
     return GBTClassificationModel(classes.GBTClassificationModel(model.uid, trees, weights, model.numFeatures, 2))
 
 
-def _one_forest(forests: Sequence[RandomForestClassificationModel]) -> RandomForestClassificationModel:
+def _one_forest(forests: Sequence[JavaObject]) -> RandomForestClassificationModel:
     gateway, first = SparkSession.active().sparkContext._gateway, forests[0]
     classes = gateway.jvm.org.apache.spark.ml.classification
-    trees = [tree for forest in forests for tree in forest._java_obj.trees()]
+    trees = [tree for forest in forests for tree in forest.trees()]
     array = gateway.new_array(classes.DecisionTreeClassificationModel, len(trees))
     array[:] = trees
-    joined = classes.RandomForestClassificationModel(first.uid, array, first.numFeatures, 2)
+    joined = classes.RandomForestClassificationModel(first.uid(), array, first.numFeatures(), 2)
     whole = RandomForestClassificationModel(joined)
     return whole.copy({whole.numTrees: len(trees), whole.maxDepth: first.getMaxDepth()})

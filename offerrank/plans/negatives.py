@@ -103,11 +103,10 @@ def _pick_places(blocks: DataFrame, tries: int, seed: int) -> DataFrame:
     numbers = F.when(_tries_all(tries), F.sequence(F.lit(1), "open_offers")).otherwise(
         F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(tries)), at_random))
     )
-    return (
-        blocks.withColumn("number", F.explode(numbers))
-        .withColumn("place", F.col("number") - F.col("skipped"))
-        .where(F.col("place").between(1, F.col("covering")))
-        .select(*_PURCHASE, "block", "place", _tries_all(tries).alias("tried_all"))
+    skipped = F.col("skipped")
+    in_block = F.filter(numbers, lambda number: number.between(skipped + 1, skipped + F.col("covering")))
+    return blocks.withColumn("number", F.explode(in_block)).select(
+        *_PURCHASE, "block", (F.col("number") - skipped).alias("place"), _tries_all(tries).alias("tried_all")
     )
 
 

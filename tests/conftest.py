@@ -12,11 +12,12 @@ from tests.support import AT_SCALE, settings
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs finish sooner without the optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with daylight saving, which no result may depend on.

@@ -9,7 +9,8 @@ from offerrank.plain_sql import plain_sql
 from offerrank.plans.content import content_training_set
 from offerrank.plans.negatives import negative_examples
 from offerrank.plans.positives import positive_examples
-from tests.made_up import DAY, HOUR, NOON, SECOND, line, offer, user, write_tables
+from offerrank.reports.assumptions import doubtful_negatives
+from tests.made_up import DAY, HOUR, NOON, SECOND, line, offer, user, view, write_tables
 from tests.support import assert_same_rows, duck, expected, records, tuples
 
 
@@ -92,6 +93,18 @@ def test_withdrawal_at_the_display_start_still_overlaps(spark, tmp_path):
     assert draws_by_purchase(negative_examples(spark, data_dir)) == {"on time": ["a"]}
 
 
+def test_a_purchase_without_a_line_makes_a_doubtful_negative(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        users=[user("u")],
+        offers_train=[offer(name) for name in ("on a line", "flagged", "viewed", "unseen")],
+        purchases=[line("p", "u", "on a line"), line("q", "u", "on a line")],
+        visits=[view("u", "on a line", NOON, 1), view("u", "flagged", NOON, 1), *[view("u", "viewed")] * 3],
+    )
+    found = sorted(tuples(doubtful_negatives(spark, data_dir)))
+    assert found == [("u", "flagged", 2, 1, True), ("u", "viewed", 2, 3, False)]
+
+
 @pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
 def test_content_training_set_describes_exactly_the_labelled_pairs(spark, request, tmp_path, data):
     data_dir = request.getfixturevalue(data)

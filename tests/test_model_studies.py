@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from functools import partial
 from operator import itemgetter
 
 import numpy as np
@@ -17,18 +18,48 @@ from offerrank.models.propensity import purchase_propensity_logit
 from offerrank.models.recommenders import load_pipeline
 from offerrank.models.segments import user_taste_segments
 from tests.made_up import NOON, line, offer, user, view, write_tables
-from tests.support import SMALL_BOOSTING, SMALL_FOREST, duck, expected, pairwise_auc, records, tuples
+from tests.support import SMALL_BOOSTING, SMALL_FOREST, duck, expected, pairwise_auc, records, run_all, tuples
 
 
-def test_the_forest_ranks_the_held_out_week(spark, planted_dir):
-    rows = records(forest_validation_scores(spark, planted_dir, SMALL_FOREST))
+@pytest.fixture(scope="module")
+def output(tmp_path_factory):
+    return tmp_path_factory.mktemp("studies")
+
+
+@pytest.fixture(scope="module")
+def study(spark, planted, planted_dir, awkward_dir, output):
+    """The result of each tree study, by job."""
+    # Half of these users buy everything three times; nothing but the counter gives them away.
+    visits = [
+        view(f"u{number:03}", ware["offer_id"], ware["dispfrom"], number // 4 % 2)
+        for number in range(0, 60, 4)
+        for ware in planted["offers_train"]
+        if ware["pref_name"] == "北県"
+    ]
+    users = [user(row["user_id"], pref_name="北県") for row in planted["users"]]
+    leaky_dir = write_tables(output / "leaky", **planted | {"visits": visits * 3, "users": users})
+    calls = [
+        partial(model_map_comparison, spark, planted_dir, SMALL_FOREST, SMALL_BOOSTING, SMALL_BOOSTING),
+        partial(forest_validation_scores, spark, planted_dir, SMALL_FOREST),
+        partial(forest_feature_importance, spark, planted_dir, SMALL_FOREST),
+        partial(saved_model_scoring, spark, awkward_dir, settings=SMALL_FOREST),
+        partial(boosting_loss_curve, spark, awkward_dir, str(output), SMALL_BOOSTING),
+        partial(boosting_parameter_search, spark, planted_dir, str(output), SMALL_BOOSTING, depths=(1, 3)),
+        partial(counter_leak_ablation, spark, leaky_dir, SMALL_BOOSTING),
+    ]
+    outcomes = run_all({call.func: call for call in calls})
+    return lambda job: outcomes[job].result()
+
+
+def test_the_forest_ranks_the_held_out_week(study):
+    rows = records(study(forest_validation_scores))
     assert all(row["offer_id"].startswith("o0-") for row in rows)
     (area,) = {row["auc"] for row in rows}
     assert 0.9 < area == pytest.approx(pairwise_auc([(row["score"], row["target"]) for row in rows]))
 
 
-def test_importance_goes_to_price_and_closeness(spark, planted_dir):
-    rows = tuples(forest_feature_importance(spark, planted_dir, SMALL_FOREST).orderBy("rank"))
+def test_importance_goes_to_price_and_closeness(study):
+    rows = tuples(study(forest_feature_importance).orderBy("rank"))
     shares = {feature: share for feature, _, share, _ in rows}
     assert [row[3] for row in rows] == list(range(1, 31)) and sum(row[1] for row in rows) == 7
     assert list(shares) == sorted(shares, key=lambda feature: (-shares[feature], feature))
@@ -37,56 +68,47 @@ def test_importance_goes_to_price_and_closeness(spark, planted_dir):
     assert sum(shares[feature] for feature in planted) > 0.8
 
 
-def test_a_reloaded_forest_scores_every_awkward_candidate_alike(spark, awkward, awkward_dir):
-    rows = tuples(saved_model_scoring(spark, awkward_dir, settings=SMALL_FOREST))
+def test_a_reloaded_forest_scores_every_awkward_candidate_alike(study, awkward):
+    rows = tuples(study(saved_model_scoring))
     assert len(rows) == len({row[:2] for row in rows}) == len(awkward["users"]) * len(awkward["offers_test"])
     assert all(0 <= before <= 1 and before == pytest.approx(after, abs=1e-12) for _, _, before, after in rows)
     assert len({row[2] for row in rows}) > len(awkward["users"])
 
 
-def test_the_loss_curve_covers_the_time_split(spark, awkward_dir, tmp_path):
-    curve = records(boosting_loss_curve(spark, awkward_dir, str(tmp_path), SMALL_BOOSTING))
+def test_the_loss_curve_covers_the_time_split(study, awkward_dir, output):
+    curve = records(study(boosting_loss_curve))
     sizes = {split: neg + pos for split, neg, pos, *_ in tuples(expected(awkward_dir, "time_split_class_balance"))}
     facts = itemgetter("round_no", "n_train", "n_valid", "round_limit", "patience")
     assert list(map(facts, curve)) == [(number, sizes["train"], sizes["valid"], 3, 2) for number in (1, 2, 3)]
     (best,) = (row for row in curve if row["is_best"])
     assert best is min(curve, key=lambda row: row["valid_loss"])
     assert curve[-1]["train_loss"] < curve[0]["train_loss"]
-    assert load_pipeline(f"{tmp_path}/visit_model").stages[-1].getNumTrees == best["round_no"]
+    assert load_pipeline(f"{output}/visit_model").stages[-1].getNumTrees == best["round_no"]
 
 
-def test_the_search_saves_the_setting_with_the_lowest_loss(spark, planted_dir, tmp_path):
-    trials = records(boosting_parameter_search(spark, planted_dir, str(tmp_path), SMALL_BOOSTING, depths=(1, 3)))
+def test_the_search_saves_the_setting_with_the_lowest_loss(study, output):
+    trials = records(study(boosting_parameter_search))
     (chosen,) = (trial for trial in trials if trial["chosen"])
     assert len(trials) == 4 and chosen is min(trials, key=lambda trial: trial["valid_loss"])
     assert chosen["valid_auc"] > 0.9 and chosen["valid_loss"] < math.log(2)
-    (saved,) = pq.read_table(tmp_path / "chosen_visit_model" / "settings").to_pylist()
+    (saved,) = pq.read_table(output / "chosen_visit_model" / "settings").to_pylist()
     assert (saved["learning_rate"], saved["max_depth"]) == (0.005, 3)
     assert (float(chosen["learning_rate"]), chosen["max_depth"]) == (0.005, 3)
 
 
-def test_the_ablation_exposes_the_leaking_counter(spark, planted, tmp_path):
-    # Half of these users buy everything three times; nothing but the counter gives them away.
-    visits = [
-        view(f"u{number:03}", ware["offer_id"], ware["dispfrom"], number // 4 % 2)
-        for number in range(0, 60, 4)
-        for ware in planted["offers_train"]
-        if ware["pref_name"] == "北県"
-    ]
-    users = [user(row["user_id"], pref_name="北県") for row in planted["users"]]
-    data_dir = write_tables(tmp_path, **planted | {"visits": visits * 3, "users": users})
-    rows = records(counter_leak_ablation(spark, data_dir, SMALL_BOOSTING))
+def test_the_ablation_exposes_the_leaking_counter(study):
+    rows = records(study(counter_leak_ablation))
     assert len(rows) == 15 * 7 * 3
     assert pairwise_auc([(row["score_with"], row["purchase_flg"]) for row in rows]) > 0.8
     assert pairwise_auc([(row["score_without"], row["purchase_flg"]) for row in rows]) == 0.5
 
 
-def test_the_comparison_scores_each_models_lists_on_the_held_out_week(spark, planted, planted_dir):
+def test_the_comparison_scores_each_models_lists_on_the_held_out_week(study, planted):
     truth = defaultdict(set)
     for bought in planted["purchases"]:
         if bought["offer_id"].startswith("o0-"):
             truth[bought["user_id"]].add(bought["offer_id"])
-    rows = records(model_map_comparison(spark, planted_dir, SMALL_FOREST, SMALL_BOOSTING, SMALL_BOOSTING))
+    rows = records(study(model_map_comparison))
     assert len(rows) == 3 * len(truth)
     for model in ("forest", "boosted", "visit"):
         judged = {row["user_id"]: row for row in rows if row["model"] == model}

@@ -13,11 +13,12 @@ from offerrank.plans.offer_features import offer_area_counts, offer_feature_vect
 from offerrank.plans.users import located_users
 from offerrank.plans.visit import Pruning, training_rows
 from offerrank.plans.wide_tables import content_wide_tables, visit_wide_tables
+from offerrank.reports.assumptions import coordinate_rounding_effect
 from offerrank.reports.quality import source_integrity_report
 from offerrank.reports.training_data import time_split_class_balance
 from offerrank.sources.csv_files import read_csv
 from offerrank.sources.tables import open_tables
-from tests.made_up import LOCATIONS, line, listing, offer, user, view, write_tables
+from tests.made_up import line, listing, offer, user, view, write_tables
 from tests.support import assert_same_rows, csv_lines, duck, expected, records, tuples
 
 
@@ -92,17 +93,19 @@ def test_wide_content_candidates_take_the_columns_of_the_training_rows(spark, tm
     assert sorted(tuples(candidates.select(shown))) == [("c", 1, 0, 1), ("d", 0, 0, 1)]
 
 
-def test_half_precision_can_be_switched_off(spark, tmp_path):
+def test_half_precision_moves_rows_across_the_radius_and_can_be_switched_off(spark, tmp_path):
+    longitudes = {"home": 138.0, "edge": 139.82}
     data_dir = write_tables(
         tmp_path,
-        users=[user("u", pref_name="北県")],
-        offer_areas_train=[listing("o", "北県")],
-        visits=[view("u", "o")],
-        locations=LOCATIONS,
+        users=[user("u", pref_name="home")],
+        offer_areas_train=[listing("o", "edge")] * 2,
+        visits=[view("u", "o")] * 3,
+        locations=[{"pref_name": name, "latitude": 35.0, "longitude": east} for name, east in longitudes.items()],
     )
     tables = open_tables(spark, data_dir)
-    assert training_rows(tables).first().distance == pytest.approx(0.002021**2 + 0.058296**2)
-    assert training_rows(tables, Pruning(half_precision=False)).first().distance == 0
+    assert (training_rows(tables).count(), training_rows(tables, Pruning(half_precision=False)).count()) == (0, 6)
+    effect = tuples(coordinate_rounding_effect(spark, data_dir))
+    assert effect == [("home", "edge", pytest.approx(1.82**2), 1.875**2, "lost", 6)]
 
 
 def test_shuffle_is_a_seeded_permutation_written_in_order(spark, sample_dir, tmp_path, request):

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from functools import partial
 from operator import itemgetter
 
 import pyarrow.parquet as pq
@@ -18,14 +19,29 @@ from offerrank.plans.visit import VisitTable
 from offerrank.sources.tables import open_tables
 from offerrank.streaming.scoring import VisitScoring
 from tests.made_up import as_arrow, export_as_csv, view
-from tests.support import SMALL_BOOSTING, SMALL_FOREST, csv_lines, records, tuples
+from tests.support import SMALL_BOOSTING, SMALL_FOREST, csv_lines, records, run_all, tuples
 
 
 @pytest.fixture(scope="module")
-def forest_run(spark, planted_dir, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("forest")
-    lists = forest_recommendations(spark, planted_dir, str(folder), SMALL_FOREST)
-    return records(lists), folder / "forest_recommendations"
+def runs(spark, planted_dir, awkward_dir, tmp_path_factory):
+    """By name, the lists and the output folder of a whole run."""
+    root = tmp_path_factory.mktemp("runs")
+
+    def run(name, job, data_dir, settings):
+        return records(job(spark, data_dir, str(root / name), settings)), root / name / job.__name__
+
+    plans = [
+        ("forest", forest_recommendations, planted_dir, SMALL_FOREST),
+        ("boosted", boosted_recommendations, planted_dir, SMALL_BOOSTING),
+        ("visit", visit_recommendations, planted_dir, SMALL_BOOSTING),
+        ("awkward", visit_recommendations, awkward_dir, SMALL_BOOSTING),
+    ]
+    return run_all({plan[0]: partial(run, *plan) for plan in plans})
+
+
+@pytest.fixture
+def forest_run(runs):
+    return runs["forest"].result()
 
 
 def check_lists(lists, folder, planted):
@@ -58,17 +74,15 @@ def test_forest(forest_run, planted):
     assert Counter(row["n_offers"] for row in forest_run[0]) == {10: len(planted["users"]), 0: 1}
 
 
-def test_boosted_content_model(spark, planted, planted_dir, tmp_path):
-    lists = records(boosted_recommendations(spark, planted_dir, str(tmp_path), SMALL_BOOSTING))
-    folder = tmp_path / "boosted_recommendations"
+def test_boosted_content_model(runs, planted):
+    lists, folder = runs["boosted"].result()
     check_lists(lists, folder, planted)
     assert pq.read_table(folder / "model" / "loss_curve")["round_no"].to_pylist() == [1, 2, 3]
     assert "usable_date" not in load_pipeline(f"{folder}/model").stages[0].getStatement()
 
 
-def test_visit_model(spark, planted, planted_dir, tmp_path):
-    lists = records(visit_recommendations(spark, planted_dir, str(tmp_path), SMALL_BOOSTING))
-    folder = tmp_path / "visit_recommendations"
+def test_visit_model(runs, planted):
+    lists, folder = runs["visit"].result()
     check_lists(lists, folder, planted)
 
     # The island has seven offers in reach; one islander also bought a distant one in preview.
@@ -94,9 +108,8 @@ def test_content_stand_ins_change_no_list(spark, planted_dir, forest_run):
     assert dict(tuples(content_model.rank_for_users(model, tables, tables.users).drop("scores"))) == wanted
 
 
-def test_visit_shortcuts_change_no_list_of_warm_or_unknown_users(spark, awkward_dir, tmp_path):
-    lists = records(visit_recommendations(spark, awkward_dir, str(tmp_path), SMALL_BOOSTING))
-    tables, folder = open_tables(spark, awkward_dir), tmp_path / "visit_recommendations"
+def test_visit_shortcuts_change_no_list_of_warm_or_unknown_users(spark, runs, awkward_dir):
+    (lists, folder), tables = runs["awkward"].result(), open_tables(spark, awkward_dir)
     model, candidates = load_pipeline(f"{folder}/model"), VisitTable.load(spark, f"{folder}/candidates")
     everyone = ten_best(score(model, visit_model.with_offer_vector(*candidates)))
     assert all(row["purchased_coupons"].split() == everyone.get(row["user_id"], []) for row in lists)
