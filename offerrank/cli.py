@@ -3,8 +3,9 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +13,7 @@ from offerrank.incremental.catalog import OfferCatalog
 from offerrank.incremental.counters import CounterTable
 from offerrank.incremental.purchase_history import PurchaseHistory
 from offerrank.jobs import BATCH_JOBS, STREAM_JOBS
-from offerrank.lists.backtests import judge_lists
+from offerrank.lists.backtests import evaluate_lists
 from offerrank.models.recommenders import RECOMMENDERS
 from offerrank.models.runs import STAGES, RecommendationRun, recommend_from_exports
 from offerrank.session import build_session
@@ -22,7 +23,16 @@ from offerrank.sources.schemas import SourceError
 from offerrank.sources.storage import scratch_scope, store
 from offerrank.sources.tables import open_tables
 
-_MODEL_OPTIONS = {"trees": int, "max_depth": int, "learning_rate": float, "round_limit": int, "patience": int}
+# Options that override the field of the same name in a job's model settings or time split.
+_MODEL_OPTIONS = {
+    "trees": (int, "trees in the forest"),
+    "max_depth": (int, "depth of each tree"),
+    "learning_rate": (float, "weight of each boosted tree"),
+    "round_limit": (int, "most boosted trees"),
+    "patience": (int, "boosted trees without a lower validation loss before stopping"),
+    "start": (datetime.fromisoformat, "first day of the training weeks"),
+    "weeks": (int, "number of training weeks; later offers validate"),
+}
 _SHOWN_ROWS = 100
 
 
@@ -47,18 +57,23 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _overrides(options: argparse.Namespace, owner: str, *settings: object) -> list[dict]:
-    """For each of some model settings, the given options that apply to it."""
-    given = {name: getattr(options, name) for name in _MODEL_OPTIONS if getattr(options, name) is not None}
-    if unknown := [name for name in given if not any(hasattr(group, name) for group in settings)]:
-        raise UsageError(f"{owner} has no setting {', '.join(unknown)}")
-    return [{name: value for name, value in given.items() if hasattr(group, name)} for group in settings]
+def _with_overrides(options: argparse.Namespace, owner: str, target: Callable) -> dict[str, object]:
+    """The settings arguments of `target`: its defaults, with the given options put in."""
+    parameters = inspect.signature(target).parameters
+    arguments = {name: parameter.default for name, parameter in parameters.items() if is_dataclass(parameter.default)}
+    for option in _MODEL_OPTIONS:
+        if (value := getattr(options, option)) is None:
+            continue
+        owners = [name for name, settings in arguments.items() if hasattr(settings, option)]
+        if not owners:
+            raise UsageError(f"{owner} has no setting {option}")
+        arguments |= {name: replace(arguments[name], **{option: value}) for name in owners}
+    return arguments
 
 
 def _recommend(spark: SparkSession, options: argparse.Namespace) -> None:
-    default = RECOMMENDERS[options.model]()
-    (changes,) = _overrides(options, f"the {options.model} model", default.settings)
-    recommender = replace(default, settings=replace(default.settings, **changes))
+    kind = RECOMMENDERS[options.model]
+    recommender = kind(**_with_overrides(options, f"the {options.model} model", kind))
     if options.source:
         record = recommend_from_exports(
             spark, options.source, options.output, recommender, options.stop_after, options.single_file
@@ -71,11 +86,8 @@ def _recommend(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = BATCH_JOBS[options.job]
-    parameters = inspect.signature(job).parameters
-    defaults = {name: parameter.default for name, parameter in parameters.items() if is_dataclass(parameter.default)}
-    changes = _overrides(options, options.job, *defaults.values())
-    arguments = {name: replace(default, **change) for (name, default), change in zip(defaults.items(), changes)}
-    if "output_dir" in parameters:
+    arguments = _with_overrides(options, options.job, job)
+    if "output_dir" in inspect.signature(job).parameters:
         arguments["output_dir"] = options.output
     store(job(spark, options.data, **arguments), f"{options.output}/results/{options.job}").show()
 
@@ -83,7 +95,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 def _evaluate(spark: SparkSession, options: argparse.Namespace) -> None:
     tables = open_tables(spark, options.data)
     truth = tables.purchases.join(tables.offers_test, "offer_id", "left_semi")
-    store(judge_lists(read_delivery(spark, options.lists), truth), f"{options.output}/evaluation").show()
+    store(evaluate_lists(read_delivery(spark, options.lists), truth), f"{options.output}/evaluation").show()
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -126,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the batch jobs")
 
-    def command(name: str, action, summary: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         added.add_argument("--output", required=True, help="folder to write under")
         added.set_defaults(action=action)
@@ -143,9 +155,9 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "run one batch job and store its result")
     run.add_argument("job", choices=BATCH_JOBS, metavar="job")
     run.add_argument("--data", required=True, help="folder of Parquet tables")
-    for name, kind in _MODEL_OPTIONS.items():
+    for name, (kind, meaning) in _MODEL_OPTIONS.items():
         for trainer in (recommend, run):
-            trainer.add_argument(f"--{name.replace('_', '-')}", type=kind)
+            trainer.add_argument(f"--{name.replace('_', '-')}", type=kind, help=meaning)
 
     evaluate = command("evaluate", _evaluate, "judge delivered lists by the purchases of the test offers since")
     evaluate.add_argument("--lists", required=True, help="the delivered CSV file or folder")

@@ -43,9 +43,9 @@ def half_precision(degrees: Column) -> Column:
 def geodesic_km(one: Point, other: Point) -> Column:
     """The shortest distance on the WGS-84 ellipsoid, to within a millimetre; null without coordinates.
 
-    The series are Vincenty's (Survey Review, 1975). That paper's iteration fails near antipodes,
+    The series are Vincenty's (1975). That paper's iteration fails near antipodes,
     so the starting course is found by bisection instead: with the points arranged as in Karney
-    (Journal of Geodesy, 2013), the longitude reached grows steadily with the course. The
+    ("Algorithms for geodesics", 2013), the longitude reached grows steadily with the course. The
     expression is costly; apply it to distinct pairs of places and join the result.
     """
     first, second = _reduced_latitude(one.latitude), _reduced_latitude(other.latitude)

@@ -17,7 +17,7 @@ from offerrank.sources.storage import materialize
 from offerrank.sources.tables import open_tables
 
 
-def judge_lists(lists: DataFrame, purchases: DataFrame) -> DataFrame:
+def evaluate_lists(lists: DataFrame, purchases: DataFrame) -> DataFrame:
     """One row: the users with a list, the buyers among them, their hits, and the mean average precision of all."""
     judged = average_precision(lists, bought_pairs(purchases), ["user_id"])
     return lists.select("user_id").join(judged, "user_id", "left").agg(

@@ -96,16 +96,15 @@ def score(model: PipelineModel, rows: DataFrame, name: str = "score") -> DataFra
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 
-def partitions_for(spark: SparkSession, row_count: int, concurrent_fits: int = 1) -> int:
+def partitions_for(spark: SparkSession, row_count: int) -> int:
     """Enough partitions to use the cores and fit in memory, but none so small that merging them dominates."""
-    cores = spark.sparkContext.defaultParallelism // concurrent_fits
+    cores = spark.sparkContext.defaultParallelism
     return max(1, min(cores, row_count // _MIN_PARTITION_ROWS), math.ceil(row_count / _MAX_PARTITION_ROWS))
 
 
-def arrange(rows: DataFrame, row_count: int, keys: Sequence[str], concurrent_fits: int = 1) -> DataFrame:
+def arrange(rows: DataFrame, row_count: int, keys: Sequence[str]) -> DataFrame:
     """Give training rows even partitions and a fixed order, which a seeded learner needs to repeat itself."""
-    partitions = partitions_for(rows.sparkSession, row_count, concurrent_fits)
-    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
+    return rows.repartition(partitions_for(rows.sparkSession, row_count), *keys).sortWithinPartitions(*keys)
 
 
 def fit_forest(
@@ -118,7 +117,7 @@ def fit_forest(
 
     def fit_shard(shard: int) -> JavaObject:
         part = rows.where(F.pmod(F.xxhash64(F.lit(settings.seed), *keys), F.lit(shards)) == shard)
-        encoded = encoding.transform(arrange(part, sum(counts) // shards, keys, shards))
+        encoded = encoding.transform(arrange(part, sum(counts) // shards, keys))
         forest = RandomForestClassifier(
             numTrees=len(range(shard, settings.trees, shards)),
             maxDepth=settings.max_depth,

@@ -41,6 +41,12 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{_application_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_dir(spark: SparkSession) -> str:
+    """An unused path for an intermediate table, inside the current `scratch_scope` if there is one."""
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    return f"{scope}/{uuid.uuid4().hex}" if scope else fresh_dir(spark, "scratch")
+
+
 def output_root(spark: SparkSession, output_dir: str | None) -> str:
     """The folder under which a job writes: the one asked for, or else a fresh one."""
     return output_dir or fresh_dir(spark, "output")
@@ -58,9 +64,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives lost executors and gives the planner the table's true size.
     """
-    spark = rows.sparkSession
-    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
-    return store(rows, f"{scope}/{uuid.uuid4().hex}" if scope else fresh_dir(spark, "scratch"))
+    return store(rows, scratch_dir(rows.sparkSession))
 
 
 @contextmanager

@@ -44,6 +44,12 @@ def test_a_delivery_is_judged_by_the_purchases_of_test_offers(spark, tmp_path):
     assert tuples(pq.read_table(tmp_path / "evaluation")) == [(3, 1, 2, pytest.approx(5 / 6 / 3))]
 
 
+def test_the_time_split_can_be_moved(spark, awkward_dir, tmp_path):
+    folders = ["--data", awkward_dir, "--output", str(tmp_path)]
+    assert main(["run", "baseline_score_metrics", *folders, "--start", "2012-06-01", "--weeks", "52"]) == 0
+    assert pq.read_table(tmp_path / "results" / "baseline_score_metrics")["split"].to_pylist() == ["train"]
+
+
 def test_a_setting_of_another_model_is_refused(spark, empty_dir, tmp_path, capsys):
     assert main(["recommend", "--data", empty_dir, "--output", str(tmp_path), "--model", "visit", "--trees", "3"]) == 2
     assert "the visit model has no setting trees" in capsys.readouterr().err
