@@ -27,6 +27,8 @@ from offerrank.sources.tables import open_tables
 _MODEL_OPTIONS = {
     "trees": (int, "trees in the forest"),
     "max_depth": (int, "depth of each tree"),
+    "max_class_rows": (int, "most rows of one class that the forest draws from"),
+    "rows_per_tree": (int, "most rows that one tree of the forest draws"),
     "learning_rate": (float, "weight of each boosted tree"),
     "round_limit": (int, "most boosted trees"),
     "patience": (int, "boosted trees without a lower validation loss before stopping"),

@@ -25,7 +25,7 @@ def learn_factors(strengths: DataFrame, folder: str, factors: int, seed: int) ->
         lambda: number_rows(strengths.select(*KIND).distinct(), KIND, "item"),
     )
     if n_strengths:
-        blocks = partitions_for(spark, n_strengths)
+        blocks = partitions_for(n_strengths)
         learner = ALS(rank=factors, implicitPrefs=True, alpha=10.0, regParam=0.1, ratingCol="strength", seed=seed)
         model = learner.setNumBlocks(blocks).fit(materialize(strengths.join(users, "user_id").join(kinds, KIND)))
         of_users, of_kinds = model.userFactors, model.itemFactors

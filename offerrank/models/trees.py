@@ -1,92 +1,42 @@
-"""Random forests and boosted trees on MLlib, over a vector column `features` and a 0/1 `label`."""
+"""The random forest, and what all tree models share. They take a vector `features` and a 0/1 `label`."""
 
 import math
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass, replace
-from typing import NamedTuple
+from dataclasses import dataclass
 
-from py4j.java_gateway import JavaObject
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerrank.concurrency import in_parallel
 from offerrank.operators.training import balanced_weight
-from offerrank.sources.storage import checkpoint, small_table
+from offerrank.sources.storage import cached, materialize, scratch_scope
 
 _MIN_PARTITION_ROWS = 5_000
 _MAX_PARTITION_ROWS = 500_000
+_SMALL_PARTITIONS = 64
+# Every row passes through hundreds of trees, so even few rows are worth a task.
+_FOREST_PARTITION_ROWS = 2_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The depth limit bounds the model's size, which would otherwise grow with the data.
+    """Trees are grown until their leaves are pure, down to MLlib's greatest depth.
 
-    The rows are dealt into at most `shards` parts, and an equal share of the trees bootstraps from
-    each. Every row still takes part, but passes through that many times fewer trees. With
-    `shards=1` every tree draws from all rows.
+    Such a tree grows with its rows, so these are bounded. All trees bootstrap from the same rows: all
+    that there are, or of a larger class a seeded sample of `max_class_rows`. Each tree draws as many as
+    that leaves, but no more than `rows_per_tree`.
     """
 
     trees: int = 240
-    max_depth: int = 8
-    min_leaf_rows: int = 10
-    shards: int = 8
+    max_depth: int = 30
+    max_class_rows: int = 1_000_000
+    rows_per_tree: int = 5_000
     seed: int = 0
 
 
-@dataclass(frozen=True)
-class BoostingSettings:
-    """Training stops after `patience` rounds without a lower validation loss, or at `round_limit`."""
-
-    learning_rate: float
-    max_depth: int = 12
-    round_limit: int = 5000
-    patience: int = 200
-    min_leaf_rows: int = 100
-    seed: int = 0
-
-    def __post_init__(self) -> None:
-        if min(self.round_limit, self.patience) < 1:
-            raise ValueError("round_limit and patience must be at least 1")
-
-    def shortened(self) -> "BoostingSettings":
-        """The same trees on a budget of seconds, where the full one takes hours."""
-        return replace(self, round_limit=10, patience=3)
-
-
-class Boosted(NamedTuple):
-    """The pipeline as of the best round, and the mean log losses of all rounds that were run."""
-
-    pipeline: PipelineModel
-    settings: BoostingSettings
-    train_losses: list[float]
-    valid_losses: list[float | None]
-    best_round: int
-
-    @property
-    def valid_loss(self) -> float | None:
-        return self.valid_losses[self.best_round - 1]
-
-    def curve(self, spark: SparkSession) -> DataFrame:
-        """One row per `round_no`, with `train_loss`, `valid_loss` and `is_best`."""
-        losses = enumerate(zip(self.train_losses, self.valid_losses), start=1)
-        rows = [(number, train, valid, number == self.best_round) for number, (train, valid) in losses]
-        return small_table(spark, rows, "round_no int, train_loss double, valid_loss double, is_best boolean")
-
-    def notes(self, spark: SparkSession) -> dict[str, DataFrame]:
-        """The tables to save beside the model."""
-        schema = "learning_rate double, max_depth int, round_limit int, patience int, min_leaf_rows int, seed int"
-        return {"loss_curve": self.curve(spark), "settings": small_table(spark, [astuple(self.settings)], schema)}
-
-
 def score(model: PipelineModel, rows: DataFrame, name: str = "score") -> DataFrame:
     """Append the model's probability of a purchase."""
     *encoding, classifier = model.stages
@@ -96,110 +46,35 @@ def score(model: PipelineModel, rows: DataFrame, name: str = "score") -> DataFra
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 
-def partitions_for(spark: SparkSession, row_count: int) -> int:
-    """Enough partitions to use the cores and fit in memory, but none so small that merging them dominates."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(1, min(cores, row_count // _MIN_PARTITION_ROWS), math.ceil(row_count / _MAX_PARTITION_ROWS))
+def partitions_for(row_count: int, min_rows: int = _MIN_PARTITION_ROWS) -> int:
+    """Partitions that fit in memory but are worth a task. The cores play no part, as seeded learners draw by partition."""
+    return max(1, min(_SMALL_PARTITIONS, row_count // min_rows), math.ceil(row_count / _MAX_PARTITION_ROWS))
 
 
-def arrange(rows: DataFrame, row_count: int, keys: Sequence[str]) -> DataFrame:
+def arrange(rows: DataFrame, row_count: int, keys: Sequence[str], min_rows: int = _MIN_PARTITION_ROWS) -> DataFrame:
     """Give training rows even partitions and a fixed order, which a seeded learner needs to repeat itself."""
-    return rows.repartition(partitions_for(rows.sparkSession, row_count), *keys).sortWithinPartitions(*keys)
+    return rows.repartition(partitions_for(row_count, min_rows), *keys).sortWithinPartitions(*keys)
 
 
 def fit_forest(
     rows: DataFrame, keys: Sequence[str], encoding: PipelineModel, counts: tuple[int, int], settings: ForestSettings
 ) -> RandomForestClassificationModel:
     """Fit a forest in which both classes weigh the same, given the rows' unique `keys` and class `counts`."""
-    shards = max(1, min(settings.shards, settings.trees, sum(counts) // _MIN_PARTITION_ROWS))
+    kept = tuple(min(count, settings.max_class_rows) for count in counts)
+    draw = F.pmod(F.xxhash64(F.lit(settings.seed), *keys), F.when(F.col("label") == 1, counts[1]).otherwise(counts[0]))
     # Multiples of 2^-20 add up exactly in any order, so ties between splits fall alike in every run.
-    weight = F.ceil(balanced_weight("label", counts) * 2**20) / 2**20
-
-    def fit_shard(shard: int) -> JavaObject:
-        part = rows.where(F.pmod(F.xxhash64(F.lit(settings.seed), *keys), F.lit(shards)) == shard)
-        encoded = encoding.transform(arrange(part, sum(counts) // shards, keys))
-        forest = RandomForestClassifier(
-            numTrees=len(range(shard, settings.trees, shards)),
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            featureSubsetStrategy="sqrt",
-            weightCol="weight",
-            seed=settings.seed + shard,
-        )
-        label = F.col("label").alias("label", metadata=_TWO_CLASSES)
-        # The shard stays in the JVM: wrapping its trees in Python objects takes seconds.
-        return forest._fit_java(checkpoint(encoded.select("features", label, weight.alias("weight"))))
-
-    return _one_forest(in_parallel(rows.sparkSession, fit_shard, range(shards)))
-
-
-def stopping_point(valid_losses: Sequence[float], patience: int) -> tuple[int, int]:
-    """The best round and the last one to run, counted from 1. Only a strictly lower loss is better."""
-    best = 1
-    for number, loss in enumerate(valid_losses, start=1):
-        if loss < valid_losses[best - 1]:
-            best = number
-        if number - best >= patience:
-            return best, number
-    return best, len(valid_losses)
-
-
-def fit_boosted(train: DataFrame, valid: DataFrame, encoding: PipelineModel, settings: BoostingSettings) -> Boosted:
-    """Boost with early stopping on rows that stand for `weight` equal examples each.
-
-    MLlib's own validation gives up at the first round without a large gain, and it cannot resume a
-    model. So the budget grows fourfold until the patience rule fires inside it; the discarded fits
-    together cost no more than about the last. Without validation rows every round is kept.
-    """
-    booster = GBTClassifier(
-        stepSize=settings.learning_rate,
+    weight = F.ceil(balanced_weight("label", kept) * 2**20) / 2**20
+    forest = RandomForestClassifier(
+        numTrees=settings.trees,
         maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
+        subsamplingRate=min(1.0, settings.rows_per_tree / sum(kept)),
+        featureSubsetStrategy="sqrt",
         weightCol="weight",
         seed=settings.seed,
     )
-    encoded = (encoding.transform(rows).select("features", "label", "weight") for rows in (train, valid))
-    train, valid = in_parallel(train.sparkSession, checkpoint, encoded)
-    if train.isEmpty():
-        raise ValueError("there are no rows to train on")
-
-    def outcome(model: GBTClassificationModel, valid_losses: list[float | None], best: int) -> Boosted:
-        pipeline = PipelineModel([*encoding.stages, _first_trees(model, best)])
-        return Boosted(pipeline, settings, _log_losses(model, train)[: len(valid_losses)], valid_losses, best)
-
-    if valid.isEmpty():
-        model = booster.setMaxIter(settings.round_limit).fit(train)
-        return outcome(model, [None] * settings.round_limit, settings.round_limit)
-    budget = settings.patience
-    while True:
-        budget = min(4 * budget, settings.round_limit)
-        model = booster.setMaxIter(budget).fit(train)
-        losses = _log_losses(model, valid)
-        best, last = stopping_point(losses, settings.patience)
-        if last - best >= settings.patience or budget == settings.round_limit:
-            return outcome(model, losses[:last], best)
-
-
-def _log_losses(model: GBTClassificationModel, rows: DataFrame) -> list[float]:
-    """MLlib reports the deviance, which is twice the log loss."""
-    return [deviance / 2 for deviance in model.evaluateEachIteration(rows)]
-
-
-# Ensembles are put together from trees by constructors that MLlib exposes only on the JVM side.
-
-
-def _first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
-    classes, whole = SparkSession.active().sparkContext._jvm.org.apache.spark.ml.classification, model._java_obj
-    trees, weights = whole.trees()[:count], whole.treeWeights()[:count]
-    return GBTClassificationModel(classes.GBTClassificationModel(model.uid, trees, weights, model.numFeatures, 2))
-
-
-def _one_forest(forests: Sequence[JavaObject]) -> RandomForestClassificationModel:
-    gateway, first = SparkSession.active().sparkContext._gateway, forests[0]
-    classes = gateway.jvm.org.apache.spark.ml.classification
-    trees = [tree for forest in forests for tree in forest.trees()]
-    array = gateway.new_array(classes.DecisionTreeClassificationModel, len(trees))
-    array[:] = trees
-    joined = classes.RandomForestClassificationModel(first.uid(), array, first.numFeatures(), 2)
-    whole = RandomForestClassificationModel(joined)
-    return whole.copy({whole.numTrees: len(trees), whole.maxDepth: first.getMaxDepth()})
+    with scratch_scope(rows.sparkSession):
+        pool = materialize(rows.where(draw < settings.max_class_rows))
+        encoded = encoding.transform(arrange(pool, sum(kept), keys, _FOREST_PARTITION_ROWS))
+        label = F.col("label").alias("label", metadata=_TWO_CLASSES)
+        with cached(encoded.select("features", label, weight.alias("weight"))) as examples:
+            return forest.fit(examples)

@@ -11,7 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from offerrank.models.trees import BoostingSettings, ForestSettings
+from offerrank.models.boosting import BoostingSettings
+from offerrank.models.trees import ForestSettings
 from offerrank.operators.joins import BROADCAST_SETTING
 from offerrank.operators.skew import HOT_KEY_SETTING
 from offerrank.plain_sql import plain_sql
@@ -25,7 +26,7 @@ AT_SCALE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 SMALL_FOREST = ForestSettings(trees=16)
-SMALL_BOOSTING = BoostingSettings(learning_rate=0.1, max_depth=4, round_limit=3, patience=2, min_leaf_rows=10)
+SMALL_BOOSTING = BoostingSettings(learning_rate=0.1, max_depth=4, round_limit=3, patience=2)
 
 
 def duck(data_dir: str):

@@ -90,7 +90,7 @@ def test_visit_model(runs, planted):
     assert (sizes["u000"], sizes["u007"], sizes["u003"], sizes["u060"]) == (10, 7, 8, 0)
     assert tuples(pq.read_table(folder / "candidates" / "coverage")) == [(60, 28)]
     assert sorted(pq.read_table(folder / "model" / "class_balance")["split"].to_pylist()) == ["train", "valid"]
-    assert load_pipeline(f"{folder}/model").stages[-1].getNumTrees <= 3
+    assert load_pipeline(f"{folder}/model").stages[-1].getNumTrees <= 1 + SMALL_BOOSTING.round_limit
 
 
 def ten_best(scored) -> dict[str, list[str]]:

@@ -1,17 +1,22 @@
 """Forest and boosting mechanics on rows with a known signal."""
 
+import inspect
 import math
 from dataclasses import replace
 
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 
-from offerrank.models.content import CONTENT_BOOSTING, DEFAULT_FOREST
-from offerrank.models.trees import BoostingSettings, ForestSettings, fit_boosted, fit_forest, score, stopping_point
-from offerrank.models.visit import VISIT_BOOSTING
+from offerrank.jobs import BATCH_JOBS
+from offerrank.models import boosting
+from offerrank.models.boosting import BoostingSettings, fit_boosted, stopping_point
+from offerrank.models.recommenders import RECOMMENDERS
+from offerrank.models.trees import ForestSettings, fit_forest, score
 from offerrank.operators.encoding import Layout, feature_pipeline
 from offerrank.operators.training import class_counts
 from offerrank.sources.storage import small_table
+from tests.support import settings as session_settings
 from tests.support import tuples
 
 
@@ -20,10 +25,16 @@ def encoding(spark):
     return feature_pipeline(Layout((("x", None), ("noise", None))), missing=-1)
 
 
-def test_default_settings():
-    assert (DEFAULT_FOREST.trees, DEFAULT_FOREST.seed) == (240, 0)
-    assert CONTENT_BOOSTING == BoostingSettings(learning_rate=0.001, max_depth=12, round_limit=5000, patience=200)
-    assert VISIT_BOOSTING == replace(CONTENT_BOOSTING, learning_rate=0.005)
+def test_every_job_defaults_to_the_full_learners():
+    def defaults(kind):
+        owners = {name: inspect.signature(job).parameters.values() for name, job in (BATCH_JOBS | RECOMMENDERS).items()}
+        return [(name, own.default) for name in owners for own in owners[name] if isinstance(own.default, kind)]
+
+    content = BoostingSettings(learning_rate=0.001, max_depth=12, round_limit=5000, patience=200, seed=0)
+    visit = replace(content, learning_rate=0.005)
+    assert {own for _, own in defaults(BoostingSettings)} == {content, visit}
+    assert {("boosted_recommendations", content), ("visit_recommendations", visit)} < set(defaults(BoostingSettings))
+    assert {(own.trees, own.max_depth, own.seed) for _, own in defaults(ForestSettings)} == {(240, 30, 0)}
 
 
 @pytest.mark.parametrize(
@@ -41,21 +52,51 @@ def test_unseen_levels_and_nulls_keep_the_training_layout(spark):
     assert [row.features.toArray().tolist() for row in vectors] == [[1, 0, 1], [2, 0, 0], [-1, 0, 0]]
 
 
-def test_boosting_outgrows_its_first_budget_stops_early_and_keeps_the_best_model(spark, encoding):
-    def examples(rate):
-        rows = [(x, 0, label, rate if label == x else 1 - rate) for x in (0, 1) for label in (0, 1)]
-        return small_table(spark, rows, "x int, noise int, label int, weight double")
+def examples(spark, rate):
+    """A thousand examples of each x, of which the share `rate` has x as its label."""
+    rows = [(x, 0, label, 1000 * (rate if label == x else 1 - rate)) for x in (0, 1) for label in (0, 1)]
+    return small_table(spark, rows, "x int, noise int, label int, weight double")
+
 
-    # Training pushes the probability towards 0.99, past the 0.93 that suits the validation rows.
-    train, valid = examples(0.99), examples(0.93)
-    settings = BoostingSettings(learning_rate=0.08, max_depth=1, round_limit=100, patience=2, min_leaf_rows=1)
-    boosted = fit_boosted(train, valid, encoding, settings)
+def test_boosting_takes_shrunken_newton_steps_stops_by_patience_and_keeps_the_best_model(spark, encoding):
+    # Training pushes the probability towards 0.99, past the 0.85 that suits the validation rows.
+    train, valid = examples(spark, 0.99), examples(spark, 0.85)
+    boosted = fit_boosted(train, valid, encoding, BoostingSettings(learning_rate=0.15, max_depth=1, patience=2))
 
-    assert 8 < boosted.best_round == boosted.pipeline.stages[-1].getNumTrees == len(boosted.valid_losses) - 2
+    chance, wanted = 0.5, []
+    for _ in range(10):
+        step = 0.15 * (0.99 - chance) / (chance * (1 - chance))
+        chance = 1 / (1 + (1 / chance - 1) * math.exp(-step))
+        wanted.append(-0.85 * math.log(chance) - 0.15 * math.log(1 - chance))
+    assert (boosted.best_round, boosted.valid_losses) == (8, pytest.approx(wanted))
     assert boosted.train_losses == sorted(boosted.train_losses, reverse=True)
     scored = tuples(score(boosted.pipeline, valid).select("label", "weight", "score"))
-    loss = sum(-weight * math.log(chance if label else 1 - chance) for label, weight, chance in scored) / 2
-    assert boosted.valid_loss == min(boosted.valid_losses) == pytest.approx(loss)
+    loss = sum(-weight * math.log(chance if label else 1 - chance) for label, weight, chance in scored) / 2000
+    assert loss == pytest.approx(boosted.valid_loss) and loss < boosted.valid_losses[0] - 0.15
+
+
+def test_a_stopped_fit_goes_on_from_its_last_save(spark, encoding, monkeypatch):
+    fit_tree, fitted = boosting._fit_tree, []
+
+    def fit_until_stopped(*arguments):
+        fitted.append(None)
+        if len(fitted) == 6:
+            raise InterruptedError
+        return fit_tree(*arguments)
+
+    def fit(seed):
+        settings = BoostingSettings(learning_rate=0.1, max_depth=1, round_limit=7, seed=seed)
+        return fit_boosted(examples(spark, 0.9), examples(spark, 0.8), encoding, settings)
+
+    uninterrupted = fit(seed=1)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_SAVE", 2)
+    monkeypatch.setattr(boosting, "_fit_tree", fit_until_stopped)
+    with pytest.raises(InterruptedError):
+        fit(seed=2)
+    resumed = fit(seed=2)
+    assert len(fitted) == 6 + 3 and resumed.valid_losses == pytest.approx(uninterrupted.valid_losses)
+    chances = [score(own.pipeline, examples(spark, 0.5)).first().score for own in (resumed, uninterrupted)]
+    assert chances[0] == pytest.approx(chances[1])
 
 
 def test_boosting_without_validation_rows_keeps_every_tree_and_needs_training_rows(spark, encoding):
@@ -67,17 +108,26 @@ def test_boosting_without_validation_rows_keeps_every_tree_and_needs_training_ro
         fit_boosted(rows.limit(0), rows, encoding, settings)
 
 
-def test_a_sharded_forest_has_all_its_trees_balances_classes_and_ignores_partitioning(spark, encoding):
+def test_the_forest_balances_classes_and_ignores_partitioning_and_cores(spark, encoding, monkeypatch):
     rows = spark.range(16_000).selectExpr("id", "id % 2 AS x", "0 AS noise", "int(id % 100 IN (0, 1, 3, 5)) AS label")
-    settings, scores = ForestSettings(trees=7, max_depth=2), []
-    for arrangement in (rows, rows.repartition(7)):
-        forest = fit_forest(arrangement, ["id"], encoding, class_counts(rows, "label"), settings)
+    scores = []
+    for cores in (2, 7):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        parallel = dict.fromkeys(["spark.sql.leafNodeDefaultParallelism", "spark.sql.shuffle.partitions"], str(cores))
+        with session_settings(spark, parallel):
+            forest = fit_forest(rows.repartition(cores), ["id"], encoding, class_counts(rows, "label"), ForestSettings(7))
         assert forest.getNumTrees == len(forest.trees) == 7
         scored = score(PipelineModel([*encoding.stages, forest]), rows.limit(2))
         scores.append(dict(tuples(scored.select("x", "score"))))
     assert scores[0] == scores[1] == pytest.approx({0: 0.33, 1: 0.6}, abs=0.04)
 
 
+def test_a_forest_of_bounded_classes_still_weighs_them_equally(spark, encoding):
+    rows = spark.range(20_000).selectExpr("id", "0 AS x", "0 AS noise", "int(id % 20 = 0) AS label")
+    forest = fit_forest(rows, ["id"], encoding, (19_000, 1_000), ForestSettings(trees=5, max_class_rows=2_000))
+    assert score(PipelineModel([*encoding.stages, forest]), rows).first().score == pytest.approx(0.5, abs=0.03)
+
+
 def test_a_forest_of_one_class_still_scores(spark, encoding):
     rows = spark.range(30).selectExpr("id", "id AS x", "0 AS noise", "0 AS label")
     forest = fit_forest(rows, ["id"], encoding, (30, 0), ForestSettings(trees=2))
