@@ -19,7 +19,7 @@ from offerrank.plans.offer_features import OfferVectors
 from offerrank.plans.offers import LISTED_ATTRIBUTES, listed_attributes, locate_listings, with_area_counts
 from offerrank.plans.users import locate, user_homes, with_suffix
 from offerrank.sources.schemas import PAIR
-from offerrank.sources.storage import materialize, materialize_all, output_root, store
+from offerrank.sources.storage import leaves_no_scratch, materialize, materialize_all, output_root, store
 from offerrank.sources.tables import Tables, open_tables
 
 # The pruning radius in squared degrees, about 1.8 degrees.
@@ -161,12 +161,14 @@ def candidate_rows(tables: Tables, pruning: Pruning = DEFAULT_PRUNING) -> DataFr
     return parts.warm.withColumn("warm", F.lit(True)).unionByName(cold.withColumn("warm", F.lit(False)))
 
 
+@leaves_no_scratch
 def visit_training_set(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the table that the visit model learns from: each retained visit, once per listing area."""
     folder = f"{output_root(spark, output_dir)}/visit_training_set"
     return VisitTable.build(open_tables(spark, data_dir), training_rows, folder).rows
 
 
+@leaves_no_scratch
 def visit_candidates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the table that the visit model scores: previewed coming offers and unseen nearby ones."""
     folder = f"{output_root(spark, output_dir)}/visit_candidates"

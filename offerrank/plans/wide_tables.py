@@ -13,10 +13,11 @@ from offerrank.operators.joins import join_salted, stack
 from offerrank.plans import content, visit
 from offerrank.plans.counters import hot_users_and_offers
 from offerrank.plans.offer_features import OfferVectors
-from offerrank.sources.storage import materialize, output_root, quoted, store
+from offerrank.sources.storage import leaves_no_scratch, materialize, output_root, quoted, store
 from offerrank.sources.tables import open_tables
 
 
+@leaves_no_scratch
 def visit_wide_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export both visit tables with identical columns, one per area count and category level."""
     tables, folder = open_tables(spark, data_dir), f"{output_root(spark, output_dir)}/visit_wide_tables"
@@ -32,6 +33,7 @@ def visit_wide_tables(spark: SparkSession, data_dir: str, output_dir: str | None
     return _export(folder, offers.layout, training_set=training, candidates=candidates)
 
 
+@leaves_no_scratch
 def content_wide_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export both content tables with their categories as indicator columns of the training rows' levels."""
     tables, folder = open_tables(spark, data_dir), f"{output_root(spark, output_dir)}/content_wide_tables"

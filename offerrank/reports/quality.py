@@ -9,7 +9,7 @@ from offerrank.operators.cleaning import categorical_columns, melt
 from offerrank.operators.joins import stack
 from offerrank.operators.numbering import number_rows
 from offerrank.sources.schemas import DICTIONARY_OF, PAIR, SCHEMAS
-from offerrank.sources.storage import materialize, output_root, store
+from offerrank.sources.storage import leaves_no_scratch, materialize, output_root, store
 from offerrank.sources.tables import Tables, open_tables
 
 CHECKED_TABLES = tuple(name for name in SCHEMAS if name not in ("translations", "offer_files"))
@@ -69,6 +69,7 @@ def _integrity_rules(tables: Tables) -> Iterator[tuple[DataFrame, DataFrame, dic
     yield tables.roster, _marked(tables.roster, users, "user_id", "member"), {"roster_unknown_user": missing("member")}
 
 
+@leaves_no_scratch
 def source_integrity_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count, rule by rule, the source rows that the dataset jobs would lose or mislabel.
 

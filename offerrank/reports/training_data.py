@@ -17,7 +17,7 @@ from offerrank.plans import visit
 from offerrank.plans.positives import bought_pairs
 from offerrank.plans.users import locate, user_homes
 from offerrank.sources.schemas import PAIR
-from offerrank.sources.storage import materialize, materialize_all, output_root, store
+from offerrank.sources.storage import leaves_no_scratch, materialize, materialize_all, output_root, store
 from offerrank.sources.tables import Tables, open_tables
 
 DRIFT_FEATURES = (
@@ -32,6 +32,7 @@ def _one_row_each(spark: SparkSession, name: str, values: Sequence) -> DataFrame
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
 
 
+@leaves_no_scratch
 def time_split_class_balance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, split: TimeSplit = DEFAULT_SPLIT
 ) -> DataFrame:

@@ -11,7 +11,7 @@ class Files:
     """Listings, markers and short records, through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark.sparkContext._jvm
+        self._gateway, self._jvm = spark.sparkContext._gateway, spark.sparkContext._jvm
         self._hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._path = self._jvm.org.apache.hadoop.fs.Path
 
@@ -23,6 +23,13 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def is_local(self, path: str) -> bool:
+        return self._locate(path)[0].getUri().getScheme() == "file"
+
+    def size(self, path: str) -> int:
+        system, location = self._locate(path)
+        return system.getFileStatus(location).getLen()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         system, location = self._locate(folder)
@@ -66,6 +73,14 @@ class Files:
         if not system.rename(draft, location):
             raise OSError(f"could not create {path}")
 
+    def move(self, source: str, target: str) -> None:
+        """Give a finished file its final name in one step, in place of an earlier version."""
+        hadoop = self._jvm.org.apache.hadoop.fs
+        options = self._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        system, location = self._locate(source)
+        hadoop.FileContext.getFileContext(system.getUri(), self._hadoop_conf).rename(location, self._path(target), options)
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Make a new, uniquely named folder under `parent`, and remove that folder after the block."""

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,9 @@ from offerrank.concurrency import in_parallel
 from offerrank.sources.files import Files
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
+OUTPUT_DIR_SETTING = "spark.offerrank.outputDir"
 _SCOPE_PROPERTY = "offerrank.scratchScope"
+_proven_shared: set[str] = set()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -24,20 +27,44 @@ def shared_dir(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_DIR_SETTING, None)
+    on_cluster = not context.master.startswith("local")
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and on_cluster:
             raise RuntimeError(f"set {SHARED_DIR_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="offerrank-"))
-    return configured or context.getCheckpointDir()
+    folder = (configured or context.getCheckpointDir()).rstrip("/")
+    if on_cluster and folder not in _proven_shared:
+        _refuse_machine_local(spark, folder)
+        _proven_shared.add(folder)
+    return folder
+
+
+def _refuse_machine_local(spark: SparkSession, folder: str) -> None:
+    """A local path may be a mount that all machines have, so let the executors write there and look for their files."""
+    files, tasks = Files(spark), spark.sparkContext.defaultParallelism
+    if files.is_local(folder):
+        with files.temporary_folder(folder) as trial:
+            spark.range(tasks, numPartitions=tasks).write.parquet(f"{trial}/rows")
+            if len(files.data_files(f"{trial}/rows")) < tasks:
+                raise RuntimeError(f"{SHARED_DIR_SETTING} names {folder}, which each machine has for itself")
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    """All intermediate tables lie together and apart from outputs, so that they can be left to expire."""
+    return f"{shared_dir(spark)}/offerrank-scratch"
 
 
 def _application_dir(spark: SparkSession) -> str:
-    """All paths of one application lie together, for easy expiry."""
-    return f"{shared_dir(spark).rstrip('/')}/offerrank-{spark.sparkContext.applicationId}"
+    return f"{_scratch_root(spark)}/{spark.sparkContext.applicationId}"
+
+
+def progress_dir(spark: SparkSession, name: str) -> str:
+    """The scratch folder of this name, the same for every application, for work that may be taken up again."""
+    return f"{_scratch_root(spark)}/progress/{name}"
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
+    """An unused scratch path that outlives any `scratch_scope`."""
     return f"{_application_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -48,8 +75,11 @@ def scratch_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession, output_dir: str | None) -> str:
-    """The folder under which a job writes: the one asked for, or else a fresh one."""
-    return output_dir or fresh_dir(spark, "output")
+    """The folder under which a job writes: the one asked for, or else a fresh one among the outputs."""
+    if output_dir:
+        return output_dir
+    outputs = spark.conf.get(OUTPUT_DIR_SETTING, None) or f"{shared_dir(spark)}/offerrank-outputs"
+    return f"{outputs}/{uuid.uuid4().hex}"
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -83,6 +113,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             context.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
+def leaves_no_scratch[Result](job: Callable[..., Result]) -> Callable[..., Result]:
+    """Run a job in a `scratch_scope`. It takes the session first, and returns only what it stored or holds itself."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *args, **options) -> Result:
+        with scratch_scope(spark):
+            return job(spark, *args, **options)
+
+    return scoped
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """`materialize` independent tables side by side."""
     return in_parallel(frames[0].sparkSession, materialize, frames)

@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
             "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # Lets a test point the shared folder elsewhere.
+            "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false",
             # A zone with daylight saving, which no result may depend on.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             # A join that degenerates into a Cartesian product fails its test.
@@ -39,7 +41,18 @@ def at_scale(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _supplied("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir():
+    return _supplied("sf0.1")
+
+
+def _supplied(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
 @pytest.fixture(scope="session")

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from offerrank.plans.content import content_training_set
 from offerrank.sources.csv_files import read_csv, write_csv
 from offerrank.sources.exports import EXPORTED_TABLES, column_profile, load_exports, load_visit_log, open_exports
 from offerrank.sources.files import Files
@@ -14,7 +15,7 @@ from offerrank.sources.schemas import SCHEMAS, VISIT_CORE, SourceError, ddl
 from offerrank.sources.storage import materialize, materialize_all, scratch_scope, shared_dir, small_table, store
 from offerrank.sources.tables import conform, open_tables
 from tests.made_up import NOON, as_arrow, export_as_csv, write_tables
-from tests.support import assert_same_rows, records, tuples
+from tests.support import assert_same_rows, records, settings, tuples
 
 NAME_AND_AGE = {"user_id": "string", "age": "smallint"}
 
@@ -151,3 +152,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_dir(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_cluster_may_use_a_local_path_only_if_the_executors_files_show_up_there(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with settings(spark, {"spark.checkpoint.dir": f"file://{tmp_path}/mounted"}):
+        assert shared_dir(spark) == f"file://{tmp_path}/mounted"
+    monkeypatch.setattr(Files, "data_files", lambda files, path: [])
+    with settings(spark, {"spark.checkpoint.dir": f"{tmp_path}/own"}), pytest.raises(RuntimeError, match="for itself"):
+        shared_dir(spark)
+
+
+def test_a_job_that_stores_its_result_leaves_it_among_the_outputs_and_no_scratch(spark, awkward_dir, tmp_path):
+    with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+        assert content_training_set(spark, awkward_dir).count() > 0
+    assert {path.relative_to(tmp_path).parts[0] for path in tmp_path.rglob("*.parquet")} == {"offerrank-outputs"}
