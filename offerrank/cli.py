@@ -15,10 +15,10 @@ from offerrank.incremental.purchase_history import PurchaseHistory
 from offerrank.jobs import BATCH_JOBS, STREAM_JOBS
 from offerrank.lists.backtests import evaluate_lists
 from offerrank.models.recommenders import RECOMMENDERS
-from offerrank.models.runs import STAGES, RecommendationRun, recommend_from_exports
+from offerrank.models.runs import STAGES, RecommendationRun
 from offerrank.session import build_session
 from offerrank.sources.delivery import read_delivery
-from offerrank.sources.exports import column_profile, load_exports, load_visit_log
+from offerrank.sources.exports import column_profile, load_exports, load_visit_log, open_exports
 from offerrank.sources.schemas import SourceError
 from offerrank.sources.storage import scratch_scope, store
 from offerrank.sources.tables import open_tables
@@ -77,13 +77,10 @@ def _recommend(spark: SparkSession, options: argparse.Namespace) -> None:
     kind = RECOMMENDERS[options.model]
     recommender = kind(**_with_overrides(options, f"the {options.model} model", kind))
     if options.source:
-        record = recommend_from_exports(
-            spark, options.source, options.output, recommender, options.stop_after, options.single_file
-        )
+        tables = open_exports(spark, options.source, options.splittable)
     else:
-        run = RecommendationRun(open_tables(spark, options.data), recommender, options.output, options.single_file)
-        record = run.resume(options.stop_after)
-    record.show()
+        tables = open_tables(spark, options.data)
+    RecommendationRun(tables, recommender, options.output, options.single_file).resume(options.stop_after).show()
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -101,11 +98,12 @@ def _evaluate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    column_profile(load_exports(spark, options.source, options.output)).show(_SHOWN_ROWS, truncate=False)
+    loaded = load_exports(spark, options.source, options.output, options.splittable)
+    column_profile(loaded).show(_SHOWN_ROWS, truncate=False)
 
 
 def _load_visits(spark: SparkSession, options: argparse.Namespace) -> None:
-    log = load_visit_log(spark, options.source, f"{options.output}/visit_log", options.month)
+    log = load_visit_log(spark, options.source, f"{options.output}/visit_log", options.month, options.splittable)
     log.groupBy("visit_month").count().orderBy("visit_month").show(_SHOWN_ROWS)
 
 
@@ -171,6 +169,12 @@ def _parser() -> argparse.ArgumentParser:
     load_visits = command("load-visits", _load_visits, "load a visit log CSV into a table divided by month")
     load_visits.add_argument("--source", required=True, help="CSV file or folder")
     load_visits.add_argument("--month", help="replace only this month, as yyyy-MM")
+    for reader in (recommend, load, load_visits):
+        reader.add_argument(
+            "--splittable",
+            action=argparse.BooleanOptionalAction,
+            help="whether the CSV files are free of line breaks inside quotes (default: search large files for them)",
+        )
 
     merge = command("merge", _merge, "merge one batch into an incrementally kept table")
     merge.add_argument("table", choices=("catalog", "counters", "history"))

@@ -1,5 +1,6 @@
 """Loading the site's CSV exports."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from offerrank.operators.joins import stack
 from offerrank.sources.csv_files import read_csv
 from offerrank.sources.files import Files
 from offerrank.sources.schemas import DICTIONARY_OF, SCHEMAS, VISIT_CORE, SourceError, columns_of, ddl
-from offerrank.sources.storage import store
+from offerrank.sources.storage import leaves_no_scratch, materialize, scratch_dir, store
 from offerrank.sources.tables import Tables
 
 # The file name under which the site exports each table. `<table>.csv` is accepted as well.
@@ -31,20 +32,26 @@ EXPORTED_TABLES = (*EXPORT_NAMES, "translations")
 DICTIONARY_SEPARATOR = ";"
 
 
-def read_export(spark: SparkSession, source_dir: str, table: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """One source table, or some of its columns, from a CSV file or folder in `source_dir`."""
+def read_export(
+    spark: SparkSession,
+    source_dir: str,
+    table: str,
+    columns: Sequence[str] | None = None,
+    splittable: bool | None = None,
+) -> DataFrame:
+    """One source table, or some of its columns, from a CSV file or folder in `source_dir`; see `read_csv`."""
     if table == "translations":
         return _read_dictionaries(spark, source_dir)
     schema = columns_of(table, columns or SCHEMAS[table])
     files, own, exported = Files(spark), f"{source_dir}/{table}.csv", f"{source_dir}/{EXPORT_NAMES[table]}.csv"
     if files.exists(own) or not files.exists(exported):
-        return read_csv(spark, own, schema)
+        return read_csv(spark, own, schema, splittable=splittable)
     if table != "roster":
-        return read_csv(spark, exported, schema)
+        return read_csv(spark, exported, schema, splittable=splittable)
     # The site's roster is a blank delivery file, whose order is that of its lines.
     if len(files.data_files(exported)) > 1:
         raise SourceError(f"{exported} has no column line_no and no single file to take the order from")
-    users = read_csv(spark, exported, columns_of(table, ["user_id"]))
+    users = read_csv(spark, exported, columns_of(table, ["user_id"]), splittable=False)
     return users.withColumn("line_no", F.monotonically_increasing_id() + 1)
 
 
@@ -59,14 +66,24 @@ def _read_dictionaries(spark: SparkSession, source_dir: str) -> DataFrame:
     return stack(rows.select(F.lit(name).alias("dictionary"), "*") for name, rows in dictionaries.items())
 
 
-def open_exports(spark: SparkSession, source_dir: str) -> Tables:
-    """The exports as the tables of a recommendation run, which reads four columns of the visit log."""
-    return Tables(spark, lambda table: read_export(spark, source_dir, table, VISIT_CORE if table == "visits" else None))
+def open_exports(spark: SparkSession, source_dir: str, splittable: bool | None = None) -> Tables:
+    """The exports as the tables of a recommendation run, which reads four columns of the visit log.
+
+    Checking a table reads only its headers. On first use it is parsed, once, into a scratch table.
+    """
+    folder = scratch_dir(spark)
+
+    def read(table: str, splittable: bool | None) -> DataFrame:
+        return read_export(spark, source_dir, table, VISIT_CORE if table == "visits" else None, splittable)
+
+    return Tables(spark, lambda table: store(read(table, splittable), f"{folder}/{table}"), lambda table: read(table, False))
 
 
-def load_exports(spark: SparkSession, source_dir: str, data_dir: str) -> dict[str, DataFrame]:
+def load_exports(
+    spark: SparkSession, source_dir: str, data_dir: str, splittable: bool | None = None
+) -> dict[str, DataFrame]:
     """Store every export as `<data_dir>/<table>.parquet`, after checking all their headers."""
-    sources = {table: read_export(spark, source_dir, table) for table in EXPORTED_TABLES}
+    sources = {table: read_export(spark, source_dir, table, splittable=splittable) for table in EXPORTED_TABLES}
     stored = in_parallel(spark, lambda table: store(sources[table], f"{data_dir}/{table}.parquet"), sources)
     return dict(zip(sources, stored))
 
@@ -103,15 +120,22 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def load_visit_log(spark: SparkSession, csv_path: str, table_path: str, month: str | None = None) -> DataFrame:
-    """Load the four needed columns of a visit log into a table divided by `visit_month`, and return the table.
+@leaves_no_scratch
+def load_visit_log(
+    spark: SparkSession, csv_path: str, table_path: str, month: str | None = None, splittable: bool | None = None
+) -> DataFrame:
+    """Replace a table divided by `visit_month` with the four needed columns of a visit log, and return it.
 
-    With `month` (yyyy-MM), only that month is loaded and only its folder replaced.
+    With `month` (yyyy-MM) only that month is replaced, and emptied if the log has none of it. The log is
+    parsed to its end first, so a bad value leaves the table as it was.
     """
+    if month and not re.fullmatch(r"[0-9]{4}-[0-9]{2}", month):
+        raise SourceError(f"{month} is no month in the form yyyy-MM")
     schema = columns_of("visits", VISIT_CORE)
-    visits = read_csv(spark, csv_path, schema).withColumn("visit_month", month_label("i_date"))
+    visits = read_csv(spark, csv_path, schema, splittable=splittable)
     if month:
-        visits = visits.where(F.col("visit_month") == month)
-    writer = visits.hint("rebalance", "visit_month").write.partitionBy("visit_month")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(table_path, "overwrite")
+        store(materialize(visits.where(month_label("i_date") == month)), f"{table_path}/visit_month={month}")
+    else:
+        labelled = materialize(visits).withColumn("visit_month", month_label("i_date"))
+        store(labelled.hint("rebalance", "visit_month"), table_path, partition_by=["visit_month"])
     return spark.read.schema(ddl({**schema, "visit_month": "string"})).parquet(table_path)

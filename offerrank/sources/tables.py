@@ -23,9 +23,11 @@ _NARROWER = {
 class Tables:
     """The source tables, each opened on first use as `tables.users` or `tables["users"]`."""
 
-    def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame]):
+    def __init__(
+        self, spark: SparkSession, load: Callable[[str], DataFrame], check: Callable[[str], object] | None = None
+    ):
         self.spark = spark
-        self._load = cache(load)
+        self._load, self._check = cache(load), check or self.__getitem__
         self._locks = {name: Lock() for name in SCHEMAS}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -42,6 +44,10 @@ class Tables:
         in_parallel(self.spark, self.__getitem__, names)
         return self
 
+    def check(self, *names: str) -> None:
+        """Fail now if one of these tables is missing or lacks a column, without the cost of loading it."""
+        in_parallel(self.spark, self._check, names)
+
     def replace(self, **frames: DataFrame) -> "Tables":
         """The same tables with some swapped, as for a backtest on an earlier period."""
         return Tables(self.spark, lambda name: frames[name] if name in frames else self[name])

@@ -102,6 +102,41 @@ def test_reloading_a_month_replaces_that_month_alone(spark, awkward, awkward_dir
     assert all(row["visit_month"] == f"{row['i_date']:%Y-%m}" for row in records(log))
 
 
+def test_a_reload_empties_a_month_that_the_log_no_longer_has_and_a_failed_one_changes_nothing(spark, tmp_path):
+    def load(*dates, month=None):
+        rows = "".join(f"ann,o,{date},0\n" for date in dates)
+        (tmp_path / "log.csv").write_text(f"{','.join(VISIT_CORE)}\n{rows}")
+        log = load_visit_log(spark, f"{tmp_path}/log.csv", f"{tmp_path}/log", month)
+        return sorted(label for (label,) in tuples(log.select("visit_month")))
+
+    assert load("2012-04-01", "2012-05-01", "2012-06-01") == ["2012-04", "2012-05", "2012-06"]
+    with pytest.raises(Exception, match="no timestamp_ntz"):
+        load("yesterday", month="2012-04")
+    assert load("2012-05-01", month="2012-06") == ["2012-04", "2012-05"]
+    assert load("2012-05-01") == ["2012-05"]
+    with pytest.raises(SourceError, match="no month"):
+        load(month="../2012")
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize(("last_name", "is_split"), [('a ""b"", c', True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_quotes_hold_a_line_break(spark, tmp_path, line_end, last_name, is_split):
+    lines = ["\ufeffuser_id,age", *[f"{'x' * 99},1"] * 90_000, f'"{last_name}",2']
+    (tmp_path / "users.csv").write_bytes(line_end.join(lines).encode())
+    people = read_csv(spark, f"{tmp_path}/users.csv", NAME_AND_AGE)
+    assert (people.selectExpr("spark_partition_id()").distinct().count() > 1) == is_split
+    counts = tuples(people.groupBy("user_id", "age").count().orderBy("age"))
+    assert counts == [("x" * 99, 1, 90_000), (last_name.replace('""', '"'), 2, 1)]
+
+
+def test_an_export_is_parsed_once_and_only_when_used(spark, awkward, tmp_path):
+    with settings(spark, {"spark.checkpoint.dir": f"{tmp_path}/shared"}):
+        tables = open_exports(spark, export_as_csv(tmp_path / "csv", awkward))
+    tables.check("users", "purchases")
+    assert not list(tmp_path.rglob("*.parquet"))
+    assert tables.users.inputFiles() == [path.as_uri() for path in tmp_path.rglob("*.parquet")]
+
+
 def test_offer_lines_get_the_first_status_that_applies_and_bad_ones_are_quarantined(spark, tmp_path):
     # Made-up lines, most of them corrupted on purpose.
     verdicts = {
