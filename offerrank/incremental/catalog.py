@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerrank.operators.joins import having_keys_of, stack
+from offerrank.operators.joins import stack
 from offerrank.operators.ranking import top_k
-from offerrank.sources.batch_tables import UpsertTable
+from offerrank.sources.batch_tables import AppendTable, UpsertTable
 from offerrank.sources.offer_files import ORIGIN, REJECTED, parse_offer_files
 from offerrank.sources.schemas import OFFERS
 from offerrank.sources.storage import scratch_scope
@@ -17,17 +17,19 @@ class OfferCatalog:
     """Every row remembers the record it came from, so deliveries can be merged in any order, or twice."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._initial = AppendTable(spark, f"{folder}/initial", OFFERS, divided_by="0")
         self.offers = UpsertTable(spark, f"{folder}/offers", {**OFFERS, **ORIGIN}, ["offer_id"])
         self.quarantine = UpsertTable(spark, f"{folder}/quarantine", REJECTED, ["file_id", "line_no"])
 
     def exists(self) -> bool:
-        return bool(self.offers.changes.batches())
+        return self.offers.batch_count() > 0
 
     def start(self, offers: DataFrame) -> None:
         """Write the catalogue that deliveries then correct; does nothing once it `exists`."""
         if not self.exists():
             no_origin = {name: F.lit(None).cast(kind) for name, kind in ORIGIN.items()}
-            self.offers.upsert(_INITIAL, offers.withColumns(no_origin))
+            self._initial.append(_INITIAL, offers)
+            self.offers.upsert(_INITIAL, self._initial.read().withColumns(no_origin))
 
     def merge(self, label: str, files: DataFrame) -> None:
         """Replace whole rows by the newest valid record of each offer, and quarantine the invalid lines."""
@@ -36,14 +38,14 @@ class OfferCatalog:
         with scratch_scope(files.sparkSession):
             accepted, rejected = parse_offer_files(files)
             self.quarantine.upsert(label, rejected)
-            stored = self.offers.read(having_keys_of(accepted, ["offer_id"]))
+            stored = self.offers.lookup(accepted)
             rivals = stack([stored.withColumn("is_new", F.lit(False)), accepted.withColumn("is_new", F.lit(True))])
             newest = top_k(rivals, ["offer_id"], [*map(F.desc_nulls_last, ORIGIN), "is_new"], k=1)
             self.offers.upsert(label, newest.where("is_new"))
 
     def read(self) -> DataFrame:
         """The catalogue, with each row's `file_id` and its `change` against the starting catalogue."""
-        initial = self.offers.changes.read(_INITIAL).select("offer_id", F.struct(*OFFERS).alias("initial"))
+        initial = self._initial.read().select("offer_id", F.struct(*OFFERS).alias("initial"))
         change = (
             F.when(F.col("file_id").isNull(), "kept")
             .when(F.col("initial").isNull(), "inserted")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerrank.operators.joins import having_keys_of, stack
+from offerrank.operators.joins import stack
 from offerrank.operators.running import summed, totals_before
 from offerrank.operators.skew import HotKeys
 from offerrank.plans.counters import model_counters, running_counts, visit_order
@@ -31,7 +31,7 @@ class CounterTable:
         """Add the next batch to arrive. Among visits of equal time and flag, stored ones stay first."""
         if self.table.holds(label):
             return
-        batch = len(self.table.changes.batches()) + 1
+        batch = self.table.batch_count() + 1
         arrived = running_counts(visits).withColumns(
             {"batch": F.lit(batch), "place_in_batch": F.col("views_so_far"), "revised": F.lit(False)}
         )
@@ -40,13 +40,13 @@ class CounterTable:
 
     def _interleave(self, arrived: DataFrame, batch: int) -> DataFrame:
         """Each side is counted within itself, and gains what precedes it on the other side."""
-        stored = self.table.read(having_keys_of(arrived, PAIR))
+        stored = materialize(self.table.lookup(arrived, PAIR))
         is_new, flag = F.col("batch") == batch, F.col("purchase_flg")
         merged = totals_before(
             stored.unionByName(arrived),
             PAIR,
             visit_order() * 2 + is_new.cast("int"),
-            HotKeys.find(stack([self.table.changes.read(), arrived]), PAIR),
+            HotKeys.find(stack([stored, arrived]), PAIR),
             new_views=summed(F.when(is_new, 1)),
             new_purchases=summed(F.when(is_new, flag)),
             old_views=summed(F.when(~is_new, 1)),

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerrank.operators.joins import having_keys_of
 from offerrank.sources.batch_tables import UpsertTable
 from offerrank.sources.schemas import PAIR
 from offerrank.sources.storage import scratch_scope
@@ -28,16 +27,16 @@ class PurchaseHistory:
         """Add purchase lines, unless a batch with this label was added before."""
         if self.table.holds(label):
             return
-        batch = F.lit(len(self.table.changes.batches()) + 1)
+        batch = F.lit(self.table.batch_count() + 1)
         arrived = lines.select(*PAIR, F.lit(1), "i_date", batch, batch).toDF(*_SCHEMA)
         with scratch_scope(lines.sparkSession):
-            combined = self.table.read(having_keys_of(lines, PAIR)).unionByName(arrived).groupBy(*PAIR)
+            combined = self.table.lookup(lines).unionByName(arrived).groupBy(*PAIR)
             merged = combined.agg(F.sum("n_lines"), F.max("last_purchase"), F.min("first_batch"), F.max("last_batch"))
             self.table.upsert(label, merged.toDF(*_SCHEMA))
 
     def read(self) -> DataFrame:
         """One row per user: sorted `offer_ids` with repeats, and the `change` that the latest batch made."""
-        latest = len(self.table.changes.batches())
+        latest = self.table.batch_count()
         counted = F.sort_array(F.collect_list(F.struct("offer_id", F.col("n_lines").cast("int").alias("times"))))
         offer_ids = F.flatten(F.transform(counted, lambda offer: F.array_repeat(offer["offer_id"], offer["times"])))
         change = (

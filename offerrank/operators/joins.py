@@ -52,18 +52,19 @@ def having_keys_of(others: DataFrame, keys: Sequence[str]) -> Callable[[DataFram
     return lambda rows: join_null_safe(rows, wanted, keys, "left_semi")
 
 
-def join_salted(rows: DataFrame, other: DataFrame, key: str, hot: HotKeys, how: str = "inner") -> DataFrame:
+def join_salted(rows: DataFrame, other: DataFrame, on: str | list[str], hot: HotKeys, how: str = "inner") -> DataFrame:
     """An inner or left join that deals the rows of a hot key to several tasks, each with a copy of its matches.
 
     Adaptive execution splits only partitions that are large going in. This also helps a join that
     multiplies or widens them.
     """
-    if not hot.any([key]):
-        return rows.join(other, key, how)
-    pieces = hot.pieces([key], 4 * parallelism(rows.sparkSession))
+    keys = [on] if isinstance(on, str) else on
+    if not hot.any(keys):
+        return rows.join(other, keys, how)
+    pieces = hot.pieces(keys, 4 * parallelism(rows.sparkSession))
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), pieces))
     copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def pair_with_each(left: DataFrame, left_id: str, right: DataFrame, right_id: str, right_rows: int) -> DataFrame:

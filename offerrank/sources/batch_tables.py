@@ -1,99 +1,193 @@
 """Parquet tables that change one batch at a time.
 
-Each batch is written to a folder of its own and counts only once its marker exists. A write that
-stops halfway therefore leaves the table as it was, a batch that is delivered again is recognised
-by its label, and the cost of a write follows the batch, not the table. One writer at a time.
+A table is divided into parts, such as key buckets or days. Each batch is written to a folder of its
+own and counts only once its commit exists, so a write that stops halfway leaves the table as it was,
+and a batch that is delivered again is recognised by its label. One writer at a time.
+
+A read opens only the parts that it asks for. A part that has gathered `fan_in` folders of one tier
+is merged into one folder of the next, by itself, so a row is rewritten logarithmically often. The
+latest commit names all live folders; the others may be expired by the storage's retention rules.
 """
 
-from collections.abc import Callable, Sequence
+import json
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Sequence
+from itertools import takewhile
 from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from offerrank.operators.joins import having_keys_of
 from offerrank.sources.files import Files
 from offerrank.sources.schemas import Schema, ddl
 
+BUCKETS_SETTING = "spark.offerrank.tableBuckets"
+DEFAULT_BUCKETS = 16
+DEFAULT_FAN_IN = 8
+
+
+def hash_buckets(spark: SparkSession, key: str) -> str:
+    """SQL that divides a table by the hash of `key`. A table keeps the number of buckets that it began with."""
+    return f"pmod(xxhash64({key}), {int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))})"
 
-class Batch(NamedTuple):
-    """A committed batch. A snapshot holds the whole table, so readers need nothing older."""
+
+class Commit(NamedTuple):
+    """The table after batch `number`: how it is divided, and each part's `runs` as [folder, tier], oldest first."""
 
     number: int
-    is_snapshot: bool
-    label: str
+    label: str | None
+    divided_by: str
+    runs: dict[str, list[list]]
 
 
 class AppendTable:
-    """A table that takes each labelled batch exactly once."""
+    """A table that takes each labelled batch exactly once. The SQL `divided_by` gives a row's part, never null."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, divided_by: str, fan_in: int = DEFAULT_FAN_IN):
+        self.spark, self.path, self.schema = spark, path, schema
+        self._divided_by, self._fan_in, self._files = divided_by, fan_in, Files(spark)
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str] = ()):
-        self.spark, self.path, self.schema, self.partition_by = spark, path, schema, list(partition_by)
-        self._files = Files(spark)
+    def latest(self) -> Commit:
+        """Commits are numbered from 1 without gaps, so a binary search finds the last without listing them."""
 
-    def batches(self) -> list[Batch]:
-        markers = (name.split("-", 2) for name in self._files.names(f"{self.path}/_committed"))
-        return [Batch(int(number), kind == "snapshot", unquote(label)) for number, kind, label in markers]
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._commit_path(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        if number := bisect_left(range(1, beyond), True, key=is_missing):
+            return Commit(**json.loads(self._files.first_line(self._commit_path(number))))
+        return Commit(0, None, self._divided_by, {})
 
     def holds(self, label: str) -> bool:
-        return any(batch.label == label for batch in self.batches())
+        return self._files.exists(self._label_path(label)) or self.latest().label == label
 
-    def append(self, label: str, rows: DataFrame, is_snapshot: bool = False) -> bool:
+    def append(self, label: str, rows: DataFrame) -> bool:
         """Commit `rows`, unless the label is already committed. Returns whether it wrote."""
-        committed = self.batches()
-        if any(batch.label == label for batch in committed):
+        if self.holds(label):
             return False
-        number, kind = len(committed), "snapshot" if is_snapshot else "changes"
-        rows.select(*self.schema).write.parquet(f"{self.path}/batch_no={number}", "overwrite", self.partition_by)
-        self._files.touch(f"{self.path}/_committed/{number:09d}-{kind}-{quote(label, safe='')}")
+        before = self.latest()
+        number, runs = before.number + 1, dict(before.runs)
+        touched = self._write(rows.select(*self.schema, F.lit(number).alias("batch_no")), f"batch={number}")
+        runs |= {part: [*runs.get(part, []), [f"batch={number}", 0]] for part in touched}
+        runs |= self._merge_crowded({part: runs[part] for part in touched}, f"_merged/batch={number}")
+
+        # The latest commit vouches for its own label, and a marker takes over before it is superseded.
+        if before.number and not self._files.exists(self._label_path(before.label)):
+            self._files.touch(self._label_path(before.label))
+        commit = Commit(number, label, before.divided_by, runs)
+        self._files.publish(self._commit_path(number), json.dumps(commit._asdict()))
         return True
 
-    def live_batches(self) -> list[Batch]:
-        """The latest snapshot and everything after it."""
-        committed = self.batches()
-        return committed[max((batch.number for batch in committed if batch.is_snapshot), default=0) :]
-
-    def read(self, label: str | None = None) -> DataFrame:
-        """The committed rows, or those of one batch, with their `batch_no`."""
-        batches = self.live_batches() if label is None else [b for b in self.batches() if b.label == label]
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts that these rows belong in."""
+        return [part for (part,) in self._with_part(rows).select("part").distinct().collect()]
+
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """The committed rows, or those of some parts, with their `batch_no`."""
+        runs = self.latest().runs
+        return self._scan(runs if parts is None else {part: runs.get(part, []) for part in parts})
+
+    def _condensed(self, rows: DataFrame, whole_parts: list[str]) -> DataFrame:
+        """What a merge keeps of `rows`, which include all rows of `whole_parts`."""
+        return rows
+
+    def _merge_crowded(self, runs: dict[str, list[list]], folder: str) -> dict[str, list[list]]:
+        """Merge the newest runs of the parts that have too many, and return those parts' runs."""
+        merging, staying = {}, {}
+        for part, own in runs.items():
+            older, tier = own[:-1], 0
+            # Like the carry of a counter, a merged run may complete the next tier too.
+            while len(list(takewhile(lambda run: run[1] == tier, reversed(older)))) >= self._fan_in - 1:
+                older, tier = older[: 1 - self._fan_in], tier + 1
+            if tier:
+                merging[part], staying[part] = own[len(older) :], [*older, [folder, tier]]
+        if not merging:
+            return {}
+        whole_parts = [part for part, own in staying.items() if len(own) == 1]
+        written = self._write(self._condensed(self._scan(merging), whole_parts), folder)
+        return {part: own if part in written else own[:-1] for part, own in staying.items()}
+
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("part", F.expr(self.latest().divided_by).cast("string"))
+
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        """Write one subfolder per part, in place of what a stopped attempt left, and return the parts."""
+        writer = self._with_part(rows).hint("rebalance", "part").write.options(partitionOverwriteMode="static")
+        writer.parquet(f"{self.path}/{folder}", "overwrite", ["part"])
+        names = self._files.names(f"{self.path}/{folder}")
+        return [name.removeprefix("part=") for name in names if name.startswith("part=")]
+
+    def _scan(self, runs: dict[str, list[list]]) -> DataFrame:
         schema = {**self.schema, "batch_no": "int"}
-        if not batches:
-            return self.spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in schema.items()))
-        folders = [f"{self.path}/batch_no={batch.number}" for batch in batches]
-        return self.spark.read.schema(ddl(schema)).option("basePath", self.path).parquet(*folders)
+        if folders := [f"{self.path}/{folder}/part={part}" for part, own in runs.items() for folder, _ in own]:
+            return self.spark.read.schema(ddl(schema)).parquet(*folders)
+        return self.spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in schema.items()))
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:09d}.json"
+
+    def _label_path(self, label: str) -> str:
+        return f"{self.path}/_labels/label-{quote(label, safe='')}"
+
+
+class _Changes(AppendTable):
+    """The changes of a keyed table. A merge keeps each key's latest, and a deletion only while older runs exist."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: list[str], divided_by: str, fan_in: int):
+        super().__init__(spark, path, {**schema, "deleted": "boolean"}, divided_by, fan_in)
+        self._keys = keys
+
+    def resolve(self, changes: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("batch_no"), "deleted")
+        is_latest = F.lag("batch_no").over(newest_first).isNull()
+        return changes.withColumn("is_latest", is_latest).where("is_latest").drop("is_latest")
+
+    def _condensed(self, rows: DataFrame, whole_parts: list[str]) -> DataFrame:
+        return self._with_part(self.resolve(rows)).where(~(F.col("deleted") & F.col("part").isin(whole_parts)))
 
 
 class UpsertTable:
     """A keyed table stored as its changes; the latest change of each key is resolved on reading.
 
-    Every `snapshot_every` batches the whole table is written out, which bounds the work of a read.
-    Older folders are then unused and may be expired by the storage's retention rules.
+    `divided_by` is SQL over the keys, and by default hashes the first.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], snapshot_every: int = 20):
-        self.schema, self.keys, self.snapshot_every = schema, list(keys), snapshot_every
-        self.changes = AppendTable(spark, path, {**schema, "deleted": "boolean"})
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        keys: Sequence[str],
+        divided_by: str | None = None,
+        fan_in: int = DEFAULT_FAN_IN,
+    ):
+        self.schema, self.keys = schema, list(keys)
+        self.changes = _Changes(spark, path, schema, self.keys, divided_by or hash_buckets(spark, keys[0]), fan_in)
 
     def holds(self, label: str) -> bool:
         return self.changes.holds(label)
 
+    def batch_count(self) -> int:
+        return self.changes.latest().number
+
     def upsert(self, label: str, rows: DataFrame, replacing: DataFrame | None = None) -> bool:
         """Insert or update `rows`, and delete the keys of `replacing` that are not among them."""
         changes = rows.select(*self.schema, F.lit(False).alias("deleted"))
         if replacing is not None:
             gone = replacing.select(*self.keys, F.lit(True).alias("deleted"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        live = self.changes.live_batches()
-        if len(live) < self.snapshot_every:
-            return self.changes.append(label, changes)
-        history = self.changes.read().unionByName(changes.withColumn("batch_no", F.lit(live[-1].number + 1)))
-        return self.changes.append(label, self._latest(history), is_snapshot=True)
-
-    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. `only` selects by key, before the shuffle that resolves the changes."""
-        return self._latest(only(self.changes.read())).select(*self.schema)
-
-    def _latest(self, changes: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch_no"), "deleted")
-        is_latest = F.lag("batch_no").over(newest_first).isNull()
-        return changes.withColumn("is_latest", is_latest).where(F.col("is_latest") & ~F.col("deleted"))
+        return self.changes.append(label, changes)
+
+    def read(
+        self, parts: Iterable[str] | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The current rows, or those of some parts. `only` selects by key, before the shuffle that resolves changes."""
+        return self.changes.resolve(only(self.changes.read(parts))).where(~F.col("deleted")).select(*self.schema)
+
+    def lookup(self, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+        """The current rows that share their `keys` (default: all) with one of `rows`, read from just their parts."""
+        return self.read(self.changes.parts_of(rows), having_keys_of(rows, keys or self.keys))

@@ -1,46 +1,87 @@
-"""Per-user results that follow the purchase stream."""
+"""Per-user results that follow the purchase stream.
+
+The lines themselves are not kept. What a later batch can need of them lies in keyed tables, of which
+it reads only the buckets of its own keys. Each table recognises a batch by its id, so after a crash
+only the missing writes are repeated.
+"""
+
+from abc import abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from offerrank.concurrency import together
 from offerrank.functions.values import or_empty
 from offerrank.lists.profile import profile_ranking
-from offerrank.operators.joins import having_keys_of
+from offerrank.operators.joins import stack
 from offerrank.operators.ranking import offer_lists
 from offerrank.operators.skew import HotKeys
-from offerrank.plans.positives import bought_displays, first_lines, positive_pairs
-from offerrank.sources.schemas import OFFER_CATEGORIES, PAIR, columns_of
+from offerrank.plans.positives import bought_displays, bought_pairs, first_lines, positive_pairs
+from offerrank.sources.batch_tables import UpsertTable
+from offerrank.sources.schemas import OFFER_CATEGORIES, PAIR, Schema, columns_of
 from offerrank.sources.storage import materialize
-from offerrank.streaming.revising import RevisingJob, Revision
+from offerrank.streaming.job import StreamJob, for_each_batch
+
+
+class _PurchaseJob(StreamJob):
+    schema: Schema
+    keys: list[str]
+
+    @abstractmethod
+    def apply(self, lines: DataFrame, label: str) -> None:
+        """Bring the state and the results up to date with one batch."""
+
+    @property
+    def table(self) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.output_dir}/results", self.schema, self.keys)
 
+    def state(self, name: str, keys: Sequence[str], *others: str) -> UpsertTable:
+        """A keyed table of some columns of the purchases."""
+        return UpsertTable(self.spark, f"{self.output_dir}/{name}", columns_of("purchases", [*keys, *others]), keys)
 
-class PositivePairs(RevisingJob):
+    def writer(self) -> DataStreamWriter:
+        lines = self.arrivals("purchases").select("purchase_id", *PAIR, "i_date")
+        return for_each_batch(lines, lambda arrived, label: self.apply(materialize(arrived), label))
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
+class PositivePairs(_PurchaseJob):
     """Keep the positive training pairs current.
 
     A late, earlier line can move a purchase to another time or user, and so withdraw a pair.
     """
 
-    event_schema = columns_of("purchases", ["purchase_id", *PAIR, "i_date"])
     schema = {**columns_of("purchases", PAIR), "n_purchases": "bigint", "first_purchase": "timestamp_ntz"}
     keys = PAIR
 
-    def events(self) -> DataFrame:
-        return self.arrivals("purchases").select(*self.event_schema)
+    def apply(self, lines: DataFrame, label: str) -> None:
+        by_purchase = self.state("first_lines", ["purchase_id"], "user_id", "i_date")
+        by_user, bought = self.state("occasions", ["user_id", "purchase_id"], "i_date"), self.state("bought", PAIR)
+        if by_purchase.holds(label):
+            return
+        before = materialize(by_purchase.lookup(lines))
+        touched = stack([before, lines])
+        earliest = materialize(first_lines(touched))
+        together(
+            self.spark,
+            lambda: by_user.upsert(label, earliest, replacing=before),
+            lambda: bought.upsert(label, bought_pairs(lines)),
+        )
 
-    def revise(self, arrived: DataFrame, logged: DataFrame) -> Revision:
-        touched_lines = logged.transform(having_keys_of(arrived, ["purchase_id"]))
-        of_affected_users = having_keys_of(touched_lines, ["user_id"])
-        their_lines = of_affected_users(logged)
-        occasions = first_lines(logged.transform(having_keys_of(their_lines, ["purchase_id"])))
-        bought = bought_displays(their_lines, self.tables.offers_train)
-        pairs = positive_pairs(occasions, bought, HotKeys.find(their_lines, ["user_id"]))
-        return Revision(pairs, replacing=self.table.read(of_affected_users))
+        occasions, history, stored = (table.lookup(touched, ["user_id"]) for table in (by_user, bought, self.table))
+        hot = HotKeys.find(occasions, ["user_id"])
+        self.table.upsert(label, positive_pairs(occasions, bought_displays(history, self.tables.offers_train), hot), stored)
+        # Last, because a repeated batch must still see whose each purchase was before.
+        by_purchase.upsert(label, earliest)
 
 
-class ListRefresh(RevisingJob):
+class ListRefresh(_PurchaseJob):
     """Refresh the profile list of every buyer in a batch, and leave all other lists alone."""
 
-    event_schema = columns_of("purchases", [*PAIR, "i_date"])
     schema = {
         "user_id": "string",
         "profile_size": "bigint",
@@ -49,19 +90,16 @@ class ListRefresh(RevisingJob):
     }
     keys = ["user_id"]
 
-    def events(self) -> DataFrame:
-        return self.arrivals("purchases").select(*self.event_schema)
+    def apply(self, lines: DataFrame, label: str) -> None:
+        if self.table.holds(label):
+            return
+        history = self.state("bought", PAIR, "i_date")
+        history.upsert(label, stack([history.lookup(lines), lines]).groupBy(*PAIR).agg(F.max("i_date").alias("i_date")))
 
-    def revise(self, arrived: DataFrame, logged: DataFrame) -> Revision:
         offers = self.tables.offers_train.select("offer_id", *OFFER_CATEGORIES, F.lit(True).alias("is_known"))
-        bought = materialize(
-            logged.transform(having_keys_of(arrived, ["user_id"]))
-            .groupBy(*PAIR)
-            .agg(F.max("i_date").alias("i_date"))
-            .join(offers, "offer_id", "left")
-        )
+        bought = materialize(history.lookup(lines, ["user_id"]).join(offers, "offer_id", "left"))
         buyers = bought.groupBy("user_id").agg(
             F.count("is_known").alias("profile_size"), F.max("i_date").alias("last_purchase")
         )
         lists = buyers.join(offer_lists(profile_ranking(bought, self.tables.offers_test)), "user_id", "left")
-        return Revision(lists.withColumn("purchased_coupons", F.array_join(or_empty("offer_ids"), " ")))
+        self.table.upsert(label, lists.withColumn("purchased_coupons", F.array_join(or_empty("offer_ids"), " ")))

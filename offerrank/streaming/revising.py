@@ -1,18 +1,19 @@
-"""The base of the jobs in which a late row can change or withdraw earlier results."""
+"""The base of the jobs in which a late event can change or withdraw the results around its time."""
 
 from abc import abstractmethod
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from offerrank.functions.times import day_number
-from offerrank.operators.joins import join_null_safe
 from offerrank.sources.batch_tables import AppendTable, UpsertTable
 from offerrank.sources.schemas import Schema
+from offerrank.sources.storage import materialize
 from offerrank.streaming.job import StreamJob, for_each_batch
 
+EVENT_DAY = "CAST(i_date AS DATE)"
+
 
 class Revision(NamedTuple):
     """Fresh result `rows`, and the stored rows that they stand in for, if any can disappear."""
@@ -22,7 +23,7 @@ class Revision(NamedTuple):
 
 
 class RevisingJob(StreamJob):
-    """Appends each batch to an event log, then recomputes from the log only what the batch can affect.
+    """Appends each batch to an event log divided by day, then recomputes from only the days that it can affect.
 
     Both writes are recognised by the batch's id, so a crash between them repeats just the second.
     """
@@ -30,28 +31,30 @@ class RevisingJob(StreamJob):
     event_schema: Schema
     schema: Schema
     keys: list[str]
+    results_divided_by = EVENT_DAY
 
     @abstractmethod
     def events(self) -> DataFrame:
         """The stream of rows to log."""
 
     @abstractmethod
-    def revise(self, arrived: DataFrame, logged: DataFrame) -> Revision:
-        """The changes due to `arrived`, which is already part of `logged`."""
+    def revise(self, arrived: DataFrame) -> Revision:
+        """The changes due to `arrived`, which is already part of the log."""
 
     @property
     def log(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.output_dir}/events", self.event_schema)
+        return AppendTable(self.spark, f"{self.output_dir}/events", self.event_schema, EVENT_DAY)
 
     @property
     def table(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.output_dir}/results", self.schema, self.keys)
+        return UpsertTable(self.spark, f"{self.output_dir}/results", self.schema, self.keys, self.results_divided_by)
 
     def writer(self) -> DataStreamWriter:
         def apply(events: DataFrame, label: str) -> None:
-            self.log.append(label, events)
             if not self.table.holds(label):
-                self.table.upsert(label, *self.revise(self.log.read(label), self.log.read()))
+                arrived = materialize(events)
+                self.log.append(label, arrived)
+                self.table.upsert(label, *self.revise(arrived))
 
         return for_each_batch(self.events(), apply)
 
@@ -59,11 +62,19 @@ class RevisingJob(StreamJob):
         return self.table.read()
 
 
-def reaching_into(logged: DataFrame, periods: DataFrame) -> DataFrame:
-    """The log from the `day` on which the earliest period begins. Parquet statistics skip the older batches."""
-    return logged.where(F.col("day") >= F.lit(periods.select(F.min(day_number("since"))).first()[0]))
+def _each_day() -> Column:
+    return F.explode(F.sequence(F.col("since").cast("date"), F.col("until").cast("date"))).alias("day")
+
+
+def days_of(periods: DataFrame) -> list[str]:
+    """The days that any period, from its `since` to its `until`, reaches into."""
+    days = periods.select(_each_day()).distinct().select(F.col("day").cast("string"))
+    return [day for (day,) in days.collect()]
 
 
-def within(events: DataFrame, periods: DataFrame, keys: list[str]) -> DataFrame:
-    """The events of each key of `periods` from its `since` to its `until`."""
-    return join_null_safe(events, periods, keys).where(F.col("i_date").between(F.col("since"), F.col("until")))
+def within(events: DataFrame, periods: DataFrame, keys: list[str], until: Column | None = None) -> DataFrame:
+    """The events that lie in any of their key's periods, from `since` to `until`. A hot key is spread by day."""
+    daily = periods.select(*(F.col(key).alias(f"period_{key}") for key in keys), "since", "until", _each_day())
+    matching = [F.expr(f"{key} = period_{key}") for key in keys] + [F.expr(f"{EVENT_DAY} = day")]
+    inside = F.col("i_date").between(F.col("since"), F.col("until") if until is None else until)
+    return events.join(daily, [*matching, inside], "left_semi")

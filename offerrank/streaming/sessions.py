@@ -5,14 +5,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerrank.functions.times import day_number, floor_div, micros
-from offerrank.operators.joins import join_null_safe
+from offerrank.functions.times import floor_div, micros
 from offerrank.plans.counters import signed_in
 from offerrank.sources.schemas import VISIT_CORE, columns_of
 from offerrank.sources.storage import materialize
-from offerrank.streaming.revising import RevisingJob, Revision, reaching_into, within
+from offerrank.streaming.revising import EVENT_DAY, RevisingJob, Revision, days_of, within
 
 SESSION_GAP = timedelta(minutes=30)
+# Sessions are stored under the day of their start, but the few that last longer than a day in this part.
+_LONG = "long"
 
 
 def sessionize(visits: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def sessionize(visits: DataFrame) -> DataFrame:
 class VisitSessions(RevisingJob):
     """Keep every session's size and outcome. A late visit can extend a stored session or join two."""
 
-    event_schema = {**columns_of("visits", VISIT_CORE), "day": "int"}
+    event_schema = columns_of("visits", VISIT_CORE)
     schema = {
         "user_id": "string",
         "session_start": "timestamp_ntz",
@@ -58,25 +59,21 @@ class VisitSessions(RevisingJob):
         "n_offers": "bigint",
         "purchases": "bigint",
     }
-    keys = ["user_id", "session_start"]
+    keys = ["user_id", "session_start", "session_end"]
+    results_divided_by = f"if(session_end - session_start > INTERVAL 1 DAY, '{_LONG}', string(date(session_start)))"
 
     def events(self) -> DataFrame:
-        return signed_in(self.arrivals("visits")).withColumn("day", day_number("i_date"))
-
-    def revise(self, arrived: DataFrame, logged: DataFrame) -> Revision:
-        gap = F.lit(SESSION_GAP)
-        news = _extent(arrived, "i_date", "i_date")
-        stored = self.table.read(lambda rows: join_null_safe(rows, news, ["user_id"], "left_semi"))
-        touched = materialize(
-            stored.join(news, "user_id")
-            .where((F.col("session_end") > F.col("since") - gap) & (F.col("session_start") < F.col("until") + gap))
-            .select("user_id", "session_start", "session_end")
-        )
-        periods = _extent(news.union(touched), "since", "until")
-        visits = within(reaching_into(logged, periods), periods, ["user_id"])
-        return Revision(sessionize(visits), replacing=touched)
+        return signed_in(self.arrivals("visits"))
 
+    def revise(self, arrived: DataFrame) -> Revision:
+        daily = arrived.groupBy("user_id", F.expr(EVENT_DAY).alias("day"))
+        news = materialize(daily.agg(F.min("i_date").alias("since"), F.max("i_date").alias("until")).drop("day"))
+        gap, since, until = F.lit(SESSION_GAP), F.col("since"), F.col("until")
+        reach = news.select(F.col("user_id").alias("visitor"), (since - gap).alias("since"), (until + gap).alias("until"))
+        start_days = days_of(reach.withColumn("since", since - F.lit(timedelta(days=1))))
+        is_reached = F.expr("user_id = visitor AND session_end > since AND session_start < until")
+        reached = self.table.read([*start_days, _LONG], lambda stored: stored.join(reach, is_reached, "left_semi"))
 
-def _extent(rows: DataFrame, start: str, end: str) -> DataFrame:
-    """Per user, the period `since` the earliest start `until` the latest end."""
-    return materialize(rows.groupBy("user_id").agg(F.min(start).alias("since"), F.max(end).alias("until")))
+        touched = materialize(reached.select(*self.keys))
+        periods = news.union(touched)
+        return Revision(sessionize(within(self.log.read(days_of(periods)), periods, ["user_id"])), replacing=touched)

@@ -5,14 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerrank.functions.times import day_number, micros
+from offerrank.functions.times import micros
 from offerrank.operators.joins import stack
 from offerrank.operators.running import lowest, totals_before
 from offerrank.operators.skew import HotKeys
 from offerrank.plans.counters import signed_in
 from offerrank.sources.schemas import PAIR, columns_of
 from offerrank.sources.storage import materialize
-from offerrank.streaming.revising import RevisingJob, Revision, reaching_into, within
+from offerrank.streaming.revising import EVENT_DAY, RevisingJob, Revision, days_of, within
 
 ATTRIBUTION_WINDOW = timedelta(hours=24)
 
@@ -21,24 +21,23 @@ class ViewLabels(RevisingJob):
     """Label each view by whether its user bought the offer within a day, whichever stream reports first."""
 
     keys = [*PAIR, "i_date"]
-    event_schema = {**columns_of("visits", keys), "is_purchase": "boolean", "day": "int"}
+    event_schema = {**columns_of("visits", keys), "is_purchase": "boolean"}
     schema = {**columns_of("visits", keys), "target": "int", "bought_at": "timestamp_ntz"}
 
     def events(self) -> DataFrame:
         sides = {False: signed_in(self.arrivals("visits")), True: self.arrivals("purchases")}
-        return stack(
-            rows.select(*self.keys, F.lit(is_purchase).alias("is_purchase"), day_number("i_date").alias("day"))
-            for is_purchase, rows in sides.items()
-        )
+        return stack(rows.select(*self.keys, F.lit(side).alias("is_purchase")) for side, rows in sides.items())
 
-    def revise(self, arrived: DataFrame, logged: DataFrame) -> Revision:
+    def revise(self, arrived: DataFrame) -> Revision:
         window, time, is_purchase = F.lit(ATTRIBUTION_WINDOW), F.col("i_date"), F.col("is_purchase")
         # A new purchase reaches back to views, and a new view forward to purchases.
         since, until = F.min(F.when(is_purchase, time - window).otherwise(time)), F.max(time) + window
-        periods = materialize(arrived.groupBy(*PAIR).agg(since.alias("since"), until.alias("until")))
-        recent = reaching_into(logged, periods)
+        periods = materialize(
+            arrived.groupBy(*PAIR, F.expr(EVENT_DAY).alias("day")).agg(since.alias("since"), until.alias("until"))
+        )
+        recent = self.log.read(days_of(periods))
         # A view is labelled only where its whole window is loaded.
-        complete = within(recent, periods, PAIR).where(is_purchase | (time + window <= F.col("until")))
+        complete = within(recent, periods, PAIR, F.when(is_purchase, F.col("until")).otherwise(F.col("until") - window))
         # Read backwards in time, a purchase comes before the views of its own instant.
         views = totals_before(
             complete.select(*self.keys, is_purchase).distinct(),

@@ -27,18 +27,16 @@ class VisitIngest(StreamJob):
 
     @property
     def table(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.output_dir}/visit_log", self.schema, partition_by=["visit_month"])
+        return AppendTable(self.spark, f"{self.output_dir}/visit_log", self.schema, divided_by="visit_month")
 
     def writer(self) -> DataStreamWriter:
         added = {"digest": F.xxhash64(*self.view), "visit_month": month_label("i_date")}
         return for_each_batch(self.arrivals("visits").select(*self.view).withColumns(added), self._append)
 
     def _append(self, views: DataFrame, label: str) -> None:
-        months = [month for (month,) in views.select("visit_month").distinct().collect()]
-        stored = self.table.read().where(F.col("visit_month").isin(months))
+        stored = self.table.read(self.table.parts_of(views))
         suspects = materialize(stored.join(views.select("digest").distinct(), "digest", "left_semi"))
-        unseen = join_null_safe(views.distinct(), suspects, self.view, "left_anti")
-        self.table.append(label, unseen.hint("rebalance", "visit_month"))
+        self.table.append(label, join_null_safe(views.distinct(), suspects, self.view, "left_anti"))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*self.view, "visit_month")
@@ -57,7 +55,7 @@ class RetainedVisits(StreamJob):
 
     @property
     def table(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.output_dir}/retained_visits", self.schema, partition_by=["test"])
+        return AppendTable(self.spark, f"{self.output_dir}/retained_visits", self.schema, divided_by="test")
 
     def writer(self) -> DataStreamWriter:
         areas = self.tables.stacked("offer_areas")

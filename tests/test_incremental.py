@@ -3,17 +3,18 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from offerrank.incremental.catalog import OfferCatalog
 from offerrank.incremental.counters import CounterTable
 from offerrank.incremental.purchase_history import PurchaseHistory
-from offerrank.sources.batch_tables import UpsertTable
+from offerrank.sources.batch_tables import BUCKETS_SETTING, UpsertTable
 from offerrank.sources.schemas import SCHEMAS, ddl
 from offerrank.sources.storage import small_table
 from tests.made_up import DAY, HOUR, NOON, as_arrow, line, offer, view
-from tests.support import assert_same_rows, expected, tuples
+from tests.support import assert_same_rows, expected, settings, tuples
 
 KEYED = {"key": "string", "n": "int"}
 
@@ -22,9 +23,9 @@ def frame(spark, table, rows):
     return spark.createDataFrame(as_arrow(table, rows), ddl(SCHEMAS[table]))
 
 
-def test_upserts_and_deletes_act_like_a_dictionary_across_snapshots(spark, tmp_path):
+def test_upserts_and_deletes_act_like_a_dictionary_across_merges(spark, tmp_path):
     rng, keys, wanted = random.Random(12), ["a", "b", "c", "d", None], {}
-    table = UpsertTable(spark, str(tmp_path), KEYED, ["key"], snapshot_every=3)
+    table = UpsertTable(spark, str(tmp_path), KEYED, ["key"], divided_by="pmod(hash(key), 2)", fan_in=2)
     assert tuples(table.read()) == []
     for number in range(8):
         gone, written = rng.sample(keys, 2), {key: number for key in rng.sample(keys, number % 4)}
@@ -32,7 +33,7 @@ def test_upserts_and_deletes_act_like_a_dictionary_across_snapshots(spark, tmp_p
         assert table.upsert(f"2012-01/{number}: é", rows, replacing)
         wanted = {key: value for key, value in wanted.items() if key not in gone} | written
         assert Counter(tuples(table.read())) == Counter(wanted.items())
-        assert len(table.changes.live_batches()) <= 3
+        assert all(len(runs) <= 3 for runs in table.changes.latest().runs.values())
     assert not table.upsert("2012-01/0: é", rows)
 
 
@@ -43,12 +44,31 @@ def test_a_stopped_write_leaves_the_table_as_it_was_and_can_be_repeated(spark, t
     with pytest.raises(Exception, match="stopped"):
         table.upsert("second", update.withColumn("n", F.raise_error(F.lit("stopped")).cast("int")))
     leftovers = small_table(spark, [("junk", 9, False)], f"{ddl(KEYED)}, deleted boolean")
-    leftovers.write.parquet(f"{tmp_path}/batch_no=1", "append")
+    leftovers.write.parquet(f"{tmp_path}/batch=2/part=0", "append")
     assert tuples(table.read()) == [("a", 1)]
     table.upsert("second", update)
     assert tuples(table.read()) == [("a", 2)]
 
 
+def test_batches_of_one_key_read_and_rewrite_only_its_bucket(spark, tmp_path):
+    def table():
+        return UpsertTable(spark, str(tmp_path), KEYED, ["key"], fan_in=3)
+
+    def rows_in(paths):
+        return sum(pq.read_metadata(str(path).removeprefix("file://")).num_rows for path in paths)
+
+    with settings(spark, {BUCKETS_SETTING: "25"}):
+        table().upsert("all", spark.range(50_000).selectExpr("string(id) AS key", "0 AS n"))
+    first_files = set(tmp_path.rglob("*.parquet"))
+    for number in (1, 2, 3):
+        change = small_table(spark, [("7", number)], ddl(KEYED))
+        found = table().lookup(change)
+        assert tuples(found) == [("7", number - 1)] and rows_in(found.inputFiles()) < 2_200
+        table().upsert(str(number), change)
+    assert 1_800 < rows_in(set(tmp_path.rglob("*.parquet")) - first_files) < 2_200
+    assert tuples(table().read().selectExpr("count(*)", "sum(n)")) == [(50_000, 3)]
+
+
 @pytest.mark.parametrize("groups", [[[1, 2, 3]], [[3], [1, 2], [3]], [[2], [1], [3]]])
 def test_the_newest_record_wins_in_any_order_of_merges(spark, tmp_path, groups):
     def delivery(file_id, time, *records):
@@ -88,7 +108,7 @@ def test_a_late_visit_rewrites_only_what_follows_it(spark, tmp_path):
     counters.merge("late", frame(spark, "visits", [view("u", "o", NOON + HOUR)]))
     stored = counters.read().where("offer_id = 'o'").select(F.hour("i_date"), "batch", "visit_cumcount", "revised")
     assert sorted(tuples(stored)) == [(12, 1, 0, False), (13, 1, 0, False), (13, 2, 1, False), (14, 1, 2, True)]
-    assert counters.table.changes.read("late").count() == 2
+    assert counters.table.changes.read().where("batch_no = 2").count() == 2
 
 
 def test_purchase_history_keeps_repeats_but_not_replays(spark, tmp_path):

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from offerrank.jobs import STREAM_JOBS
+from offerrank.sources.batch_tables import AppendTable
 from offerrank.sources.tables import open_tables
 from offerrank.streaming.aggregates import OfferDemand, PairCounters
 from offerrank.streaming.purchases import ListRefresh, PositivePairs
@@ -125,6 +126,34 @@ def test_a_late_visit_joins_two_sessions(spark, empty_dir, tmp_path):
     ]
 
 
+def test_a_visit_extends_a_session_that_began_days_before(spark, empty_dir, tmp_path):
+    land(tmp_path, "first", visits=[view("u", "a", NOON + step * HOUR / 3) for step in range(300)])
+    drain(VisitSessions, spark, empty_dir, tmp_path)
+    land(tmp_path, "next", visits=[view("u", "a", NOON + 100 * HOUR)])
+    assert drain(VisitSessions, spark, empty_dir, tmp_path) == [("u", NOON, NOON + 100 * HOUR, 301, 1, 0)]
+
+
+@pytest.mark.parametrize("kind", [VisitSessions, ViewLabels, PositivePairs, ListRefresh])
+def test_a_small_batch_with_a_late_row_reads_a_small_part_of_each_table(spark, tmp_path, monkeypatch, kind):
+    def logs(*events):
+        return {"visits": [view(*event) for event in events], "purchases": [line(str(event), *event) for event in events]}
+
+    def recording(table, parts=None):
+        stored = table.latest().runs.keys()
+        shares.append(len(stored if parts is None else stored & set(parts)) / len(stored))
+        return read(table, parts)
+
+    read, shares = AppendTable.read, []
+    data_dir = write_tables(tmp_path / "tables", offers_train=[offer("a", NOON, NOON + 99 * DAY)])
+    job = kind(open_tables(spark, data_dir), f"{tmp_path}/landing", f"{tmp_path}/job")
+    land(tmp_path, "month", **logs(*((f"u{number}", "a", NOON + number % 30 * DAY) for number in range(90))))
+    job.drain()
+    land(tmp_path, "small", **logs(("u1", "a", NOON), ("u1", "a", NOON + 30 * DAY)))
+    monkeypatch.setattr(AppendTable, "read", recording)
+    job.drain()
+    assert 0 < max(shares) <= 0.2
+
+
 def test_view_labels(replay, awkward):
     bought, wanted = grouped(awkward["purchases"], "user_id", "offer_id"), Counter()
     for user_id, offer_id, seen in grouped(awkward["visits"], "user_id", "offer_id", "i_date"):
