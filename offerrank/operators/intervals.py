@@ -15,28 +15,33 @@ from offerrank.sources.storage import materialize
 
 # Up to this many, a day's cuts are searched as a short array.
 _FEW_CUTS_A_DAY = 48
+_BUCKET_DAYS = [4, 128]
 
 
 def join_during(events: DataFrame, time: str, spans: DataFrame, start: str, end: str, keys: Sequence[str]) -> DataFrame:
     """Pair each event with the spans that have its keys and `start <= time <= end`.
 
-    Spans are cut into days, which turns the range join into an equi-join and spreads a hot key
-    over the calendar. They are first clipped to the period of the events, so an open-ended span
+    Time is cut into buckets, which turns the range join into an equi-join and spreads a hot key
+    over the calendar. A span takes the width at which it covers only a few, and an event is looked
+    up at each width. Spans are first clipped to the period of the events, so an open-ended one
     stays cheap.
     """
-    day = day_number(time)
+    day, width = day_number(time), F.col("_width")
     first = F.greatest(day_number(start), events.select(F.min(day)).scalar())
     last = F.least(day_number(end), events.select(F.max(day)).scalar())
-    daily = (
+    fitting = (F.when(F.col("_last") - F.col("_first") <= 2 * days, days) for days in _BUCKET_DAYS)
+    bucketed = (
         spans.withColumns({"_first": first, "_last": last})
         .where(F.col("_first") <= F.col("_last"))
-        .withColumn("_day", F.explode(F.sequence("_first", "_last")))
+        .withColumn("_width", F.coalesce(*fitting, F.lit(_BUCKET_DAYS[-1])))
+        .withColumn("_bucket", F.explode(F.expr("sequence(floor(_first / _width), floor(_last / _width))")))
     )
     return (
-        events.withColumn("_day", day)
-        .join(daily, [*keys, "_day"])
+        events.withColumn("_width", F.explode(F.lit(_BUCKET_DAYS)))
+        .withColumn("_bucket", F.floor(day / width))
+        .join(bucketed, [*keys, "_width", "_bucket"])
         .where(F.col(time).between(F.col(start), F.col(end)))
-        .drop("_day", "_first", "_last")
+        .drop("_width", "_bucket", "_first", "_last")
     )
 
 

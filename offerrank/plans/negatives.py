@@ -15,7 +15,7 @@ from offerrank.operators.intervals import cover_index
 from offerrank.operators.joins import stack
 from offerrank.operators.numbering import number_rows
 from offerrank.operators.skew import spread
-from offerrank.plans.positives import bought_displays, bought_pairs, first_lines
+from offerrank.plans.positives import Shopping, bought_pairs, first_lines, with_displays
 from offerrank.sources.schemas import PAIR
 from offerrank.sources.storage import materialize
 from offerrank.sources.tables import Tables, open_tables
@@ -39,12 +39,12 @@ def _before_displays(tables: Tables) -> DataFrame:
     return tables.offers_train.select(micros("dispfrom") - 1)
 
 
-def _member_occasions(tables: Tables, how: str) -> DataFrame:
+def _member_occasions(occasions: DataFrame, users: DataFrame, how: str) -> DataFrame:
     """Purchases with the interval that a display must cover to be shown then and to overlap membership.
 
     It is the moment of purchase, stretched back to an earlier withdrawal or on to a later registration.
     """
-    return first_lines(tables.purchases).join(tables.users, "user_id", how).select(
+    return occasions.join(users, "user_id", how).select(
         *_PURCHASE,
         F.col("reg_date").isNotNull().alias("is_member"),
         F.least(micros("i_date"), micros("withdraw_date")).alias("start"),
@@ -52,26 +52,25 @@ def _member_occasions(tables: Tables, how: str) -> DataFrame:
     )
 
 
-def sample_negatives(tables: Tables, n: int = NEGATIVES_PER_PURCHASE, seed: int = 0) -> DataFrame:
+def sample_negatives(tables: Tables, shopping: Shopping, n: int = NEGATIVES_PER_PURCHASE, seed: int = 0) -> DataFrame:
     """Draw `n` distinct offers uniformly from each purchase's pool, or all of a smaller pool.
 
     The offers open to a purchase are numbered implicitly; seeded hashes pick numbers, and an
     equi-join turns them into offers. Repeats and bought offers are discarded. The few purchases
     left short try again with more numbers, at last with all of them, so no pool is cut off.
     """
-    occasions = _member_occasions(tables, "inner").drop("is_member")
+    occasions = _member_occasions(shopping.occasions, tables.users, "inner").drop("is_member")
     index = cover_index(_displays(tables.offers_train, "offer_id"), occasions, [], _before_displays(tables))
     shelves, waiting = together(
         tables.spark,
         lambda: number_rows(index.spans.drop("start"), [F.desc("end"), "offer_id"], "place", ["block"]).drop("end"),
         lambda: materialize(_chain_blocks(index.probes)),
     )
-    bought = bought_pairs(tables.purchases)
 
     finished, tries = [], n + _SPARE_TRIES
     while not finished or not waiting.isEmpty():
-        picked = _pick_places(waiting, tries, seed).join(shelves, ["block", "place"]).join(bought, PAIR, "left_anti")
-        finished.append(materialize(_complete_draws(picked, n, seed)))
+        picked = _pick_places(waiting, tries, seed).join(shelves, ["block", "place"])
+        finished.append(materialize(_complete_draws(picked.join(shopping.bought, PAIR, "left_anti"), n, seed)))
         waiting = waiting.where(~_tries_all(tries)).join(finished[-1].where("draw = 1"), "purchase_id", "left_anti")
         tries *= _RETRY_GROWTH
     return stack(finished).withColumn("target", F.lit(0))
@@ -124,7 +123,8 @@ def _complete_draws(picked: DataFrame, n: int, seed: int) -> DataFrame:
 
 def negative_examples(spark: SparkSession, data_dir: str, n: int = NEGATIVES_PER_PURCHASE, seed: int = 0) -> DataFrame:
     """For each purchase, nine past offers that were on display and open to its user, but never bought."""
-    return sample_negatives(open_tables(spark, data_dir), n, seed)
+    tables = open_tables(spark, data_dir).require("purchases", "offers_train", "users")
+    return sample_negatives(tables, Shopping.of(tables.purchases), n, seed)
 
 
 def negative_pool_sizes(spark: SparkSession, data_dir: str, n: int = NEGATIVES_PER_PURCHASE) -> DataFrame:
@@ -134,14 +134,14 @@ def negative_pool_sizes(spark: SparkSession, data_dir: str, n: int = NEGATIVES_P
     """
     tables = open_tables(spark, data_dir).require("purchases", "offers_train", "users")
     # A null owner stands for the whole catalogue, any other for what that user bought.
-    bought = _displays(bought_displays(tables.purchases, tables.offers_train), "user_id")
+    bought = _displays(with_displays(bought_pairs(tables.purchases), tables.offers_train), "user_id")
     spans = stack([bought.withColumnRenamed("user_id", "owner"), _displays(tables.offers_train)])
 
     moment = F.struct(micros("i_date").alias("start"), micros("i_date").alias("end"))
     intervals = F.array_distinct(F.array(moment, F.struct("start", "end")))
     is_stretched = F.col("start") < F.col("end")
     probes = (
-        _member_occasions(tables, "left")
+        _member_occasions(first_lines(tables.purchases), tables.users, "left")
         .select(*_PURCHASE, "is_member", F.inline(intervals))
         .withColumn("owner", F.explode(F.array("user_id", F.lit(None))))
     )

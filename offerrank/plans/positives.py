@@ -1,11 +1,14 @@
 """Positive examples: the offers that a user bought and that were on display when they shopped."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerrank.operators.intervals import count_during, join_during
 from offerrank.operators.skew import HotKeys
 from offerrank.sources.schemas import PAIR
+from offerrank.sources.storage import materialize_all
 from offerrank.sources.tables import open_tables
 
 
@@ -20,13 +23,24 @@ def bought_pairs(purchases: DataFrame) -> DataFrame:
     return purchases.select(*PAIR).distinct()
 
 
-def bought_displays(purchases: DataFrame, offers: DataFrame) -> DataFrame:
+class Shopping(NamedTuple):
+    """All that labelling needs of the purchases: their `first_lines` and their `bought_pairs`, each stored once."""
+
+    occasions: DataFrame
+    bought: DataFrame
+
+    @classmethod
+    def of(cls, purchases: DataFrame) -> "Shopping":
+        return cls(*materialize_all(first_lines(purchases), bought_pairs(purchases)))
+
+
+def with_displays(bought: DataFrame, offers: DataFrame) -> DataFrame:
     """The bought pairs whose offer is known, with its display interval."""
-    return bought_pairs(purchases).join(offers.select("offer_id", "dispfrom", "dispend"), "offer_id")
+    return bought.join(offers.select("offer_id", "dispfrom", "dispend"), "offer_id")
 
 
 def positive_pairs(occasions: DataFrame, bought: DataFrame, hot: HotKeys) -> DataFrame:
-    """The `bought_displays` during which their user made any of the purchases in `occasions`."""
+    """The `bought` pairs `with_displays` during which their user made any of the purchases in `occasions`."""
     counted = count_during(occasions, "i_date", bought, "dispfrom", "dispend", ["user_id"], hot)
     return counted.select(*PAIR, F.col("n_events").alias("n_purchases"), F.col("first_event").alias("first_purchase"))
 
@@ -34,6 +48,6 @@ def positive_pairs(occasions: DataFrame, bought: DataFrame, hot: HotKeys) -> Dat
 def positive_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each purchase, the past offers then on display that its user bought at any time."""
     tables = open_tables(spark, data_dir)
-    bought = bought_displays(tables.purchases, tables.offers_train)
+    bought = with_displays(bought_pairs(tables.purchases), tables.offers_train)
     pairs = join_during(first_lines(tables.purchases), "i_date", bought, "dispfrom", "dispend", ["user_id"])
     return pairs.select("purchase_id", "offer_id", "user_id", "i_date", F.lit(1).alias("target"))

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerrank.concurrency import together
+from offerrank.concurrency import in_parallel, together
 from offerrank.functions.geo import point, squared_degrees
 from offerrank.functions.values import or_empty, same_value
 from offerrank.operators.joins import join_salted, join_within_radius
@@ -19,14 +19,15 @@ from offerrank.plans.offer_features import OfferVectors
 from offerrank.plans.offers import LISTED_ATTRIBUTES, listed_attributes, locate_listings, with_area_counts
 from offerrank.plans.users import locate, user_homes, with_suffix
 from offerrank.sources.schemas import PAIR
-from offerrank.sources.storage import leaves_no_scratch, materialize, materialize_all, output_root, store
+from offerrank.sources.storage import leaves_no_scratch, materialize, output_root, scratch_dir, store
 from offerrank.sources.tables import Tables, open_tables
 
 # The pruning radius in squared degrees, about 1.8 degrees.
 RADIUS_LIMIT = 3.33
 COUNTERS = ("purchase_cumsum", "visit_cumcount")
+HOME = ["latitude_user", "longitude_user"]
 # All that a cold row takes from its user.
-PROFILE = ("is_female", "age", "pref_name_user")
+PROFILE = ("is_female", "age", "pref_name_user", *HOME)
 
 
 class Pruning(NamedTuple):
@@ -100,16 +101,16 @@ def _model_columns(rows: DataFrame, *extras: str) -> DataFrame:
     )
 
 
-def training_rows(tables: Tables, pruning: Pruning = DEFAULT_PRUNING) -> DataFrame:
-    """The retained visits to past offers. Counters date from before the pruning."""
-    tables.require("visits", "offers_train", "offer_areas_train", "users", "locations")
-    users, hot, listings = together(
+def training_rows(tables: Tables, pruning: Pruning = DEFAULT_PRUNING, users: DataFrame | None = None) -> DataFrame:
+    """The retained visits to past offers, with counters from before the pruning. `users` replaces the `visitors`."""
+    tables.require("visits", "offers_train", "offer_areas_train", "locations")
+    located, hot, listings = together(
         tables.spark,
-        lambda: visitors(tables),
+        lambda: visitors(tables) if users is None else users,
         lambda: hot_users_and_offers(tables.visits),
         lambda: materialize(_listings(tables, "train", pruning)),
     )
-    return _model_columns(retain_visits(counted_visits(tables.visits, hot), users, listings, hot, pruning.limit))
+    return _model_columns(retain_visits(counted_visits(tables.visits, hot), located, listings, hot, pruning.limit))
 
 
 class Candidates(NamedTuple):
@@ -120,28 +121,37 @@ class Candidates(NamedTuple):
     nearby: DataFrame
 
     @classmethod
-    def find(cls, tables: Tables, pruning: Pruning = DEFAULT_PRUNING) -> "Candidates":
-        tables.require("visits", "offers_test", "offer_areas_test", "users", "locations")
+    def load(cls, spark: SparkSession, folder: str) -> "Candidates":
+        return cls(*(spark.read.parquet(f"{folder}/{name}") for name in cls._fields))
+
+    @classmethod
+    def find(
+        cls, tables: Tables, pruning: Pruning = DEFAULT_PRUNING, users: DataFrame | None = None, folder: str = ""
+    ) -> "Candidates":
+        """Store the parts in `folder`, or else as scratch. `users` replaces the `visitors`."""
+        tables.require("visits", "offers_test", "offer_areas_test", "locations")
         # Counters run per offer, so the rest of the log can be dropped before it is shuffled.
         previews = tables.visits.join(tables.offer_areas_test, "offer_id", "left_semi")
-        users, hot, listings = together(
+        located, hot, listings = together(
             tables.spark,
-            lambda: visitors(tables),
+            lambda: visitors(tables) if users is None else users,
             lambda: hot_users_and_offers(previews),
             lambda: materialize(_listings(tables, "test", pruning)),
         )
-        nearby = join_within_radius(home_places(tables.locations), point("_user"), listings, point(), pruning.limit)
-        warm = _model_columns(retain_visits(counted_visits(previews, hot), users, listings, hot, pruning.limit))
-        return cls(users, *materialize_all(warm, nearby.drop("latitude_user", "longitude_user")))
+        homes = (home_places(tables.locations) if users is None else users).select(*HOME).distinct()
+        nearby = join_within_radius(homes, point("_user"), listings, point(), pruning.limit)
+        warm = _model_columns(retain_visits(counted_visits(previews, hot), located, listings, hot, pruning.limit))
+        parts, folder = cls(located, warm, nearby)._asdict(), folder or scratch_dir(tables.spark)
+        return cls(*in_parallel(tables.spark, lambda name: store(parts[name], f"{folder}/{name}"), parts))
 
     def near(self, users: DataFrame) -> DataFrame:
         """Each of `users` with each listing near their home."""
-        return users.join(self.nearby, "pref_name_user")
+        return users.join(self.nearby, HOME)
 
     def displaced(self) -> DataFrame:
         """The part of `near` that gives no cold row, because its user and offer are warm."""
         seen = self.warm.select(*PAIR).distinct().join(self.users, "user_id")
-        return seen.join(self.nearby, ["pref_name_user", "offer_id"])
+        return seen.join(self.nearby, [*HOME, "offer_id"])
 
 
 def as_cold_rows(near: DataFrame, *extras: str) -> DataFrame:
@@ -150,9 +160,11 @@ def as_cold_rows(near: DataFrame, *extras: str) -> DataFrame:
     return _model_columns(near.withColumns(zeros), *extras)
 
 
-def candidate_rows(tables: Tables, pruning: Pruning = DEFAULT_PRUNING) -> DataFrame:
+def candidate_rows(
+    tables: Tables, pruning: Pruning = DEFAULT_PRUNING, users: DataFrame | None = None, parts_dir: str = ""
+) -> DataFrame:
     """The retained visits to coming offers (`warm`), and zero-counter rows for all other nearby listings."""
-    parts = Candidates.find(tables, pruning)
+    parts = Candidates.find(tables, pruning, users, parts_dir)
     # A user's warm offers, at most the coming week's, are attached before the fan-out to nearby
     # listings, so that the far larger result needs no shuffle for an anti join.
     seen = parts.warm.groupBy("user_id").agg(F.collect_set("offer_id").alias("seen"))

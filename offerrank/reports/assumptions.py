@@ -10,6 +10,7 @@ from offerrank.operators.ranking import top_k
 from offerrank.plans.counters import signed_in
 from offerrank.plans.negatives import sample_negatives
 from offerrank.plans.offers import locate_listings
+from offerrank.plans.positives import Shopping
 from offerrank.plans.users import locate
 from offerrank.plans.visit import RADIUS_LIMIT, visitors
 from offerrank.sources.schemas import PAIR
@@ -49,7 +50,8 @@ def doubtful_negatives(spark: SparkSession, data_dir: str, seed: int = 0) -> Dat
     Sampling rules out only what has a purchase line, and some purchases have none.
     """
     tables = open_tables(spark, data_dir).require("purchases", "offers_train", "users", "visits")
-    drawn = sample_negatives(tables, seed=seed).groupBy(*PAIR).agg(F.count("*").alias("n_draws"))
+    negatives = sample_negatives(tables, Shopping.of(tables.purchases), seed=seed)
+    drawn = negatives.groupBy(*PAIR).agg(F.count("*").alias("n_draws"))
     seen = signed_in(tables.visits).groupBy(*PAIR).agg(
         F.count("*").alias("views"), (F.max("purchase_flg") == 1).alias("was_bought")
     )

@@ -55,7 +55,7 @@ def candidate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = open_tables(spark, data_dir)
     parts = visit.Candidates.find(tables)
-    homes = parts.users.select("user_id", "pref_name_user")
+    homes = parts.users.select("user_id", *visit.HOME)
 
     def tally(rows: DataFrame, keys: list[str], warm: bool = False, sign: int = 1) -> DataFrame:
         counted = rows.groupBy(*keys).agg((F.count("*") * sign).alias("n_rows"), F.lit(sign).alias("n_pairs"))
@@ -66,18 +66,18 @@ def candidate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         return sums.where(F.col("n_pairs") > 0)
 
     near_home, by_pair = materialize_all(
-        tally(parts.nearby, ["pref_name_user", "offer_id"]),
+        tally(parts.nearby, [*visit.HOME, "offer_id"]),
         stack([tally(parts.warm, PAIR, warm=True), tally(parts.displaced(), PAIR, sign=-1)]),
     )
-    users = total(stack([by_pair, homes.join(total(near_home, "pref_name_user"), "pref_name_user")]), "user_id")
+    users = total(stack([by_pair, homes.join(total(near_home, *visit.HOME), visit.HOME)]), "user_id")
     by_user = users.join(tables.roster, "user_id", "left").groupBy("scope").agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_pairs").alias("n_pairs"),
         F.count("*").alias("n_users"),
         F.count("line_no").alias("on_roster"),
     )
-    residents = homes.groupBy("pref_name_user").agg(F.count("*").alias("n_pairs"))
-    offers = total(stack([by_pair, near_home.drop("n_pairs").join(residents, "pref_name_user")]), "offer_id")
+    residents = homes.groupBy(*visit.HOME).agg(F.count("*").alias("n_pairs"))
+    offers = total(stack([by_pair, near_home.drop("n_pairs").join(residents, visit.HOME)]), "offer_id")
     return (
         _one_row_each(spark, "scope", ["warm", "cold", "all"])
         .join(by_user, "scope", "left")

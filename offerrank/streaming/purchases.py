@@ -18,7 +18,7 @@ from offerrank.lists.profile import profile_ranking
 from offerrank.operators.joins import stack
 from offerrank.operators.ranking import offer_lists
 from offerrank.operators.skew import HotKeys
-from offerrank.plans.positives import bought_displays, bought_pairs, first_lines, positive_pairs
+from offerrank.plans.positives import bought_pairs, first_lines, positive_pairs, with_displays
 from offerrank.sources.batch_tables import UpsertTable
 from offerrank.sources.schemas import OFFER_CATEGORIES, PAIR, Schema, columns_of
 from offerrank.sources.storage import materialize
@@ -73,8 +73,8 @@ class PositivePairs(_PurchaseJob):
         )
 
         occasions, history, stored = (table.lookup(touched, ["user_id"]) for table in (by_user, bought, self.table))
-        hot = HotKeys.find(occasions, ["user_id"])
-        self.table.upsert(label, positive_pairs(occasions, bought_displays(history, self.tables.offers_train), hot), stored)
+        displays = with_displays(history, self.tables.offers_train)
+        self.table.upsert(label, positive_pairs(occasions, displays, HotKeys.find(occasions, ["user_id"])), stored)
         # Last, because a repeated batch must still see whose each purchase was before.
         by_purchase.upsert(label, earliest)
 

@@ -103,7 +103,7 @@ def ten_best(scored) -> dict[str, list[str]]:
 
 def test_content_stand_ins_change_no_list(spark, planted_dir, forest_run):
     tables, model = open_tables(spark, planted_dir), load_pipeline(f"{forest_run[1]}/model")
-    wanted = ten_best(score(model, spark.read.parquet(f"{forest_run[1]}/candidates")))
+    wanted = ten_best(score(model, spark.read.parquet(f"{forest_run[1]}/candidates/rows")))
     assert {row["user_id"]: row["purchased_coupons"].split() for row in forest_run[0] if row["n_offers"]} == wanted
     assert dict(tuples(content_model.rank_for_users(model, tables, tables.users).drop("scores"))) == wanted
 
