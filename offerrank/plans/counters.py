@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from offerrank.functions.times import micros
 from offerrank.functions.values import minus_floored
+from offerrank.operators.joins import join_salted
 from offerrank.operators.running import sums_so_far
 from offerrank.operators.skew import HotKeys
 from offerrank.sources.schemas import PAIR, VISIT_CORE
@@ -21,6 +22,12 @@ def hot_users_and_offers(log: DataFrame) -> HotKeys:
     return HotKeys.find(log.where(F.col("user_id").isNotNull()), ["user_id"], ["offer_id"], PAIR)
 
 
+def with_user_and_offer(visits: DataFrame, users: DataFrame, offers: DataFrame) -> DataFrame:
+    """The `signed_in` visits of known users to known offers, with the columns of both. Hot keys are salted."""
+    hot = hot_users_and_offers(visits)
+    return join_salted(join_salted(signed_in(visits), offers, "offer_id", hot), users, "user_id", hot)
+
+
 def visit_order() -> Column:
     """An integer that orders visits by time and, within an instant, views before purchases."""
     return micros("i_date") * 2 + F.col("purchase_flg")

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from offerrank.functions.geo import point, squared_degrees
 from offerrank.functions.values import or_zero
 from offerrank.operators.cleaning import fill_with_mode
+from offerrank.operators.joins import join_salted
 from offerrank.operators.ranking import top_k
-from offerrank.plans.counters import signed_in
+from offerrank.plans.counters import hot_users_and_offers, signed_in
 from offerrank.plans.negatives import sample_negatives
 from offerrank.plans.offers import locate_listings
 from offerrank.plans.positives import Shopping
@@ -66,9 +67,9 @@ def coordinate_rounding_effect(spark: SparkSession, data_dir: str, limit: float
     """
     tables = open_tables(spark, data_dir).require("visits", "users", "offer_areas_train", "locations")
     home = ["pref_name_user", "latitude_user", "longitude_user"]
+    mere_views = signed_in(tables.visits).where(F.col("purchase_flg") == 0)
     views = (
-        tables.visits.where(F.col("purchase_flg") == 0)
-        .join(visitors(tables), "user_id")
+        join_salted(mere_views, visitors(tables), "user_id", hot_users_and_offers(mere_views))
         .groupBy("offer_id", *home)
         .agg(F.count("*").alias("views"))
     )

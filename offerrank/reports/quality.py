@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerrank.operators.cleaning import categorical_columns, melt
-from offerrank.operators.joins import stack
+from offerrank.operators.joins import join_salted, stack
 from offerrank.operators.numbering import number_rows
+from offerrank.operators.skew import HotKeys
 from offerrank.sources.schemas import DICTIONARY_OF, PAIR, SCHEMAS
 from offerrank.sources.storage import leaves_no_scratch, materialize, output_root, store
 from offerrank.sources.tables import Tables, open_tables
@@ -22,6 +23,13 @@ def _marked(rows: DataFrame, known: DataFrame, key: str, mark: str) -> DataFrame
     return rows.join(known.select(key, F.lit(True).alias(mark)), key, "left")
 
 
+def _with_member_and_display(log: DataFrame, users: DataFrame, offers: DataFrame) -> DataFrame:
+    """Mark a log's known users as `member` and add its known offers' displays. Hot keys, null included, are salted."""
+    hot = HotKeys.find(log, ["user_id"], ["offer_id"])
+    marked = join_salted(log, users.select("user_id", F.lit(True).alias("member")), "user_id", hot, "left")
+    return join_salted(marked, offers.select("offer_id", "dispfrom", "dispend"), "offer_id", hot, "left")
+
+
 def _integrity_rules(tables: Tables) -> Iterator[tuple[DataFrame, DataFrame, dict[str, Column]]]:
     """Per source: its rows, the same rows joined to what they refer to, and when each rule is broken."""
 
@@ -31,19 +39,18 @@ def _integrity_rules(tables: Tables) -> Iterator[tuple[DataFrame, DataFrame, dic
     offers, listings, users = tables.stacked("offers"), tables.stacked("offer_areas"), tables.users
 
     shared_ids = materialize(tables.purchases.groupBy("purchase_id").count().where(F.col("count") > 1))
-    lines = _marked(_marked(tables.purchases, users, "user_id", "member"), shared_ids, "purchase_id", "shared")
-    yield tables.purchases, lines.join(offers.select("offer_id", "dispfrom", "dispend"), "offer_id", "left"), {
+    lines = _with_member_and_display(tables.purchases, users, offers)
+    yield tables.purchases, _marked(lines, shared_ids, "purchase_id", "shared"), {
         "purchase_unknown_user": missing("member"),
         "purchase_unknown_offer": missing("dispfrom"),
         "purchase_outside_display": ~F.col("i_date").between(F.col("dispfrom"), F.col("dispend")),
         "purchase_shared_id": F.col("shared"),
     }
 
-    visits = _marked(_marked(tables.visits, users, "user_id", "member"), offers, "offer_id", "on_offer")
-    yield tables.visits, visits, {
+    yield tables.visits, _with_member_and_display(tables.visits, users, offers), {
         "visit_no_user": missing("user_id"),
         "visit_unknown_user": ~missing("user_id") & missing("member"),
-        "visit_unknown_offer": missing("on_offer"),
+        "visit_unknown_offer": missing("dispfrom"),
     }
 
     placed = _marked(listings, tables.locations, "pref_name", "located")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerrank.functions.times import month_label
-from offerrank.operators.joins import stack
-from offerrank.plans.counters import signed_in
+from offerrank.operators.joins import join_salted, stack
+from offerrank.plans.counters import hot_users_and_offers, signed_in, with_user_and_offer
 from offerrank.sources.storage import output_root, store
 from offerrank.sources.tables import open_tables
 
@@ -19,8 +19,7 @@ KEY_KINDS = {"offer": "offer_id", "user": "user_id"}
 def audience_sketches(visits: DataFrame, offers: DataFrame) -> DataFrame:
     """Per genre and month, the views and a HyperLogLog sketch of the viewers."""
     return (
-        signed_in(visits)
-        .join(offers, "offer_id")
+        join_salted(signed_in(visits), offers, "offer_id", hot_users_and_offers(visits))
         .groupBy("genre_name", month_label("i_date").alias("visit_month"))
         .agg(F.count("*").alias("views"), F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_BITS).alias("sketch"))
     )
@@ -47,7 +46,7 @@ def approx_audience_sizes(spark: SparkSession, data_dir: str, output_dir: str |
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the percentiles of the numeric model inputs per class, to choose bins and spot outliers."""
     tables = open_tables(spark, data_dir).require("visits", "users", "offers_train")
-    examples = tables.visits.join(tables.users, "user_id").join(tables.offers_train, "offer_id")
+    examples = with_user_and_offer(tables.visits, tables.users, tables.offers_train)
     shares = [percentile / 100 for percentile in range(1, 100)]
     summaries = examples.groupBy("purchase_flg").agg(
         *(

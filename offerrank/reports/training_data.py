@@ -14,6 +14,7 @@ from offerrank.operators.metrics import label_counts, score_metrics
 from offerrank.operators.skew import spread
 from offerrank.operators.training import DEFAULT_SPLIT, TimeSplit
 from offerrank.plans import visit
+from offerrank.plans.counters import with_user_and_offer
 from offerrank.plans.positives import bought_pairs
 from offerrank.plans.users import locate, user_homes
 from offerrank.sources.schemas import PAIR
@@ -194,8 +195,7 @@ def baseline_score_metrics(spark: SparkSession, data_dir: str, split: TimeSplit
         "offer_id", "genre_name", F.col("pref_name").alias("shop"), split.label().alias("split")
     )
     cells = (
-        tables.visits.join(offers, "offer_id")
-        .join(tables.users, "user_id")
+        with_user_and_offer(tables.visits, tables.users, offers)
         .groupBy("split", "genre_name", same_value("pref_name", "shop").alias("is_local"))
         .agg(*label_counts("purchase_flg"))
     )
