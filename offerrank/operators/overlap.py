@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from offerrank.functions.values import or_zero
 from offerrank.operators.joins import stack
+from offerrank.operators.large_baskets import LargeBaskets
 from offerrank.operators.ranking import LIST_LENGTH, top_k
 from offerrank.operators.skew import spread
 from offerrank.sources.storage import materialize
@@ -41,7 +42,7 @@ def top_companions(memberships: DataFrame, k: int = LIST_LENGTH, small_basket: i
     if large.isEmpty():
         counts = _sum_shared(pairs)
     else:
-        counts = _with_large_baskets(pairs, memberships.join(large, "basket", "left_semi"), k, small_basket)
+        counts = _with_large_baskets(pairs, memberships.join(large, "basket", "left_semi"), k)
     return top_k(counts, ["item"], [F.desc("shared"), "other"], k)
 
 
@@ -50,38 +51,27 @@ def _sum_shared(pairs: DataFrame) -> DataFrame:
     return different.groupBy("item", "other").agg(F.sum("shared").alias("shared"))
 
 
-def _with_large_baskets(small_pairs: DataFrame, memberships: DataFrame, k: int, strip_size: int) -> DataFrame:
+def _with_large_baskets(small_pairs: DataFrame, memberships: DataFrame, k: int) -> DataFrame:
     """Full counts for the small-basket pairs, and for every other pair that could be in a top `k`."""
-    # A class is named by a 128-bit digest of its baskets, so no list of baskets is ever gathered.
+    # Classes are told apart by a 128-bit digest of their baskets, so no list of baskets is ever gathered.
     digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("high", "low")))
-    classes = materialize(memberships.groupBy("item").agg(digest.alias("class")))
+    digests = materialize(memberships.groupBy("item").agg(digest.alias("digest")))
+    heads = materialize(digests.groupBy("digest").agg(F.min("item").alias("class")))
+    classes = materialize(digests.join(heads, "digest").select("item", "class"))
     other_classes = classes.toDF("other", "other_class")
-    class_members = materialize(memberships.join(classes, "item").select("basket", "class").distinct())
-    overlaps = materialize(_class_overlaps(class_members, strip_size))
+    large = LargeBaskets.of(memberships.withColumnRenamed("item", "class").join(heads, "class", "left_semi"))
 
     # One more than k, because an item may find itself among the best.
     lowest_ids = top_k(other_classes, ["other_class"], ["other"], k + 1).drop("rank")
-    best = top_k(overlaps.join(lowest_ids, "other_class"), ["class"], [F.desc("in_large"), "other"], k + 1)
+    best = top_k(large.closest(k + 1).join(lowest_ids, "other_class"), ["class"], [F.desc("overlap"), "other"], k + 1)
     large_pairs = classes.join(materialize(best), "class").select("item", "other", F.lit(0).alias("shared"))
-    return (
-        _sum_shared(stack([small_pairs, large_pairs]))
-        .join(classes, "item", "left")
-        .join(other_classes, "other", "left")
-        .join(overlaps, ["class", "other_class"], "left")
-        .select("item", "other", (F.col("shared") + or_zero("in_large")).alias("shared"))
+    pairs = materialize(
+        _sum_shared(stack([small_pairs, large_pairs])).join(classes, "item", "left").join(other_classes, "other", "left")
     )
-
-
-def _class_overlaps(class_members: DataFrame, strip_size: int) -> DataFrame:
-    """The baskets that two classes share. Each basket is cut into strips that different tasks take."""
-    strips = class_members.groupBy("basket").agg(F.ceil(F.count("*") / strip_size).alias("strips"))
-    members = class_members.join(materialize(strips), "basket")
-    one = members.select("basket", "class", F.pmod(F.xxhash64("class"), "strips").alias("strip"))
-    each_strip = F.explode(F.sequence(F.lit(0), F.col("strips") - 1))
-    every = members.select("basket", F.col("class").alias("other_class"), each_strip.alias("strip"))
-    tile = ["basket", "strip"]
-    met = spread(one, *tile).join(every, tile)
-    return met.groupBy("class", "other_class").agg(F.count("*").alias("in_large"))
+    in_large = F.col("class").isNotNull() & F.col("other_class").isNotNull()
+    counted = pairs.where(in_large).join(large.overlaps(pairs.where(in_large)), ["class", "other_class"], "left")
+    total = F.col("shared") + or_zero("overlap")
+    return stack([counted, pairs.where(~in_large)]).select("item", "other", total.alias("shared"))
 
 
 def similar_sets(sets: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
