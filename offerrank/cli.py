@@ -14,8 +14,9 @@ from offerrank.incremental.counters import CounterTable
 from offerrank.incremental.purchase_history import PurchaseHistory
 from offerrank.jobs import BATCH_JOBS, STREAM_JOBS
 from offerrank.lists.backtests import evaluate_lists
-from offerrank.models.recommenders import RECOMMENDERS
+from offerrank.models.recommenders import RECOMMENDERS, Recommender
 from offerrank.models.runs import STAGES, RecommendationRun
+from offerrank.plans.user_file import visit_tables_from_user_file
 from offerrank.session import build_session
 from offerrank.sources.delivery import read_delivery
 from offerrank.sources.exports import column_profile, load_exports, load_visit_log, open_exports
@@ -73,9 +74,12 @@ def _with_overrides(options: argparse.Namespace, owner: str, target: Callable) -
     return arguments
 
 
+def _recommender(options: argparse.Namespace, name: str) -> Recommender:
+    return RECOMMENDERS[name](**_with_overrides(options, f"the {name} model", RECOMMENDERS[name]))
+
+
 def _recommend(spark: SparkSession, options: argparse.Namespace) -> None:
-    kind = RECOMMENDERS[options.model]
-    recommender = kind(**_with_overrides(options, f"the {options.model} model", kind))
+    recommender = _recommender(options, options.model)
     if options.source:
         tables = open_exports(spark, options.source, options.splittable)
     else:
@@ -85,15 +89,27 @@ def _recommend(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = BATCH_JOBS[options.job]
-    arguments = _with_overrides(options, options.job, job)
-    if "output_dir" in inspect.signature(job).parameters:
-        arguments["output_dir"] = options.output
+    parameters = inspect.signature(job).parameters
+    for option in ("model", "single_file"):
+        if getattr(options, option) and option not in parameters:
+            raise UsageError(f"{options.job} has no setting {option}")
+    if "model" in parameters:
+        arguments = {"model": _recommender(options, options.model or parameters["model"].default)}
+    else:
+        arguments = _with_overrides(options, options.job, job)
+    general = {"output_dir": options.output, "single_file": options.single_file}
+    arguments |= {name: value for name, value in general.items() if name in parameters}
     store(job(spark, options.data, **arguments), f"{options.output}/results/{options.job}").show()
 
 
+def _visit_tables(spark: SparkSession, options: argparse.Namespace) -> None:
+    report = visit_tables_from_user_file(spark, options.data, options.users, options.output)
+    store(report, f"{options.output}/rows_by_user").show()
+
+
 def _evaluate(spark: SparkSession, options: argparse.Namespace) -> None:
     tables = open_tables(spark, options.data)
-    truth = tables.purchases.join(tables.offers_test, "offer_id", "left_semi")
+    truth = tables.test_week_purchases.join(tables.offers_test, "offer_id", "left_semi")
     store(evaluate_lists(read_delivery(spark, options.lists), truth), f"{options.output}/evaluation").show()
 
 
@@ -150,16 +166,21 @@ def _parser() -> argparse.ArgumentParser:
     origin.add_argument("--data", help="folder of Parquet tables")
     recommend.add_argument("--model", choices=RECOMMENDERS, required=True)
     recommend.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
-    recommend.add_argument("--single-file", action="store_true", help="deliver the lists as one CSV part")
 
     run = command("run", _run, "run one batch job and store its result")
     run.add_argument("job", choices=BATCH_JOBS, metavar="job")
     run.add_argument("--data", required=True, help="folder of Parquet tables")
-    for name, (kind, meaning) in _MODEL_OPTIONS.items():
-        for trainer in (recommend, run):
+    run.add_argument("--model", choices=RECOMMENDERS, help="the model of scored_model_delivery")
+    for trainer in (recommend, run):
+        trainer.add_argument("--single-file", action="store_true", help="deliver the lists as one CSV file")
+        for name, (kind, meaning) in _MODEL_OPTIONS.items():
             trainer.add_argument(f"--{name.replace('_', '-')}", type=kind, help=meaning)
 
-    evaluate = command("evaluate", _evaluate, "judge delivered lists by the purchases of the test offers since")
+    visit_tables = command("visit-tables", _visit_tables, "store both visit tables for the users of a CSV file")
+    visit_tables.add_argument("--users", required=True, help="CSV file or folder of users with coordinates")
+    visit_tables.add_argument("--data", required=True, help="folder of Parquet tables")
+
+    evaluate = command("evaluate", _evaluate, "judge delivered lists by the test week's purchases")
     evaluate.add_argument("--lists", required=True, help="the delivered CSV file or folder")
     evaluate.add_argument("--data", required=True, help="folder of Parquet tables")
 

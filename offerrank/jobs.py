@@ -1,6 +1,6 @@
 """The jobs that the command line offers, by name."""
 
-from offerrank.lists import backtests, nearby, neighbours, profile
+from offerrank.lists import backtests, deliveries, nearby, neighbours, profile
 from offerrank.models import boosting_studies, comparison, factors, forest_studies, propensity, runs, segments
 from offerrank.plans import (
     content,
@@ -15,7 +15,7 @@ from offerrank.plans import (
     visit,
     wide_tables,
 )
-from offerrank.reports import activity, assumptions, purchase_graph, quality, sketches, training_data
+from offerrank.reports import activity, assumptions, flows, purchase_graph, quality, sketches, training_data
 from offerrank.sources import offer_files
 from offerrank.streaming import aggregates, purchases, scoring, sessions, view_labels, visit_log
 
@@ -49,10 +49,12 @@ BATCH_JOBS = {
         runs.forest_recommendations,
         runs.boosted_recommendations,
         runs.visit_recommendations,
+        runs.scored_model_delivery,
         forest_studies.forest_validation_scores,
         forest_studies.forest_feature_importance,
         forest_studies.saved_model_scoring,
         boosting_studies.boosting_loss_curve,
+        boosting_studies.content_boosting_loss_curve,
         boosting_studies.boosting_parameter_search,
         boosting_studies.counter_leak_ablation,
         comparison.model_map_comparison,
@@ -70,6 +72,9 @@ BATCH_JOBS = {
         neighbours.approx_lookalike_users,
         backtests.holdout_map_at_10,
         backtests.weekly_map_backtest,
+        deliveries.delivered_lists_audit,
+        deliveries.delivered_lists_map,
+        deliveries.delivery_comparison,
         quality.source_integrity_report,
         quality.untranslated_terms,
         quality.category_value_counts,
@@ -85,6 +90,7 @@ BATCH_JOBS = {
         activity.conversion_by_distance,
         activity.offer_funnel,
         activity.purchase_lead_time,
+        flows.area_purchase_flows,
         sketches.approx_audience_sizes,
         sketches.approx_feature_quantiles,
         sketches.approx_hot_keys,

@@ -9,11 +9,12 @@ from offerrank.operators.cleaning import categorical_columns, melt
 from offerrank.operators.joins import join_salted, stack
 from offerrank.operators.numbering import number_rows
 from offerrank.operators.skew import HotKeys
-from offerrank.sources.schemas import DICTIONARY_OF, PAIR, SCHEMAS
+from offerrank.sources.exports import EXPORT_NAMES
+from offerrank.sources.schemas import DICTIONARY_OF, PAIR
 from offerrank.sources.storage import leaves_no_scratch, materialize, output_root, store
 from offerrank.sources.tables import Tables, open_tables
 
-CHECKED_TABLES = tuple(name for name in SCHEMAS if name not in ("translations", "offer_files"))
+CHECKED_TABLES = tuple(EXPORT_NAMES)
 TRANSLATED_TABLES = ("offers_train", "offers_test", "users", "locations", "purchases")
 PROFILED_TABLES = ("users", "offers_train", "offers_test", "purchases")
 

@@ -43,6 +43,14 @@ OFFERS: Schema = {
     "small_area_name": "string",
 }
 OFFER_AREAS: Schema = {"offer_id": "string", "pref_name": "string", "small_area_name": "string"}
+PURCHASES: Schema = {
+    "purchase_id": "string",
+    "user_id": "string",
+    "offer_id": "string",
+    "i_date": "timestamp_ntz",
+    "item_count": "bigint",
+    "small_area_name": "string",
+}
 
 SCHEMAS: Mapping[str, Schema] = {
     "users": {
@@ -58,14 +66,7 @@ SCHEMAS: Mapping[str, Schema] = {
     "offers_test": OFFERS,
     "offer_areas_train": OFFER_AREAS,
     "offer_areas_test": OFFER_AREAS,
-    "purchases": {
-        "purchase_id": "string",
-        "user_id": "string",
-        "offer_id": "string",
-        "i_date": "timestamp_ntz",
-        "item_count": "bigint",
-        "small_area_name": "string",
-    },
+    "purchases": PURCHASES,
     "visits": {
         "offer_id": "string",
         "user_id": "string",
@@ -85,6 +86,8 @@ SCHEMAS: Mapping[str, Schema] = {
     },
     "translations": {"dictionary": "string", "jpn": "string", "en": "string"},
     "offer_files": {"file_id": "bigint", "delivered_at": "timestamp_ntz", "body": "string"},
+    "test_week_purchases": PURCHASES,
+    "list_files": {"file_id": "bigint", "delivery": "string", "body": "string"},
 }
 
 # Header names of the site's CSV exports, in lower case, that differ from the column they hold.

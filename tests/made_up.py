@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from offerrank.sources.exports import EXPORT_NAMES
 from offerrank.sources.schemas import DICTIONARY_OF, SCHEMAS, USABLE_DAYS
 
 ARROW_TYPES = {
@@ -56,7 +57,7 @@ def export_as_csv(folder: Path, tables: dict[str, list[dict]]) -> str:
             writer.writerows(rows)
 
     folder.mkdir(parents=True)
-    for table in tables.keys() - {"translations", "offer_files"}:
+    for table in tables.keys() & EXPORT_NAMES.keys():
         write(table, sorted(SCHEMAS[table]), tables[table], ",")
     for name in DICTIONARY_OF.values():
         write(name, ["jpn", "en"], [row for row in tables.get("translations", []) if row["dictionary"] == name], ";")
@@ -170,6 +171,14 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         rows = [listing(name, pick(places), pick(areas)) for name in ids for _ in range(pick([0, 1, 2, 5]))]
         return rows + rows[:3] * 14
 
+    def list_file(file_id: int) -> dict:
+        """Delivered lists, corrupted on purpose."""
+        header = pick(["USER_ID_hash,PURCHASED_COUPONS", '\ufeff"USER_ID_hash","PURCHASED_COUPONS"', "user,offers"])
+        forms = ["{},{}"] * 6 + ['"{}","{} "', "{}, {}", "{},{},", "{} {}", "", '""']
+        offers = (" ".join(rng.choices([*viewed[-18:], "T01"], k=pick([0, 3, 10, 14]))) for _ in range(15))
+        lines = [header, *(pick(forms).format(pick(buyers), listed) for listed in offers)]
+        return {"file_id": file_id, "delivery": "aBc"[file_id % 3], "body": pick(["\n", "\r\n"]).join(lines)}
+
     terms = [
         ("pref", "北県", "North"),
         ("pref", "北県", "North"),
@@ -195,6 +204,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "locations": LOCATIONS,
         "translations": [dict(zip(SCHEMAS["translations"], term)) for term in terms],
         "offer_files": [{"file_id": n, "delivered_at": moment(), "body": body} for n, body in enumerate(_FILES)],
+        "test_week_purchases": [line("p", pick(buyers), pick(viewed[-19:]), pick(week)) for _ in range(120)],
+        "list_files": [list_file(file_id) for file_id in range(9, 0, -1)] + [{"file_id": 0, "delivery": "é", "body": ""}],
     }
 
 
@@ -255,4 +266,10 @@ def planted_tables(seed: int = 11) -> dict[str, list[dict]]:
         "purchases": purchases,
         "visits": [*visits, view("u003", coming[0]["offer_id"], datetime(2012, 6, 23), 1)],
         "locations": LOCATIONS,
+        "test_week_purchases": [
+            line("q", person["user_id"], ware["offer_id"], ware["dispfrom"])
+            for person in users[:40]
+            for ware in coming
+            if ware["pref_name"] == person["pref_name"] and ware["discount_price"] < 1000
+        ],
     }

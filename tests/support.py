@@ -87,8 +87,9 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def csv_lines(folder: Path | str) -> tuple[set[str], list[str]]:
-    """The distinct headers and, in the order of the parts, the other lines of a CSV folder."""
-    parts = [path.read_text(encoding="utf-8").splitlines() for path in sorted(Path(folder).glob("part-*"))]
+    """The distinct headers and, in the order of the parts, the other lines of a CSV folder or file."""
+    paths = [Path(folder)] if Path(folder).is_file() else sorted(Path(folder).glob("part-*"))
+    parts = [path.read_text(encoding="utf-8").splitlines() for path in paths]
     return {part[0] for part in parts}, [line for part in parts for line in part[1:]]
 
 

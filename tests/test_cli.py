@@ -38,7 +38,8 @@ def test_landed_visits_are_streamed(spark, awkward, awkward_dir, tmp_path):
 
 def test_a_delivery_is_judged_by_the_purchases_of_test_offers(spark, tmp_path):
     bought = [("ann", "1"), ("ann", "3"), ("ann", "3"), ("bob", "past"), ("unlisted", "1")]
-    data_dir = write_tables(tmp_path, offers_test=list(map(offer, "123")), purchases=[line("p", *b) for b in bought])
+    lines = [line("p", *pair) for pair in bought]
+    data_dir = write_tables(tmp_path, offers_test=list(map(offer, "123")), test_week_purchases=lines)
     (tmp_path / "lists.csv").write_text("USER_ID_hash,PURCHASED_COUPONS\nann,1 2 3\nbob,1\ncat,\n")
     assert main(["evaluate", "--lists", f"{tmp_path}/lists.csv", "--data", data_dir, "--output", data_dir]) == 0
     assert tuples(pq.read_table(tmp_path / "evaluation")) == [(3, 1, 2, pytest.approx(5 / 6 / 3))]

@@ -29,7 +29,7 @@ def test_delivery_follows_the_roster_and_leaves_empty_lists_empty(spark, awkward
     assert headers == {"USER_ID_hash,PURCHASED_COUPONS"}
     assert lines == [f"{user_id},{offers}" for user_id, _, _, offers in lists]
     assert "nobody," in lines
-    assert (len(list(tmp_path.glob("*/part-*"))) == 1) == single_file
+    assert (tmp_path / "nearest_offer_lists").is_file() == single_file
 
 
 def test_located_users_can_be_read_back_from_their_csv(spark, sample_dir, tmp_path):

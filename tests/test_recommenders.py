@@ -146,6 +146,20 @@ def test_a_stopped_run_resumes_to_the_lists_of_an_uninterrupted_one(spark, plant
         main([*command, "--model", "boosted"])
 
 
+def test_a_single_file_is_delivered_read_back_and_judged(spark, planted_dir, forest_run, tmp_path):
+    folders = ["--data", planted_dir, "--output", str(tmp_path)]
+    assert main(["run", "scored_model_delivery", *folders, "--trees", str(SMALL_FOREST.trees)]) == 0
+    (file,) = tmp_path.glob("forest_delivery/forest_*.csv")
+    assert file.is_file() and csv_lines(file) == csv_lines(*forest_run[1].glob("*.csv"))
+
+    judged = pq.read_table(tmp_path / "results" / "scored_model_delivery").sort_by("position").to_pylist()
+    assert [f"{row['user_id']},{row['purchased_coupons']}" for row in judged] == csv_lines(file)[1]
+    assert [row["position"] for row in judged] == list(range(1, 63))
+    # Forty users go on to buy exactly the three cheap local offers that head their lists.
+    outcomes = Counter(itemgetter("n_truth", "hits", "average_precision", "map_at_10")(row) for row in judged)
+    assert outcomes == {(3, 3, 1, 40 / 62): 40, (0, 0, 0, 40 / 62): 22}
+
+
 def test_a_run_with_a_missing_source_writes_nothing(spark, planted, tmp_path, capsys):
     source = export_as_csv(tmp_path / "csv", {name: rows for name, rows in planted.items() if name != "roster"})
     assert main(["recommend", "--source", source, "--output", f"{tmp_path}/run", "--model", "visit"]) == 2
