@@ -10,7 +10,12 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from offerrank.models.boosting_studies import boosting_loss_curve, boosting_parameter_search, counter_leak_ablation
+from offerrank.models.boosting_studies import (
+    boosting_loss_curve,
+    boosting_parameter_search,
+    content_boosting_loss_curve,
+    counter_leak_ablation,
+)
 from offerrank.models.comparison import model_map_comparison
 from offerrank.models.factors import latent_factor_top10
 from offerrank.models.forest_studies import forest_feature_importance, forest_validation_scores, saved_model_scoring
@@ -44,6 +49,7 @@ def study(spark, planted, planted_dir, awkward_dir, output):
         partial(forest_feature_importance, spark, planted_dir, SMALL_FOREST),
         partial(saved_model_scoring, spark, awkward_dir, settings=SMALL_FOREST),
         partial(boosting_loss_curve, spark, awkward_dir, str(output), SMALL_BOOSTING),
+        partial(content_boosting_loss_curve, spark, planted_dir, str(output), SMALL_BOOSTING),
         partial(boosting_parameter_search, spark, planted_dir, str(output), SMALL_BOOSTING, depths=(1, 3)),
         partial(counter_leak_ablation, spark, leaky_dir, SMALL_BOOSTING),
     ]
@@ -58,6 +64,16 @@ def test_the_forest_ranks_the_held_out_week(study):
     assert 0.9 < area == pytest.approx(pairwise_auc([(row["score"], row["target"]) for row in rows]))
 
 
+def test_the_content_curve_counts_its_positives_falls_and_saves_its_model(study, planted, output):
+    curve = records(study(content_boosting_loss_curve))
+    held_out = sum(row["offer_id"].startswith("o0-") for row in planted["purchases"])
+    counts = itemgetter("train_positives", "valid_positives", "round_limit", "patience")
+    assert set(map(counts, curve)) == {(len(planted["purchases"]) - held_out, held_out, 3, 2)}
+    assert [(row["round_no"], row["is_best"]) for row in curve] == [(1, False), (2, False), (3, True)]
+    assert curve[-1]["train_loss"] < curve[0]["train_loss"] and curve[0]["n_train"] > 4 * curve[0]["n_valid"] > held_out
+    assert load_pipeline(f"{output}/content_model").stages[-1].treeWeights == [0.5, 0.05, 0.05, 0.05]
+
+
 def test_importance_goes_to_price_and_closeness(study):
     rows = tuples(study(forest_feature_importance).orderBy("rank"))
     shares = {feature: share for feature, _, share, _ in rows}
