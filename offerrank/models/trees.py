@@ -13,11 +13,8 @@ from pyspark.sql import functions as F
 from offerrank.operators.training import balanced_weight
 from offerrank.sources.storage import cached, materialize, scratch_scope
 
-_MIN_PARTITION_ROWS = 5_000
+_ROWS_WORTH_A_MERGE = 1_000
 _MAX_PARTITION_ROWS = 500_000
-_SMALL_PARTITIONS = 64
-# Every row passes through hundreds of trees, so even few rows are worth a task.
-_FOREST_PARTITION_ROWS = 2_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -37,23 +34,29 @@ class ForestSettings:
     seed: int = 0
 
 
+def with_dense_features(rows: DataFrame) -> DataFrame:
+    """Trees look up one slot at a time, which in a sparse vector is a search."""
+    return rows.withColumn("features", array_to_vector(vector_to_array("features")))
+
+
 def score(model: PipelineModel, rows: DataFrame, name: str = "score") -> DataFrame:
     """Append the model's probability of a purchase."""
     *encoding, classifier = model.stages
-    # Trees look up one slot per node, which in a sparse vector is a search.
-    dense = array_to_vector(vector_to_array("features"))
-    scored = classifier.transform(PipelineModel(encoding).transform(rows).withColumn("features", dense))
+    scored = classifier.transform(with_dense_features(PipelineModel(encoding).transform(rows)))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 
-def partitions_for(row_count: int, min_rows: int = _MIN_PARTITION_ROWS) -> int:
-    """Partitions that fit in memory but are worth a task. The cores play no part, as seeded learners draw by partition."""
-    return max(1, min(_SMALL_PARTITIONS, row_count // min_rows), math.ceil(row_count / _MAX_PARTITION_ROWS))
+def partitions_for(row_count: int) -> int:
+    """Partitions that fit in memory, and that balance the work on their rows against merging their statistics.
+
+    The cores play no part, because seeded learners draw by partition.
+    """
+    return max(1, math.isqrt(row_count // _ROWS_WORTH_A_MERGE), math.ceil(row_count / _MAX_PARTITION_ROWS))
 
 
-def arrange(rows: DataFrame, row_count: int, keys: Sequence[str], min_rows: int = _MIN_PARTITION_ROWS) -> DataFrame:
+def arrange(rows: DataFrame, row_count: int, keys: Sequence[str]) -> DataFrame:
     """Give training rows even partitions and a fixed order, which a seeded learner needs to repeat itself."""
-    return rows.repartition(partitions_for(row_count, min_rows), *keys).sortWithinPartitions(*keys)
+    return rows.repartition(partitions_for(row_count), *keys).sortWithinPartitions(*keys)
 
 
 def fit_forest(
@@ -71,10 +74,13 @@ def fit_forest(
         featureSubsetStrategy="sqrt",
         weightCol="weight",
         seed=settings.seed,
+        # Rows remember their nodes. Otherwise every task is sent the whole forest so far, at every level.
+        cacheNodeIds=True,
+        checkpointInterval=2,
     )
     with scratch_scope(rows.sparkSession):
         pool = materialize(rows.where(draw < settings.max_class_rows))
-        encoded = encoding.transform(arrange(pool, sum(kept), keys, _FOREST_PARTITION_ROWS))
+        encoded = encoding.transform(arrange(pool, sum(kept), keys))
         label = F.col("label").alias("label", metadata=_TWO_CLASSES)
         with cached(encoded.select("features", label, weight.alias("weight"))) as examples:
             return forest.fit(examples)
