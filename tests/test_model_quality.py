@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from offerrank.jobs import BATCH_JOBS
 from offerrank.operators.metrics import roc_area
 from offerrank.operators.training import DEFAULT_SPLIT
-from offerrank.sources.schemas import PAIR
+from offerrank.plans.content import CLOSENESS
+from offerrank.sources.schemas import PAIR, USABLE_DAYS
 from offerrank.sources.tables import open_tables
 from tests.support import records
 
@@ -40,6 +41,11 @@ def test_the_forest_ranks_the_last_week(run):
     assert run("forest_validation_scores").first().auc > 0.65
 
 
+def test_closeness_outweighs_the_usable_days(run):
+    shares = dict(run("forest_feature_importance").select("feature", "importance").collect())
+    assert sum(shares[name] for name in CLOSENESS) > sum(shares[name] for name in USABLE_DAYS)
+
+
 def test_the_forests_delivery_has_three_times_the_hits_of_random_lists(spark, run, large_sample_dir):
     hits, wanted = run("scored_model_delivery").agg(F.sum("hits"), F.sum("n_truth")).first()
     assert hits >= 3 * wanted * 10 / open_tables(spark, large_sample_dir).offers_test.count()

@@ -99,7 +99,8 @@ def test_the_loss_curve_covers_the_time_split(study, awkward_dir, output):
     (best,) = (row for row in curve if row["is_best"])
     assert best is min(curve, key=lambda row: row["valid_loss"])
     assert curve[-1]["train_loss"] < curve[0]["train_loss"]
-    assert load_pipeline(f"{output}/visit_model").stages[-1].getNumTrees == best["round_no"]
+    # The first tree is the constant base rate.
+    assert load_pipeline(f"{output}/visit_model").stages[-1].getNumTrees == 1 + best["round_no"]
 
 
 def test_the_search_saves_the_setting_with_the_lowest_loss(study, output):
