@@ -65,9 +65,8 @@ def _with_large_baskets(small_pairs: DataFrame, memberships: DataFrame, k: int)
     lowest_ids = top_k(other_classes, ["other_class"], ["other"], k + 1).drop("rank")
     best = top_k(large.closest(k + 1).join(lowest_ids, "other_class"), ["class"], [F.desc("overlap"), "other"], k + 1)
     large_pairs = classes.join(materialize(best), "class").select("item", "other", F.lit(0).alias("shared"))
-    pairs = materialize(
-        _sum_shared(stack([small_pairs, large_pairs])).join(classes, "item", "left").join(other_classes, "other", "left")
-    )
+    in_small = _sum_shared(stack([small_pairs, large_pairs]))
+    pairs = materialize(in_small.join(classes, "item", "left").join(other_classes, "other", "left"))
     in_large = F.col("class").isNotNull() & F.col("other_class").isNotNull()
     counted = pairs.where(in_large).join(large.overlaps(pairs.where(in_large)), ["class", "other_class"], "left")
     total = F.col("shared") + or_zero("overlap")

@@ -76,7 +76,10 @@ def open_exports(spark: SparkSession, source_dir: str, splittable: bool | None =
     def read(table: str, splittable: bool | None) -> DataFrame:
         return read_export(spark, source_dir, table, VISIT_CORE if table == "visits" else None, splittable)
 
-    return Tables(spark, lambda table: store(read(table, splittable), f"{folder}/{table}"), lambda table: read(table, False))
+    def load(table: str) -> DataFrame:
+        return store(read(table, splittable), f"{folder}/{table}")
+
+    return Tables(spark, load, check=lambda table: read(table, splittable=False))
 
 
 def load_exports(

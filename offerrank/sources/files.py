@@ -61,13 +61,13 @@ class Files:
         system, location = self._locate(path)
         system.create(location, False).close()
 
-    def publish(self, path: str, text: str) -> None:
+    def publish(self, path: str, content: str | bytes) -> None:
         """Create a short file under a hidden name and rename it, so nobody sees it half written."""
         system, location = self._locate(path)
         draft = self._path(location.getParent(), f"_{location.getName()}.draft")
         stream = system.create(draft, True)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         finally:
             stream.close()
         if not system.rename(draft, location):
@@ -79,7 +79,8 @@ class Files:
         options = self._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
         system, location = self._locate(source)
-        hadoop.FileContext.getFileContext(system.getUri(), self._hadoop_conf).rename(location, self._path(target), options)
+        context = hadoop.FileContext.getFileContext(system.getUri(), self._hadoop_conf)
+        context.rename(location, self._path(target), options)
 
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:

@@ -69,7 +69,7 @@ class VisitSessions(RevisingJob):
         daily = arrived.groupBy("user_id", F.expr(EVENT_DAY).alias("day"))
         news = materialize(daily.agg(F.min("i_date").alias("since"), F.max("i_date").alias("until")).drop("day"))
         gap, since, until = F.lit(SESSION_GAP), F.col("since"), F.col("until")
-        reach = news.select(F.col("user_id").alias("visitor"), (since - gap).alias("since"), (until + gap).alias("until"))
+        reach = news.select("user_id", since - gap, until + gap).toDF("visitor", "since", "until")
         start_days = days_of(reach.withColumn("since", since - F.lit(timedelta(days=1))))
         is_reached = F.expr("user_id = visitor AND session_end > since AND session_start < until")
         reached = self.table.read([*start_days, _LONG], lambda stored: stored.join(reach, is_reached, "left_semi"))

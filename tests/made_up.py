@@ -205,7 +205,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "translations": [dict(zip(SCHEMAS["translations"], term)) for term in terms],
         "offer_files": [{"file_id": n, "delivered_at": moment(), "body": body} for n, body in enumerate(_FILES)],
         "test_week_purchases": [line("p", pick(buyers), pick(viewed[-19:]), pick(week)) for _ in range(120)],
-        "list_files": [list_file(file_id) for file_id in range(9, 0, -1)] + [{"file_id": 0, "delivery": "é", "body": ""}],
+        "list_files": [*map(list_file, range(9, 0, -1)), {"file_id": 0, "delivery": "é", "body": ""}],
     }
 
 

@@ -53,7 +53,8 @@ SITE = {
     ],
     "offers_test": [
         offer("t1", TEST_WEEK, TEST_WEEK + DAY, **FOOD, discount_price=160, price_rate=50),
-        offer("t2", TEST_WEEK + DAY, TEST_WEEK + 2 * DAY, **SPA | {"pref_name": "A"}, discount_price=300, price_rate=60),
+        offer("t2", TEST_WEEK + DAY, TEST_WEEK + 2 * DAY, **SPA, discount_price=300, price_rate=60)
+        | {"pref_name": "A"},
     ],
     "offer_areas_train": [listing(*row.split()) for row in ("o1 A a1", "o1 B b1", "o2 C c1", "o3 A a1")],
     "offer_areas_test": [listing(*row.split()) for row in ("t1 B b1", "t2 A a1", "t2 C c1")],
@@ -76,7 +77,7 @@ SITE = {
     "list_files": rows_of(
         "list_files",
         (1, "good", f"{HEADER}\nann,t1 t2\nbob,t2\nzed,\n"),
-        (3, "poor", f'﻿{HEADER}\n"ann","T1 t2  t2 t1"'),
+        (3, "poor", f'\ufeff{HEADER}\n"ann","T1 t2  t2 t1"'),
         (2, "poor", "user,list\r\nann,t1\r\n\r\nbroken\r\ncy,t1"),
     ),
 }
@@ -101,7 +102,8 @@ WORKED_OUT = {
     "offer_listings": (
         "offer_id; pref_name; longitude; large_area_name; validperiod; usable_date_mon; dispperiod",
         "test = 1",
-        [("t1", "B", 1, "east", 365, -1, None), *(("t2", *place, "west", 365, -1, None) for place in [("A", 0), ("C", 3)])],
+        [("t1", "B", 1, "east", 365, -1, None)]
+        + [("t2", "A", 0, "west", 365, -1, None), ("t2", "C", 3, "west", 365, -1, None)],
     ),
     "visit_training_set": (
         "offer_id; purchase_cumsum; distance; same_pref",
@@ -183,7 +185,8 @@ WORKED_OUT = {
     "blended_top10": (
         "*",
         "true",
-        [("ann", 1, "t1", 19, 2, 1), ("ann", 2, "t2", 19, 1, 2), ("bob", 1, "t2", 19, 1, 2), ("bob", 2, "t1", 10, None, 1)],
+        [("ann", 1, "t1", 19, 2, 1), ("ann", 2, "t2", 19, 1, 2)]
+        + [("bob", 1, "t2", 19, 1, 2), ("bob", 2, "t1", 10, None, 1)],
     ),
     "daily_eligible_lists": (
         "day(list_date); user_id; offer_ids",

@@ -60,7 +60,8 @@ def test_boosting_beats_its_first_round_and_a_coin(run, name):
 
 
 def test_every_searched_setting_ranks_the_validation_rows(run):
-    assert all(row["valid_auc"] > 0.65 and row["valid_loss"] < math.log(2) for row in records(run("boosting_parameter_search")))
+    for row in records(run("boosting_parameter_search")):
+        assert row["valid_auc"] > 0.65 and row["valid_loss"] < math.log(2)
 
 
 def test_the_visit_model_ranks_with_and_without_its_counters(run):

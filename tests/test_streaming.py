@@ -136,7 +136,7 @@ def test_a_visit_extends_a_session_that_began_days_before(spark, empty_dir, tmp_
 @pytest.mark.parametrize("kind", [VisitSessions, ViewLabels, PositivePairs, ListRefresh])
 def test_a_small_batch_with_a_late_row_reads_a_small_part_of_each_table(spark, tmp_path, monkeypatch, kind):
     def logs(*events):
-        return {"visits": [view(*event) for event in events], "purchases": [line(str(event), *event) for event in events]}
+        return {"visits": [view(*own) for own in events], "purchases": [line(str(own), *own) for own in events]}
 
     def recording(table, parts=None):
         stored = table.latest().runs.keys()

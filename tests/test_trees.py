@@ -110,12 +110,12 @@ def test_boosting_without_validation_rows_keeps_every_tree_and_needs_training_ro
 
 def test_the_forest_balances_classes_and_ignores_partitioning_and_cores(spark, encoding, monkeypatch):
     rows = spark.range(16_000).selectExpr("id", "id % 2 AS x", "0 AS noise", "int(id % 100 IN (0, 1, 3, 5)) AS label")
-    scores = []
+    scores, counts = [], class_counts(rows, "label")
     for cores in (2, 7):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
         parallel = dict.fromkeys(["spark.sql.leafNodeDefaultParallelism", "spark.sql.shuffle.partitions"], str(cores))
         with session_settings(spark, parallel):
-            forest = fit_forest(rows.repartition(cores), ["id"], encoding, class_counts(rows, "label"), ForestSettings(7))
+            forest = fit_forest(rows.repartition(cores), ["id"], encoding, counts, ForestSettings(trees=7))
         assert forest.getNumTrees == len(forest.trees) == 7
         scored = score(PipelineModel([*encoding.stages, forest]), rows.limit(2))
         scores.append(dict(tuples(scored.select("x", "score"))))
