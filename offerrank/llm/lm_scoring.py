@@ -28,6 +28,8 @@ from offerrank.llm.words import PORTION_BYTES, byte_lengths
 from offerrank.sources.files import Files
 
 _SEARCHED_BYTES = 2_000_000
+_COLLECTED_BYTES = 8_000_000
+_SCORE = "doc_id bigint, score double"
 
 
 @dataclass(frozen=True)
@@ -117,11 +119,11 @@ def _scores(texts: DataFrame, model: TrigramModel) -> DataFrame:
     )
     # Any task can open any trie, so the questions of a hot pair are split over several.
     routed = questions.hint("rebalance", "shard").sortWithinPartitions("shard")
-    sums = (
-        map_batches(routed, partial(_answer, model), "doc_id bigint, steps bigint")
-        .groupBy("doc_id")
-        .agg((F.sum("steps") / model.settings.steps_per_decade).alias("score"))
+    collectors = 1 + (encoded.agg(F.sum(F.length("ids"))).first()[0] or 0) // _COLLECTED_BYTES
+    answers = map_batches(
+        routed, partial(_answer, model, collectors), "collector int, doc_ids array<bigint>, steps array<bigint>"
     )
+    sums = map_batches(answers.repartitionById(collectors, "collector"), partial(_collect, model), _SCORE)
     columns = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double"
     return map_batches(encoded, partial(_base_scores, model.corpus), columns).join(sums, "doc_id")
 
@@ -137,8 +139,11 @@ def _paths(tokens: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """Each token's shard, and its path as a column of three rows. `tokens` ends with a boundary."""
     previous = np.roll(tokens, 1)
     earliest = np.where(previous == BOUNDARY, BOUNDARY, np.roll(tokens, 2))
-    homes = mix((previous << 32 | tokens).view(np.uint64)) % np.uint64(shards)
-    return homes.view(np.int64), np.stack([previous, tokens, earliest])
+    return _home_of(previous << 32 | tokens, shards), np.stack([previous, tokens, earliest])
+
+
+def _home_of(keys: np.ndarray, homes: int) -> np.ndarray:
+    return (mix(keys.view(np.uint64)) % np.uint64(homes)).view(np.int64)
 
 
 def _add_up(columns: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -196,14 +201,30 @@ def _ask(shards: int, batches: Batches) -> Batches:
         yield pa.record_batch(columns)
 
 
-def _answer(model: TrigramModel, batches: Batches) -> Batches:
+def _answer(model: TrigramModel, collectors: int, batches: Batches) -> Batches:
+    """The sums by document, packed for the task that collects each. As rows they would approach one per token."""
     for batch in batches:
         for start, length in zip(*equal_runs(batch["shard"].to_numpy())):
             trie, own = open_trie(model.trie_path(batch["shard"][start].as_py())), batch.slice(start, length)
             for rows in cut(byte_lengths(own["packet"]), _SEARCHED_BYTES):
                 steps = _search(model, trie, varints.unpack(own["packet"][rows])[0].reshape(-1, 3).T.copy())
                 sums = run_sums(steps, own["lengths"][rows].flatten().to_numpy())
-                yield pa.record_batch({"doc_id": own["doc_ids"][rows].flatten(), "steps": sums})
+                doc_ids = own["doc_ids"][rows].flatten().to_numpy()
+                homes = _home_of(doc_ids, collectors)
+                order = sort_order(homes)
+                starts, lengths = equal_runs(homes[order])
+                packed = {"doc_ids": as_lists(doc_ids[order], lengths), "steps": as_lists(sums[order], lengths)}
+                yield pa.record_batch({"collector": homes[order[starts]].astype(np.int32), **packed})
+
+
+def _collect(model: TrigramModel, batches: Batches) -> Batches:
+    totals = pa.table({"doc_id": pa.array([], pa.int64()), "steps": pa.array([], pa.int64())})
+    for batch in batches:
+        arrived = pa.table({"doc_id": batch["doc_ids"].flatten(), "steps": batch["steps"].flatten()})
+        grouped = pa.concat_tables([totals, arrived]).group_by("doc_id", use_threads=False)
+        totals = grouped.aggregate([("steps", "sum")]).rename_columns(["doc_id", "steps"])
+    scores = totals["steps"].to_numpy() / model.settings.steps_per_decade
+    yield from pa.table({"doc_id": totals["doc_id"], "score": scores}).to_batches()
 
 
 def _search(model: TrigramModel, trie: list[Level], paths: np.ndarray) -> np.ndarray:
