@@ -86,7 +86,8 @@ class LanguageModel:
             hashes = own["feature"].to_numpy().view(np.uint64)
             firsts, lengths = (part.astype(np.int32) for part in equal_runs(hashes))
             gains = np.log10(own["share"].to_numpy() * 10 / settings.min_share).astype(np.float32)
-            return _Level(pd.Index(hashes[firsts]), firsts, lengths, pc.index_in(own["lang"], languages).to_numpy(), gains)
+            codes = pc.index_in(own["lang"], languages).to_numpy()
+            return _Level(pd.Index(hashes[firsts]), firsts, lengths, codes, gains)
 
         return cls(tuple(languages.to_pylist()), {size: level(size) for size in sizes})
 

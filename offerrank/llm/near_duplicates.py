@@ -28,6 +28,8 @@ from offerrank.llm.words import PORTION_BYTES, as_strings, byte_lengths, portion
 from offerrank.operators.graph import connected_components
 from offerrank.sources.storage import materialize
 
+_SKETCH = "doc_id bigint, content binary, size bigint, bands array<bigint>"
+_SHINGLE = "doc_id bigint, size bigint, bucket bigint"
 _LEADER_GROWTH = 8
 # Keeps a pair that lies exactly on the threshold from being filtered out by rounding.
 _LENIENCE = 1 - 1e-9
@@ -53,9 +55,7 @@ def near_duplicate_classes(docs: DataFrame, settings: NearDuplicateSettings | No
     """
     settings = settings or NearDuplicateSettings()
     texts = identified_texts(docs)
-    sketches = materialize(
-        map_batches(texts, partial(_sketch, settings), "doc_id bigint, content binary, size bigint, bands array<bigint>")
-    )
+    sketches = materialize(map_batches(texts, partial(_sketch, settings), _SKETCH))
     repeated = sketches.groupBy("content").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
     sketches = join_counted(sketches, materialize(repeated.where("n > 1").drop("n")), "content", "left")
     sketches = sketches.withColumn("original", F.coalesce("original", "doc_id"))
@@ -127,7 +127,7 @@ def _rarest_shingles(texts: DataFrame, settings: NearDuplicateSettings) -> DataF
     `rest` counts the text's shingles from that one on, rare to common. Only where they are enough for
     a partner as long as the text itself can it be the shorter of a similar pair, and so `can_lead`.
     """
-    shingles = map_batches(materialize(texts), partial(_list_units, settings), "doc_id bigint, size bigint, bucket bigint")
+    shingles = map_batches(materialize(texts), partial(_list_units, settings), _SHINGLE)
     shared = materialize(shingles.groupBy("bucket").count().where(F.col("count") > 1))
     rest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket"))
     threshold, share = settings.threshold * _LENIENCE, F.col("rest") / F.col("size")
@@ -183,9 +183,8 @@ def _list_units(settings: NearDuplicateSettings, batches: Batches) -> Batches:
         for rows, texts in portions(batch["text"]):
             sets = WeightedSets.of_shingles(texts, settings.shingle_words)
             sizes, ids = sets.totals(), batch["doc_id"][rows].to_numpy()
-            yield pa.record_batch(
-                {"doc_id": np.repeat(ids, sizes), "size": np.repeat(sizes, sizes), "bucket": sets.units().view(np.int64)}
-            )
+            owners = {"doc_id": np.repeat(ids, sizes), "size": np.repeat(sizes, sizes)}
+            yield pa.record_batch(owners | {"bucket": sets.units().view(np.int64)})
 
 
 def _keep_similar(settings: NearDuplicateSettings, batches: Batches) -> Batches:

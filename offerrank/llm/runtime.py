@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from offerrank.sources.files import Files
 from offerrank.sources.storage import fresh_dir, scratch_dir, scratch_scope, store
 
 Batches = Iterator[pa.RecordBatch]
@@ -37,8 +38,7 @@ def ship_package(spark: SparkSession) -> None:
             for source in _PACKAGE_DIR.rglob("*.py"):
                 archive.writestr(source.relative_to(_PACKAGE_DIR.parent).as_posix(), source.read_bytes())
         path = f"{fresh_dir(spark, 'code')}/{_PACKAGE_DIR.name}-{uuid.uuid4().hex}.zip"
-        with create_file(path) as file:
-            file.write(content.getvalue())
+        Files(spark).publish(path, content.getvalue())
         context.addPyFile(path)
         _shipped_to.add(context.applicationId)
 

@@ -46,7 +46,7 @@ def test_character_grams_are_padded_and_equal_wherever_they_occur():
 
 def test_broken_utf8_is_replaced():
     # Deliberately corrupted bytes.
-    assert as_strings(pa.array([b"a\xffb", None]).view(pa.string())) == ["a�b", ""]
+    assert as_strings(pa.array([b"a\xffb", None]).view(pa.string())) == ["a\ufffdb", ""]
 
 
 def test_runs_may_be_empty_and_a_large_row_stands_alone():

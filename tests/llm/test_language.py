@@ -71,7 +71,7 @@ def test_known_words_unseen_words_and_mixtures(spark, model, training):
 
 
 def test_texts_without_letters_ties_and_very_long_texts(spark, model):
-    texts = [None, "", "12 + 3 ́", "ω", "ka " * 100_000 + "да " * 400_000, "kato" * 400_000]
+    texts = [None, "", "12 + 3 \u0301", "ω", "ka " * 100_000 + "да " * 400_000, "kato" * 400_000]
     found = predictions(spark, model, texts)
     assert found[:3] == [("und", 0)] * 3 and found[3][0] in SYLLABLES
     assert [lang for lang, _ in found[4:]] == ["cc", "aa"]

@@ -3,10 +3,11 @@
 import pyarrow.parquet as pq
 import pytest
 
+from offerrank.llm.__main__ import main
 from offerrank.llm.jobs import document_licences
 from offerrank.llm.licence_rules import CATEGORIES, RULES, SENTENCES
 from offerrank.llm.licences import scan_licences
-from tests.llm.corpus import documents, with_clashing_columns
+from tests.llm.corpus import documents, with_clashing_columns, write_corpus
 from tests.support import plan_of, records, tuples
 
 BSD = """/* Copyright (c) 2020 A. Nobody
@@ -55,7 +56,8 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def scanned(spark):
-    return {row["doc_id"]: row for row in records(scan_licences(with_clashing_columns(documents(spark, enumerate(CASES)))))}
+    docs = with_clashing_columns(documents(spark, enumerate(CASES)))
+    return {row["doc_id"]: row for row in records(scan_licences(docs))}
 
 
 @pytest.mark.parametrize("number", range(len(CASES)))
@@ -74,6 +76,12 @@ def test_every_row_gets_a_row(spark):
     assert tuples(scan_licences(repeated).select("doc_id", "category")) == [(None, "proprietary")] * 2
 
 
+def test_the_command_line_stores_a_jobs_result(spark, tmp_path):
+    data_dir = write_corpus(tmp_path, documents=[(1, MIT)])
+    main(["document_licences", "--data", data_dir, "--output", data_dir])
+    assert pq.read_table(tmp_path / "results" / "document_licences")["licences"].to_pylist() == [["MIT"]]
+
+
 def test_the_rules_use_known_sentences_and_categories():
     assert all(set(rule.sentences.split()) <= SENTENCES.keys() and rule.category in CATEGORIES for rule in RULES)
 

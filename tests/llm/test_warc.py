@@ -27,7 +27,8 @@ PAGES = [
 ]
 FOREIGN = [
     b"WARC/1.0\r\nWARC-Type: warcinfo\r\ncontent-length:  0\r\n\r\n\r\n\r\n",
-    b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI:\r\n\tdns:example.com\r\nContent-Length: 4\r\n\r\n\xff\0\r\n\r\n\r\n",
+    b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI:\r\n\tdns:example.com\r\n"
+    b"Content-Length: 4\r\n\r\n\xff\0\r\n\r\n\r\n",
 ]
 
 
@@ -58,7 +59,8 @@ def test_one_stream_becomes_one_member_per_record_with_the_same_bytes(spark, tmp
     assert len(reports) == streams.count() > 3 and sum(report["n_records"] for report in reports) == len(rows)
     for report in reports:
         (stream,), split = members(report["source"]), members(report["path"])
-        assert split == [record.as_bytes() for record in parse_records(io.BytesIO(stream))] and b"".join(split) == stream
+        assert split == [record.as_bytes() for record in parse_records(io.BytesIO(stream))]
+        assert b"".join(split) == stream
 
     index = warc.read_index(spark, f"{tmp_path}/indexed")
     responses = tuples(warc.read_records(index.where("record_type = 'response'")).select("page_id", "payload", "date"))
