@@ -67,11 +67,18 @@ def cut(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def sort_order(*columns: np.ndarray) -> np.ndarray:
     """The stable order of rows by columns of integers below 2^31.
 
-    Sorting values with their row number packed in is several times faster than `numpy.lexsort`.
+    Sorting keys that have their row number packed in is several times faster than `numpy.lexsort`.
+    Each pass takes as many columns as fit, from the last.
     """
     order = rows = np.arange(len(columns[0]))
-    for column in reversed(columns):
-        order = order[np.sort(column[order] << 32 | rows) & 0xFFFFFFFF]
+    row_bits = len(rows).bit_length()
+    waiting = [(column, int(column.max(initial=0)).bit_length()) for column in columns]
+    while waiting:
+        keys, used = np.zeros_like(rows), row_bits
+        while waiting and used + waiting[-1][1] < 64:
+            column, bits = waiting.pop()
+            keys, used = keys | column << used, used + bits
+        order = order[np.sort(keys[order] | rows) & (1 << row_bits) - 1]
     return order
 
 

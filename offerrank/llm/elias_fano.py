@@ -69,15 +69,17 @@ class EliasFano:
         """For each target, the place of the first value that is not smaller, and whether it is equal."""
         highs, lows = np.minimum(targets >> self._low_bits, self._top + 1), targets & (1 << self._low_bits) - 1
         begin, end = (self._select(zeros, ones=False) - zeros for zeros in (highs, highs + 1))
-        equal, active = np.zeros(len(targets), bool), np.flatnonzero(begin < end)
+        # A binary search among the low bits, in which finished targets drop out.
+        active = np.flatnonzero(begin < end)
+        first, size, wanted = begin[active], (end - begin)[active], lows[active]
         while len(active):
-            middle = begin[active] + end[active] >> 1
-            excess = self._low[middle] - lows[active]
-            below = excess < 0
-            begin[active[below]], end[active[~below]] = middle[below] + 1, middle[~below]
-            equal[active[excess == 0]] = True
-            active = active[begin[active] < end[active]]
-        return begin, equal
+            half = size >> 1
+            below = self._low[first + half] < wanted
+            first, size = first + below * (half + 1), size - below >> 1
+            begin[active] = first
+            going = np.flatnonzero(size)
+            active, first, size, wanted = active[going], first[going], size[going], wanted[going]
+        return begin, (begin < end) & (self._low[begin] == lows)
 
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
         """The positions of the ones, or the zeros, that have `ranks` of their kind before them."""

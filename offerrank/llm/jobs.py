@@ -13,7 +13,7 @@ from offerrank.llm import warc
 from offerrank.llm.decontamination import benchmark_matches
 from offerrank.llm.language import LanguageModel
 from offerrank.llm.licences import scan_licences
-from offerrank.llm.lm_scoring import TrigramModel
+from offerrank.llm.lm_scoring import train_and_score
 from offerrank.llm.mixing import cyclic_weights, plan_mix
 from offerrank.llm.near_duplicates import near_duplicate_classes
 from offerrank.llm.neighbours import nearest_neighbours
@@ -73,11 +73,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each document's log probability under a trigram model of nine tenths of the documents, which is stored."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 10)
-    model = TrigramModel.train(docs.where(~held_out), f"{output_root(spark, output_dir)}/trigram_model")
-    train_tokens = F.lit(model.corpus.tokens).cast("bigint").alias("train_tokens")
-    return model.score(docs).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
-    )
+    scores = train_and_score(docs, ~held_out, f"{output_root(spark, output_dir)}/trigram_model")
+    counts = "n_tokens", "n_known", "train_tokens"
+    return scores.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

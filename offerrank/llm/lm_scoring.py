@@ -11,10 +11,11 @@ import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerrank.llm import varints
@@ -56,16 +57,10 @@ class TrigramModel:
 
         Texts and ids are read as in `score`. A model of no documents gives every text the score 0.
         """
-        spark, settings, texts = docs.sparkSession, settings or TrigramSettings(), identified_texts(docs)
-        with tidy_scratch(spark):
-            learn_vocabulary(texts).write.parquet(f"{folder}/vocabulary")
-        n_texts = texts.count()
-        corpus = WordCounts.of(_vocabulary(spark, folder), n_texts)
-        model = cls(folder, max(1, math.ceil(corpus.tokens / settings.tokens_per_shard)), corpus, settings)
-        with tidy_scratch(spark):
+        texts = identified_texts(docs)
+        with tidy_scratch(docs.sparkSession):
+            model = _with_vocabulary(texts, folder, settings)
             _write_shards(_encoded(texts, model), model)
-        description = {"shards": model.shards, "texts": n_texts, "settings": asdict(settings)}
-        Files(spark).publish(f"{folder}/model.json", json.dumps(description))
         return model
 
     @classmethod
@@ -82,7 +77,7 @@ class TrigramModel:
         and the `base_score` of a plain unigram model. A null text is empty, and scores as its end alone.
         Rows without an id are left out, and rows that share one count once.
         """
-        return _scores(identified_texts(docs), self)
+        return _score_texts(identified_texts(docs), self)
 
     def trie_path(self, shard: int) -> str:
         return f"{self.folder}/tries/{shard:07d}.trie"
@@ -91,6 +86,35 @@ class TrigramModel:
         return np.rint(log_probabilities * self.settings.steps_per_decade).astype(np.int64)
 
 
+@stores_result
+def train_and_score(
+    docs: DataFrame, is_training: Column, folder: str, settings: TrigramSettings | None = None
+) -> DataFrame:
+    """`TrigramModel.train` on the documents whose `doc_id` meets `is_training`, then `score` all of them.
+
+    The texts are turned into ids only once. The result also has the number of `train_tokens`.
+    """
+    texts = identified_texts(docs)
+    model = _with_vocabulary(texts.where(is_training), folder, settings)
+    encoded = _encoded(texts, model)
+    _write_shards(encoded.where(is_training), model)
+    return _scores(encoded, model).withColumn("train_tokens", F.lit(model.corpus.tokens).cast("bigint"))
+
+
+@stores_result
+def _score_texts(texts: DataFrame, model: TrigramModel) -> DataFrame:
+    return _scores(_encoded(texts, model), model)
+
+
+def _with_vocabulary(texts: DataFrame, folder: str, settings: TrigramSettings | None) -> TrigramModel:
+    """A model whose vocabulary is stored, but that has no tries yet."""
+    settings = settings or TrigramSettings()
+    with tidy_scratch(texts.sparkSession):
+        learn_vocabulary(texts).write.parquet(f"{folder}/vocabulary")
+    corpus = WordCounts.of(_vocabulary(texts.sparkSession, folder), texts.count())
+    return TrigramModel(folder, max(1, math.ceil(corpus.tokens / settings.tokens_per_shard)), corpus, settings)
+
+
 def _vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema("word bigint, n bigint, id bigint").parquet(f"{folder}/vocabulary")
 
@@ -102,18 +126,23 @@ def _encoded(texts: DataFrame, model: TrigramModel) -> DataFrame:
 
 
 def _write_shards(encoded: DataFrame, model: TrigramModel) -> None:
-    def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"trigrams": [_write_shard(model, key[0].as_py(), batches)]})
-
+    """Build each trie in a task of its own. The description comes last, so only a whole model can be loaded."""
+    spark = encoded.sparkSession
     counted = map_batches(encoded, partial(_count_trigrams, model.shards), "shard bigint, packet binary")
     # An empty packet for each shard makes sure that all get a file.
-    blanks = encoded.sparkSession.range(model.shards).select("id", F.lit(b""))
-    counted.union(blanks).groupBy("shard").applyInArrow(build, "trigrams bigint").write.save(format="noop", mode="append")
-
-
-@stores_result
-def _scores(texts: DataFrame, model: TrigramModel) -> DataFrame:
-    encoded = _encoded(texts, model)
+    packets = counted.union(spark.range(model.shards).select("id", F.lit(b"")))
+    by_shard = packets.repartitionById(model.shards, F.col("shard").cast("int"))
+    built = map_batches(by_shard, partial(_write_shard, model), "trigrams bigint")
+    description = {
+        "shards": model.shards,
+        "texts": int(model.corpus.counts[BOUNDARY]),
+        "trigrams": built.agg(F.sum("trigrams")).first()[0],
+        "settings": asdict(model.settings),
+    }
+    Files(spark).publish(f"{model.folder}/model.json", json.dumps(description))
+
+
+def _scores(encoded: DataFrame, model: TrigramModel) -> DataFrame:
     questions = map_batches(
         encoded, partial(_ask, model.shards), "shard bigint, packet binary, doc_ids array<bigint>, lengths array<int>"
     )
@@ -160,7 +189,7 @@ def _count_trigrams(shards: int, batches: Batches) -> Batches:
         yield pa.record_batch({"shard": counted[0, starts], "packet": varints.pack(counted[1:].T.ravel(), 4 * lengths)})
 
 
-def _write_shard(model: TrigramModel, shard: int, batches: Batches) -> int:
+def _write_shard(model: TrigramModel, batches: Batches) -> Batches:
     """Merge a shard's counts as they arrive, so that memory follows its distinct trigrams, and store its trie."""
 
     def merged(parts: list[np.ndarray]) -> np.ndarray:
@@ -168,8 +197,8 @@ def _write_shard(model: TrigramModel, shard: int, batches: Batches) -> int:
         parts.clear()
         return _add_up(joined[:3], joined[3])
 
-    parts = [np.zeros((4, 0), np.int64)]
-    for batch in batches:
+    first, parts = next(batches), [np.zeros((4, 0), np.int64)]
+    for batch in chain([first], batches):
         for rows in cut(byte_lengths(batch["packet"]), PORTION_BYTES):
             parts.append(varints.unpack(batch["packet"][rows])[0].reshape(-1, 4).T.copy())
             if sum(part.shape[1] for part in parts[1:]) > max(model.settings.tokens_per_shard, parts[0].shape[1]):
@@ -180,8 +209,9 @@ def _write_shard(model: TrigramModel, shard: int, batches: Batches) -> int:
     pair_counts = np.bincount(trigrams.parents, counts)
     terms = PairTerms.of(model.corpus, contexts.words[pairs.parents], pairs.words, pair_counts)
     values = [np.zeros(len(contexts.words)), terms.without_trigram(), terms.with_trigram(*trigrams, counts)]
-    write_trie(model.trie_path(shard), [contexts, pairs, trigrams], list(map(model.quantised, values)))
-    return len(counts)
+    path = model.trie_path(first["shard"][0].as_py())
+    write_trie(path, [contexts, pairs, trigrams], list(map(model.quantised, values)))
+    yield pa.record_batch({"trigrams": [len(counts)]})
 
 
 def _ask(shards: int, batches: Batches) -> Batches:

@@ -4,8 +4,8 @@ Words lie between ASCII white space, with A to Z lower-cased, and are told apart
 Ids count from 1 by falling frequency, so frequent words take one byte and an id implies its count.
 """
 
-from functools import partial
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
@@ -25,9 +25,12 @@ from offerrank.sources.storage import materialize
 BOUNDARY = 0
 # Ids are sorted in the upper half of a signed 64-bit integer.
 _MAX_WORDS = 2**31 - 2
+# The counts of this many frequent ids are looked up in a plain list.
+_LISTED_IDS = 1 << 17
 
 
-class WordCounts(NamedTuple):
+@dataclass(frozen=True, eq=False)
+class WordCounts:
     """The count of every id, as runs of ids with equal counts. N tokens make fewer than sqrt(2N) + 2 runs.
 
     The last run is the one id of all unknown words, with count 0.
@@ -59,6 +62,15 @@ class WordCounts(NamedTuple):
         return self.unknown_id - int(self.counts[BOUNDARY] == 0)
 
     def of_ids(self, ids: np.ndarray) -> np.ndarray:
+        counts, rare = self._listed.take(ids, mode="clip"), np.flatnonzero(ids >= _LISTED_IDS)
+        counts[rare] = self._searched(ids[rare])
+        return counts
+
+    @cached_property
+    def _listed(self) -> np.ndarray:
+        return self._searched(np.arange(_LISTED_IDS))
+
+    def _searched(self, ids: np.ndarray) -> np.ndarray:
         return self.counts[np.searchsorted(self.first_ids, ids, "right") - 1].astype(np.float64)
 
 
