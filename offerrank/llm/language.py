@@ -14,12 +14,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerrank.llm.arrays import count_from, equal_runs, run_numbers, run_sums
 from offerrank.llm.rows import join_counted
-from offerrank.llm.runtime import Batches, map_batches, ship_package, tidy_scratch
+from offerrank.llm.runtime import Batches, map_batches, score_texts, tidy_scratch
 from offerrank.llm.words import Words, letters, portions
 from offerrank.sources.storage import materialize
 
@@ -97,23 +97,13 @@ class LanguageModel:
         Ties go to the first language. A text that is null or has no letter is `und` with score 0,
         as is every text if no language was learned.
         """
-        spark = SparkSession.active()
-        ship_package(spark)
-        shared = spark.sparkContext.broadcast(self)
-
-        @F.arrow_udf("lang_pred string, score double")
-        def language(texts: pa.Array) -> pa.Array:
-            names, scores = np.empty(len(texts), object), np.empty(len(texts))
-            for rows, portion in portions(texts):
-                names[rows], scores[rows] = shared.value.identify(portion)
-            return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
-
-        return language(text)
-
-    def identify(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The languages and scores of a few texts, as in `predict`."""
-        if not self.languages:
-            return np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        return score_texts(text, self, LanguageModel._predictions, "lang_pred string, score double")
+
+    def _predictions(self, texts: Sequence[str]) -> pa.StructArray:
+        names, scores = self._identify(texts) if self.languages else ([UNDETERMINED] * len(texts), np.zeros(len(texts)))
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
+
+    def _identify(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         words = Words(texts, letters())
         hashes, places, kinds = words.distinct()
         by_word = np.zeros((len(self.languages), len(places)))

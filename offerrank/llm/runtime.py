@@ -1,7 +1,9 @@
 """What the corpus operators need from the cluster: their code on the executors, shared files and tidy scratch."""
 
+import ctypes
 import io
 import os
+import sys
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
@@ -13,15 +15,22 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from offerrank.llm.words import portions
 from offerrank.sources.files import Files
 from offerrank.sources.storage import fresh_dir, scratch_dir, scratch_scope, store
 
 Batches = Iterator[pa.RecordBatch]
 
 _PACKAGE_DIR = Path(__file__).parents[1]
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    # Every step is stored, so its shuffle files can go at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held by the JVM and by Python at the same time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _shipped_to: set[str] = set()
 _shipping = Lock()
 
@@ -43,22 +52,52 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python process outlives its task and would keep its peak for good."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` with a function of this library."""
+
+    def task(batches: Batches) -> Batches:
+        yield from work(batches)
+        release_memory()
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(task, schema)
+
+
+def score_texts[Model](
+    text: Column | str, model: Model, score: Callable[[Model, list[str]], pa.Array], result: str
+) -> Column:
+    """A column of type `result` from a broadcast `model` of bounded size, which sees a portion of texts at a time."""
+    spark = SparkSession.active()
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf(result)
+    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from (score(shared.value, texts) for batch in batches for _, texts in portions(batch))
+        release_memory()
+
+    return scored(text)
 
 
 @contextmanager
 def tidy_scratch(spark: SparkSession) -> Iterator[None]:
-    """A `scratch_scope` in which every step also frees its shuffle files as soon as its table is stored."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """A `scratch_scope` under the `_FRUGAL_SETTINGS`."""
+    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
     try:
+        for name, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(name, value)
         with scratch_scope(spark):
             yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

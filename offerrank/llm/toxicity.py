@@ -11,11 +11,11 @@ from itertools import chain, cycle, islice, zip_longest
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerrank.llm.arrays import count_from, equal_runs, run_bounds, run_numbers, run_sums
-from offerrank.llm.runtime import ship_package, tidy_scratch
+from offerrank.llm.runtime import release_memory, score_texts, tidy_scratch
 from offerrank.llm.words import Words, letters_and_digits, portions
 from offerrank.sources.storage import materialize, small_table
 
@@ -94,36 +94,32 @@ class ToxicityModel:
         Without examples of both labels nothing is learned, and every text scores 0.5.
         """
         settings = settings or ToxicitySettings()
-        sample = _sample(docs, labels, settings)
-        targets = sample["toxic"].to_numpy()
-        batches = [(_Bags(texts, settings), targets[rows]) for rows, texts in portions(sample["text"])]
         output = np.random.default_rng(settings.seed).normal(0, 0.25, (2, settings.dimensions)).astype(np.float32)
         model = cls(np.zeros((settings.dimensions, settings.buckets), np.float32), output, np.zeros(2), settings)
-        if 0 < targets.sum() < len(targets):
-            model._descend(batches, len(targets) / (2 * np.bincount(targets)))
+        model._fit(_sample(docs, labels, settings))
+        release_memory()
         return model
 
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a whole text is toxic. A null text, or one without words, gets that of the bias."""
-        spark, settings = SparkSession.active(), self.settings
-        ship_package(spark)
-        shared = spark.sparkContext.broadcast(self._log_odds())
+        settings = self.settings
 
-        @F.arrow_udf("double")
-        def toxicity(texts: pa.Array) -> pa.Array:
-            scores = np.empty(len(texts))
-            for rows, portion in portions(texts):
-                scores[rows] = _probabilities(_Bags(portion, settings), *shared.value)
-            return pa.array(scores)
+        def probabilities(log_odds: tuple[np.ndarray, float], texts: list[str]) -> pa.Array:
+            return pa.array(_probabilities(_Bags(texts, settings), *log_odds))
 
-        return toxicity(text)
+        return score_texts(text, self._log_odds(), probabilities, "double")
 
     def _log_odds(self) -> tuple[np.ndarray, float]:
         """Averaging and the output layer commute, so one number per bucket is all that scoring needs."""
         return (self.output[1] - self.output[0]) @ self.embeddings, float(self.bias[1] - self.bias[0])
 
-    def _descend(self, batches: list[tuple[_Bags, np.ndarray]], label_weights: np.ndarray) -> None:
+    def _fit(self, sample: pa.Table) -> None:
         """Minimise the cross-entropy over embeddings, output layer and bias together, by RMSProp."""
+        targets = sample["toxic"].to_numpy()
+        if not 0 < targets.sum() < len(targets):
+            return
+        label_weights = len(targets) / (2 * np.bincount(targets))
+        batches = [(_Bags(texts, self.settings), targets[rows]) for rows, texts in portions(sample["text"])]
         relevance = _relevance(sum(bags.texts_by_label(labels) for bags, labels in batches))
         by_label = np.array([-1, 1], np.float32)
         embeddings, output, bias = self.embeddings, self.output, self.bias

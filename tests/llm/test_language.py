@@ -84,7 +84,7 @@ def test_the_filter_keeps_rows_whole_and_predicts_once(spark, model):
     docs = with_clashing_columns(documents(spark, rows))
     kept = keep_identified(docs, model, min_score=0.6, languages=["aa", "bb"])
     assert tuples(kept) == tuples(docs.where("doc_id IS NULL"))
-    assert plan_of(kept).count("language(") == 1
+    assert plan_of(kept).count("scored(") == 1
 
 
 def test_without_training_rows_everything_is_undetermined(spark):
