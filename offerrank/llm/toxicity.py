@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerrank.llm.arrays import count_from, equal_runs, run_bounds, run_numbers, run_sums
-from offerrank.llm.runtime import release_memory, score_texts, tidy_scratch
+from offerrank.llm.runtime import Batches, map_batches, score_texts, tidy_scratch
 from offerrank.llm.words import Words, letters_and_digits, portions
 from offerrank.sources.storage import materialize, small_table
 
 TOXIC_FROM = 0.7
 
+_WEIGHTS = ("embeddings", "output", "bias")
 # A telling word is about one in a hundred, so after averaging its vectors need much longer steps.
 _EMBEDDING_STEP = 200.0
 _OUTPUT_STEP = 0.2
@@ -94,12 +95,27 @@ class ToxicityModel:
         Without examples of both labels nothing is learned, and every text scores 0.5.
         """
         settings = settings or ToxicitySettings()
-        output = np.random.default_rng(settings.seed).normal(0, 0.25, (2, settings.dimensions)).astype(np.float32)
-        model = cls(np.zeros((settings.dimensions, settings.buckets), np.float32), output, np.zeros(2), settings)
-        model._fit(_sample(docs, labels, settings))
-        release_memory()
+
+        def fit(batches: Batches) -> Batches:
+            model = cls._untrained(settings)
+            if sample := list(batches):
+                model._fit(pa.Table.from_batches(sample))
+            yield pa.record_batch({name: [getattr(model, name).tobytes()] for name in _WEIGHTS})
+
+        # The sample meets on one executor, and only the weights come back.
+        sample = _sample(docs, labels, settings).repartition(1).sortWithinPartitions("place")
+        fitted = map_batches(sample, fit, ", ".join(f"{name} binary" for name in _WEIGHTS)).toArrow()
+        model = cls._untrained(settings)
+        for name in _WEIGHTS if len(fitted) else ():
+            weights = getattr(model, name)
+            weights.flat = np.frombuffer(fitted[name][0].as_buffer(), weights.dtype)
         return model
 
+    @classmethod
+    def _untrained(cls, settings: ToxicitySettings) -> "ToxicityModel":
+        output = np.random.default_rng(settings.seed).normal(0, 0.25, (2, settings.dimensions)).astype(np.float32)
+        return cls(np.zeros((settings.dimensions, settings.buckets), np.float32), output, np.zeros(2), settings)
+
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a whole text is toxic. A null text, or one without words, gets that of the bias."""
         settings = self.settings
@@ -157,8 +173,8 @@ def _relevance(counts: np.ndarray) -> np.ndarray:
     return (((toxic - clean) / (toxic + clean)) ** 8 * (g_statistic / (g_statistic + 20)) ** 2).astype(np.float32)
 
 
-def _sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> pa.Table:
-    """The labelled texts with the lowest hashes, in random order. Only ids are shuffled to choose them."""
+def _sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    """The labelled texts with the lowest hashes, each with a random `place`. Only ids are shuffled to choose them."""
     spark = docs.sparkSession
     texts = docs.where(F.col("text").isNotNull()).select(
         "doc_id", "text", F.xxhash64(F.lit(settings.seed), "text").alias("draw")
@@ -179,7 +195,7 @@ def _sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> p
             room -= row.size
     wanted = F.broadcast(small_table(spark, chosen, "doc_id bigint, draw bigint, toxic bigint"))
     sample = texts.join(wanted, ["doc_id", "draw"]).select("text", "toxic", F.xxhash64("draw", "toxic").alias("place"))
-    return sample.distinct().toArrow().sort_by("place")
+    return sample.distinct()
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
