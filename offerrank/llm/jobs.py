@@ -17,6 +17,7 @@ from offerrank.llm.lm_scoring import train_and_score
 from offerrank.llm.mixing import cyclic_weights, plan_mix
 from offerrank.llm.near_duplicates import near_duplicate_classes
 from offerrank.llm.neighbours import nearest_neighbours
+from offerrank.llm.rows import join_counted
 from offerrank.llm.toxicity import TOXIC_FROM, ToxicityModel
 from offerrank.sources.storage import output_root
 
@@ -92,9 +93,14 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive the pages, make the archives splittable, and describe each page as read back through their index."""
+    """Archive the pages, make the archives splittable, and describe each page as read back through their index.
+
+    Archives that an earlier run left in `output_dir` stay there, and are not read.
+    """
     root = output_root(spark, output_dir)
     streams = warc.write_archives(read_table(spark, data_dir, "pages"), f"{root}/warc_streams")
-    if damaged := warc.normalise_archives(streams, f"{root}/warc").dropna(subset="error").first():
+    archives = warc.normalise_archives(streams, f"{root}/warc")
+    if damaged := archives.dropna(subset="error").first():
         raise OSError(f"{damaged.source} is damaged: {damaged.error}")
-    return warc.payload_summaries(warc.read_records(warc.read_index(spark, f"{root}/warc")))
+    index = join_counted(warc.read_index(spark, f"{root}/warc"), archives.select("path"), "path", "left_semi")
+    return warc.payload_summaries(warc.read_records(index))

@@ -42,6 +42,12 @@ def test_revisits_against_sql(spark, at_scale, tmp_path, pages):
     assert_same_rows(archived_pages(spark, data_dir), by_sql(data_dir, "page_revisits"))
 
 
+def test_a_second_run_into_the_same_folder_reports_only_its_own_pages(spark, tmp_path):
+    for pages in (PAGES[:-1], PAGES[20:-2]):
+        data_dir = write_corpus(tmp_path, pages=pages)
+        assert_same_rows(archived_pages(spark, data_dir, f"{tmp_path}/out"), by_sql(data_dir, "page_revisits"))
+
+
 def members(path: str) -> list[bytes]:
     found, rest = [], Path(path).read_bytes()
     while rest:
