@@ -12,7 +12,8 @@ from tests.support import AT_SCALE, settings
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # A task may fail once, as it may on a cluster.
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs finish sooner without the optimising compiler.
