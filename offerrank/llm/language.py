@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from offerrank.llm.arrays import count_from, equal_runs, run_numbers, run_sums
 from offerrank.llm.rows import join_counted
-from offerrank.llm.runtime import Batches, map_batches, score_texts, tidy_scratch
+from offerrank.llm.runtime import Batches, load_arrays, map_batches, save_arrays, score_texts, tidy_scratch
 from offerrank.llm.words import Words, letters, portions
 from offerrank.sources.storage import materialize
 
@@ -91,6 +91,24 @@ class LanguageModel:
 
         return cls(tuple(languages.to_pylist()), {size: level(size) for size in sizes})
 
+    def save(self, path: str) -> None:
+        """Write the model as one file, so that it can judge corpora that name no languages."""
+        arrays = {"languages": np.array(self.languages, str), "sizes": np.array(list(self.levels))}
+        for size, level in self.levels.items():
+            arrays |= {f"{name}_{size}": np.asarray(part) for name, part in level._asdict().items()}
+        save_arrays(path, arrays)
+
+    @classmethod
+    def load(cls, path: str) -> "LanguageModel":
+        """The model that `save` wrote."""
+        arrays = load_arrays(path)
+
+        def level(size: int) -> _Level:
+            features, *others = (arrays[f"{name}_{size}"] for name in _Level._fields)
+            return _Level(pd.Index(features), *others)
+
+        return cls(tuple(arrays["languages"].tolist()), {size: level(size) for size in arrays["sizes"].tolist()})
+
     def predict(self, text: Column | str = "text") -> Column:
         """A struct of the whole text's `lang_pred` and its `score`, that language's share of the likelihood per word.
 

@@ -13,6 +13,7 @@ from pathlib import Path
 from threading import Lock
 from urllib.parse import urlsplit
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -141,3 +142,17 @@ def create_file(path: str) -> Iterator[pa.NativeFile]:
     with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
         yield file
     system.move(draft, location)
+
+
+def save_arrays(path: str, arrays: dict[str, np.ndarray]) -> None:
+    """Store the named arrays of a model of bounded size as one file in NumPy's own format."""
+    content = io.BytesIO()
+    np.savez_compressed(content, **arrays)
+    with create_file(path) as file:
+        file.write(content.getvalue())
+
+
+def load_arrays(path: str) -> dict[str, np.ndarray]:
+    """What `save_arrays` stored. Nothing is unpickled, so loading a model runs no code."""
+    with open_file(path) as file, np.load(io.BytesIO(file.read()), allow_pickle=False) as arrays:
+        return dict(arrays)

@@ -5,8 +5,9 @@ contributes itself and its character n-grams, so a misspelling that training nev
 most of its vectors with the proper spelling.
 """
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import chain, cycle, islice, zip_longest
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerrank.llm.arrays import count_from, equal_runs, run_bounds, run_numbers, run_sums
-from offerrank.llm.runtime import Batches, map_batches, score_texts, tidy_scratch
+from offerrank.llm.runtime import Batches, load_arrays, map_batches, save_arrays, score_texts, tidy_scratch
 from offerrank.llm.words import Words, letters_and_digits, portions
 from offerrank.sources.storage import materialize, small_table
 
@@ -111,6 +112,18 @@ class ToxicityModel:
             weights.flat = np.frombuffer(fitted[name][0].as_buffer(), weights.dtype)
         return model
 
+    def save(self, path: str) -> None:
+        """Write the model as one file, so that it can judge corpora that have no labels."""
+        weights = {name: getattr(self, name) for name in _WEIGHTS}
+        save_arrays(path, weights | {"settings": np.array(json.dumps(asdict(self.settings)))})
+
+    @classmethod
+    def load(cls, path: str) -> "ToxicityModel":
+        """The model that `save` wrote."""
+        arrays = load_arrays(path)
+        fields = json.loads(arrays.pop("settings").item())
+        return cls(**arrays, settings=ToxicitySettings(**fields | {"gram_sizes": tuple(fields["gram_sizes"])}))
+
     @classmethod
     def _untrained(cls, settings: ToxicitySettings) -> "ToxicityModel":
         output = np.random.default_rng(settings.seed).normal(0, 0.25, (2, settings.dimensions)).astype(np.float32)

@@ -79,6 +79,12 @@ def test_texts_without_letters_ties_and_very_long_texts(spark, model):
     assert predictions(spark, twins, ["kato"]) == [("yy", 0.5)]
 
 
+def test_a_saved_model_gives_the_same_predictions(spark, model, tmp_path):
+    model.save(f"{tmp_path}/languages.npz")
+    loaded, texts = LanguageModel.load(f"{tmp_path}/languages.npz"), [None, "kato ber", "kakikotatitona", "да ну"]
+    assert predictions(spark, loaded, texts) == predictions(spark, model, texts)
+
+
 def test_the_filter_keeps_rows_whole_and_predicts_once(spark, model):
     rows = [(None, "kato nima"), (None, "kato nima"), (2, "да ну"), (3, None), (4, "ka ber да")]
     docs = with_clashing_columns(documents(spark, rows))
