@@ -1,4 +1,4 @@
-"""Run one corpus job on a folder of Parquet tables and store its result."""
+"""Run one corpus job on a folder of Parquet tables, web archives or token files, and store its result."""
 
 import argparse
 import inspect
@@ -22,6 +22,8 @@ JOBS = {
         jobs.document_duplicates,
         jobs.document_toxicity,
         jobs.archived_pages,
+        jobs.splittable_archives,
+        jobs.token_file_lengths,
     )
 }
 
@@ -30,17 +32,23 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(
         "offerrank.llm",
         description=__doc__,
-        epilog="\n".join(f"{name:25}{inspect.getdoc(job)}" for name, job in JOBS.items()),
+        epilog="\n".join(f"{name:25}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=JOBS, metavar="job")
-    parser.add_argument("--data", required=True, help="folder of Parquet tables")
+    parser.add_argument("--data", required=True, help="folder of the job's input")
     parser.add_argument("--output", required=True, help="folder to write under")
     parser.add_argument("--master", help="Spark master, when not started through spark-submit")
+    parser.add_argument("--separator", type=int, help="token files: the id that ends a document")
+    parser.add_argument("--dtype", default="<u2", help="token files: the NumPy type of an id (default: %(default)s)")
     options = parser.parse_args(argv)
 
-    job, spark = JOBS[options.job], SparkSession.getActiveSession() or build_session(options.master)
-    extras = {"output_dir": options.output} if "output_dir" in inspect.signature(job).parameters else {}
+    job = JOBS[options.job]
+    offered = {"output_dir": options.output, "separator": options.separator, "dtype": options.dtype}
+    extras = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+    if missing := [name for name, value in extras.items() if value is None]:
+        parser.error(f"{options.job} needs --{missing[0]}")
+    spark = SparkSession.getActiveSession() or build_session(options.master)
     with scratch_scope(spark):
         store(job(spark, options.data, **extras), f"{options.output}/results/{options.job}").show()
 

@@ -1,4 +1,4 @@
-"""The corpus operators as batch jobs over a folder of Parquet tables.
+"""The corpus operators as batch jobs over a folder of Parquet tables, web archives or token files.
 
 The tables are `documents` (doc_id, text, lang, source), `labels` (doc_id, toxic), `benchmark`
 (item_id, text), `embeddings` (vec_id, embedding) and `pages` (page_id, url, html). Jobs that learn
@@ -18,6 +18,7 @@ from offerrank.llm.mixing import cyclic_weights, plan_mix
 from offerrank.llm.near_duplicates import near_duplicate_classes
 from offerrank.llm.neighbours import nearest_neighbours
 from offerrank.llm.rows import join_counted
+from offerrank.llm.token_counts import document_lengths, list_token_files
 from offerrank.llm.toxicity import TOXIC_FROM, ToxicityModel
 from offerrank.sources.storage import output_root
 
@@ -104,3 +105,14 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
         raise OSError(f"{damaged.source} is damaged: {damaged.error}")
     index = join_counted(warc.read_index(spark, f"{root}/warc"), archives.select("path"), "path", "left_semi")
     return warc.payload_summaries(warc.read_records(index))
+
+
+def splittable_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rewrite a folder's *.warc.gz files with a gzip member per record and an index, and report on each."""
+    archives = spark.read.load(data_dir, "binaryFile", pathGlobFilter="*.warc.gz").select("path")
+    return warc.normalise_archives(archives, f"{output_root(spark, output_dir)}/warc")
+
+
+def token_file_lengths(spark: SparkSession, data_dir: str, separator: int, dtype: str = "<u2") -> DataFrame:
+    """The place and length of every document in a folder's flat *.bin token files."""
+    return document_lengths(list_token_files(spark, data_dir), separator, dtype)
