@@ -26,6 +26,8 @@ from offerrank.llm.rows import identified_texts, join_counted, one_row_per_id
 from offerrank.llm.runtime import Batches, map_batches, stores_result
 from offerrank.llm.words import PORTION_BYTES, as_strings, byte_lengths, portions
 from offerrank.operators.graph import connected_components
+from offerrank.operators.joins import join_salted
+from offerrank.operators.skew import HotKeys
 from offerrank.sources.storage import materialize
 
 _SKETCH = "doc_id bigint, content binary, size bigint, bands array<bigint>"
@@ -97,7 +99,8 @@ def _link(followers: DataFrame, texts: DataFrame, settings: NearDuplicateSetting
     members = _rarest_shingles(texts.join(unsettled, "doc_id", "left_semi"), settings)
     leaders_per_bucket = _LEADER_GROWTH
     while not (members := _choose_leaders(_in_mixed_buckets(members, roots), leaders_per_bucket)).isEmpty():
-        roots = _merge_similar(_pairs_with_leaders(members, settings.threshold), roots, texts, settings)
+        pairs = materialize(_pairs_with_leaders(members, settings.threshold))
+        roots = _merge_similar(pairs, roots, texts, settings)
         members = members.where(~F.col("leads")).drop("leads", "root")
         leaders_per_bucket *= _LEADER_GROWTH
     return roots
@@ -105,8 +108,7 @@ def _link(followers: DataFrame, texts: DataFrame, settings: NearDuplicateSetting
 
 def _merge_similar(pairs: DataFrame, roots: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """Compare each `leader` with its `doc_id`, and where they are similar merge their roots, `one` and `other`."""
-    both = pairs.join(texts, "doc_id").join(texts.toDF("leader", "leader_text"), "leader")
-    compared = both.select("one", "other", "text", "leader_text")
+    compared = _with_texts(pairs, texts).select("one", "other", "text", "leader_text")
     links = materialize(map_batches(compared, partial(_keep_similar, settings), "one bigint, other bigint"))
     if links.isEmpty():
         return roots
@@ -114,6 +116,12 @@ def _merge_similar(pairs: DataFrame, roots: DataFrame, texts: DataFrame, setting
     return materialize(roots.join(merged, "root", "left").select("doc_id", F.coalesce("merged", "root").alias("root")))
 
 
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add each pair's `text` and `leader_text`. The followers of a hot leader are dealt to several tasks."""
+    hot = HotKeys.find(pairs, ["leader"])
+    return join_salted(pairs.join(texts, "doc_id"), texts.toDF("leader", "leader_text"), "leader", hot)
+
+
 def _in_mixed_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The members, with their `root`, of the buckets that hold more than one class."""
     members = materialize(join_counted(members, roots, "doc_id"))
