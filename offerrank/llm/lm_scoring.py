@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerrank.llm import varints
-from offerrank.llm.arrays import as_lists, cut, equal_runs, mix, run_sums, sort_order
+from offerrank.llm.arrays import cut, equal_runs, mix, run_bounds, run_sums, sort_order
 from offerrank.llm.ngram_trie import MISSING, Level, open_trie, prefix_tree, write_trie
 from offerrank.llm.rows import identified_texts
 from offerrank.llm.runtime import Batches, map_batches, stores_result, tidy_scratch
@@ -29,8 +29,6 @@ from offerrank.llm.words import PORTION_BYTES, byte_lengths
 from offerrank.sources.files import Files
 
 _SEARCHED_BYTES = 2_000_000
-_COLLECTED_BYTES = 8_000_000
-_SCORE = "doc_id bigint, score double"
 
 
 @dataclass(frozen=True)
@@ -121,8 +119,10 @@ def _vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 @stores_result
 def _encoded(texts: DataFrame, model: TrigramModel) -> DataFrame:
+    """The texts as word ids. Neighbouring rows get consecutive numbers in `doc_no`, which storing them fixes."""
     vocabulary = _vocabulary(texts.sparkSession, model.folder)
-    return encode(texts, vocabulary, model.corpus.unknown_id, model.settings.broadcast_words)
+    encoded = encode(texts, vocabulary, model.corpus.unknown_id, model.settings.broadcast_words)
+    return encoded.withColumn("doc_no", F.monotonically_increasing_id())
 
 
 def _write_shards(encoded: DataFrame, model: TrigramModel) -> None:
@@ -143,25 +143,30 @@ def _write_shards(encoded: DataFrame, model: TrigramModel) -> None:
 
 
 def _scores(encoded: DataFrame, model: TrigramModel) -> DataFrame:
-    questions = map_batches(
-        encoded, partial(_ask, model.shards), "shard bigint, packet binary, doc_ids array<bigint>, lengths array<int>"
-    )
+    """Send the trigrams to their shards, and add up what comes back.
+
+    With many shards nearly every token visits one by itself. So a visit takes about five bytes there and
+    back, and its sum returns to its `origin`, the portion of texts that it came from, before it is a row.
+    """
+    asked = "shard bigint, origin bigint, paths binary, visits binary"
+    questions = map_batches(encoded.drop("doc_id"), partial(_ask, model.shards), asked)
     # Any task can open any trie, so the questions of a hot pair are split over several.
-    routed = questions.hint("rebalance", "shard").sortWithinPartitions("shard")
-    collectors = 1 + (encoded.agg(F.sum(F.length("ids"))).first()[0] or 0) // _COLLECTED_BYTES
-    answers = map_batches(
-        routed, partial(_answer, model, collectors), "collector int, doc_ids array<bigint>, steps array<bigint>"
-    )
-    sums = map_batches(answers.repartitionById(collectors, "collector"), partial(_collect, model), _SCORE)
-    columns = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double"
-    return map_batches(encoded, partial(_base_scores, model.corpus), columns).join(sums, "doc_id")
-
-
-def _decoded(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """A bounded number of encoded texts at a time: their ids, their tokens and how many each has."""
+    answers = map_batches(_gathered(questions, "shard"), partial(_answer, model), "origin bigint, sums binary")
+    sums = map_batches(_gathered(answers, "origin"), _collect, "doc_no bigint, steps bigint")
+    scores = sums.groupBy("doc_no").agg((F.sum("steps") / model.settings.steps_per_decade).alias("score"))
+    columns = "doc_no bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double"
+    return map_batches(encoded, partial(_base_scores, model.corpus), columns).join(scores, "doc_no").drop("doc_no")
+
+
+def _gathered(packets: DataFrame, key: str) -> DataFrame:
+    return packets.hint("rebalance", key).sortWithinPartitions(key)
+
+
+def _decoded(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """A bounded number of encoded texts at a time: their rows, their tokens and how many each has."""
     for batch in batches:
         for rows in cut(byte_lengths(batch["ids"]), PORTION_BYTES):
-            yield batch["doc_id"][rows].to_numpy(), *varints.unpack(batch["ids"][rows])
+            yield batch[rows], *varints.unpack(batch["ids"][rows])
 
 
 def _paths(tokens: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
@@ -215,46 +220,45 @@ def _write_shard(model: TrigramModel, batches: Batches) -> Batches:
 
 
 def _ask(shards: int, batches: Batches) -> Batches:
-    """For each shard, the paths that it must search, and how many of them belong to which document."""
-    for doc_ids, tokens, lengths in _decoded(batches):
-        homes, paths = _paths(tokens, shards)
+    """For each shard, the `paths` to search. `visits` says whose they are: a step in `doc_no`, then how many."""
+    for rows, tokens, lengths in _decoded(batches):
+        doc_nos, (homes, paths) = rows["doc_no"].to_numpy(), _paths(tokens, shards)
         order = sort_order(homes)
-        homes, owners = homes[order], np.repeat(doc_ids, lengths)[order]
+        homes, owners = homes[order], np.repeat(doc_nos - doc_nos[0], lengths)[order]
         (starts, per_shard), (visits, per_visit) = equal_runs(homes), equal_runs(homes, owners)
-        visitors = equal_runs(homes[visits])[1]
+        gaps, (firsts, visitors) = np.diff(owners[visits], prepend=0), equal_runs(homes[visits])
+        gaps[firsts] = owners[starts]
         columns = {
             "shard": homes[starts],
-            "packet": varints.pack(paths.T[order].ravel(), 3 * per_shard),
-            "doc_ids": as_lists(owners[visits], visitors),
-            "lengths": as_lists(per_visit.astype(np.int32), visitors),
+            "origin": np.full(len(starts), doc_nos[0]),
+            "paths": varints.pack(paths.T[order].ravel(), 3 * per_shard),
+            "visits": varints.pack_pairs(gaps, per_visit, visitors),
         }
         yield pa.record_batch(columns)
 
 
-def _answer(model: TrigramModel, collectors: int, batches: Batches) -> Batches:
-    """The sums by document, packed for the task that collects each. As rows they would approach one per token."""
+def _answer(model: TrigramModel, batches: Batches) -> Batches:
+    """Each question's visits, with the sum of their terms in place of their number."""
     for batch in batches:
         for start, length in zip(*equal_runs(batch["shard"].to_numpy())):
             trie, own = open_trie(model.trie_path(batch["shard"][start].as_py())), batch.slice(start, length)
-            for rows in cut(byte_lengths(own["packet"]), _SEARCHED_BYTES):
-                steps = _search(model, trie, varints.unpack(own["packet"][rows])[0].reshape(-1, 3).T.copy())
-                sums = run_sums(steps, own["lengths"][rows].flatten().to_numpy())
-                doc_ids = own["doc_ids"][rows].flatten().to_numpy()
-                homes = _home_of(doc_ids, collectors)
-                order = sort_order(homes)
-                starts, lengths = equal_runs(homes[order])
-                packed = {"doc_ids": as_lists(doc_ids[order], lengths), "steps": as_lists(sums[order], lengths)}
-                yield pa.record_batch({"collector": homes[order[starts]].astype(np.int32), **packed})
-
-
-def _collect(model: TrigramModel, batches: Batches) -> Batches:
-    totals = pa.table({"doc_id": pa.array([], pa.int64()), "steps": pa.array([], pa.int64())})
+            for rows in cut(byte_lengths(own["paths"]), _SEARCHED_BYTES):
+                steps = _search(model, trie, varints.unpack(own["paths"][rows])[0].reshape(-1, 3).T.copy())
+                gaps, per_visit, visitors = varints.unpack_pairs(own["visits"][rows])
+                sums = varints.pack_pairs(gaps, run_sums(steps, per_visit), visitors)
+                yield pa.record_batch({"origin": own["origin"][rows], "sums": sums})
+
+
+def _collect(batches: Batches) -> Batches:
+    """Add up the answers that lie side by side. These share their origin, so few rows remain."""
     for batch in batches:
-        arrived = pa.table({"doc_id": batch["doc_ids"].flatten(), "steps": batch["steps"].flatten()})
-        grouped = pa.concat_tables([totals, arrived]).group_by("doc_id", use_threads=False)
-        totals = grouped.aggregate([("steps", "sum")]).rename_columns(["doc_id", "steps"])
-    scores = totals["steps"].to_numpy() / model.settings.steps_per_decade
-    yield from pa.table({"doc_id": totals["doc_id"], "score": scores}).to_batches()
+        for rows in cut(byte_lengths(batch["sums"]), PORTION_BYTES):
+            gaps, steps, visitors = varints.unpack_pairs(batch["sums"][rows])
+            reached = run_bounds(gaps)
+            offsets = batch["origin"][rows].to_numpy() - reached[run_bounds(visitors)[:-1]]
+            visits = pa.table({"doc_no": reached[1:] + np.repeat(offsets, visitors), "steps": steps})
+            sums = visits.group_by("doc_no", use_threads=False).aggregate([("steps", "sum")])
+            yield from pa.table({"doc_no": sums["doc_no"], "steps": sums["steps_sum"]}).to_batches()
 
 
 def _search(model: TrigramModel, trie: list[Level], paths: np.ndarray) -> np.ndarray:
@@ -277,10 +281,11 @@ def _search(model: TrigramModel, trie: list[Level], paths: np.ndarray) -> np.nda
 
 
 def _base_scores(corpus: WordCounts, batches: Batches) -> Batches:
-    for doc_ids, tokens, lengths in _decoded(batches):
+    for rows, tokens, lengths in _decoded(batches):
         counts = corpus.of_ids(tokens)
         columns = {
-            "doc_id": doc_ids,
+            "doc_no": rows["doc_no"],
+            "doc_id": rows["doc_id"],
             "n_tokens": lengths,
             "n_known": run_sums((counts > 0).astype(np.int64), lengths),
             "base_score": run_sums(base_log_probabilities(counts, corpus), lengths),

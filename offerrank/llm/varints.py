@@ -36,3 +36,16 @@ def unpack(cells: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         values[longer] = values[longer] << 7 | data[lasts[longer] - back] ^ _MORE
         longer = longer[sizes[longer] > back + 1]
     return values, np.diff(np.searchsorted(lasts, offsets - offsets[0]))
+
+
+def pack_pairs(firsts: np.ndarray, seconds: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """`pack` for runs of pairs of signed 63-bit numbers. The sign moves to the lowest bit, so small ones stay short."""
+    values = np.column_stack([firsts, seconds]).astype(np.int64).ravel()
+    return pack((values << 1) ^ (values >> 63), 2 * lengths)
+
+
+def unpack_pairs(cells: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The arguments that `pack_pairs` was given."""
+    folded, lengths = unpack(cells)
+    values = (folded >> 1) ^ -(folded & 1)
+    return values[::2], values[1::2], lengths // 2

@@ -63,6 +63,14 @@ def test_varints_round_trip_also_from_a_slice(runs):
         assert (values.tolist(), lengths.tolist()) == (sum(runs[first:], []), list(map(len, runs[first:])))
 
 
+@examples
+@given(st.lists(st.lists(st.tuples(*[st.integers(-(2**62), 2**62 - 1)] * 2))))
+def test_signed_pairs_round_trip(runs):
+    given_parts = [[pair[side] for run in runs for pair in run] for side in (0, 1)] + [list(map(len, runs))]
+    cells = varints.pack_pairs(*map(integers, given_parts))
+    assert [part.tolist() for part in varints.unpack_pairs(cells)] == given_parts
+
+
 @examples
 @given(st.lists(st.integers(-(2**40), 2**40)))
 def test_packed_integers_round_trip(values):

@@ -7,11 +7,14 @@ import zlib
 from collections import Counter
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from offerrank.llm import lm_scoring, varints
 from offerrank.llm.jobs import language_model_scores
 from offerrank.llm.lm_scoring import TrigramModel, TrigramSettings
+from offerrank.llm.words import byte_lengths
 from tests.llm.corpus import by_sql, documents, prose, with_clashing_columns
 from tests.support import AT_SCALE, assert_same_rows, records, settings, tuples
 
@@ -74,6 +77,19 @@ def test_scores_equal_the_textbooks_however_the_model_is_cut(spark, tmp_path, tr
     assert len(list(tmp_path.glob("cut/tries/*.trie"))) > 40
 
 
+def test_visits_stay_small_and_find_their_way_back_when_shards_outnumber_a_texts_tokens():
+    # The rows of two files, the later one first.
+    doc_nos, lengths = np.concatenate([(5 << 33) + np.arange(500), np.arange(500)]), np.full(1_000, 200)
+    tokens = np.random.default_rng(0).integers(1, 10_000, lengths.sum())
+    encoded = pa.record_batch({"doc_no": doc_nos, "ids": varints.pack(tokens, lengths)})
+    (questions,) = lm_scoring._ask(3_000, iter([encoded]))
+    assert byte_lengths(questions["visits"]).sum() < 2.2 * len(tokens)
+
+    # Answered with one step per token, each text gets its length back.
+    (sums,) = lm_scoring._collect(iter([questions.rename_columns({"visits": "sums"})]))
+    assert sorted(zip(*sums.to_pydict().values())) == sorted(zip(doc_nos, lengths))
+
+
 def test_empty_tables(spark, tmp_path):
     model = TrigramModel.train(documents(spark, []), str(tmp_path))
     assert tuples(model.score(documents(spark, [(1, "ka ki")]))) == [(1, 3, 0, 0, 0)]
