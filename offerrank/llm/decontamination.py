@@ -1,16 +1,20 @@
 """Finding benchmark items inside documents, with DataFrame functions only.
 
+One pass over the documents looks up single shingles: so many of each item that no span reaches the
+threshold without one of them. Only the stretches around these anchors go on, not the documents.
+
 Items are sorted into classes by length, and each class has its window size. Windows of those sizes
-slide over every document, and their SimHash fingerprints are looked up among those of the items.
-Documents advance by a stride while items are fingerprinted at every offset, so a verbatim copy always
-has a window at distance 0. Each hit says where the whole item would lie, and that span is compared
-with the item exactly. The documents are never shuffled.
+slide over every stretch, and their SimHash fingerprints are looked up among those of the items.
+Stretches advance by a stride while items are fingerprinted at every offset, so a verbatim copy always
+has a window at distance 0. Each hit says where the whole item would lie. An edit can carry every
+window out of the radius, so the spans that share enough shingles with the item are added. All spans
+are compared with the item exactly, and the result depends on neither stride nor radius.
 """
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerrank.llm.rows import join_counted
@@ -49,19 +53,19 @@ def benchmark_matches(
     windows = materialize(_item_windows(items))
     per_class = dict(windows.groupBy("family").count().collect())
     parts = max(1, math.ceil(sum(per_class.values()) * keys_per_fingerprint(settings.radius) / settings.index_rows))
-    sliding = _document_windows(_shingled(docs, "doc_id", settings.shingle_words), sorted(per_class) or [0])
+    distinct_items = materialize(items.select("item", "wanted").dropDuplicates(["item"]))
+    stretches = _stretches(_shingled(docs, "doc_id", settings.shingle_words), distinct_items, settings)
+    sliding = _document_windows(stretches, sorted(per_class) or [0])
 
     def spans(part: int) -> DataFrame:
         known = windows.where(F.pmod(F.xxhash64("item", "offset"), F.lit(parts)) == part)
         hits = join_within_radius(sliding, known, settings.radius).join(
-            F.broadcast(known.withColumnRenamed("fingerprint", "neighbour")), ["family", "neighbour"]
+            F.broadcast(known.withColumnRenamed("fingerprint", "neighbour")), ["family", "neighbour", "item"]
         )
-        start = F.col("position") - F.col("offset")
-        first = F.greatest(start, F.lit(0))
-        span = F.slice("shingles", first + 1, start + F.col("length") - first)
-        return materialize(hits.select("doc_id", "item", first.alias("first_word"), span.alias("span")).distinct())
+        return _spans(hits, F.col("position") - F.col("offset"), F.col("length"))
 
-    compared = join_counted(stack(map(spans, range(parts))), items, "item").select(
+    candidates = stack([*map(spans, range(parts)), _sharing_spans(stretches, distinct_items, settings.threshold)])
+    compared = join_counted(candidates, items, "item").select(
         "doc_id",
         "item_id",
         "first_word",
@@ -131,6 +135,74 @@ def _document_windows(docs: DataFrame, families: list[int]) -> DataFrame:
     return with_fingerprint(placed, F.expr("slice(shingles, position + 1, window)"))
 
 
+def _least_shared(threshold: float) -> Column:
+    """How many of an item's shingles a match holds at least. The margin keeps rounding from raising that."""
+    return F.greatest(F.ceil(F.size("wanted") * threshold - 1e-6), F.lit(1)).cast("int")
+
+
+def _anchors(items: DataFrame, threshold: float) -> DataFrame:
+    """Of each `item`, one `shingle` more than a match can lack. Wording that many items share is taken last."""
+    spare = F.size("wanted") - _least_shared(threshold)
+    held = items.select(
+        "item", F.size("wanted").alias("length"), spare.alias("spare"), F.explode("wanted").alias("shingle")
+    )
+    rarity = F.row_number().over(Window.partitionBy("item").orderBy("count", "shingle"))
+    ranked = held.join(held.groupBy("shingle").count(), "shingle").withColumn("rarity", rarity)
+    return ranked.where(F.col("rarity") <= F.col("spare") + 1).select("shingle", "item", "length").distinct()
+
+
+def _stretches(docs: DataFrame, items: DataFrame, settings: DecontaminationSettings) -> DataFrame:
+    """A document's `shingles` from `origin` on, as many as hold every span around an anchor of `item`.
+
+    Anchors in the same block of the item's length share a stretch.
+    """
+    anchors = materialize(_anchors(items, settings.threshold))
+    parts = max(1, math.ceil(anchors.count() / settings.index_rows))
+    # An inner explode would add a filter that computes the shingles a second time.
+    placed = docs.select("*", F.posexplode_outer("shingles").alias("position", "shingle"))
+    length = F.col("length")
+    block = F.col("position") - F.col("position") % length
+    origin, end = F.greatest(block - length, F.lit(0)), block + 2 * length
+
+    def around(part: int) -> DataFrame:
+        known = anchors.where(F.pmod("item", F.lit(parts)) == part)
+        found = placed.join(F.broadcast(known), "shingle").select(
+            "doc_id",
+            "item",
+            origin.alias("origin"),
+            (end >= F.size("shingles")).alias("ends_text"),
+            F.slice("shingles", origin + 1, end - origin).alias("shingles"),
+        )
+        return materialize(found.distinct())
+
+    return stack(map(around, range(parts)))
+
+
+def _sharing_spans(stretches: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """Spans among which is the best of each document and `item`, if that reaches the threshold.
+
+    Any span does as well one word earlier unless it ends on a shared shingle. One that the end of the
+    text cuts short does better one word later unless it begins on one. Only those two kinds are kept.
+    """
+    length, size, least = F.size("wanted"), F.size("shingles"), _least_shared(threshold)
+    shared = F.expr("filter(sequence(0, size(shingles) - 1), place -> array_contains(wanted, shingles[place]))")
+    lasts = F.filter("shared", lambda place, rank: place - F.get("shared", rank - least + 1) < length)
+    firsts = F.filter("shared", lambda place, rank: (place + length > size) & (F.size("shared") - rank >= least))
+    starts = F.array_union(F.transform(lasts, lambda place: place - length + 1), firsts)
+    placed = join_counted(stretches, items, "item").withColumn("shared", shared).withColumn("start", F.explode(starts))
+    return _spans(placed, F.col("start"), length)
+
+
+def _spans(stretches: DataFrame, start: Column, length: Column) -> DataFrame:
+    """The distinct spans from `start` on. Only the ends of a text may cut one short, not those of a stretch."""
+    first, end = F.greatest(start, F.lit(0)), start + length
+    whole = ((start >= 0) | (F.col("origin") == 0)) & ((end <= F.size("shingles")) | F.col("ends_text"))
+    first_word, span = F.col("origin") + first, F.slice("shingles", first + 1, end - first)
+    return materialize(
+        stretches.where(whole).select("doc_id", "item", first_word.alias("first_word"), span.alias("span")).distinct()
+    )
+
+
 def _similarity() -> Column:
     """The weighted Jaccard similarity of a `span` and the item's shingles."""
 

@@ -77,6 +77,39 @@ def test_edited_items_are_judged_by_their_exact_similarity(spark, at_scale, item
     assert len(found) >= 0.9 * sum(similarity >= 0.8 for similarity in truth.values()) > 150
 
 
+def test_a_word_changed_in_the_middle_is_found_at_every_offset(spark):
+    # The items and their edited copies are made up for the test.
+    rng, texts, wanted = random.Random(5), [], []
+    originals = [prose(rng, length) for length in range(49, 60)]
+    for item, words in enumerate(originals):
+        for before in range(18):
+            place = len(words) // 2 + before % 5 - 2
+            texts.append(" ".join([*prose(rng, before), *words[:place], "changed", *words[place + 1 :], "the", "end"]))
+            wanted.append((len(wanted), item, before, len(words), (len(words) - 9) / (len(words) + 1)))
+    benchmark = table(spark, "benchmark", enumerate(map(" ".join, originals)))
+    assert sorted(tuples(benchmark_matches(documents(spark, enumerate(texts)), benchmark))) == wanted
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_matches_are_those_of_trying_every_span(spark, threshold):
+    # Made up for the test: copies with words put in, left out or changed, some at the very edge of their text.
+    rng, texts = random.Random(6), []
+    originals = [prose(rng, length) for length in (6, 9, 14, 29, 50, 70, 120)] + [("la di da " * 9).split()]
+    for number in range(160):
+        words = list(originals[number % len(originals)])
+        for _ in range(rng.randint(1, 2)):
+            place = rng.choice([0, len(words) - 2, rng.randrange(len(words))])
+            words[place : place + rng.randrange(3)] = ["changed"] * rng.randrange(3)
+        before, after = rng.choice([(0, 60), (rng.randrange(5, 130), 0), (rng.randrange(130), 7)])
+        texts.append(" ".join(prose(rng, before) + words + prose(rng, after)))
+    items = list(map(" ".join, originals))
+    settings = DecontaminationSettings(threshold=threshold, index_rows=60_000)
+    docs, benchmark = documents(spark, enumerate(texts)), table(spark, "benchmark", enumerate(items))
+    found = tuples(benchmark_matches(docs, benchmark, settings).select("doc_id", "similarity"))
+    truth = [(number, best_window(text, items[number % len(items)])) for number, text in enumerate(texts)]
+    assert sorted(found) == [(number, similarity) for number, similarity in truth if similarity >= threshold]
+
+
 def test_odd_rows(spark, items):
     long_text = " ".join(prose(random.Random(4), 150_000))
     rows = [(1, items[20]), (1, items[20]), (2, None), (3, ""), (4, "too short"), (4, "too short"), (None, "x")]
