@@ -8,10 +8,12 @@ words in a sentence. The first pattern that matches names the sentence.
 from typing import NamedTuple
 
 # A sentence without any of these word beginnings says nothing about licensing.
+# Every wording that `SENTENCES` or `STRONG_STEMS` accepts must hold one.
 LEGAL_STEMS = (
     "licen", "unlicen", "copyright", "right", "permi", "warrant", "liab", "distribut", "redistribut", "released",
     "public domain", "creative commons", "cc by", "cc0", "gpl", "lgpl", "agpl", "endorse", "advertising material",
-    "misrepresent",
+    "misrepresent", "sublicen", "available under", "published under", "provided under", "modify it under",
+    "modified under", "used under", "mpl", "altered source", "software is provided", "in no event", "see the gnu",
 )
 # Of the sentences with such a word that no pattern knows, those with one of these are reported as unknown.
 STRONG_STEMS = ("licen", "redistribut", "warrant", "sublicen")

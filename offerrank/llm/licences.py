@@ -37,10 +37,10 @@ def scan_licences(
     a sequence, since an added clause changes a licence, and is counted in `n_unknown` for a person to read.
     A null or empty text, like any without a licence, has empty lists and a null category.
     """
-    legal = F.filter(
-        F.transform(F.split(F.coalesce("text", F.lit("")), _SENTENCE_END), lambda sentence: F.lower(sentence)),
-        lambda sentence: sentence.rlike(_any_stem(LEGAL_STEMS)),
-    )
+    legal = F.transform(F.split(F.coalesce("text", F.lit("")), _SENTENCE_END), lambda sentence: F.lower(sentence))
+    # The stems vouch only for the built-in patterns.
+    if set(sentences.values()) <= set(SENTENCES.values()):
+        legal = F.filter(legal, lambda sentence: sentence.rlike(_any_stem(LEGAL_STEMS)))
     identified = F.transform(F.transform(legal, _normalised), lambda sentence: _identifier(sentence, sentences))
     named = docs.select("doc_id", F.array_compact(identified).alias("sentence_ids"))
     matched = named.withColumn("found", _apply_rules("sentence_ids", rules))
@@ -54,7 +54,7 @@ def scan_licences(
 
 
 def _any_stem(stems: Sequence[str]) -> str:
-    return rf"(?<![a-z])(?:{'|'.join(stems)})".replace(" ", r"\W+")
+    return rf"(?<![a-z])(?:{'|'.join(stems)})".replace(" ", r"[\W_]+")
 
 
 def _normalised(sentence: Column) -> Column:

@@ -5,7 +5,7 @@ import pytest
 
 from offerrank.llm.__main__ import main
 from offerrank.llm.jobs import document_licences
-from offerrank.llm.licence_rules import CATEGORIES, RULES, SENTENCES
+from offerrank.llm.licence_rules import CATEGORIES, RULES, SENTENCES, Rule
 from offerrank.llm.licences import scan_licences
 from tests.llm.corpus import documents, with_clashing_columns, write_corpus
 from tests.support import plan_of, records, tuples
@@ -70,6 +70,36 @@ def test_sentences_are_named_in_their_order(scanned):
     assert scanned[2]["sentence_ids"] == "copyright rights_reserved bsd_grant bsd_source unknown bsd_binary".split()
 
 
+def test_every_wording_of_a_grant_is_recognised(spark):
+    verbs = "Licensed,Released,Distributed,Available,Published,Provided,Modify it,Modified,Used".split(",")
+    names = {
+        "Apache 2.0": "Apache-2.0", "MIT": "MIT", "Expat": "MIT", "ISC": "ISC", "zlib": "Zlib", "BSL-1.0": "BSL-1.0",
+        "new BSD": "BSD-3-Clause", "BSD-2-Clause": "BSD-2-Clause", "MPL-2.0": "MPL-2.0", "EPL v1": "EPL-1.0",
+        "EPL-2.0": "EPL-2.0", "GPLv3": "GPL-3.0-only", "CC BY": "CC-BY", "CC0": "CC0-1.0",
+    }
+    links = " under ", " under the terms of the ", "\n * under ", "_under_"
+    grants = {f"{verb}{link}{name}.": [names[name]] for verb in verbs for link in links for name in names}
+    found = scan_licences(documents(spark, enumerate(grants))).select("doc_id", "licences")
+    assert sorted(tuples(found)) == list(enumerate(grants.values()))
+
+
+def test_sentences_without_the_usual_legal_words_are_named(spark):
+    names = {
+        'THE SOFTWARE IS PROVIDED "AS IS".': ["as_is"],
+        "Altered source versions must be plainly marked as such.": ["zlib_altered"],
+        "Subject to the terms of the MPL 2.0.": ["mpl_2"],
+        "You may not sublicense it.": ["unknown"],
+        "The cat hid under the table.": [],
+    }
+    found = scan_licences(documents(spark, enumerate(names))).select("doc_id", "sentence_ids")
+    assert sorted(tuples(found)) == list(enumerate(names.values()))
+
+
+def test_a_callers_patterns_see_every_sentence(spark):
+    docs, rule = documents(spark, [(1, "Hello. Buy me a beer.")]), Rule("Beerware", "permissive", "beer")
+    assert tuples(scan_licences(docs, {"beer": "buy me a beer"}, [rule]).select("licences")) == [(["Beerware"],)]
+
+
 def test_every_row_gets_a_row(spark):
     assert scan_licences(documents(spark, [])).isEmpty()
     repeated = documents(spark, [(None, "All rights reserved.")] * 2)
