@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -73,6 +73,16 @@ class Files:
         if not system.rename(draft, location):
             raise OSError(f"could not create {path}")
 
+    def concatenate(self, parts: list[str], target: str) -> None:
+        """Stream plain text files that begin with the same header line into a new file that has it once."""
+        header_bytes = len(self.first_line(parts[0]).encode()) + 1
+        system, location = self._locate(target)
+        with closing(system.create(location, False)) as whole:
+            for number, part in enumerate(parts):
+                with closing(system.open(self._path(part))) as stream:
+                    self._jvm.org.apache.hadoop.io.IOUtils.skipFully(stream, header_bytes if number else 0)
+                    self._jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, whole, 1 << 20)
+
     def move(self, source: str, target: str) -> None:
         """Give a finished file its final name in one step, in place of an earlier version."""
         hadoop = self._jvm.org.apache.hadoop.fs

@@ -16,10 +16,12 @@ from offerrank.plans.wide_tables import content_wide_tables, visit_wide_tables
 from offerrank.reports.assumptions import coordinate_rounding_effect
 from offerrank.reports.quality import source_integrity_report
 from offerrank.reports.training_data import time_split_class_balance
-from offerrank.sources.csv_files import read_csv
+from offerrank.sources import delivery
+from offerrank.sources.csv_files import read_csv, write_csv
+from offerrank.sources.files import Files
 from offerrank.sources.tables import open_tables
 from tests.made_up import line, listing, offer, user, view, write_tables
-from tests.support import assert_same_rows, csv_lines, duck, expected, records, tuples
+from tests.support import assert_same_rows, csv_lines, duck, expected, records, settings, tuples
 
 
 @pytest.mark.parametrize("single_file", [False, True])
@@ -32,6 +34,28 @@ def test_delivery_follows_the_roster_and_leaves_empty_lists_empty(spark, awkward
     assert (tmp_path / "nearest_offer_lists").is_file() == single_file
 
 
+def test_a_single_file_is_written_and_numbered_by_several_tasks(spark, tmp_path, monkeypatch):
+    def writing(rows, folder):
+        write_csv(rows, folder)
+        tasks.append(len(Files(spark).data_files(folder)))
+
+    def reading(*args, **options):
+        rows = read_csv(*args, **options)
+        tasks.append(rows.rdd.getNumPartitions())
+        return rows
+
+    tasks, path, count = [], f"{tmp_path}/lists.csv", 20_000
+    monkeypatch.setattr(delivery, "write_csv", writing)
+    monkeypatch.setattr(delivery, "read_csv", reading)
+    columns = "string(id) AS user_id", "-id AS line_no", "repeat('o', 300) AS purchased_coupons"
+    small = {"spark.sql.files.maxPartitionBytes": "1m", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, small):
+        delivery.write_delivery(spark.range(count).selectExpr(*columns), path, single_file=True)
+        found = tuples(delivery.read_delivery(spark, path, numbered=True).select("position", "user_id"))
+    assert sorted(found) == [(position, str(count - position)) for position in range(1, count + 1)]
+    assert len(tasks) == 2 and min(tasks) > 1
+
+
 def test_located_users_can_be_read_back_from_their_csv(spark, sample_dir, tmp_path):
     users = located_users(spark, sample_dir, str(tmp_path))
     assert_same_rows(read_csv(spark, f"{tmp_path}/located_users", dict(users.dtypes)), users, tolerance=0)
