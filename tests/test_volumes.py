@@ -6,9 +6,12 @@ from pathlib import Path
 
 import pytest
 
+from offerrank.operators.joins import BROADCAST_SETTING, having_keys_of
 from offerrank.plans.negatives import negative_examples
+from offerrank.plans.positives import with_displays
+from offerrank.sources.tables import open_tables
 from tests.made_up import DAY, HOUR, LOCATIONS, NOON, SECOND, line, offer, roster, user, view, write_tables
-from tests.support import settings
+from tests.support import plan_of, settings
 
 
 def long_id(*parts) -> str:
@@ -52,3 +55,10 @@ def shuffled(spark):
 def test_sampling_does_not_shuffle_each_pick(spark, site, site_dir, shuffled):
     assert negative_examples(spark, site_dir).count() == 9 * len(site["purchases"])
     assert shuffled() / len(site["purchases"]) < 600
+
+
+def test_displays_and_wanted_keys_with_too_many_rows_are_not_broadcast(spark, site_dir):
+    tables = open_tables(spark, site_dir)
+    with settings(spark, {BROADCAST_SETTING: "100"}):
+        wanted = tables.purchases.transform(having_keys_of(tables.users, ["user_id"]))
+        assert "Broadcast" not in plan_of(with_displays(wanted, tables.offers_train))
