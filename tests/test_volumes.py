@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from offerrank.operators.joins import BROADCAST_SETTING, having_keys_of
+from offerrank.plans.content import content_training_set
 from offerrank.plans.negatives import negative_examples
 from offerrank.plans.positives import with_displays
 from offerrank.sources.tables import open_tables
@@ -57,6 +58,11 @@ def test_sampling_does_not_shuffle_each_pick(spark, site, site_dir, shuffled):
     assert shuffled() / len(site["purchases"]) < 600
 
 
+def test_the_content_table_is_joined_on_short_offer_numbers(spark, site_dir, shuffled, tmp_path):
+    n_rows = content_training_set(spark, site_dir, str(tmp_path)).count()
+    assert shuffled() / n_rows < 60
+
+
 def test_displays_and_wanted_keys_with_too_many_rows_are_not_broadcast(spark, site_dir):
     tables = open_tables(spark, site_dir)
     with settings(spark, {BROADCAST_SETTING: "100"}):
