@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from offerrank.sources.batch_tables import AppendTable, UpsertTable
-from offerrank.sources.schemas import Schema
-from offerrank.sources.storage import materialize
+from offerrank.sources.schemas import PAIR, Schema
+from offerrank.sources.storage import COMPACT, materialize
 from offerrank.streaming.job import StreamJob, for_each_batch
 
 EVENT_DAY = "CAST(i_date AS DATE)"
+# In this order within a day, the ids of a visitor's events repeat and compress, in files and in shuffles.
+_EVENT_ORDER = (*PAIR, "i_date")
 
 
 class Revision(NamedTuple):
-    """Fresh result `rows`, and the stored rows that they stand in for, if any can disappear."""
+    """Fresh result `rows`, and the stored rows that they stand in for, if any can disappear; see `upsert`."""
 
     rows: DataFrame
     replacing: DataFrame | None = None
+    arranged: bool = False
 
 
 class RevisingJob(StreamJob):
@@ -32,6 +35,7 @@ class RevisingJob(StreamJob):
     schema: Schema
     keys: list[str]
     results_divided_by = EVENT_DAY
+    results_kin = ""
 
     @abstractmethod
     def events(self) -> DataFrame:
@@ -47,13 +51,18 @@ class RevisingJob(StreamJob):
 
     @property
     def table(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.output_dir}/results", self.schema, self.keys, self.results_divided_by)
+        folder = f"{self.output_dir}/results"
+        return UpsertTable(self.spark, folder, self.schema, self.keys, self.results_divided_by, kin=self.results_kin)
+
+    def earlier_events(self, days: list[str]) -> DataFrame:
+        """The events of these days that came before the batch being revised."""
+        return self.log.read(days).where(F.col("batch_no") < self.log.latest().number).drop("batch_no")
 
     def writer(self) -> DataStreamWriter:
         def apply(events: DataFrame, label: str) -> None:
             if not self.table.holds(label):
-                arrived = materialize(events)
-                self.log.append(label, arrived)
+                arrived = materialize(events.sortWithinPartitions(F.expr(EVENT_DAY), *_EVENT_ORDER), COMPACT)
+                self.log.append(label, arrived, _EVENT_ORDER)
                 self.table.upsert(label, *self.revise(arrived))
 
         return for_each_batch(self.events(), apply)

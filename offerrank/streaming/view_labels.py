@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerrank.functions.times import micros
-from offerrank.operators.joins import stack
+from offerrank.operators.joins import fits_broadcast, stack
 from offerrank.operators.running import lowest, totals_before
 from offerrank.operators.skew import HotKeys
 from offerrank.plans.counters import signed_in
+from offerrank.sources.batch_tables import with_lanes
 from offerrank.sources.schemas import PAIR, columns_of
-from offerrank.sources.storage import materialize
 from offerrank.streaming.revising import EVENT_DAY, RevisingJob, Revision, days_of, within
 
 ATTRIBUTION_WINDOW = timedelta(hours=24)
@@ -23,30 +23,44 @@ class ViewLabels(RevisingJob):
     keys = [*PAIR, "i_date"]
     event_schema = {**columns_of("visits", keys), "is_purchase": "boolean"}
     schema = {**columns_of("visits", keys), "target": "int", "bought_at": "timestamp_ntz"}
+    results_kin = f"user_id, {EVENT_DAY}, hour(i_date)"
 
     def events(self) -> DataFrame:
         sides = {False: signed_in(self.arrivals("visits")), True: self.arrivals("purchases")}
         return stack(rows.select(*self.keys, F.lit(side).alias("is_purchase")) for side, rows in sides.items())
 
     def revise(self, arrived: DataFrame) -> Revision:
+        """One shuffle by day serves both labelling and writing. Repeats of a view get equal rows of one key."""
         window, time, is_purchase = F.lit(ATTRIBUTION_WINDOW), F.col("i_date"), F.col("is_purchase")
-        # A new purchase reaches back to views, and a new view forward to purchases.
-        since, until = F.min(F.when(is_purchase, time - window).otherwise(time)), F.max(time) + window
-        periods = materialize(
-            arrived.groupBy(*PAIR, F.expr(EVENT_DAY).alias("day")).agg(since.alias("since"), until.alias("until"))
-        )
-        recent = self.log.read(days_of(periods))
-        # A view is labelled only where its whole window is loaded.
-        complete = within(recent, periods, PAIR, F.when(is_purchase, F.col("until")).otherwise(F.col("until") - window))
+        # A purchase takes part in each day that has views within its reach.
+        since = F.when(is_purchase, time - window).otherwise(time)
+        days = F.explode(F.sequence(since.cast("date"), time.cast("date")))
+        sides = {True: arrived, False: self._affected(arrived)}
+        events = stack(rows.withColumn("is_new", F.lit(side)) for side, rows in sides.items()).withColumn("day", days)
+
+        events, keys = with_lanes(events, "day", *PAIR), [*PAIR, "day", "lane"]
+        hot = HotKeys.find(events, keys)
         # Read backwards in time, a purchase comes before the views of its own instant.
         views = totals_before(
-            complete.select(*self.keys, is_purchase).distinct(),
-            PAIR,
+            events if hot.any(keys) else events.repartition("day", "lane"),
+            keys,
             -(micros("i_date") + is_purchase.cast("int")),
-            HotKeys.find(recent, PAIR),
+            hot,
             next_purchase=lowest(F.when(is_purchase, time)),
+            next_new_purchase=lowest(F.when(is_purchase & F.col("is_new"), time)),
         )
-        labelled = views.where(~is_purchase).withColumn(
-            "bought_at", F.when(F.col("next_purchase") <= time + window, F.col("next_purchase"))
-        )
-        return Revision(labelled.withColumn("target", F.col("bought_at").isNotNull().cast("int")))
+        changed = views.where(~is_purchase & (F.col("is_new") | (F.col("next_new_purchase") <= time + window)))
+        bought_at = F.when(F.col("next_purchase") <= time + window, F.col("next_purchase"))
+        labelled = changed.withColumns({"bought_at": bought_at, "target": bought_at.isNotNull().cast("int")})
+        return Revision(labelled, arranged=not hot.any(keys))
+
+    def _affected(self, arrived: DataFrame) -> DataFrame:
+        """At least the earlier views that a new purchase reaches, and the earlier purchases that follow any view."""
+        window, time, is_purchase = F.lit(ATTRIBUTION_WINDOW), F.col("i_date"), F.col("is_purchase")
+        reach = arrived.where(is_purchase).select(*PAIR, (time - window).alias("since"), time.alias("until"))
+        ahead = arrived.where(~is_purchase).select(time.alias("since"), (time + window).alias("until"))
+        reached_days = days_of(reach)
+        views = self.earlier_events(reached_days).where(~is_purchase)
+        if fits_broadcast(self.spark, reach.count()):
+            views = within(views, F.broadcast(reach), PAIR)
+        return stack([views, self.earlier_events([*reached_days, *days_of(ahead)]).where(is_purchase)])

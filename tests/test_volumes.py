@@ -11,8 +11,10 @@ from offerrank.plans.content import content_training_set
 from offerrank.plans.negatives import negative_examples
 from offerrank.plans.positives import with_displays
 from offerrank.sources.tables import open_tables
+from offerrank.streaming.view_labels import ViewLabels
 from tests.made_up import DAY, HOUR, LOCATIONS, NOON, SECOND, line, offer, roster, user, view, write_tables
 from tests.support import plan_of, settings
+from tests.test_streaming import drain, land
 
 
 def long_id(*parts) -> str:
@@ -63,6 +65,22 @@ def test_the_content_table_is_joined_on_short_offer_numbers(spark, site_dir, shu
     assert shuffled() / n_rows < 60
 
 
+def test_labelling_shuffles_views_once_between_log_and_result(spark, site, site_dir, shuffled, tmp_path):
+    land(tmp_path, "all", visits=site["visits"], purchases=site["purchases"])
+    n_views = len(drain(ViewLabels, spark, site_dir, tmp_path))
+    assert shuffled() / n_views < 120
+
+
+def test_a_late_purchase_relabels_a_hot_pair_across_midnight(spark, empty_dir, at_scale, tmp_path):
+    times, bought = [NOON + step * HOUR / 2 for step in range(60)], NOON + DAY + HOUR
+    land(tmp_path, "first", visits=[view("u", "a", time) for time in times * 2], purchases=[])
+    drain(ViewLabels, spark, empty_dir, tmp_path)
+    land(tmp_path, "late", purchases=[line("p", "u", "a", bought)])
+    labels = [(1, bought) if bought - DAY <= time <= bought else (0, None) for time in times]
+    wanted = [("u", "a", time, *label) for time, label in zip(times, labels)]
+    assert sorted(drain(ViewLabels, spark, empty_dir, tmp_path)) == wanted
+
+
 def test_displays_and_wanted_keys_with_too_many_rows_are_not_broadcast(spark, site_dir):
     tables = open_tables(spark, site_dir)
     with settings(spark, {BROADCAST_SETTING: "100"}):
