@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from offerrank.functions.times import month_label
-from offerrank.operators.joins import join_null_safe
+from offerrank.functions.times import HOUR, floor_div, micros, month_label
+from offerrank.operators.joins import stack
 from offerrank.plans.counters import hot_users_and_offers, signed_in
 from offerrank.plans.offers import locate_listings
 from offerrank.plans.visit import retain_visits, visitors
-from offerrank.sources.batch_tables import AppendTable
+from offerrank.sources.batch_tables import AppendTable, with_lanes
 from offerrank.sources.schemas import SCHEMAS, VISIT_CORE, columns_of
 from offerrank.sources.storage import materialize, materialize_all
 from offerrank.streaming.job import StreamJob, for_each_batch
@@ -35,8 +35,15 @@ class VisitIngest(StreamJob):
 
     def _append(self, views: DataFrame, label: str) -> None:
         stored = self.table.read(self.table.parts_of(views))
-        suspects = materialize(stored.join(views.select("digest").distinct(), "digest", "left_semi"))
-        self.table.append(label, join_null_safe(views.distinct(), suspects, self.view, "left_anti"))
+        overlapping = views.where(F.col("i_date") <= stored.select(F.max("i_date")).scalar())
+        suspects = materialize(stored.join(materialize(overlapping.select("digest").distinct()), "digest", "left_semi"))
+
+        # One shuffle finds the repeats and lays out the months. It keeps a user's views of an hour together.
+        among_own = F.when(F.col("user_id").isNull(), F.col("digest")).otherwise(floor_div(micros("i_date"), HOUR))
+        deliveries = with_lanes(stack([views, suspects]), "visit_month", "user_id", among_own)
+        distinct = deliveries.repartition("visit_month", "lane").groupBy(*self.schema, "lane")
+        new = distinct.agg(F.count("batch_no").alias("stored")).where("stored = 0")
+        self.table.append(label, new, ["user_id", "i_date"], arranged=True)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*self.view, "visit_month")

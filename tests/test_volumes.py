@@ -12,6 +12,7 @@ from offerrank.plans.negatives import negative_examples
 from offerrank.plans.positives import with_displays
 from offerrank.sources.tables import open_tables
 from offerrank.streaming.view_labels import ViewLabels
+from offerrank.streaming.visit_log import VisitIngest
 from tests.made_up import DAY, HOUR, LOCATIONS, NOON, SECOND, line, offer, roster, user, view, write_tables
 from tests.support import plan_of, settings
 from tests.test_streaming import drain, land
@@ -81,6 +82,12 @@ def test_a_late_purchase_relabels_a_hot_pair_across_midnight(spark, empty_dir, a
     assert sorted(drain(ViewLabels, spark, empty_dir, tmp_path)) == wanted
 
 
+def test_ingest_shuffles_each_view_once(spark, site, site_dir, shuffled, tmp_path):
+    land(tmp_path, "all", visits=site["visits"])
+    n_views = len(drain(VisitIngest, spark, site_dir, tmp_path))
+    assert shuffled() / n_views < 110
+
+
 def test_displays_and_wanted_keys_with_too_many_rows_are_not_broadcast(spark, site_dir):
     tables = open_tables(spark, site_dir)
     with settings(spark, {BROADCAST_SETTING: "100"}):
