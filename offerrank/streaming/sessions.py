@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerrank.functions.times import floor_div, micros
+from offerrank.operators.skew import HotKeys
 from offerrank.plans.counters import signed_in
 from offerrank.sources.schemas import VISIT_CORE, columns_of
-from offerrank.sources.storage import materialize
+from offerrank.sources.storage import COMPACT, materialize
 from offerrank.streaming.revising import EVENT_DAY, RevisingJob, Revision, days_of, within
 
 SESSION_GAP = timedelta(minutes=30)
@@ -17,7 +18,32 @@ _LONG = "long"
 
 
 def sessionize(visits: DataFrame) -> DataFrame:
-    """One row per user and session.
+    """One row per user and session. An ordinary user's visits are shuffled only once."""
+    hot = HotKeys.find(visits, ["user_id"])
+    if not hot.any(["user_id"]):
+        return _sessions_by_user(visits)
+    is_hot = hot.holds(["user_id"])
+    return _sessions_by_user(visits.where(~is_hot)).unionByName(_sessions_by_cell(visits.where(is_hot)))
+
+
+def _sessions_by_user(visits: DataFrame) -> DataFrame:
+    in_order, time = Window.partitionBy("user_id").orderBy("i_date"), F.col("i_date")
+    continues = time - F.lag(time).over(in_order) < F.lit(SESSION_GAP)
+    return (
+        visits.withColumn("opening", F.when(continues, None).otherwise(time))
+        .withColumn("session_start", F.max("opening").over(in_order))
+        .groupBy("user_id", "session_start")
+        .agg(
+            F.max(time).alias("session_end"),
+            F.count("*").alias("views"),
+            F.count_distinct("offer_id").alias("n_offers"),
+            F.sum("purchase_flg").alias("purchases"),
+        )
+    )
+
+
+def _sessions_by_cell(visits: DataFrame) -> DataFrame:
+    """The sessions of users whose visits are too many for one task.
 
     Visits within one gap-wide cell of the clock always share a session, so sessions are found
     among the cells. Even a crawler has at most 48 of those a day.
@@ -66,14 +92,18 @@ class VisitSessions(RevisingJob):
         return signed_in(self.arrivals("visits"))
 
     def revise(self, arrived: DataFrame) -> Revision:
-        daily = arrived.groupBy("user_id", F.expr(EVENT_DAY).alias("day"))
-        news = materialize(daily.agg(F.min("i_date").alias("since"), F.max("i_date").alias("until")).drop("day"))
         gap, since, until = F.lit(SESSION_GAP), F.col("since"), F.col("until")
+        # A visit touches a stored session only if an earlier visit lies within the gap of it.
+        around = arrived.withColumns({"since": F.col("i_date") - gap, "until": F.col("i_date") + gap})
+        latest = self.earlier_events(days_of(around)).select(F.max("i_date")).scalar()
+        daily = around.where(since < latest).groupBy("user_id", F.expr(EVENT_DAY).alias("day"))
+        news = materialize(daily.agg(F.min("i_date").alias("since"), F.max("i_date").alias("until")), COMPACT)
         reach = news.select("user_id", since - gap, until + gap).toDF("visitor", "since", "until")
         start_days = days_of(reach.withColumn("since", since - F.lit(timedelta(days=1))))
         is_reached = F.expr("user_id = visitor AND session_end > since AND session_start < until")
         reached = self.table.read([*start_days, _LONG], lambda stored: stored.join(reach, is_reached, "left_semi"))
 
         touched = materialize(reached.select(*self.keys))
-        periods = news.union(touched)
-        return Revision(sessionize(within(self.log.read(days_of(periods)), periods, ["user_id"])), replacing=touched)
+        periods = touched.toDF("user_id", "since", "until")
+        reopened = materialize(within(self.earlier_events(days_of(periods)), periods, ["user_id"]))
+        return Revision(sessionize(arrived.unionByName(reopened)), replacing=touched)

@@ -7,14 +7,16 @@ from pathlib import Path
 import pytest
 
 from offerrank.operators.joins import BROADCAST_SETTING, having_keys_of
+from offerrank.operators.skew import HOT_KEY_SETTING
 from offerrank.plans.content import content_training_set
 from offerrank.plans.negatives import negative_examples
 from offerrank.plans.positives import with_displays
 from offerrank.sources.tables import open_tables
+from offerrank.streaming.sessions import VisitSessions, sessionize
 from offerrank.streaming.view_labels import ViewLabels
 from offerrank.streaming.visit_log import VisitIngest
 from tests.made_up import DAY, HOUR, LOCATIONS, NOON, SECOND, line, offer, roster, user, view, write_tables
-from tests.support import plan_of, settings
+from tests.support import assert_same_rows, plan_of, settings
 from tests.test_streaming import drain, land
 
 
@@ -88,6 +90,19 @@ def test_ingest_shuffles_each_view_once(spark, site, site_dir, shuffled, tmp_pat
     assert shuffled() / n_views < 110
 
 
+def test_ordinary_users_sessions_take_one_shuffle(spark, site, site_dir, shuffled, tmp_path):
+    land(tmp_path, "all", visits=site["visits"])
+    assert sum(row[3] for row in drain(VisitSessions, spark, site_dir, tmp_path)) == len(site["visits"])
+    assert shuffled() / len(site["visits"]) < 90
+
+
+def test_hot_users_get_the_same_sessions(spark, site_dir):
+    visits = open_tables(spark, site_dir).visits
+    plain = sessionize(visits).toArrow()
+    with settings(spark, {HOT_KEY_SETTING: "25"}):
+        assert_same_rows(sessionize(visits), plain)
+
+
 def test_displays_and_wanted_keys_with_too_many_rows_are_not_broadcast(spark, site_dir):
     tables = open_tables(spark, site_dir)
     with settings(spark, {BROADCAST_SETTING: "100"}):
