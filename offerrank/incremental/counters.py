@@ -1,12 +1,12 @@
 """The running visit counters, kept right as visits arrive late."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerrank.operators.joins import stack
-from offerrank.operators.running import summed, totals_before
+from offerrank.operators.running import sums_so_far
 from offerrank.operators.skew import HotKeys
-from offerrank.plans.counters import model_counters, running_counts, visit_order
+from offerrank.plans.counters import model_counters, running_counts, signed_in, visit_order
 from offerrank.sources.batch_tables import UpsertTable
 from offerrank.sources.schemas import PAIR, VISIT_CORE, columns_of
 from offerrank.sources.storage import materialize, scratch_scope
@@ -25,45 +25,57 @@ class CounterTable:
     """One stored row per signed-in visit. A merge writes only new rows and those that they precede."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = UpsertTable(spark, folder, _SCHEMA, [*PAIR, "batch", "place_in_batch"])
+        keys, kin = [*PAIR, "batch", "place_in_batch"], "user_id, offer_id, batch, place_in_batch DIV 1000"
+        self.table = UpsertTable(spark, folder, _SCHEMA, keys, kin=kin)
 
     def merge(self, label: str, visits: DataFrame) -> None:
         """Add the next batch to arrive. Among visits of equal time and flag, stored ones stay first."""
         if self.table.holds(label):
             return
         batch = self.table.batch_count() + 1
-        arrived = running_counts(visits).withColumns(
-            {"batch": F.lit(batch), "place_in_batch": F.col("views_so_far"), "revised": F.lit(False)}
-        )
+        marks = {"batch": F.lit(batch), "revised": F.lit(False)}
         with scratch_scope(visits.sparkSession):
-            self.table.upsert(label, arrived if batch == 1 else self._interleave(materialize(arrived), batch))
+            if batch == 1:
+                changes = running_counts(visits).withColumns({**marks, "place_in_batch": F.col("views_so_far")})
+            else:
+                changes = self._interleave(signed_in(visits).withColumns(marks), batch)
+            self.table.upsert(label, changes)
 
     def _interleave(self, arrived: DataFrame, batch: int) -> DataFrame:
-        """Each side is counted within itself, and gains what precedes it on the other side."""
-        stored = materialize(self.table.lookup(arrived, PAIR))
+        """In one pass, a new visit counts all that precedes it, and a stored one gains the new ones that do."""
         is_new, flag = F.col("batch") == batch, F.col("purchase_flg")
-        merged = totals_before(
-            stored.unionByName(arrived),
+        both = stack([self._stored_like(arrived), arrived])
+        merged = sums_so_far(
+            both.sortWithinPartitions(*PAIR),
             PAIR,
             visit_order() * 2 + is_new.cast("int"),
-            HotKeys.find(stack([stored, arrived]), PAIR),
-            new_views=summed(F.when(is_new, 1)),
-            new_purchases=summed(F.when(is_new, flag)),
-            old_views=summed(F.when(~is_new, 1)),
-            old_purchases=summed(F.when(~is_new, flag)),
+            HotKeys.find(both, PAIR),
+            new_views=is_new.cast("int"),
+            new_purchases=is_new.cast("int") * flag,
+            all_views=F.lit(1),
+            all_purchases=flag,
         )
-
-        def gain(count: str) -> Column:
-            return F.when(is_new, F.col(f"old_{count}")).otherwise(F.col(f"new_{count}"))
-
+        totals = {
+            f"{name}_so_far": F.when(is_new, F.col(f"all_{name}")).otherwise(F.expr(f"{name}_so_far + new_{name}"))
+            for name in ("views", "purchases")
+        }
         counters = F.struct(*model_counters("views_so_far", "purchases_so_far").values())
         return (
-            merged.where(is_new | (F.col("new_views") > 0))
-            .withColumn("counters_before", counters)
-            .withColumns({f"{name}_so_far": F.col(f"{name}_so_far") + gain(name) for name in ("views", "purchases")})
+            merged.where(F.col("new_views") > 0)
+            .withColumns({"counters_before": counters, "place_in_batch": F.coalesce("place_in_batch", "new_views")})
+            .withColumns(totals)
             .withColumn("revised", F.col("revised") | (~is_new & (counters != F.col("counters_before"))))
         )
 
+    def _stored_like(self, arrived: DataFrame) -> DataFrame:
+        """The stored visits whose pair has the hash of an arrived one. A chance match gains nothing, and drops out."""
+        digests = materialize(arrived.select(F.xxhash64(*PAIR).alias("digest")).distinct())
+
+        def matching(stored: DataFrame) -> DataFrame:
+            return stored.join(digests, F.xxhash64(*PAIR) == F.col("digest"), "left_semi")
+
+        return materialize(self.table.read(self.table.changes.parts_of(arrived), matching))
+
     def read(self) -> DataFrame:
         """The visits with their counters; `revised` marks those that a later batch changed."""
         visits = self.table.read().withColumns(model_counters("views_so_far", "purchases_so_far"))

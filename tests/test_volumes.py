@@ -5,7 +5,9 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from offerrank.incremental.counters import CounterTable
 from offerrank.operators.joins import BROADCAST_SETTING, having_keys_of
 from offerrank.operators.skew import HOT_KEY_SETTING
 from offerrank.plans.content import content_training_set
@@ -103,6 +105,20 @@ def test_hot_users_get_the_same_sessions(spark, site_dir):
         assert_same_rows(sessionize(visits), plain)
 
 
+def test_a_batch_of_visits_is_counted_and_interleaved_in_one_pass(spark, site, site_dir, tmp_path, monkeypatch):
+    write, written = DataFrameWriter.parquet, []
+
+    def recording(writer, *args, **options):
+        written.append(writer._df.count() if "user_id" in writer._df.columns else 0)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    visits, counters = open_tables(spark, site_dir).visits, CounterTable(spark, str(tmp_path))
+    for condition in ("user_id < '4'", "user_id >= '4'"):
+        counters.merge(condition, visits.where(condition))
+    assert counters.read().count() == sum(written) == len(site["visits"])
+
+
 def test_displays_and_wanted_keys_with_too_many_rows_are_not_broadcast(spark, site_dir):
     tables = open_tables(spark, site_dir)
     with settings(spark, {BROADCAST_SETTING: "100"}):
