@@ -9,13 +9,18 @@ from offerrank.functions.times import DAY, floor_div, instant, micros, micros_of
 from offerrank.functions.values import or_empty, or_zero
 from offerrank.operators.joins import stack
 from offerrank.operators.metrics import average_precision
+from offerrank.operators.numbering import number_rows
 from offerrank.operators.ranking import LIST_LENGTH, best_offers, offer_lists, overall_top_k, top_k
+from offerrank.operators.skew import spread
 from offerrank.operators.training import DEFAULT_SPLIT, TimeSplit
 from offerrank.plans.positives import bought_pairs
 from offerrank.sources.schemas import PAIR
 from offerrank.sources.storage import materialize
 from offerrank.sources.tables import open_tables
 
+# Each bought offer fans out to some dozens of scored ones.
+_BOUGHT_PER_TASK = 25_000
+
 
 def evaluate_lists(lists: DataFrame, purchases: DataFrame) -> DataFrame:
     """One row: the users with a list, the buyers among them, their hits, and the mean average precision of all."""
@@ -78,17 +83,24 @@ def weekly_map_backtest(
     buyers = truth.select(*user_week).distinct()
 
     # Offers of one cell tie, as do all that score 0, so only the ten lowest ids of each can be listed.
-    per_cell = materialize(top_k(candidates, ["week", *cell], ["offer_id"]).drop("rank"))
-    fillers = top_k(per_cell, ["week"], ["offer_id"]).select("week", "offer_id")
+    listable = materialize(top_k(candidates, ["week", *cell], ["offer_id"]).drop("rank"))
+    # They travel as arrays of numbers in the order of their ids, and fan out only after the last shuffle.
+    numbers = materialize(number_rows(listable.select("offer_id").distinct(), ["offer_id"], "offer_no"))
+    numbered, packed = materialize(listable.join(numbers, "offer_id")), F.collect_list("offer_no").alias("offer_nos")
+    per_cell = numbered.groupBy("week", *cell).agg(packed)
+    fillers = top_k(numbered, ["week"], ["offer_no"]).groupBy("week").agg(packed)
     history = bought.groupBy("user_id", *cell, "bought_in").count()
     earlier = history.join(buyers, "user_id").where(F.col("bought_in") < F.col("week"))
+    points = stack([earlier.join(materialize(per_cell), ["week", *cell]), buyers.join(materialize(fillers), "week")])
     scores = (
-        stack([earlier.join(per_cell, ["week", *cell]), buyers.join(materialize(fillers), "week")])
+        spread(points, *user_week, at_least=bought.count() // _BOUGHT_PER_TASK)
+        .withColumn("offer_id", F.explode("offer_nos"))
         .groupBy(*user_week, "offer_id")
         .agg(or_zero(F.sum("count")).alias("score"))
     )
-    lists = offer_lists(best_offers(scores, user_week), user_week)
-    quality = average_precision(lists, truth, user_week).groupBy("week").agg(
+    lists = materialize(offer_lists(best_offers(scores, user_week), user_week))
+    wanted = truth.join(numbers, "offer_id", "left").select(*user_week, F.col("offer_no").alias("offer_id"))
+    quality = average_precision(lists, wanted, user_week).groupBy("week").agg(
         F.count("*").alias("n_buyers"), F.sum("hits").alias("hits"), F.sum("average_precision").alias("total")
     )
     return (

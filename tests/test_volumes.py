@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from offerrank.incremental.counters import CounterTable
+from offerrank.lists.backtests import weekly_map_backtest
 from offerrank.operators.joins import BROADCAST_SETTING, having_keys_of
 from offerrank.operators.skew import HOT_KEY_SETTING
 from offerrank.plans.content import content_training_set
@@ -119,6 +120,11 @@ def test_a_batch_of_visits_is_counted_and_interleaved_in_one_pass(spark, site, s
     assert counters.read().count() == sum(written) == len(site["visits"])
 
 
+def test_the_backtest_does_not_shuffle_each_scored_offer(spark, site, site_dir, shuffled):
+    assert sum(row.hits for row in weekly_map_backtest(spark, site_dir).collect()) > 0
+    assert shuffled() / len(site["purchases"]) < 350
+
+
 def test_displays_and_wanted_keys_with_too_many_rows_are_not_broadcast(spark, site_dir):
     tables = open_tables(spark, site_dir)
     with settings(spark, {BROADCAST_SETTING: "100"}):
