@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerrank.operators.cleaning import categorical_columns, melt
-from offerrank.operators.joins import join_salted, stack
+from offerrank.operators.joins import join_salted, shuffled_if_large, stack
 from offerrank.operators.numbering import number_rows
 from offerrank.operators.skew import HotKeys
 from offerrank.sources.exports import EXPORT_NAMES
@@ -21,16 +21,30 @@ PROFILED_TABLES = ("users", "offers_train", "offers_test", "purchases")
 
 def _marked(rows: DataFrame, known: DataFrame, key: str, mark: str) -> DataFrame:
     """Add `mark`: true if the row's key is among the unique keys of `known`, otherwise null."""
-    return rows.join(known.select(key, F.lit(True).alias(mark)), key, "left")
+    return rows.join(shuffled_if_large(known).select(key, F.lit(True).alias(mark)), key, "left")
 
 
 def _with_member_and_display(log: DataFrame, users: DataFrame, offers: DataFrame) -> DataFrame:
     """Mark a log's known users as `member` and add its known offers' displays. Hot keys, null included, are salted."""
     hot = HotKeys.find(log, ["user_id"], ["offer_id"])
+    users, offers = shuffled_if_large(users), shuffled_if_large(offers)
     marked = join_salted(log, users.select("user_id", F.lit(True).alias("member")), "user_id", hot, "left")
     return join_salted(marked, offers.select("offer_id", "dispfrom", "dispend"), "offer_id", hot, "left")
 
 
+def _with_unknown_ids(log: DataFrame, **known: DataFrame) -> DataFrame:
+    """For each named key, add `unknown_<key>`: true if that table lacks the row's id, otherwise null.
+
+    These ids are found from the key column alone. They are usually few, and the log then needs no shuffle.
+    """
+    hot, marked = HotKeys.find(log, *([key] for key in known)), log
+    for key, table in known.items():
+        ids = _marked(log.select(key).distinct(), table, key, "known")
+        unknown = materialize(ids.where(F.col("known").isNull()).select(key))
+        marked = join_salted(marked, unknown.withColumn(f"unknown_{key}", F.lit(True)), key, hot, "left")
+    return marked
+
+
 def _integrity_rules(tables: Tables) -> Iterator[tuple[DataFrame, DataFrame, dict[str, Column]]]:
     """Per source: its rows, the same rows joined to what they refer to, and when each rule is broken."""
 
@@ -48,10 +62,10 @@ def _integrity_rules(tables: Tables) -> Iterator[tuple[DataFrame, DataFrame, dic
         "purchase_shared_id": F.col("shared"),
     }
 
-    yield tables.visits, _with_member_and_display(tables.visits, users, offers), {
+    yield tables.visits, _with_unknown_ids(tables.visits, user_id=users, offer_id=offers), {
         "visit_no_user": missing("user_id"),
-        "visit_unknown_user": ~missing("user_id") & missing("member"),
-        "visit_unknown_offer": missing("dispfrom"),
+        "visit_unknown_user": F.col("unknown_user_id"),
+        "visit_unknown_offer": missing("offer_id") | F.col("unknown_offer_id"),
     }
 
     placed = _marked(listings, tables.locations, "pref_name", "located")

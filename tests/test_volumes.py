@@ -14,6 +14,7 @@ from offerrank.operators.skew import HOT_KEY_SETTING
 from offerrank.plans.content import content_training_set
 from offerrank.plans.negatives import negative_examples
 from offerrank.plans.positives import with_displays
+from offerrank.reports import quality
 from offerrank.sources.tables import open_tables
 from offerrank.streaming.sessions import VisitSessions, sessionize
 from offerrank.streaming.view_labels import ViewLabels
@@ -130,3 +131,10 @@ def test_displays_and_wanted_keys_with_too_many_rows_are_not_broadcast(spark, si
     with settings(spark, {BROADCAST_SETTING: "100"}):
         wanted = tables.purchases.transform(having_keys_of(tables.users, ["user_id"]))
         assert "Broadcast" not in plan_of(with_displays(wanted, tables.offers_train))
+
+
+def test_the_integrity_rules_broadcast_no_large_table_and_leave_the_visits_in_place(spark, site_dir):
+    with settings(spark, {BROADCAST_SETTING: "100"}):
+        plans = [plan_of(joined) for _, joined, _ in quality._integrity_rules(open_tables(spark, site_dir))]
+    purchases, visits, *_, listed_users = plans
+    assert [plan.count("SortMergeJoin") for plan in (purchases, visits, listed_users)] == [2, 0, 1]
