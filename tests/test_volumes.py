@@ -15,12 +15,13 @@ from offerrank.plans.content import content_training_set
 from offerrank.plans.negatives import negative_examples
 from offerrank.plans.positives import with_displays
 from offerrank.reports import quality
+from offerrank.sources.exports import column_profile
 from offerrank.sources.tables import open_tables
 from offerrank.streaming.sessions import VisitSessions, sessionize
 from offerrank.streaming.view_labels import ViewLabels
 from offerrank.streaming.visit_log import VisitIngest
 from tests.made_up import DAY, HOUR, LOCATIONS, NOON, SECOND, line, offer, roster, user, view, write_tables
-from tests.support import assert_same_rows, plan_of, settings
+from tests.support import assert_same_rows, plan_of, settings, tuples
 from tests.test_streaming import drain, land
 
 
@@ -138,3 +139,9 @@ def test_the_integrity_rules_broadcast_no_large_table_and_leave_the_visits_in_pl
         plans = [plan_of(joined) for _, joined, _ in quality._integrity_rules(open_tables(spark, site_dir))]
     purchases, visits, *_, listed_users = plans
     assert [plan.count("SortMergeJoin") for plan in (purchases, visits, listed_users)] == [2, 0, 1]
+
+
+def test_a_profiling_task_holds_the_values_of_one_column(spark, site_dir):
+    profile = column_profile({"purchases": open_tables(spark, site_dir).purchases.select("purchase_id", "offer_id")})
+    assert ("purchases", "purchase_id", 6000, 0, 6000, 32 * 6000) in tuples(profile)
+    assert plan_of(profile).count("FileScan") == 2
