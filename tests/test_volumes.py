@@ -12,6 +12,7 @@ from offerrank.lists.backtests import weekly_map_backtest
 from offerrank.operators.joins import BROADCAST_SETTING, having_keys_of
 from offerrank.operators.skew import HOT_KEY_SETTING
 from offerrank.plans.content import content_training_set
+from offerrank.plans.counters import counted_visits
 from offerrank.plans.negatives import negative_examples
 from offerrank.plans.positives import with_displays
 from offerrank.reports import quality
@@ -145,3 +146,9 @@ def test_a_profiling_task_holds_the_values_of_one_column(spark, site_dir):
     profile = column_profile({"purchases": open_tables(spark, site_dir).purchases.select("purchase_id", "offer_id")})
     assert ("purchases", "purchase_id", 6000, 0, 6000, 32 * 6000) in tuples(profile)
     assert plan_of(profile).count("FileScan") == 2
+
+
+def test_counting_and_joining_the_users_share_a_shuffle(spark, site, site_dir, shuffled):
+    tables = open_tables(spark, site_dir)
+    assert len(tuples(counted_visits(tables.visits).join(tables.users, "user_id"))) == len(site["visits"])
+    assert shuffled() / len(site["visits"]) < 50
