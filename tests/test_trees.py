@@ -7,6 +7,7 @@ from dataclasses import replace
 import pytest
 from pyspark import SparkContext
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 
 from offerrank.jobs import BATCH_JOBS
 from offerrank.models import boosting
@@ -132,3 +133,28 @@ def test_a_forest_of_one_class_still_scores(spark, encoding):
     rows = spark.range(30).selectExpr("id", "id AS x", "0 AS noise", "0 AS label")
     forest = fit_forest(rows, ["id"], encoding, (30, 0), ForestSettings(trees=2))
     assert set(tuples(score(PipelineModel([*encoding.stages, forest]), rows).select("score"))) == {(0.0,)}
+
+
+def test_trees_that_draw_a_small_share_see_only_their_draws_from_all_rows(spark, encoding, monkeypatch, tmp_path):
+    fit, seen = RandomForestClassifier._fit, []
+
+    def recording(learner, examples):
+        seen.append([row.features[1] for row in examples.collect()])
+        return fit(learner, examples)
+
+    def scores(model):
+        return tuples(score(model, rows.where("id % 401 = 0")).select("x", "score"))
+
+    monkeypatch.setattr(RandomForestClassifier, "_fit", recording)
+    rows = spark.range(20_000).selectExpr("id", "int(id % 4 = 0) AS x", "id AS noise", "int(id % 4 = 0) AS label")
+    settings, counts = ForestSettings(trees=4, rows_per_tree=300), (15_000, 5_000)
+    first, second = (
+        PipelineModel([*encoding.stages, fit_forest(rows.repartition(parts), ["id"], encoding, counts, settings)])
+        for parts in (2, 7)
+    )
+    assert [len(own) for own in seen] == [300] * 8 and len(set().union(*seen)) > 1100
+    assert all(min(own) < 1_000 and max(own) > 19_000 for own in seen)
+    assert first.stages[-1].getNumTrees == 4 and sum(first.stages[-1].featureImportances) == pytest.approx(1)
+    first.save(str(tmp_path / "model"))
+    assert scores(first) == scores(second) == scores(PipelineModel.load(str(tmp_path / "model")))
+    assert all(round(chance) == x for x, chance in scores(first))
