@@ -4,6 +4,9 @@ The tables are far too large to look at, so the jobs return what a consumer can
 against: per exported table and added column, the table's rows and the column's total, as read back.
 """
 
+from collections.abc import Sequence
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +16,12 @@ from offerrank.operators.joins import join_salted, stack
 from offerrank.plans import content, visit
 from offerrank.plans.counters import hot_users_and_offers
 from offerrank.plans.offer_features import OfferVectors
-from offerrank.sources.storage import leaves_no_scratch, materialize, output_root, quoted, store
+from offerrank.sources.storage import leaves_no_scratch, materialize, output_root, quoted
 from offerrank.sources.tables import open_tables
+from offerrank.sources.wide_files import WideTable
+
+# Spark reads and adds up this many columns in batches and compiled code, but hundreds only row by row.
+_COLUMNS_PER_SCAN = 32
 
 
 @leaves_no_scratch
@@ -28,9 +35,10 @@ def visit_wide_tables(spark: SparkSession, data_dir: str, output_dir: str | None
         lambda: OfferVectors.build(tables).store(folder),
         lambda: hot_users_and_offers(tables.visits),
     )
-    flat = as_flat_columns(offers.rows.drop("test", "vector_size"), offers.layout)
-    training, candidates = (join_salted(rows, flat, "offer_id", hot) for rows in (training, candidates))
-    return _export(folder, offers.layout, training_set=training, candidates=candidates)
+    vectors = offers.rows.drop("test", "vector_size")
+    joined = (join_salted(rows, vectors, "offer_id", hot) for rows in (training, candidates))
+    training, candidates = (as_flat_columns(rows, offers.layout) for rows in joined)
+    return _export(folder, training_set=training, candidates=candidates)
 
 
 @leaves_no_scratch
@@ -39,19 +47,21 @@ def content_wide_tables(spark: SparkSession, data_dir: str, output_dir: str | No
     tables, folder = open_tables(spark, data_dir), f"{output_root(spark, output_dir)}/content_wide_tables"
     parts = together(spark, lambda: materialize(content.training_rows(tables)), lambda: content.candidate_rows(tables))
     layout = Layout.learn(parts[0], content.CATEGORIES)
-    indicators = indicator_columns(layout)
-    training, candidates = (rows.select(*rows.drop(*content.CATEGORIES).columns, *indicators) for rows in parts)
-    return _export(folder, layout, training_set=training, candidates=candidates)
+    training, candidates = (indicator_columns(rows, layout, content.CATEGORIES) for rows in parts)
+    return _export(folder, training_set=training, candidates=candidates)
 
 
-def _export(folder: str, layout: Layout, **tables: DataFrame) -> DataFrame:
-    names = list(layout.column_names().values())
-    sums = ", ".join(f"coalesce(sum({quoted(name)}), 0)" for name in names)
-    by_column = F.arrays_zip(F.lit(names).cast("array<string>").alias("column_name"), "total")
-
+def _export(folder: str, **tables: WideTable) -> DataFrame:
     def export(table: str) -> DataFrame:
-        stored = store(tables[table], f"{folder}/{table}")
-        totals = stored.selectExpr("count(*) AS n_rows", f"CAST(array({sums}) AS ARRAY<BIGINT>) AS total")
-        return totals.select(F.lit(table).alias("table_name"), "n_rows", F.inline(by_column))
+        stored = tables[table].store(f"{folder}/{table}")
+        groups = list(batched(tables[table].added, _COLUMNS_PER_SCAN)) or [()]
+        return stack(_totals(stored, names) for names in groups).select(F.lit(table).alias("table_name"), "*")
 
     return stack(in_parallel(SparkSession.active(), export, tables))
+
+
+def _totals(stored: DataFrame, names: Sequence[str]) -> DataFrame:
+    sums = ", ".join(f"coalesce(sum({quoted(name)}), 0)" for name in names)
+    by_column = F.arrays_zip(F.lit(list(names)).cast("array<string>").alias("column_name"), "total")
+    totals = stored.selectExpr("count(*) AS n_rows", f"CAST(array({sums}) AS ARRAY<BIGINT>) AS total")
+    return totals.select("n_rows", F.inline(by_column))
