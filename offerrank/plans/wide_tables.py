@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from offerrank.concurrency import in_parallel, together
 from offerrank.operators.encoding import Layout, as_flat_columns, indicator_columns
-from offerrank.operators.joins import join_salted, stack
+from offerrank.operators.joins import broadcast_if_small, join_salted, shuffled_if_large, stack
 from offerrank.plans import content, visit
 from offerrank.plans.counters import hot_users_and_offers
 from offerrank.plans.offer_features import OfferVectors
@@ -36,7 +36,12 @@ def visit_wide_tables(spark: SparkSession, data_dir: str, output_dir: str | None
         lambda: hot_users_and_offers(tables.visits),
     )
     vectors = offers.rows.drop("test", "vector_size")
-    joined = (join_salted(rows, vectors, "offer_id", hot) for rows in (training, candidates))
+    # The many candidates meet only the vectors of the coming offers, and so need no shuffle while those are few.
+    coming = materialize(vectors.join(tables.offer_areas_test, "offer_id", "left_semi"))
+    joined = (
+        join_salted(training, shuffled_if_large(vectors), "offer_id", hot),
+        join_salted(candidates, broadcast_if_small(coming, coming.count()), "offer_id", hot),
+    )
     training, candidates = (as_flat_columns(rows, offers.layout) for rows in joined)
     return _export(folder, training_set=training, candidates=candidates)
 

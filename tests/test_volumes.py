@@ -15,13 +15,14 @@ from offerrank.plans.content import content_training_set
 from offerrank.plans.counters import counted_visits
 from offerrank.plans.negatives import negative_examples
 from offerrank.plans.positives import with_displays
+from offerrank.plans.wide_tables import visit_wide_tables
 from offerrank.reports import quality
 from offerrank.sources.exports import column_profile
 from offerrank.sources.tables import open_tables
 from offerrank.streaming.sessions import VisitSessions, sessionize
 from offerrank.streaming.view_labels import ViewLabels
 from offerrank.streaming.visit_log import VisitIngest
-from tests.made_up import DAY, HOUR, LOCATIONS, NOON, SECOND, line, offer, roster, user, view, write_tables
+from tests.made_up import DAY, HOUR, LOCATIONS, NOON, SECOND, line, listing, offer, roster, user, view, write_tables
 from tests.support import assert_same_rows, plan_of, settings, tuples
 from tests.test_streaming import drain, land
 
@@ -69,6 +70,17 @@ def test_sampling_does_not_shuffle_each_pick(spark, site, site_dir, shuffled):
     assert shuffled() / len(site["purchases"]) < 600
 
 
+def test_flat_candidates_get_their_offers_columns_without_a_shuffle(spark, tmp_path, shuffled):
+    data_dir = write_tables(
+        tmp_path,
+        users=[user(long_id("user", n), pref_name="home") for n in range(1000)],
+        offer_areas_test=[listing(long_id("offer", n), "home") for n in range(200)],
+        locations=[{"pref_name": "home", "latitude": 35.0, "longitude": 138.0}],
+    )
+    assert ("candidates", 200_000, "pref_name_home", 200_000) in tuples(visit_wide_tables(spark, data_dir, data_dir))
+    assert shuffled() / 200_000 < 3
+
+
 def test_the_content_table_is_joined_on_short_offer_numbers(spark, site_dir, shuffled, tmp_path):
     n_rows = content_training_set(spark, site_dir, str(tmp_path)).count()
     assert shuffled() / n_rows < 60
