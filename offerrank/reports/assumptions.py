@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from offerrank.functions.geo import point, squared_degrees
 from offerrank.functions.values import or_zero
 from offerrank.operators.cleaning import fill_with_mode
-from offerrank.operators.joins import join_salted
+from offerrank.operators.joins import join_salted, likely_matches
 from offerrank.operators.ranking import top_k
 from offerrank.plans.counters import hot_users_and_offers, signed_in
 from offerrank.plans.negatives import sample_negatives
@@ -52,8 +52,9 @@ def doubtful_negatives(spark: SparkSession, data_dir: str, seed: int = 0) -> Dat
     """
     tables = open_tables(spark, data_dir).require("purchases", "offers_train", "users", "visits")
     negatives = sample_negatives(tables, Shopping.of(tables.purchases), seed=seed)
+    negatives, views = likely_matches(negatives, signed_in(tables.visits), PAIR)
     drawn = negatives.groupBy(*PAIR).agg(F.count("*").alias("n_draws"))
-    seen = signed_in(tables.visits).groupBy(*PAIR).agg(
+    seen = views.groupBy(*PAIR).agg(
         F.count("*").alias("views"), (F.max("purchase_flg") == 1).alias("was_bought")
     )
     return drawn.join(seen, PAIR)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from offerrank.incremental.counters import CounterTable
 from offerrank.lists.backtests import weekly_map_backtest
-from offerrank.operators.joins import BROADCAST_SETTING, having_keys_of
+from offerrank.operators.joins import BROADCAST_SETTING, having_keys_of, likely_matches
 from offerrank.operators.skew import HOT_KEY_SETTING
 from offerrank.plans.content import content_training_set
 from offerrank.plans.counters import counted_visits
@@ -17,6 +17,7 @@ from offerrank.plans.negatives import negative_examples
 from offerrank.plans.positives import with_displays
 from offerrank.plans.wide_tables import visit_wide_tables
 from offerrank.reports import quality
+from offerrank.reports.assumptions import doubtful_negatives
 from offerrank.sources.exports import column_profile
 from offerrank.sources.tables import open_tables
 from offerrank.streaming.sessions import VisitSessions, sessionize
@@ -70,6 +71,21 @@ def test_sampling_does_not_shuffle_each_pick(spark, site, site_dir, shuffled):
     assert shuffled() / len(site["purchases"]) < 600
 
 
+def test_draws_and_views_that_never_meet_are_shuffled_only_as_hashes(spark, site, site_dir, shuffled):
+    drawn = tuples(negative_examples(spark, site_dir).select("user_id", "offer_id"))
+    sampling = shuffled()
+    found = tuples(doubtful_negatives(spark, site_dir))
+    assert {row[:2] for row in found} == set(drawn) & {(row["user_id"], row["offer_id"]) for row in site["visits"]}
+    assert found and (shuffled() - 2 * sampling) / len(drawn) < 30
+
+
+@pytest.mark.parametrize(("limit", "kept"), [("2", [[3, 4], [3, 3, 4, 4]]), ("1", [[1, 2, 3, 4], [3, 3, 4, 4, 5, 5]])])
+def test_hashes_rule_rows_out_only_while_the_matches_fit_a_broadcast(spark, limit, kept):
+    with settings(spark, {BROADCAST_SETTING: limit}):
+        sides = likely_matches(spark.range(1, 5), spark.range(3, 6).union(spark.range(3, 6)), ["id"])
+        assert [sorted(key for (key,) in tuples(rows)) for rows in sides] == kept
+
+
 def test_flat_candidates_get_their_offers_columns_without_a_shuffle(spark, tmp_path, shuffled):
     data_dir = write_tables(
         tmp_path,
