@@ -1,11 +1,14 @@
 """The shape of the plans that matter most at scale."""
 
+import re
+
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from offerrank.operators.intervals import join_during
 from offerrank.plans.content import labelled_pairs
 from offerrank.plans.counters import with_user_and_offer
+from offerrank.plans.negatives import negative_examples
 from offerrank.sources.tables import open_tables
 from tests.support import settings, tuples
 
@@ -42,6 +45,20 @@ def test_labelling_reads_the_purchases_once_for_first_lines_and_once_for_pairs(s
     assert sum(path.endswith("/purchases.parquet") for path in sources) == 2
 
 
+def test_picks_are_not_sorted_by_their_long_ids(spark, awkward_dir, monkeypatch):
+    write, plans = DataFrameWriter.parquet, []
+
+    def recording(writer, *args, **options):
+        if "draw" in writer._df.columns:
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    negative_examples(spark, awkward_dir)
+    leading = set(re.findall(r"Sort \[(\w+)#", plans[0]))
+    assert leading and not leading & {"offer_id", "user_id"}
+
+
 def test_a_user_with_a_third_of_the_visits_is_joined_in_several_tasks(spark, at_scale):
     visits = spark.range(900).selectExpr(
         "string(if(id % 3 = 0, 0, id)) AS user_id",
