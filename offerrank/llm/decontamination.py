@@ -3,7 +3,7 @@
 One pass over the documents looks up single shingles: so many of each item that no span reaches the
 threshold without one of them. Only the stretches around these anchors go on, not the documents.
 
-Items are sorted into classes by length, and each class has its window size. Windows of those sizes
+Items are sorted into classes by length, and each class has its window size. Windows of its item's size
 slide over every stretch, and their SimHash fingerprints are looked up among those of the items.
 Stretches advance by a stride while items are fingerprinted at every offset, so a verbatim copy always
 has a window at distance 0. Each hit says where the whole item would lie. An edit can carry every
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from offerrank.llm.rows import join_counted
 from offerrank.llm.runtime import stores_result
-from offerrank.llm.simhash import MAX_VOTES, join_within_radius, keys_per_fingerprint, with_fingerprint
+from offerrank.llm.simhash import KEYS_PER_FINGERPRINT, MAX_VOTES, join_within_radius, with_fingerprint
 from offerrank.operators.joins import stack
 from offerrank.sources.storage import materialize
 
@@ -51,11 +51,10 @@ def benchmark_matches(
     settings = settings or DecontaminationSettings()
     items = materialize(_items(benchmark, settings.shingle_words))
     windows = materialize(_item_windows(items))
-    per_class = dict(windows.groupBy("family").count().collect())
-    parts = max(1, math.ceil(sum(per_class.values()) * keys_per_fingerprint(settings.radius) / settings.index_rows))
+    parts = max(1, math.ceil(windows.count() * KEYS_PER_FINGERPRINT / settings.index_rows))
     distinct_items = materialize(items.select("item", "wanted").dropDuplicates(["item"]))
     stretches = _stretches(_shingled(docs, "doc_id", settings.shingle_words), distinct_items, settings)
-    sliding = _document_windows(stretches, sorted(per_class) or [0])
+    sliding = _document_windows(join_counted(stretches, distinct_items.select("item", _class_of_item()), "item"))
 
     def spans(part: int) -> DataFrame:
         known = windows.where(F.pmod(F.xxhash64("item", "offset"), F.lit(parts)) == part)
@@ -110,28 +109,29 @@ def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def _class_table(families: list[int]) -> Column:
-    rows = ("named_struct('family', {}, 'window', {}, 'stride', {})".format(own, *_CLASSES[own]) for own in families)
-    return F.array(*map(F.expr, rows))
+def _class_of_item() -> Column:
+    """The columns `family`, `window` and `stride` for an item's `wanted` shingles."""
+    row = "named_struct('family', {}, 'window', {}, 'stride', {})"
+    classes = F.array(*(F.expr(row.format(family, *sizes)) for family, sizes in enumerate(_CLASSES)))
+    fitting = F.filter(classes, lambda own: own.window + own.stride - 1 <= F.size("wanted"))
+    return F.inline(F.slice(fitting, -1, 1))
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
     """The `fingerprint` at every `offset` of each distinct `item`, with its `length` and its class as `family`."""
-    length = F.size("wanted")
-    fitting = F.filter(_class_table(list(range(len(_CLASSES)))), lambda own: own.window + own.stride - 1 <= length)
     placed = (
         items.dropDuplicates(["item"])
-        .select("item", "wanted", length.alias("length"), F.inline(F.slice(fitting, -1, 1)))
+        .select("item", "wanted", F.size("wanted").alias("length"), _class_of_item())
         .withColumn("offset", F.explode(F.expr("sequence(0, length - window)")))
     )
     fingerprinted = with_fingerprint(placed, F.expr("slice(wanted, offset + 1, window)"))
     return fingerprinted.select("family", "fingerprint", "item", "offset", "length")
 
 
-def _document_windows(docs: DataFrame, families: list[int]) -> DataFrame:
-    """The `fingerprint` of the window at each `position` that a class's stride reaches."""
+def _document_windows(stretches: DataFrame) -> DataFrame:
+    """The `fingerprint` of a stretch's `window` at each `position` that its `stride` reaches."""
     positions = F.expr("CASE WHEN size(shingles) >= window THEN sequence(0, size(shingles) - window, stride) END")
-    placed = docs.select("*", F.inline(_class_table(families))).withColumn("position", F.explode(positions))
+    placed = stretches.withColumn("position", F.explode(positions))
     return with_fingerprint(placed, F.expr("slice(shingles, position + 1, window)"))
 
 

@@ -113,7 +113,8 @@ def _merge_similar(pairs: DataFrame, roots: DataFrame, texts: DataFrame, setting
     if links.isEmpty():
         return roots
     merged = materialize(connected_components(links).toDF("root", "merged"))
-    return materialize(roots.join(merged, "root", "left").select("doc_id", F.coalesce("merged", "root").alias("root")))
+    root = F.coalesce("merged", "root").alias("root")
+    return materialize(join_counted(roots, merged, "root", "left").select("doc_id", root))
 
 
 def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -153,7 +154,8 @@ def _choose_leaders(members: DataFrame, per_bucket: int) -> DataFrame:
     typical = F.max_by("doc_id", F.struct(F.col("rest") / F.col("size"), "doc_id"))
     eligible = members.where("can_lead").groupBy("bucket").agg(typical.alias("typical"), F.count("*").alias("n"))
     leads = F.col("can_lead") & ((F.col("doc_id") == F.col("typical")) | (draw * F.col("n") < per_bucket))
-    return materialize(members.join(materialize(eligible), "bucket").select(*members.columns, leads.alias("leads")))
+    led = join_counted(members, materialize(eligible), "bucket")
+    return materialize(led.select(*members.columns, leads.alias("leads")))
 
 
 def _pairs_with_leaders(members: DataFrame, threshold: float) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 MAX_VOTES = 31
 _BLOCKS = 4
 _BLOCK_BITS = 16
+# How many rows one fingerprint takes in the index of `join_within_radius`.
+KEYS_PER_FINGERPRINT = _BLOCKS
 
 
 def with_fingerprint(rows: DataFrame, votes: Column) -> DataFrame:
@@ -55,27 +57,22 @@ def _flips(radius: int) -> list[int]:
     return [sum(chosen) for count in range(radius // _BLOCKS + 1) for chosen in combinations(bits, count)]
 
 
-def keys_per_fingerprint(radius: int) -> int:
-    """How many rows one fingerprint takes in the index of `join_within_radius`."""
-    return _BLOCKS * len(_flips(radius))
-
-
 def join_within_radius(rows: DataFrame, known: DataFrame, radius: int) -> DataFrame:
     """Each row with every `known` fingerprint of its `family` at most `radius` bits from its own, as `neighbour`.
 
     A pair comes once for each block that finds it. The index is broadcast: the caller bounds `known`.
+    Nearby keys are tried by the rows as they stream past, so the index does not grow with the radius.
     """
     index = (
         known.select("family", "fingerprint")
         .distinct()
         .select(F.col("fingerprint").alias("neighbour"), F.explode(block_keys("fingerprint", "family")).alias("_key"))
-        .withColumn("_flip", F.explode(F.expr(f"array({', '.join(map(str, _flips(radius)))})")))
-        .selectExpr("_key ^ _flip AS _key", "neighbour")
     )
     return (
-        rows.withColumn("_key", F.explode(block_keys("fingerprint", "family")))
-        # Sorted, the entries of a key lie side by side in the executors' hash table.
-        .join(F.broadcast(index.repartitionByRange("_key").sortWithinPartitions("_key")), "_key")
+        rows.withColumn("_block", F.explode(block_keys("fingerprint", "family")))
+        .withColumn("_flip", F.explode(F.expr(f"array({', '.join(map(str, _flips(radius)))})")))
+        .withColumn("_key", F.expr("_block ^ _flip"))
+        .join(F.broadcast(index), "_key")
         .where(F.expr("bit_count(fingerprint ^ neighbour)") <= radius)
-        .drop("_key")
+        .drop("_key", "_block", "_flip")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerrank.operators.joins import broadcast_if_small
 from offerrank.operators.skew import hot_key_rows, spread
 from offerrank.sources.storage import cached, materialize, materialize_all
 
@@ -24,20 +25,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
         draws = [F.struct(F.xxhash64(seed, end), F.col(end).alias("id")) for end in ("one", "other")]
         offered = edges.select(F.explode(F.array("one", "other")).alias("node"), F.least(*draws).alias("draw"))
         merged = materialize(offered.groupBy("node").agg(F.min("draw")["id"].alias("root")))
-        merges.append(merged)
+        n_nodes = merged.count()
+        merges.append((merged, n_nodes))
+        lookup = broadcast_if_small(merged, n_nodes)
         edges = materialize(
-            edges.join(merged.toDF("one", "one_root"), "one")
-            .join(merged.toDF("other", "other_root"), "other")
+            edges.join(lookup.toDF("one", "one_root"), "one")
+            .join(lookup.toDF("other", "other_root"), "other")
             .where(F.col("one_root") != F.col("other_root"))
             .select(F.least("one_root", "other_root").alias("one"), F.greatest("one_root", "other_root").alias("other"))
             .distinct()
         )
 
     # The merges are followed from the last, smallest one back, so each table is joined once.
-    roots = merges.pop()
-    for merged in reversed(merges):
-        followed = merged.join(roots.toDF("root", "final_root"), "root", "left")
-        roots = followed.select("node", F.coalesce("final_root", "root").alias("root"))
+    roots, n_roots = merges.pop()
+    for merged, n_nodes in reversed(merges):
+        followed = merged.join(broadcast_if_small(roots.toDF("root", "final_root"), n_roots), "root", "left")
+        roots, n_roots = followed.select("node", F.coalesce("final_root", "root").alias("root")), n_nodes
     return roots
 
 

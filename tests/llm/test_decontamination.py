@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from offerrank.llm import decontamination
 from offerrank.llm.decontamination import DecontaminationSettings, benchmark_matches, drop_contaminated
 from offerrank.llm.jobs import benchmark_contamination
 from offerrank.llm.simhash import MAX_VOTES, join_within_radius, with_fingerprint
@@ -48,6 +49,20 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, radiu
     }
 
 
+def test_the_broadcast_index_does_not_grow_with_the_radius(spark, monkeypatch):
+    broadcast, sizes = F.broadcast, []
+
+    def recording(rows):
+        sizes.append(rows.count())
+        return broadcast(rows)
+
+    monkeypatch.setattr(F, "broadcast", recording)
+    known = spark.range(50).selectExpr("0 AS family", "xxhash64(id) AS fingerprint")
+    for radius in (0, 11):
+        assert join_within_radius(known, known, radius).distinct().count() == 50
+    assert sizes == [200, 200]
+
+
 @pytest.fixture(scope="module")
 def items():
     rng = random.Random(1)
@@ -63,6 +78,15 @@ def test_verbatim_items_of_every_length_are_found_at_every_offset(spark, items):
     assert sorted(found) == [(doc, item, at, len(items[item].split()), 1) for doc, (item, at) in enumerate(places)]
 
 
+def test_an_index_in_parts_finds_every_item_by_fingerprints_alone(spark, items, monkeypatch):
+    sharing_spans = decontamination._sharing_spans
+    monkeypatch.setattr(decontamination, "_sharing_spans", lambda *arguments: sharing_spans(*arguments).limit(0))
+    docs = documents(spark, enumerate(f"some words before {item} and after" for item in items))
+    in_two_parts = DecontaminationSettings(index_rows=1_200)
+    found = tuples(benchmark_matches(docs, table(spark, "benchmark", enumerate(items)), in_two_parts))
+    assert sorted(found) == [(number, number, 3, len(item.split()), 1) for number, item in enumerate(items)]
+
+
 def test_edited_items_are_judged_by_their_exact_similarity(spark, at_scale, items):
     rng, texts = random.Random(3), {}
     for number in range(400):
