@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from offerrank.models import forest_scores
+from offerrank.models.recommenders import Trained, load_pipeline
 from offerrank.models.trees import ForestSettings, fit_forest, score
 from offerrank.operators.encoding import Layout, feature_pipeline
 from offerrank.operators.training import class_counts
@@ -42,3 +43,10 @@ def test_a_forest_is_sent_to_the_executors_once_for_all_batches(rows, model, mon
     first = tuples(score(model, rows))
     monkeypatch.setattr(RandomForestClassificationModel, "save", None)
     assert tuples(score(model, rows)) == first
+
+
+def test_a_loaded_forest_scores_without_being_saved_again(rows, model, monkeypatch, tmp_path):
+    Trained(model, {}).save(str(tmp_path))
+    fitted = tuples(score(model, rows))
+    monkeypatch.setattr(RandomForestClassificationModel, "save", None)
+    assert tuples(score(load_pipeline(str(tmp_path)), rows)) == fitted
