@@ -8,12 +8,13 @@ import pytest
 from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.sql import functions as F
 
 from offerrank.jobs import BATCH_JOBS
 from offerrank.models import boosting
 from offerrank.models.boosting import BoostingSettings, fit_boosted, stopping_point
 from offerrank.models.recommenders import RECOMMENDERS
-from offerrank.models.trees import ForestSettings, fit_forest, score
+from offerrank.models.trees import ForestSettings, fit_forest, score, with_dense_features
 from offerrank.operators.encoding import Layout, feature_pipeline
 from offerrank.operators.training import class_counts
 from offerrank.sources.storage import small_table
@@ -100,6 +101,25 @@ def test_a_stopped_fit_goes_on_from_its_last_save(spark, encoding, monkeypatch):
     assert chances[0] == pytest.approx(chances[1])
 
 
+def test_trees_are_fitted_on_cached_sparse_rows_and_equal_those_of_dense_ones(spark, monkeypatch):
+    fit_tree, inputs, facts = boosting._fit_tree, [], []
+
+    def recording(rows, *arguments):
+        tree, of_dense = fit_tree(rows, *arguments), fit_tree(with_dense_features(rows), *arguments)
+        own, wanted = (each.toDebugString.splitlines()[1:] for each in (tree, of_dense))
+        (stored_slots,) = rows.agg(F.max(F.size(F.unwrap_udt("features")["values"]))).first()
+        inputs.append(rows)
+        facts.append((stored_slots, rows.storageLevel.useMemory, tree.depth, own == wanted))
+        return tree
+
+    monkeypatch.setattr(boosting, "_fit_tree", recording)
+    rows = spark.range(400).selectExpr("string(id % 40) AS kind", "int(id % 40 < 1 + id % 3) AS label", "9 AS weight")
+    encoding = feature_pipeline(Layout.learn(rows, ["kind"]), missing=-1)
+    fit_boosted(rows, rows, encoding, BoostingSettings(learning_rate=0.01, max_depth=1, round_limit=3))
+    assert facts == [(1, True, 1, True)] * 3
+    assert not any(own.storageLevel.useMemory for own in inputs)
+
+
 def test_boosting_without_validation_rows_keeps_every_tree_and_needs_training_rows(spark, encoding):
     rows = small_table(spark, [(0, 0, 0, 1), (1, 0, 1, 1)], "x int, noise int, label int, weight int")
     settings = BoostingSettings(learning_rate=0.1, round_limit=2)
