@@ -11,7 +11,7 @@ from offerrank.plans.negatives import negative_examples
 from offerrank.plans.positives import positive_examples
 from offerrank.reports.assumptions import doubtful_negatives
 from tests.made_up import DAY, HOUR, NOON, SECOND, line, offer, user, view, write_tables
-from tests.support import assert_same_rows, duck, expected, records, tuples
+from tests.support import assert_same_rows, duck, expected, records, settings, tuples
 
 
 def draws_by_purchase(negatives) -> dict[str, list[str]]:
@@ -61,6 +61,14 @@ def test_negatives_fill_up_from_the_pool_whatever_the_row_order(spark, awkward,
     assert draws_by_purchase(negative_examples(spark, reversed_dir)) == drawn
 
 
+def test_negatives_do_not_depend_on_how_purchases_are_cut_into_tiles_and_batches(spark, awkward_dir, monkeypatch):
+    drawn = draws_by_purchase(negative_examples(spark, awkward_dir))
+    monkeypatch.setattr("offerrank.plans.negatives._TILE_BITS", 5)
+    monkeypatch.setattr("offerrank.plans.negatives._PICKS_PER_PORTION", 70)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert len(drawn) > 64 and draws_by_purchase(negative_examples(spark, awkward_dir)) == drawn
+
+
 def test_negatives_are_uniform_whatever_the_display_length_and_follow_the_seed(spark, tmp_path):
     offers = [offer(f"o{n}", NOON - n * n * HOUR, NOON + (1 + n % 7) ** 3 * HOUR) for n in range(45)]
     purchases = [line(f"p{n}", "u", "o0") for n in range(2200)]

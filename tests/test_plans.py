@@ -59,6 +59,20 @@ def test_picks_are_not_sorted_by_their_long_ids(spark, awkward_dir, monkeypatch)
     assert leading and not leading & {"offer_id", "user_id"}
 
 
+def test_a_purchase_stays_one_row_until_its_draw_is_stored(spark, awkward, awkward_dir, monkeypatch):
+    write, sizes = DataFrameWriter.parquet, []
+
+    def recording(writer, *args, **options):
+        if "purchase_id" in writer._df.columns:
+            sizes.append(writer._df.count())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    n_purchases = len({row["purchase_id"] for row in awkward["purchases"]})
+    assert negative_examples(spark, awkward_dir).count() > 2 * n_purchases
+    assert max(sizes) == n_purchases
+
+
 def test_a_user_with_a_third_of_the_visits_is_joined_in_several_tasks(spark, at_scale):
     visits = spark.range(900).selectExpr(
         "string(if(id % 3 = 0, 0, id)) AS user_id",
