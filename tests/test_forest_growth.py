@@ -82,6 +82,18 @@ def test_each_node_tries_its_own_slots_as_the_seed_says(rows):
     assert 0.5 < first.featureImportances[0] < 1 and len({tree.depth for tree in first.trees}) > 1
 
 
+def test_drawing_the_bootstraps_sorts_only_the_keys(rows, monkeypatch):
+    number_rows, sorted_columns = trees.number_rows, set()
+
+    def recording(pool, *arguments):
+        sorted_columns.update(pool.columns)
+        return number_rows(pool, *arguments)
+
+    monkeypatch.setattr(trees, "number_rows", recording)
+    assert fit_forest(rows, ["id"], encoding_of("x", "noise"), COUNTS, SETTINGS).featureImportances[0] == 1
+    assert sorted_columns & set(rows.columns) == {"id"}
+
+
 def test_a_bootstrap_too_large_for_a_task_is_fitted_whole_by_mllib(rows, fitted_rows, monkeypatch):
     monkeypatch.setattr(trees, "_MAX_TASK_CELLS", 500)
     assert fit_forest(rows, ["id"], encoding_of("x", "noise"), COUNTS, SETTINGS).getNumTrees == 12

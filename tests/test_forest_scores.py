@@ -1,5 +1,6 @@
 """Scoring a forest batch by batch, against MLlib's own row by row."""
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -39,6 +40,23 @@ def test_batches_get_exactly_the_probabilities_of_mllib(rows, model, monkeypatch
     assert score(model, rows.where("hash(id) = 0")).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("cells", "start"),
+    [([[0, 1], [0, 9]], 1), ([[1, 2], [0, 9]], 0), ([[2, 3], [5, 6]], 2), ([[2, 3], [4, 5]], 3), ([[2], [6]], 4)],
+)
+def test_a_batch_starts_at_the_first_split_that_divides_it(cells, start):
+    # Node 0 asks whether slot 0 is at most 1; its right child, node 2, whether slot 1 is at most 5.
+    slots, thresholds = np.array([0, 0, 1, 0, 0]), np.array([1.0, 0, 5, 0, 0])
+    children = np.array([[2, 1], [1, 1], [4, 3], [3, 3], [4, 4]])
+    assert forest_scores.split_skipper()(np.array(cells), slots, thresholds, children)[0] == start
+
+
+def test_small_batches_of_alike_rows_get_exactly_the_probabilities_of_mllib(rows, model, monkeypatch):
+    monkeypatch.setattr(forest_scores, "_CELLS_PER_PORTION", 50)
+    scored = score(model, rows.sortWithinPartitions("kind", "x0", "x1")).select("id", "score")
+    assert dict(tuples(scored)) == dict(tuples(model.transform(rows).select("id", vector_to_array("probability")[1])))
+
+
 def test_a_forest_is_sent_to_the_executors_once_for_all_batches(rows, model, monkeypatch):
     first = tuples(score(model, rows))
     monkeypatch.setattr(RandomForestClassificationModel, "save", None)
